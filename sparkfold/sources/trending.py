@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkfold.functions.time import ntz_from_instant
+
 # The 18 positional fields of a trending record, in file order.
 TRENDING_FIELDS = [
     "video_id", "trending_date", "title", "channel_title", "category_id",
@@ -51,6 +53,7 @@ FIELD_CAPTURE = "(" + _FIELD + "),"
 NUMERIC_VIEWS = r"^-?[0-9]+(\.[0-9]+)?$"
 DIGITS_ONLY = r"^[0-9]+$"
 TRENDING_DATE_FORMAT = "yy.dd.MM"
+PUBLISH_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 
 # Quarantine reasons, in the order they are tested.
 REASONS = ("quoting", "field_count", "empty_country", "header")
@@ -104,7 +107,7 @@ def record_columns(include: tuple[str, ...] = ()) -> list[Column]:
     """Typed record columns derived from ``fields``.
 
     ``include`` adds optional derived columns: ``publish_time``, ``likes``,
-    ``comment_count``, ``tags``, ``record`` (the 18 values as a struct).
+    ``comment_count``, ``tags``, ``fields`` (the 18 values as an array).
     """
     f = F.col("fields")
     cols = [
@@ -120,8 +123,8 @@ def record_columns(include: tuple[str, ...] = ()) -> list[Column]:
         F.col("ingested_at"),
     ]
     extra = {
-        "publish_time": F.try_to_timestamp(f[5], F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))
-                         .cast("timestamp_ntz").alias("publish_time"),
+        "publish_time": ntz_from_instant(
+            F.try_to_timestamp(f[5], F.lit(PUBLISH_TIME_FORMAT))).alias("publish_time"),
         "likes": parse_count(f[9]).alias("likes"),
         "comment_count": parse_count(f[11]).alias("comment_count"),
         "tags": parse_tags(f[6]).alias("tags"),
