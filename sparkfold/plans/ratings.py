@@ -255,3 +255,111 @@ def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return (parsed.where(F.col("n_genres") >= 2)
             .select(F.explode(pairs).alias("p"))
             .groupBy("p.genre_a", "p.genre_b").agg(F.count(F.lit(1)).alias("n_movies")))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the raw tables, used by the tests as independent
+# statements of what the jobs above return.
+
+_VALID_SQL = r"""
+WITH valid AS (
+    SELECT DISTINCT user_id, movie_id, rating,
+           make_timestamp(rated_at * 1000000) AS rated_at
+    FROM ratings
+    WHERE rating IS NOT NULL AND rating BETWEEN 0.5 AND 5.0 AND rating * 2 = floor(rating * 2)
+), movie_rows AS (
+    SELECT DISTINCT movie_id, title, genres FROM movies
+), genres AS (
+    SELECT DISTINCT movie_id, genre FROM (
+        SELECT movie_id, unnest(string_split(coalesce(genres, ''), '|')) AS raw FROM movie_rows)
+    , LATERAL (SELECT regexp_replace(raw, '^\s+|\s+$', '', 'g') AS genre)
+    WHERE genre <> ''
+)"""
+
+MOVIES_PARSE_SQL = r"""
+WITH movie_rows AS (SELECT DISTINCT movie_id, title, genres FROM movies),
+tokens AS (
+    SELECT movie_id, regexp_replace(tok, '^\s+|\s+$', '', 'g') AS genre, pos
+    FROM (SELECT movie_id, unnest(string_split(coalesce(genres, ''), '|')) AS tok,
+                 generate_subscripts(string_split(coalesce(genres, ''), '|'), 1) AS pos
+          FROM movie_rows)
+), firsts AS (
+    SELECT movie_id, genre, min(pos) AS pos FROM tokens WHERE genre <> ''
+    GROUP BY movie_id, genre
+), lists AS (
+    SELECT movie_id, list(genre ORDER BY pos) AS genres FROM firsts GROUP BY movie_id
+)
+SELECT m.movie_id, m.title,
+       CAST(nullif(regexp_extract(regexp_replace(m.title, '\s+$', ''), '\((\d{4})\)$', 1), '')
+            AS INTEGER) AS year,
+       coalesce(l.genres, []::VARCHAR[]) AS genres,
+       CAST(len(coalesce(l.genres, []::VARCHAR[])) AS INTEGER) AS n_genres
+FROM movie_rows m LEFT JOIN lists l USING (movie_id)"""
+
+RATINGS_VALIDATE_SQL = _VALID_SQL + """
+SELECT v.user_id, v.movie_id, v.rating, v.rated_at,
+       v.movie_id IN (SELECT movie_id FROM movies) AS known_movie
+FROM valid v"""
+
+RATINGS_LATEST_SQL = _VALID_SQL + """
+SELECT user_id, movie_id, arg_max(rating, rated_at) AS rating, max(rated_at) AS rated_at,
+       count(*) AS n_versions
+FROM valid GROUP BY user_id, movie_id"""
+
+GENRE_AVERAGE_RATING_SQL = _VALID_SQL + """
+SELECT g.genre, count(*) AS n_ratings, sum(v.rating) / count(*) AS avg_rating
+FROM valid v JOIN genres g USING (movie_id) GROUP BY g.genre"""
+
+GENRE_AVERAGE_LATEST_SQL = _VALID_SQL + """
+, latest AS (
+    SELECT user_id, movie_id, arg_max(rating, rated_at) AS rating
+    FROM valid GROUP BY user_id, movie_id
+)
+SELECT g.genre, count(*) AS n_ratings, sum(l.rating) / count(*) AS avg_rating
+FROM latest l JOIN genres g USING (movie_id) GROUP BY g.genre"""
+
+GENRE_RATING_HISTOGRAM_SQL = _VALID_SQL + """
+SELECT g.genre, v.rating, count(*) AS n_ratings
+FROM valid v JOIN genres g USING (movie_id) GROUP BY g.genre, v.rating"""
+
+MOVIE_RATING_SUMMARY_SQL = _VALID_SQL + """
+SELECT v.movie_id, any_value(m.title) AS title, count(*) AS n_ratings,
+       count(DISTINCT v.user_id) AS n_users, avg(v.rating) AS avg_rating,
+       min(v.rating) AS min_rating, max(v.rating) AS max_rating
+FROM valid v LEFT JOIN movie_rows m USING (movie_id) GROUP BY v.movie_id"""
+
+USER_RATING_ACTIVITY_SQL = _VALID_SQL + """
+, pairs AS (SELECT user_id, movie_id, count(*) AS n FROM valid GROUP BY user_id, movie_id)
+SELECT v.user_id, count(*) AS n_ratings, count(DISTINCT v.movie_id) AS n_movies,
+       (SELECT count(*) FROM pairs p WHERE p.user_id = v.user_id AND p.n >= 2) AS n_rerated,
+       avg(v.rating) AS mean_rating, min(v.rated_at) AS first_rated_at,
+       max(v.rated_at) AS last_rated_at
+FROM valid v GROUP BY v.user_id"""
+
+ORPHAN_RATINGS_SQL = """
+SELECT movie_id, count(*) AS n_rows, count(DISTINCT user_id) AS n_users,
+       make_timestamp(min(rated_at) * 1000000) AS first_rated_at,
+       make_timestamp(max(rated_at) * 1000000) AS last_rated_at
+FROM ratings WHERE movie_id NOT IN (SELECT movie_id FROM movies)
+GROUP BY movie_id"""
+
+TOP_MOVIES_PER_GENRE_SQL = _VALID_SQL + """
+, per_movie AS (
+    SELECT movie_id, count(*) AS n_ratings, sum(rating) / count(*) AS avg_rating
+    FROM valid GROUP BY movie_id HAVING count(*) >= 50
+), ranked AS (
+    SELECT g.genre, p.movie_id, m.title, p.avg_rating, p.n_ratings,
+           CAST(row_number() OVER (PARTITION BY g.genre
+                ORDER BY p.avg_rating DESC, p.n_ratings DESC, p.movie_id) AS INTEGER) AS rank
+    FROM per_movie p JOIN genres g USING (movie_id) JOIN movie_rows m USING (movie_id)
+)
+SELECT genre, rank, movie_id, title, avg_rating, n_ratings FROM ranked WHERE rank <= 10"""
+
+USER_TOP_GENRE_SQL = _VALID_SQL + """
+, per_genre AS (
+    SELECT v.user_id, g.genre, count(*) AS n_ratings, sum(v.rating) / count(*) AS avg_rating
+    FROM valid v JOIN genres g USING (movie_id) GROUP BY v.user_id, g.genre
+)
+SELECT user_id, genre, n_ratings, avg_rating FROM per_genre
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n_ratings DESC, genre) = 1"""

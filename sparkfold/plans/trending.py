@@ -390,3 +390,164 @@ def approx_views_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows"), q.alias("q"))
             .select("country", "n_rows", F.col("q")[0].alias("q50"),
                     F.col("q")[1].alias("q90"), F.col("q")[2].alias("q99")))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the raw tables, used by the tests as independent
+# statements of what the jobs above return.  They share one parsing prefix.
+
+_RECORDS_SQL = r"""
+WITH checked AS (
+    SELECT *, regexp_full_match(line,
+        '("([^"]|"")*"|[^",]*)(,("([^"]|"")*"|[^",]*))*') AS well_quoted
+    FROM trending_lines
+), split AS (
+    SELECT *, CASE WHEN well_quoted THEN list_transform(
+        regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",]*),', 1),
+        lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END)
+        END AS f
+    FROM checked
+), classified AS (
+    SELECT *, CASE WHEN NOT well_quoted THEN 'quoting'
+                   WHEN len(f) <> 18 THEN 'field_count'
+                   WHEN f[18] = '' THEN 'empty_country'
+                   WHEN f[1] = 'video_id' THEN 'header' END AS reason
+    FROM split
+), records AS (
+    SELECT line_id, file_name, f, f[18] AS country, f[1] AS video_id,
+           CASE WHEN regexp_full_match(f[2], '[0-9]{2}\.[0-9]{2}\.[0-9]{2}')
+                THEN try_strptime(f[2], '%y.%d.%m')::DATE END AS trending_date,
+           f[9] AS views_text,
+           CASE WHEN regexp_full_match(f[9], '-?[0-9]+(\.[0-9]+)?')
+                THEN CAST(f[9] AS DOUBLE) END AS views,
+           TRY_CAST(f[5] AS INTEGER) AS category_id, f[4] AS channel_title,
+           f[3] AS title, ingested_at
+    FROM classified WHERE reason IS NULL
+), distinct_records AS (
+    SELECT * FROM records
+    QUALIFY row_number() OVER (PARTITION BY f ORDER BY line_id) = 1
+)"""
+
+TRENDING_PARSE_SQL = _RECORDS_SQL + """
+SELECT line_id, country, video_id, trending_date, views_text, views, category_id,
+       channel_title, title, ingested_at
+FROM records"""
+
+TRENDING_QUARANTINE_SQL = _RECORDS_SQL + """
+SELECT line_id, file_name, line_no, reason, line FROM classified WHERE reason IS NOT NULL"""
+
+_GROWTH_SQL = _RECORDS_SQL + """
+, ordered AS (
+    SELECT country, video_id, views, category_id,
+           row_number() OVER (PARTITION BY country, video_id
+                              ORDER BY trending_date ASC NULLS LAST, line_id) AS rn,
+           bool_or(views IS NULL) OVER (PARTITION BY country, video_id) AS bad
+    FROM distinct_records
+), pairs AS (
+    SELECT country, video_id,
+           max(views) FILTER (WHERE rn = 1) AS first_views,
+           max(views) FILTER (WHERE rn = 2) AS second_views
+    FROM ordered WHERE NOT bad AND rn <= 2
+    GROUP BY country, video_id HAVING count(*) = 2
+), growth AS (
+    SELECT *,
+        (greatest(first_views, second_views) - least(first_views, second_views))
+            / nullif(least(first_views, second_views), 0) AS growth,
+        (second_views - first_views) / nullif(first_views, 0) * 100.0 AS pct
+    FROM pairs
+)"""
+
+GROWTH_RANKING_SQL = _GROWTH_SQL + """
+SELECT country, video_id, first_views, second_views, growth,
+       row_number() OVER (ORDER BY growth DESC NULLS LAST, country, video_id) AS position
+FROM growth"""
+
+GROWTH_OVER_THRESHOLD_SQL = _GROWTH_SQL + """
+SELECT country, video_id, growth,
+       row_number() OVER (ORDER BY growth DESC, country, video_id) AS position
+FROM growth WHERE growth > 10.0"""
+
+VIRAL_BY_COUNTRY_SQL = _GROWTH_SQL + """
+SELECT country, video_id, first_views, second_views, pct,
+       row_number() OVER (ORDER BY country, pct DESC, video_id) AS position,
+       country || '; ' || video_id || ', ' || printf('%.1f', floor(pct * 10 + 0.5) / 10) || '%'
+           AS line
+FROM growth WHERE pct >= 1000"""
+
+CATEGORY_OVERLAP_SQL = _RECORDS_SQL + r"""
+, dictionary AS (
+    SELECT substr(file_name, 1, 2) AS country,
+           TRY_CAST(json_extract_string(item, '$.id') AS INTEGER) AS category_id,
+           json_extract_string(item, '$.snippet.title') AS name,
+           row_number() OVER (PARTITION BY substr(file_name, 1, 2),
+                                           TRY_CAST(json_extract_string(item, '$.id') AS INTEGER)
+                              ORDER BY pos) AS k
+    FROM (SELECT file_name, unnest(json_extract(body, '$.items[*]')) AS item,
+                 generate_subscripts(json_extract(body, '$.items[*]'), 1) AS pos
+          FROM category_docs WHERE json_valid(body))
+), a AS (
+    SELECT DISTINCT category_id, video_id FROM records
+    WHERE country = 'GB' AND category_id IS NOT NULL
+), b AS (SELECT DISTINCT video_id FROM records WHERE country = 'US'),
+counts AS (
+    SELECT category_id, count(*) AS total, count(b.video_id) AS shared
+    FROM a LEFT JOIN b USING (video_id) GROUP BY category_id
+)
+SELECT c.category_id, d.name, c.total, c.shared, 100.0 * c.shared / c.total AS pct,
+       coalesce(d.name, CAST(c.category_id AS VARCHAR)) || '; total ' || c.total || '; '
+           || printf('%.1f', floor(100.0 * c.shared / c.total * 10 + 0.5) / 10) || '% in US'
+           AS line
+FROM counts c LEFT JOIN dictionary d
+  ON d.country = 'GB' AND d.category_id = c.category_id AND d.k = 1"""
+
+TRENDING_SPAN_SQL = _RECORDS_SQL + """
+SELECT country, video_id, min(trending_date) AS first_date, max(trending_date) AS last_date,
+       count(DISTINCT trending_date) AS n_days, count(*) AS n_records,
+       max(views) AS peak_views
+FROM distinct_records GROUP BY country, video_id"""
+
+DAILY_TOP_VIEWS_SQL = _RECORDS_SQL + """
+, per_video AS (
+    SELECT country, trending_date, video_id, max(views) AS views FROM records
+    WHERE trending_date IS NOT NULL AND views IS NOT NULL
+    GROUP BY country, trending_date, video_id
+)
+SELECT country, trending_date, rank, video_id, views FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY country, trending_date
+                                      ORDER BY views DESC, video_id) AS INTEGER) AS rank
+    FROM per_video) WHERE rank <= 10"""
+
+CHANNEL_TOP_TRENDING_SQL = _RECORDS_SQL + """
+, channels AS (
+    SELECT country, channel_title, count(DISTINCT video_id) AS n_videos,
+           count(DISTINCT trending_date) AS n_days
+    FROM records GROUP BY country, channel_title
+)
+SELECT country, rank, channel_title, n_videos, n_days FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY country
+                                      ORDER BY n_videos DESC, channel_title) AS INTEGER) AS rank
+    FROM channels) WHERE rank <= 10"""
+
+TRENDING_QUALITY_REPORT_SQL = _RECORDS_SQL + """
+, flagged AS (
+    SELECT file_name, reason, line_id, ingested_at,
+           CASE WHEN reason IS NULL THEN f END AS rf,
+           CASE WHEN reason IS NULL AND regexp_full_match(f[9], '-?[0-9]+(\\.[0-9]+)?')
+                THEN 1 END AS good_views,
+           CASE WHEN reason IS NULL AND regexp_full_match(f[2], '[0-9]{2}\\.[0-9]{2}\\.[0-9]{2}')
+                THEN try_strptime(f[2], '%y.%d.%m')::DATE END AS d
+    FROM classified
+), marked AS (
+    SELECT *, rf IS NOT NULL AND line_id <> min(line_id) OVER (PARTITION BY rf) AS repeated
+    FROM flagged
+)
+SELECT file_name, count(*) AS n_lines,
+       count(*) FILTER (WHERE reason IS NULL) AS n_records,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS n_quarantined,
+       count(*) FILTER (WHERE repeated) AS n_repeated,
+       count(*) FILTER (WHERE reason IS NULL AND good_views IS NULL) AS n_bad_views,
+       count(*) FILTER (WHERE reason IS NULL AND d IS NULL) AS n_bad_dates,
+       count(*) FILTER (WHERE reason IS NULL AND d IS NOT NULL
+                        AND ingested_at >= CAST(d + 1 AS TIMESTAMP)) AS n_late
+FROM marked GROUP BY file_name"""
