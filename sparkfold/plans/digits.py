@@ -207,6 +207,49 @@ def knn_grid(spark: SparkSession, data_dir: str, ds=(50, 100), ks=(5, 10)) -> Da
     return out
 
 
+def approx_knn_lsh(spark: SparkSession, data_dir: str, k: int = KNN_K, d: int = PCA_DIMS,
+                   bucket_length: float = 250.0, num_tables: int = 4,
+                   seed: int = 7) -> DataFrame:
+    """Approximate kNN classification: neighbours are searched only among training
+    images sharing a random-projection hash bucket with the test image.
+
+    Each hash table splits the projected space into buckets; the exact blocked
+    search runs inside every (table, bucket) group, so a crowded bucket is
+    still split into bounded tasks.  Candidates from all tables are merged per
+    test image.  A test image whose buckets hold fewer than ``k`` training
+    images falls back to the exact search, so every image gets a full vote.
+    """
+    from pyspark.ml.feature import BucketedRandomProjectionLSH
+    from pyspark.ml.functions import array_to_vector
+
+    images = projected(spark, data_dir, d).withColumn("v", array_to_vector("features"))
+    lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=bucket_length,
+                                      numHashTables=num_tables, seed=seed)
+    model = lsh.fit(split_of(images, "train"))
+    hashed = (model.transform(images)
+              .select("split", "image_id", "label", "features",
+                      F.posexplode("h").alias("hash_table", "hv"))
+              .withColumn("bucket", vector_to_array("hv")[0].cast("long"))
+              .drop("hv"))
+    local = exact_knn(split_of(hashed, "test"), split_of(hashed, "train"), k,
+                      vector="features", dims=d, group_cols=["hash_table", "bucket"])
+    merged = (local.groupBy("image_id", "neighbor_id")
+              .agg(F.min("distance").alias("distance"), F.first("neighbor_label")
+                   .alias("neighbor_label")))
+    from sparkfold.operators.ranking import top_k_per_group
+
+    best = top_k_per_group(merged, ["image_id"], [F.col("distance"), F.col("neighbor_id")], k)
+    short = (best.groupBy("image_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
+             .select("image_id"))
+    test = split_of(images, "test")
+    missing = test.join(short, "image_id", "left_anti")
+    fallback = exact_knn(missing, split_of(images, "train"), k, vector="features", dims=d)
+    neighbors = (best.join(short, "image_id", "left_semi")
+                 .select("image_id", "rank", "neighbor_id", "neighbor_label", "distance")
+                 .unionByName(fallback))
+    return classify(images, neighbors)
+
+
 # ---------------------------------------------------------------- forest
 
 

@@ -56,34 +56,40 @@ def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def growth_table(lines: DataFrame) -> DataFrame:
     """First/second views, symmetric growth and signed pct per valid video."""
-    return with_growth(first_two_appearances(clustered_records(lines)))
+    return growth_of_records(clustered_records(lines))
 
 
-def growth_ranking_of(lines: DataFrame) -> DataFrame:
-    ranked = growth_table(lines).select(
-        *VIDEO_KEY, "first_views", "second_views", "growth")
+def growth_of_records(records: DataFrame) -> DataFrame:
+    """Growth per valid video from distinct records clustered by country and video."""
+    return with_growth(first_two_appearances(records))
+
+
+def rank_growth(growth: DataFrame) -> DataFrame:
+    """Growth rows numbered by growth (descending, NULL last), country, video."""
+    ranked = growth.select(*VIDEO_KEY, "first_views", "second_views", "growth")
     return global_position(
         ranked, [F.col("growth").desc_nulls_last(), F.col("country"), F.col("video_id")])
 
 
 def growth_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid video ranked by symmetric growth between its first two appearances."""
-    return growth_ranking_of(lines_of(spark, data_dir))
+    return rank_growth(growth_table(lines_of(spark, data_dir)))
 
 
-def growth_over_threshold_of(lines: DataFrame, threshold: float = 10.0) -> DataFrame:
-    kept = (growth_table(lines).where(F.col("growth") > F.lit(threshold))
-            .select(*VIDEO_KEY, "growth"))
+def growth_above(growth: DataFrame, threshold: float = 10.0) -> DataFrame:
+    """Growth rows strictly above ``threshold``, numbered like the full ranking."""
+    kept = growth.where(F.col("growth") > F.lit(threshold)).select(*VIDEO_KEY, "growth")
     return global_position(kept, [F.col("growth").desc(), F.col("country"), F.col("video_id")])
 
 
 def growth_over_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symmetric growth ranking restricted to growth strictly above ten-fold."""
-    return growth_over_threshold_of(lines_of(spark, data_dir))
+    return growth_above(growth_table(lines_of(spark, data_dir)))
 
 
-def viral_by_country_of(lines: DataFrame, min_pct: float = 1000.0) -> DataFrame:
-    viral = (growth_table(lines).where(F.col("pct") >= F.lit(min_pct))
+def viral_videos(growth: DataFrame, min_pct: float = 1000.0) -> DataFrame:
+    """Rows whose signed increase is at least ``min_pct`` percent, by country then size."""
+    viral = (growth.where(F.col("pct") >= F.lit(min_pct))
              .select(*VIDEO_KEY, "first_views", "second_views", "pct"))
     ranked = global_position(
         viral, [F.col("country"), F.col("pct").desc(), F.col("video_id")])
@@ -93,7 +99,7 @@ def viral_by_country_of(lines: DataFrame, min_pct: float = 1000.0) -> DataFrame:
 
 def viral_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, videos whose views rose at least 1000% between first two appearances."""
-    return viral_by_country_of(lines_of(spark, data_dir))
+    return viral_videos(growth_table(lines_of(spark, data_dir)))
 
 
 def viral_share_by_category_of(lines: DataFrame, dictionary: DataFrame,

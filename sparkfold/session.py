@@ -96,3 +96,32 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in every Python worker of the session.
+
+    Equivalent to ``spark-submit --py-files``: the package is zipped once per
+    application and added with ``addPyFile``, so callbacks that run in worker
+    processes (``foreachBatch``, grouped-state functions) can import it
+    wherever the driver was started.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="sparkfold-pkg-"), "sparkfold.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(root, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
