@@ -221,8 +221,8 @@ def trending_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     is_record = F.col("reason").isNull()
     typed = classified.select(
         "file_name", "line_id", "ingested_at", "reason", "fields",
-        F.when(is_record, src.parse_views(F.col("fields")[8])).alias("views"),
-        F.when(is_record, src.parse_trending_date(F.col("fields")[1])).alias("trending_date"))
+        F.when(is_record, src.parse_views(F.get("fields", 8))).alias("views"),
+        F.when(is_record, src.parse_trending_date(F.get("fields", 1))).alias("trending_date"))
     late = (F.col("trending_date").isNotNull()
             & (F.col("ingested_at") >= F.date_add("trending_date", 1).cast("timestamp_ntz")))
     per_file = typed.groupBy("file_name").agg(

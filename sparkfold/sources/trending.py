@@ -99,8 +99,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
             .withColumn("reason",
                         F.when(~well_quoted, F.lit("quoting"))
                         .when(F.size("fields") != N_FIELDS, F.lit("field_count"))
-                        .when(F.col("fields")[17] == "", F.lit("empty_country"))
-                        .when(F.col("fields")[0] == "video_id", F.lit("header"))))
+                        .when(F.get("fields", 17) == "", F.lit("empty_country"))
+                        .when(F.get("fields", 0) == "video_id", F.lit("header"))))
 
 
 def record_columns(include: tuple[str, ...] = ()) -> list[Column]:
@@ -112,22 +112,22 @@ def record_columns(include: tuple[str, ...] = ()) -> list[Column]:
     f = F.col("fields")
     cols = [
         F.col("line_id"),
-        f[17].alias("country"),
-        f[0].alias("video_id"),
-        parse_trending_date(f[1]).alias("trending_date"),
-        f[8].alias("views_text"),
-        parse_views(f[8]).alias("views"),
-        f[4].try_cast("int").alias("category_id"),
-        f[3].alias("channel_title"),
-        f[2].alias("title"),
+        F.get(f, 17).alias("country"),
+        F.get(f, 0).alias("video_id"),
+        parse_trending_date(F.get(f, 1)).alias("trending_date"),
+        F.get(f, 8).alias("views_text"),
+        parse_views(F.get(f, 8)).alias("views"),
+        F.get(f, 4).try_cast("int").alias("category_id"),
+        F.get(f, 3).alias("channel_title"),
+        F.get(f, 2).alias("title"),
         F.col("ingested_at"),
     ]
     extra = {
         "publish_time": ntz_from_instant(
-            F.try_to_timestamp(f[5], F.lit(PUBLISH_TIME_FORMAT))).alias("publish_time"),
-        "likes": parse_count(f[9]).alias("likes"),
-        "comment_count": parse_count(f[11]).alias("comment_count"),
-        "tags": parse_tags(f[6]).alias("tags"),
+            F.try_to_timestamp(F.get(f, 5), F.lit(PUBLISH_TIME_FORMAT))).alias("publish_time"),
+        "likes": parse_count(F.get(f, 9)).alias("likes"),
+        "comment_count": parse_count(F.get(f, 11)).alias("comment_count"),
+        "tags": parse_tags(F.get(f, 6)).alias("tags"),
         "fields": f.alias("fields"),
     }
     return cols + [extra[name] for name in include]
