@@ -188,7 +188,10 @@ def _day_counts(key, frames: Iterator[pd.DataFrame], state: GroupState):
         records.update(frame["record_key"])
         expires = int(frame["expires_ms"].iat[0])
     state.update((sorted(videos), sorted(records)))
-    state.setTimeoutTimestamp(expires)
+    # Input arrives in arrival-time order, so the limit is normally ahead of
+    # the watermark; if not, the state is kept rather than expired early.
+    if expires > state.getCurrentWatermarkMs():
+        state.setTimeoutTimestamp(expires)
     yield pd.DataFrame([(key[0], key[1], len(videos), len(records))],
                        columns=[f.name for f in DAY_COUNT_SCHEMA.fields])
 
