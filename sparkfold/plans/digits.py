@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from sparkfold.operators import metrics
 from sparkfold.operators.knn import exact_knn, majority_vote
 from sparkfold.sources import digits as src
+from sparkfold.session import spread
 from sparkfold.sources.tables import read_table
 
 PCA_DIMS = 50
@@ -39,8 +40,8 @@ MLP_SEED = 1234
 
 def valid_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct valid images of both splits."""
-    return src.validate_digits(read_table(spark, data_dir, "digit_train"),
-                               read_table(spark, data_dir, "digit_test"))
+    return src.validate_digits(spread(read_table(spark, data_dir, "digit_train")),
+                               spread(read_table(spark, data_dir, "digit_test")))
 
 
 def split_of(images: DataFrame, split: str) -> DataFrame:
@@ -270,9 +271,20 @@ def forest_pipeline(num_trees: int = 50, max_depth: int = 5, seed: int = FOREST_
     return Pipeline(stages=[labels, pixels, forest, decode])
 
 
+def training_rows(train: DataFrame) -> DataFrame:
+    """Training rows with features, in a fixed partitioning and order, cached.
+
+    Estimators pass over their input many times; caching keeps them from
+    re-reading and re-validating the images on every pass, and a fixed range
+    partitioning by image id keeps seeded fits reproducible.
+    """
+    n = train.sparkSession.sparkContext.defaultParallelism
+    return (_features(train).withColumn("target", F.col("label").cast("double"))
+            .repartitionByRange(n, "image_id").sortWithinPartitions("image_id").cache())
+
+
 def fit_forest(train: DataFrame, num_trees: int = 50, max_depth: int = 5):
-    # A fixed row order and partitioning keep the seeded forest reproducible.
-    ordered = _features(train).repartitionByRange("image_id").sortWithinPartitions("image_id")
+    ordered = train if "features" in train.columns else training_rows(train)
     pipe = forest_pipeline(num_trees, max_depth)
     # Labels must be decoded back to the training label strings.
     model = pipe.fit(ordered)
@@ -324,8 +336,7 @@ def forest_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_mlp(train: DataFrame, hidden: int = 100, max_iter: int = 100):
-    ordered = (_features(train).withColumn("target", F.col("label").cast("double"))
-               .repartitionByRange("image_id").sortWithinPartitions("image_id"))
+    ordered = train if "features" in train.columns else training_rows(train)
     mlp = MultilayerPerceptronClassifier(
         featuresCol="features", labelCol="target", layers=[src.N_PIXELS, hidden, src.N_CLASSES],
         maxIter=max_iter, blockSize=MLP_BLOCK_SIZE, seed=MLP_SEED)
@@ -363,7 +374,7 @@ def mlp_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy and training time of the forest and perceptron per setting."""
     images = valid_images(spark, data_dir)
-    train = split_of(images, "train").cache()
+    train = training_rows(split_of(images, "train"))
     test = _features(split_of(images, "test")).cache()
     rows = []
     for trees in (20, 50):

@@ -15,7 +15,7 @@ from sparkfold.functions.growth import one_decimal
 from sparkfold.operators.growth import (
     VIDEO_KEY, appearance_order, clustered_records, first_two_appearances, with_growth)
 from sparkfold.operators.ranking import global_position, top_k_per_group
-from sparkfold.session import bounded_broadcast
+from sparkfold.session import bounded_broadcast, spread
 from sparkfold.sources import trending as src
 from sparkfold.sources.categories import category_dictionary as parse_dictionary
 from sparkfold.sources.tables import read_table
@@ -26,7 +26,8 @@ MAX_DICTIONARY_ROWS = 100_000
 
 
 def lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trending_lines")
+    """The raw lines, spread over the cores when the files give too few splits."""
+    return spread(read_table(spark, data_dir, "trending_lines"))
 
 
 def dictionary_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,20 +87,42 @@ def parse_count(text: Column) -> Column:
     return F.when(text.rlike(DIGITS_ONLY), text.try_cast("bigint"))
 
 
+def parse_line(line: Column) -> Column:
+    """Struct of ``fields`` (NULL unless well-quoted) and ``reason`` (NULL for records).
+
+    The split is bound once through a one-element ``transform``, so the
+    reason checks read it instead of re-running the regular expressions.
+    """
+    split = F.when(line.rlike(WELL_QUOTED), split_fields(line))
+
+    def reason(f: Column) -> Column:
+        return (F.when(f.isNull(), F.lit("quoting"))
+                .when(F.size(f) != N_FIELDS, F.lit("field_count"))
+                .when(F.get(f, 17) == "", F.lit("empty_country"))
+                .when(F.get(f, 0) == "video_id", F.lit("header")))
+
+    return F.transform(F.array(split), lambda f: F.struct(
+        f.alias("fields"), reason(f).alias("reason")))[0]
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Attach ``fields`` (18 values or NULL) and ``reason`` (NULL for records).
 
     ``reason`` is the first failing check of :data:`REASONS`.
     """
-    well_quoted = F.col("line").rlike(WELL_QUOTED)
-    fields = F.when(well_quoted, split_fields(F.col("line")))
-    return (lines
-            .withColumn("fields", fields)
-            .withColumn("reason",
-                        F.when(~well_quoted, F.lit("quoting"))
-                        .when(F.size("fields") != N_FIELDS, F.lit("field_count"))
-                        .when(F.get("fields", 17) == "", F.lit("empty_country"))
-                        .when(F.get("fields", 0) == "video_id", F.lit("header"))))
+    return (lines.withColumn("_parsed", parse_line(F.col("line")))
+            .select(*lines.columns, "_parsed.fields", "_parsed.reason"))
+
+
+def _lines_where(lines: DataFrame, keep) -> DataFrame:
+    """Lines whose parse satisfies ``keep``, with ``fields`` and ``reason``.
+
+    Filtering through a generator keeps the parse in one place: a plain
+    filter would be pushed below any preceding repartition and re-evaluate
+    the split for each check.
+    """
+    kept = F.filter(F.array(parse_line(F.col("line"))), keep)
+    return lines.select(*lines.columns, F.inline(kept))
 
 
 def record_columns(include: tuple[str, ...] = ()) -> list[Column]:
@@ -146,15 +168,13 @@ def parse_tags(text: Column) -> Column:
 
 def trending_records(lines: DataFrame, include: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per well-formed, non-header record line (repeats kept)."""
-    return (classify_lines(lines)
-            .where(F.col("reason").isNull())
+    return (_lines_where(lines, lambda p: p["reason"].isNull())
             .select(*record_columns(include)))
 
 
 def trending_quarantine(lines: DataFrame) -> DataFrame:
     """Every line that is not a usable record, with the first failing reason."""
-    return (classify_lines(lines)
-            .where(F.col("reason").isNotNull())
+    return (_lines_where(lines, lambda p: p["reason"].isNotNull())
             .select("line_id", "file_name", "line_no", "reason", "line"))
 
 
