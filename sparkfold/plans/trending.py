@@ -558,3 +558,142 @@ SELECT file_name, count(*) AS n_lines,
        count(*) FILTER (WHERE reason IS NULL AND d IS NOT NULL
                         AND ingested_at >= CAST(d + 1 AS TIMESTAMP)) AS n_late
 FROM marked GROUP BY file_name"""
+
+_DICTIONARY_SQL = """
+, dictionary AS (
+    SELECT country, category_id, name, assignable FROM (
+        SELECT substr(file_name, 1, 2) AS country,
+               TRY_CAST(json_extract_string(item, '$.id') AS INTEGER) AS category_id,
+               json_extract_string(item, '$.snippet.title') AS name,
+               CAST(json_extract(item, '$.snippet.assignable') AS BOOLEAN) AS assignable,
+               row_number() OVER (PARTITION BY substr(file_name, 1, 2),
+                                  TRY_CAST(json_extract_string(item, '$.id') AS INTEGER)
+                                  ORDER BY pos) AS k
+        FROM (SELECT file_name, unnest(json_extract(body, '$.items[*]')) AS item,
+                     generate_subscripts(json_extract(body, '$.items[*]'), 1) AS pos
+              FROM category_docs WHERE json_valid(body)))
+    WHERE k = 1 AND category_id IS NOT NULL
+)"""
+
+_CLEAN_SQL = r"""
+, clean AS (
+    SELECT line_id, country, video_id, trending_date, views, category_id, channel_title,
+           ingested_at,
+           try_strptime(f[6], '%Y-%m-%dT%H:%M:%S.%gZ') AS publish_time,
+           CASE WHEN regexp_full_match(f[10], '[0-9]+') THEN TRY_CAST(f[10] AS BIGINT) END
+               AS likes,
+           CASE WHEN regexp_full_match(f[12], '[0-9]+') THEN TRY_CAST(f[12] AS BIGINT) END
+               AS comment_count,
+           CASE WHEN f[7] = '[none]' THEN []::VARCHAR[] ELSE
+               list_filter(list_transform(string_split(f[7], '|'),
+                   lambda p: CASE WHEN length(p) >= 2 AND starts_with(p, '"') AND ends_with(p, '"')
+                                  THEN p[2:-2] ELSE p END),
+                   lambda p: p <> '') END AS tags
+    FROM distinct_records
+)"""
+
+CATEGORY_DICTIONARY_SQL = _RECORDS_SQL + _DICTIONARY_SQL + """
+SELECT country, category_id, name, assignable FROM dictionary"""
+
+VIRAL_SHARE_BY_CATEGORY_SQL = _GROWTH_SQL + _DICTIONARY_SQL + """
+, firsts AS (
+    SELECT country, video_id, category_id FROM ordered WHERE rn = 1
+), groups AS (
+    SELECT g.country, g.video_id, f.category_id, g.pct FROM growth g
+    JOIN firsts f USING (country, video_id)
+)
+SELECT g.country, g.category_id, d.name, count(*) AS n_videos,
+       count(*) FILTER (WHERE g.pct >= 1000) AS n_viral,
+       100.0 * count(*) FILTER (WHERE g.pct >= 1000) / count(*) AS viral_pct
+FROM groups g LEFT JOIN dictionary d USING (country, category_id)
+WHERE g.category_id IS NOT NULL
+GROUP BY g.country, g.category_id, d.name"""
+
+CONSECUTIVE_VIEW_GAINS_SQL = _RECORDS_SQL + """
+, kept AS (
+    SELECT line_id, country, video_id, trending_date, views,
+           lag(trending_date) OVER w AS prev_date, lag(views) OVER w AS prev_views
+    FROM distinct_records
+    WHERE trending_date IS NOT NULL AND views IS NOT NULL
+    WINDOW w AS (PARTITION BY country, video_id ORDER BY trending_date, line_id)
+)
+SELECT line_id, country, video_id, trending_date, views, prev_date, prev_views,
+       views - prev_views AS gain, CAST(trending_date - prev_date AS INTEGER) AS days_between
+FROM kept WHERE prev_date IS NOT NULL"""
+
+VIDEO_HISTORY_SQL = _RECORDS_SQL + """
+SELECT country, video_id,
+       list({'trending_date': trending_date, 'views': views, 'line_id': line_id}
+            ORDER BY trending_date ASC NULLS LAST, line_id) AS appearances,
+       count(*) AS n_appearances, count(*) FILTER (WHERE views IS NULL) AS n_bad_views
+FROM distinct_records GROUP BY country, video_id"""
+
+CROSS_COUNTRY_VIDEOS_SQL = _RECORDS_SQL + """
+, per_country AS (
+    SELECT video_id, country, min(trending_date) AS d FROM records GROUP BY video_id, country
+)
+SELECT video_id, CAST(count(*) AS INTEGER) AS n_countries, list(country ORDER BY country)
+           AS countries, min(d) AS first_date,
+       CASE WHEN min(d) IS NOT NULL THEN arg_min(country, (d, country)) END AS first_country
+FROM per_country GROUP BY video_id HAVING count(*) >= 2"""
+
+TRENDING_TABLE_BUILD_SQL = _RECORDS_SQL + _CLEAN_SQL + """
+SELECT * FROM clean"""
+
+CATEGORY_ENGAGEMENT_SQL = _RECORDS_SQL + _CLEAN_SQL + _DICTIONARY_SQL + """
+, latest AS (
+    SELECT country, video_id, category_id,
+           arg_max(views, (trending_date, line_id)) AS views,
+           arg_max(likes, (trending_date, line_id)) AS likes,
+           arg_max(comment_count, (trending_date, line_id)) AS comment_count,
+           max((trending_date, line_id)) AS k
+    FROM clean
+    WHERE views IS NOT NULL AND category_id IS NOT NULL AND trending_date IS NOT NULL
+    GROUP BY country, video_id, category_id
+)
+SELECT l.country, l.category_id, d.name, count(*) AS n_videos, sum(l.views) AS total_views,
+       sum(l.likes) / nullif(sum(l.views) FILTER (WHERE l.likes IS NOT NULL), 0) AS like_rate,
+       sum(l.comment_count) / nullif(sum(l.views) FILTER (WHERE l.comment_count IS NOT NULL), 0)
+           AS comment_rate
+FROM latest l LEFT JOIN dictionary d USING (country, category_id)
+GROUP BY l.country, l.category_id, d.name"""
+
+TAG_FREQUENCY_SQL = _RECORDS_SQL + _CLEAN_SQL + r"""
+, tags AS (
+    SELECT country, video_id, lower(regexp_replace(tag, '^\s+|\s+$', '', 'g')) AS tag
+    FROM (SELECT country, video_id, unnest(tags) AS tag FROM clean)
+), counts AS (
+    SELECT country, tag, count(DISTINCT video_id) AS n_videos FROM tags WHERE tag <> ''
+    GROUP BY country, tag
+)
+SELECT country, rank, tag, n_videos FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY country ORDER BY n_videos DESC, tag)
+                   AS INTEGER) AS rank FROM counts) WHERE rank <= 20"""
+
+PUBLISH_TO_TREND_LAG_SQL = _RECORDS_SQL + _CLEAN_SQL + """
+, lags AS (
+    SELECT country, video_id,
+           CAST(min(trending_date) - CAST(min(publish_time) AS DATE) AS INTEGER) AS lag
+    FROM clean WHERE trending_date IS NOT NULL AND publish_time IS NOT NULL
+    GROUP BY country, video_id
+)
+SELECT country, count(*) AS n_videos, avg(lag) AS mean_lag_days,
+       CAST(quantile_disc(lag, 0.5) AS INTEGER) AS median_lag_days,
+       CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM lags GROUP BY country"""
+
+CATEGORY_OVERLAP_ALL_PAIRS_SQL = _RECORDS_SQL + _DICTIONARY_SQL + """
+, a AS (SELECT DISTINCT country AS country_a, category_id, video_id FROM records
+        WHERE category_id IS NOT NULL),
+presence AS (SELECT DISTINCT video_id, country AS country_b FROM records),
+countries AS (SELECT DISTINCT country AS country_b FROM records),
+totals AS (SELECT country_a, category_id, count(*) AS total FROM a GROUP BY ALL),
+shared AS (SELECT a.country_a, p.country_b, a.category_id, count(*) AS shared
+           FROM a JOIN presence p USING (video_id) WHERE p.country_b <> a.country_a
+           GROUP BY ALL)
+SELECT t.country_a, c.country_b, t.category_id, d.name, t.total,
+       coalesce(s.shared, 0) AS shared, 100.0 * coalesce(s.shared, 0) / t.total AS pct
+FROM totals t JOIN countries c ON c.country_b <> t.country_a
+LEFT JOIN shared s ON s.country_a = t.country_a AND s.country_b = c.country_b
+                  AND s.category_id = t.category_id
+LEFT JOIN dictionary d ON d.country = t.country_a AND d.category_id = t.category_id"""

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same, duck
-from sparkfold.plans import digits, ratings, trending
+from sparkfold.plans import digits, ratings, reports, trending
 
 CASES = [
     ("trending_parse", trending.trending_parse, trending.TRENDING_PARSE_SQL),
@@ -17,6 +17,19 @@ CASES = [
     ("channel_top_trending", trending.channel_top_trending, trending.CHANNEL_TOP_TRENDING_SQL),
     ("trending_quality_report", trending.trending_quality_report,
      trending.TRENDING_QUALITY_REPORT_SQL),
+    ("category_dictionary", trending.category_dictionary, trending.CATEGORY_DICTIONARY_SQL),
+    ("viral_share_by_category", trending.viral_share_by_category,
+     trending.VIRAL_SHARE_BY_CATEGORY_SQL),
+    ("consecutive_view_gains", trending.consecutive_view_gains,
+     trending.CONSECUTIVE_VIEW_GAINS_SQL),
+    ("video_history", trending.video_history, trending.VIDEO_HISTORY_SQL),
+    ("cross_country_videos", trending.cross_country_videos, trending.CROSS_COUNTRY_VIDEOS_SQL),
+    ("trending_table_build", reports.trending_table_build, trending.TRENDING_TABLE_BUILD_SQL),
+    ("category_engagement", trending.category_engagement, trending.CATEGORY_ENGAGEMENT_SQL),
+    ("tag_frequency", trending.tag_frequency, trending.TAG_FREQUENCY_SQL),
+    ("publish_to_trend_lag", trending.publish_to_trend_lag, trending.PUBLISH_TO_TREND_LAG_SQL),
+    ("category_overlap_all_pairs", trending.category_overlap_all_pairs,
+     trending.CATEGORY_OVERLAP_ALL_PAIRS_SQL),
     ("movies_parse", ratings.movies_parse, ratings.MOVIES_PARSE_SQL),
     ("ratings_validate", ratings.ratings_validate, ratings.RATINGS_VALIDATE_SQL),
     ("ratings_latest_upsert", ratings.ratings_latest_upsert, ratings.RATINGS_LATEST_SQL),
