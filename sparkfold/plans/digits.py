@@ -428,3 +428,19 @@ SELECT image_id, rank, neighbor_id, neighbor_label, distance FROM (
     SELECT *, CAST(row_number() OVER (PARTITION BY image_id ORDER BY distance, neighbor_id)
                    AS INTEGER) AS rank
     FROM pairs) WHERE rank <= 10"""
+
+DIGITS_VALIDATE_SQL = _VALID_IMAGES_SQL + """
+SELECT split, image_id, label, pixels FROM valid"""
+
+PIXEL_CATEGORICAL_MAP_SQL = _VALID_IMAGES_SQL + """
+, values AS (
+    SELECT DISTINCT CAST(pos - 1 AS INTEGER) AS position, value FROM (
+        SELECT unnest(pixels) AS value, generate_subscripts(pixels, 1) AS pos
+        FROM valid WHERE split = 'train')
+), counted AS (
+    SELECT *, count(*) OVER (PARTITION BY position) AS n FROM values
+)
+SELECT position, value,
+       CAST(row_number() OVER (PARTITION BY position ORDER BY value <> 0, value) - 1 AS INTEGER)
+           AS category_index
+FROM counted WHERE n <= 10"""

@@ -363,3 +363,29 @@ USER_TOP_GENRE_SQL = _VALID_SQL + """
 )
 SELECT user_id, genre, n_ratings, avg_rating FROM per_genre
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n_ratings DESC, genre) = 1"""
+
+GENRE_AVERAGE_BY_YEAR_SQL = _VALID_SQL + """
+SELECT g.genre, CAST(year(v.rated_at) AS INTEGER) AS year, count(*) AS n_ratings,
+       sum(v.rating) / count(*) AS avg_rating
+FROM valid v JOIN genres g USING (movie_id) GROUP BY ALL"""
+
+GENRE_AVERAGE_BY_RELEASE_DECADE_SQL = _VALID_SQL + r"""
+, years AS (
+    SELECT movie_id, CAST(nullif(regexp_extract(regexp_replace(title, '\s+$', ''),
+                                                '\((\d{4})\)$', 1), '') AS INTEGER) AS year
+    FROM movie_rows
+)
+SELECT g.genre, CAST(floor(y.year / 10) * 10 AS INTEGER) AS decade,
+       count(DISTINCT v.movie_id) AS n_movies, count(*) AS n_ratings,
+       sum(v.rating) / count(*) AS avg_rating
+FROM valid v JOIN genres g USING (movie_id) JOIN years y USING (movie_id)
+WHERE y.year IS NOT NULL GROUP BY ALL"""
+
+GENRE_COOCCURRENCE_SQL = _VALID_SQL + """
+SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS n_movies
+FROM genres a JOIN genres b ON a.movie_id = b.movie_id AND a.genre < b.genre
+GROUP BY ALL"""
+
+HEAVY_HITTER_MOVIES_SQL = _VALID_SQL + """
+SELECT movie_id, count(*) AS est_count FROM valid GROUP BY movie_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM valid)"""

@@ -185,3 +185,15 @@ def trending_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_trending_reports(trending.lines_of(spark, data_dir),
                                 trending.dictionary_of(spark, data_dir),
                                 fresh_dir(spark, "trending_reports"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+TRENDING_DAILY_MERGE_SQL = trending._RECORDS_SQL + """
+SELECT country, video_id, trending_date,
+       arg_max(views, (ingested_at, line_id)) AS views,
+       arg_max(views_text, (ingested_at, line_id)) AS views_text,
+       arg_max(line_id, (ingested_at, line_id)) AS line_id,
+       min(ingested_at) AS first_seen, max(ingested_at) AS last_seen, count(*) AS n_versions
+FROM records WHERE trending_date IS NOT NULL
+GROUP BY country, video_id, trending_date"""

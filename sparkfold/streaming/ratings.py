@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkfold.functions.time import ntz_from_epoch_seconds
+from sparkfold.plans import ratings as _batch
 from sparkfold.session import fresh_dir
 from sparkfold.sources import movies as src
 from sparkfold.sources.tables import read_table
@@ -103,3 +104,8 @@ def stream_genre_average(spark: SparkSession, data_dir: str) -> DataFrame:
     genres = src.movie_genres(read_table(spark, data_dir, "movies"))
     run_genre_average(spark, data_dir, genres, out, file_glob=TABLE_GLOB)
     return genre_average_table(spark, out)
+
+
+# The final tables of the streams equal their batch counterparts.
+STREAM_RATINGS_LATEST_SQL = _batch.RATINGS_LATEST_SQL
+STREAM_GENRE_AVERAGE_SQL = _batch.GENRE_AVERAGE_RATING_SQL

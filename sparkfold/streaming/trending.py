@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from sparkfold.plans import trending as _batch
 from sparkfold.session import fresh_dir
 from sparkfold.sources import trending as src
 from sparkfold.streaming.common import (
@@ -235,3 +236,33 @@ def stream_daily_country_counts(spark: SparkSession, data_dir: str) -> DataFrame
     out = fresh_dir(spark, "daily_counts")
     run_daily_country_counts(spark, data_dir, out, file_glob=TABLE_GLOB)
     return day_counts_table(spark, out)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# The final tables of the streams, stated over the whole input as DuckDB SQL.
+
+STREAM_TRENDING_INGEST_SQL = _batch._RECORDS_SQL + """
+SELECT line_id, country, video_id, trending_date, views, views_text, category_id, ingested_at
+FROM distinct_records"""
+
+STREAM_DAILY_COUNTS_SQL = _batch._RECORDS_SQL + """
+SELECT country, trending_date, count(DISTINCT video_id) AS n_videos,
+       count(DISTINCT f) AS n_records
+FROM records
+WHERE trending_date IS NOT NULL AND ingested_at < CAST(trending_date + 3 AS TIMESTAMP)
+GROUP BY country, trending_date"""
+
+STREAM_VIRAL_ALERTS_SQL = _batch._RECORDS_SQL + """
+, arrivals AS (
+    SELECT *, row_number() OVER (PARTITION BY country, video_id
+                                 ORDER BY ingested_at, line_id) AS n
+    FROM (SELECT * FROM records
+          QUALIFY row_number() OVER (PARTITION BY f ORDER BY ingested_at, line_id) = 1)
+), pairs AS (
+    SELECT a.country, a.video_id, a.line_id AS first_line_id, b.line_id AS second_line_id,
+           (b.views - a.views) / a.views * 100.0 AS pct, b.ingested_at AS alert_at
+    FROM arrivals a JOIN arrivals b USING (country, video_id)
+    WHERE a.n = 1 AND b.n = 2 AND a.views > 0 AND b.views IS NOT NULL
+)
+SELECT * FROM pairs WHERE pct >= 1000"""

@@ -4,6 +4,8 @@ import pytest
 
 from compare import assert_same, duck
 from sparkfold.plans import digits, ratings, reports, trending
+from sparkfold.streaming import ratings as stream_ratings
+from sparkfold.streaming import trending as stream_trending
 
 CASES = [
     ("trending_parse", trending.trending_parse, trending.TRENDING_PARSE_SQL),
@@ -42,6 +44,24 @@ CASES = [
     ("orphan_ratings_by_movie", ratings.orphan_ratings_by_movie, ratings.ORPHAN_RATINGS_SQL),
     ("top_movies_per_genre", ratings.top_movies_per_genre, ratings.TOP_MOVIES_PER_GENRE_SQL),
     ("user_top_genre", ratings.user_top_genre, ratings.USER_TOP_GENRE_SQL),
+    ("genre_average_by_year", ratings.genre_average_by_year, ratings.GENRE_AVERAGE_BY_YEAR_SQL),
+    ("genre_average_by_release_decade", ratings.genre_average_by_release_decade,
+     ratings.GENRE_AVERAGE_BY_RELEASE_DECADE_SQL),
+    ("genre_cooccurrence", ratings.genre_cooccurrence, ratings.GENRE_COOCCURRENCE_SQL),
+    ("heavy_hitter_movies", ratings.heavy_hitter_movies, ratings.HEAVY_HITTER_MOVIES_SQL),
+    ("trending_daily_merge", reports.trending_daily_merge, reports.TRENDING_DAILY_MERGE_SQL),
+    ("stream_trending_ingest", stream_trending.stream_trending_ingest,
+     stream_trending.STREAM_TRENDING_INGEST_SQL),
+    ("stream_daily_country_counts", stream_trending.stream_daily_country_counts,
+     stream_trending.STREAM_DAILY_COUNTS_SQL),
+    ("stream_viral_alerts", stream_trending.stream_viral_alerts,
+     stream_trending.STREAM_VIRAL_ALERTS_SQL),
+    ("stream_ratings_latest", stream_ratings.stream_ratings_latest,
+     stream_ratings.STREAM_RATINGS_LATEST_SQL),
+    ("stream_genre_average", stream_ratings.stream_genre_average,
+     stream_ratings.STREAM_GENRE_AVERAGE_SQL),
+    ("digits_validate", digits.digits_validate, digits.DIGITS_VALIDATE_SQL),
+    ("pixel_categorical_map", digits.pixel_categorical_map, digits.PIXEL_CATEGORICAL_MAP_SQL),
     ("digit_label_frequency", digits.digit_label_frequency, digits.DIGIT_LABEL_FREQUENCY_SQL),
     ("knn_neighbors_pixels", digits.knn_neighbors_pixels, digits.KNN_NEIGHBORS_PIXELS_SQL),
 ]
