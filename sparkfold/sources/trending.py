@@ -201,3 +201,20 @@ def distinct_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
             .groupBy("country", "video_id", "fields")
             .agg(first)
             .select("country", "video_id", "fields", "_first.*"))
+
+
+def read_trending_files(spark, path: str) -> DataFrame:
+    """Raw trending CSV files (one per country) as a ``trending_lines`` table.
+
+    One multi-file text scan stacks every country's file; ``file_name`` comes
+    from the file metadata and ``ingested_at`` from the file's modification
+    time.  ``line_id`` is unique and ascends in file order within each split;
+    ``line_no`` is left NULL because a split does not know its line offset.
+    """
+    return (spark.read.text(path)
+            .select(F.monotonically_increasing_id().alias("line_id"),
+                    F.col("_metadata.file_name").alias("file_name"),
+                    F.lit(None).cast("bigint").alias("line_no"),
+                    F.col("value").alias("line"),
+                    F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+                    .alias("ingested_at")))
