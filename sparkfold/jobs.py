@@ -5,6 +5,7 @@
     python -m sparkfold.jobs forest --data DIR [--model-out PATH]
     python -m sparkfold.jobs mlp --data DIR [--model-out PATH]
     python -m sparkfold.jobs trending-reports --data DIR --out OUT
+    python -m sparkfold.jobs validate --data DIR --out OUT
 
 ``DIR`` holds the input tables as ``<name>.parquet``.  Run with
 ``spark-submit`` on a cluster (shipping this package with ``--py-files``) or
@@ -19,7 +20,7 @@ import time
 from pyspark.sql import functions as F
 
 from sparkfold.operators import metrics
-from sparkfold.plans import digits, reports, trending
+from sparkfold.plans import digits, ratings, reports, trending
 from sparkfold.session import build_session
 
 
@@ -82,6 +83,14 @@ def run_reports(spark, data_dir: str, out_dir: str) -> None:
         print(f"{row.report}: {row.n_rows} rows, written={row.written}")
 
 
+def run_validation(spark, data_dir: str, out_dir: str) -> None:
+    """Validate ratings and digit images, writing clean tables and quarantines."""
+    ratings.write_validated_ratings(spark, data_dir, f"{out_dir}/ratings")
+    ratings.write_genre_averages(ratings.genre_average_rating(spark, data_dir), out_dir)
+    for row in digits.write_validated_digits(spark, data_dir, f"{out_dir}/digits").collect():
+        print(f"{row.split}: read {row.n_read}, kept {row.n_kept}, dropped {row.n_dropped}")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="sparkfold.jobs")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -96,6 +105,9 @@ def main(argv: list[str] | None = None) -> None:
         p = sub.add_parser(name)
         p.add_argument("--data", required=True)
         p.add_argument("--model-out")
+    val = sub.add_parser("validate")
+    val.add_argument("--data", required=True)
+    val.add_argument("--out", required=True)
     rep = sub.add_parser("trending-reports")
     rep.add_argument("--data", required=True)
     rep.add_argument("--out", required=True)
@@ -110,6 +122,8 @@ def main(argv: list[str] | None = None) -> None:
         run_forest(spark, args.data, args.model_out)
     elif args.job == "mlp":
         run_mlp(spark, args.data, args.model_out)
+    elif args.job == "validate":
+        run_validation(spark, args.data, args.out)
     else:
         run_reports(spark, args.data, args.out)
 

@@ -53,6 +53,16 @@ def digits_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_images(spark, data_dir)
 
 
+def write_validated_digits(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write valid images by split and the quarantine; return per-split kept/dropped counts."""
+    train = read_table(spark, data_dir, "digit_train")
+    test = read_table(spark, data_dir, "digit_test")
+    (src.validate_digits(train, test).write.mode("overwrite").partitionBy("split")
+     .parquet(f"{out_dir}/valid"))
+    src.digit_quarantine(train, test).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return src.validation_counts(train, test)
+
+
 # ---------------------------------------------------------------- encodings
 
 

@@ -61,6 +61,14 @@ def ratings_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_ratings_of(valid_of(spark, data_dir))
 
 
+def write_validated_ratings(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write valid events partitioned by the year they were rated, and the quarantine."""
+    valid = ratings_validate(spark, data_dir).withColumn("year", F.year("rated_at"))
+    valid.write.mode("overwrite").partitionBy("year").parquet(f"{out_dir}/valid")
+    (src.rating_quarantine(ratings_table(spark, data_dir))
+     .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
+
+
 # ---------------------------------------------------------------- genre averages
 
 
@@ -83,6 +91,15 @@ def genre_average_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return genre_average_of(valid_of(spark, data_dir), genres_of(spark, data_dir))
 
 
+def write_genre_averages(averages: DataFrame, out_dir: str) -> str:
+    """Write ``(<genre>,<avg_rating>)`` lines to ``latest.rating.avg.per.genre``."""
+    path = f"{out_dir}/latest.rating.avg.per.genre"
+    line = F.concat(F.lit("("), F.col("genre"), F.lit(","),
+                    F.col("avg_rating").cast("string"), F.lit(")"))
+    averages.select(line.alias("line")).write.mode("overwrite").text(path)
+    return path
+
+
 def genre_average_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average rating per genre counting only each user's current rating of each movie."""
     latest = latest_ratings_of(valid_of(spark, data_dir))

@@ -75,3 +75,28 @@ def test_single_ordered_text_file(spark):
     assert len(parts) == 1
     with open(f"{folder}/out/{parts[0]}") as fh:
         assert [int(x) for x in fh.read().split()] == list(range(1000))
+
+
+def test_validation_outputs(spark, sf_dir):
+    from sparkfold.plans import digits as digit_jobs
+    from sparkfold.plans import ratings as rating_jobs
+
+    out = new_folder()
+    rating_jobs.write_validated_ratings(spark, sf_dir, f"{out}/ratings")
+    valid = spark.read.parquet(f"{out}/ratings/valid")
+    assert valid.count() == rating_jobs.ratings_validate(spark, sf_dir).count()
+    assert "year" in valid.columns
+    raw = spark.read.parquet(f"{sf_dir}/ratings.parquet").count()
+    quarantined = spark.read.parquet(f"{out}/ratings/quarantine").count()
+    assert quarantined > 0 and valid.count() + quarantined <= raw
+
+    path = rating_jobs.write_genre_averages(rating_jobs.genre_average_rating(spark, sf_dir), out)
+    lines = {r.value for r in spark.read.text(path).collect()}
+    expected = {f"({r.genre},{r.avg_rating!r})" for r in
+                rating_jobs.genre_average_rating(spark, sf_dir).collect()}
+    assert lines == expected
+
+    counts = {r.split: r for r in
+              digit_jobs.write_validated_digits(spark, sf_dir, f"{out}/digits").collect()}
+    kept = spark.read.parquet(f"{out}/digits/valid").groupBy("split").count().collect()
+    assert {r.split: r["count"] for r in kept} == {s: c.n_kept for s, c in counts.items()}
