@@ -100,7 +100,21 @@ def exact_knn(queries: DataFrame, reference: DataFrame, k: int, *,
                          F.col(vector).alias("vec"))
     nq = _blocks(q.groupBy("_g").agg(F.count(F.lit(1)).alias("_tq")), "_tq", rows_per_block)
     nr = _blocks(r.groupBy("_g").agg(F.count(F.lit(1)).alias("_tr")), "_tr", rows_per_block)
-    sizes = nq.join(nr, "_g")
+    spark = queries.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    # A single search gets at least one cell per core: the extra reference
+    # blocks only copy query rows, the cheaper side to copy.  Grouped
+    # searches already spread over their many groups.
+    min_cells = 1 if group_cols else cores
+    sizes = (nq.join(nr, "_g")
+             .withColumn("_tr", F.greatest(F.col("_tr"),
+                                           F.ceil(F.lit(min_cells) / F.col("_tq")).cast("int")))
+             .cache())
+    n_cells = sizes.select(F.sum(F.col("_tq") * F.col("_tr"))).first()[0] or 1
+    # An explicit partition count keeps adaptive execution from folding the
+    # CPU-heavy cells of a small input back into one task.
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = int(max(1, min(n_cells, max(cores, shuffle_partitions))))
     q_cells = (q.join(sizes, "_g")
                .withColumn("_qb", F.pmod(F.xxhash64("qid"), F.col("_tq")).cast("int"))
                .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.col("_tr") - 1)))
@@ -109,8 +123,11 @@ def exact_knn(queries: DataFrame, reference: DataFrame, k: int, *,
                .withColumn("_rb", F.pmod(F.xxhash64("rid"), F.col("_tr")).cast("int"))
                .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_tq") - 1)))
                .drop("_tq", "_tr"))
-    candidates = (q_cells.groupBy("_g", "_qb", "_rb")
-                  .cogroup(r_cells.groupBy("_g", "_qb", "_rb"))
+    cell = ["_g", "_qb", "_rb"]
+    q_cells = q_cells.repartition(n_parts, *cell)
+    r_cells = r_cells.repartition(n_parts, *cell)
+    candidates = (q_cells.groupBy(*cell)
+                  .cogroup(r_cells.groupBy(*cell))
                   .applyInPandas(_score_block(k), _CANDIDATE_SCHEMA))
     ranked = top_k_per_group(candidates, ["_g", "qid"],
                              [F.col("sqdist"), F.col("neighbor_id")], k)

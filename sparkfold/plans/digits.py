@@ -2,8 +2,8 @@
 
 All jobs read ``digit_train`` and ``digit_test``, keep the distinct valid
 images, and never score on training images.  Images stay distributed
-throughout: PCA fits with Spark ML (the covariance is aggregated on the
-executors; only the 784 x 784 matrix reaches the driver), neighbours come from
+throughout: the PCA covariance is aggregated on the executors and only the
+784 x 784 matrix reaches the driver for its eigen-decomposition, neighbours come from
 the blocked exact search in :mod:`sparkfold.operators.knn`, and the
 classifiers are Spark ML estimators.
 """
@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
-from pyspark.ml.feature import PCA, IndexToString, StringIndexer, VectorIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from sparkfold.operators import metrics
 from sparkfold.operators.knn import exact_knn, majority_vote
+from sparkfold.operators.linalg import principal_components
 from sparkfold.sources import digits as src
 from sparkfold.session import spread
 from sparkfold.sources.tables import read_table
@@ -100,15 +101,7 @@ def fit_components(train: DataFrame, d: int) -> tuple[np.ndarray, np.ndarray]:
     Sign convention: each component's largest-magnitude element is positive
     (lowest index on ties).
     """
-    vectors = train.select(src.as_double_vector(F.col("pixels")).alias("x"))
-    model = PCA(k=d, inputCol="x", outputCol="p").fit(vectors)
-    pcs = model.pc.toArray().T.copy()
-    ratio = model.explainedVariance.toArray()
-    for j in range(pcs.shape[0]):
-        lead = int(np.argmax(np.abs(pcs[j])))
-        if pcs[j, lead] < 0:
-            pcs[j] = -pcs[j]
-    return pcs, ratio
+    return principal_components(train, "pixels", src.N_PIXELS, d)
 
 
 def project(images: DataFrame, components: np.ndarray) -> DataFrame:
@@ -134,9 +127,14 @@ def pca_components(spark: SparkSession, data_dir: str, d: int = PCA_DIMS) -> Dat
 
 
 def projected(spark: SparkSession, data_dir: str, d: int) -> DataFrame:
-    images = valid_images(spark, data_dir)
+    """Valid images with their ``features`` projection, cached for the passes that follow.
+
+    The validated images are cached too: the covariance pass and the
+    projection both read them.
+    """
+    images = valid_images(spark, data_dir).cache()
     pcs, _ = fit_components(split_of(images, "train"), d)
-    return project(images, pcs)
+    return project(images, pcs).cache()
 
 
 def pca_project(spark: SparkSession, data_dir: str, d: int = PCA_DIMS) -> DataFrame:
