@@ -231,6 +231,21 @@ def heavy_hitter_movies(spark: SparkSession, data_dir: str,
     return counts.where(F.col("est_count") >= F.lit(min_share) * total)
 
 
+def movie_rating_by_year(spark: SparkSession, data_dir: str,
+                         min_ratings: int = 50) -> DataFrame:
+    """Per movie with at least ``min_ratings`` valid ratings, its rating count and mean
+    in each calendar year the ratings were given, to find films whose reception changed.
+    """
+    valid = valid_of(spark, data_dir).withColumn("year", F.year("rated_at").cast("int"))
+    per_year = per_movie_totals(valid, "year")
+    totals = (per_year.groupBy("movie_id").agg(F.sum("n").alias("_total"))
+              .where(F.col("_total") >= min_ratings))
+    titles = src.parse_movies(movies_table(spark, data_dir)).select("movie_id", "title")
+    return (per_year.join(totals, "movie_id").join(titles, "movie_id", "left")
+            .select("movie_id", "title", "year", F.col("n").alias("n_ratings"),
+                    (F.col("s") / F.col("n")).alias("avg_rating")))
+
+
 # ---------------------------------------------------------------- users
 
 
@@ -406,3 +421,14 @@ GROUP BY ALL"""
 HEAVY_HITTER_MOVIES_SQL = _VALID_SQL + """
 SELECT movie_id, count(*) AS est_count FROM valid GROUP BY movie_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM valid)"""
+
+MOVIE_RATING_BY_YEAR_SQL = _VALID_SQL + """
+, per_year AS (
+    SELECT movie_id, CAST(year(rated_at) AS INTEGER) AS year, count(*) AS n_ratings,
+           sum(rating) / count(*) AS avg_rating
+    FROM valid GROUP BY ALL
+), kept AS (
+    SELECT movie_id FROM valid GROUP BY movie_id HAVING count(*) >= 50
+)
+SELECT p.movie_id, m.title, p.year, p.n_ratings, p.avg_rating
+FROM per_year p JOIN kept USING (movie_id) LEFT JOIN movie_rows m USING (movie_id)"""

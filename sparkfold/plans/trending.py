@@ -8,6 +8,8 @@ that has already validated its lines can reuse them.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +20,11 @@ from sparkfold.operators.ranking import global_position, top_k_per_group
 from sparkfold.session import bounded_broadcast, spread
 from sparkfold.sources import trending as src
 from sparkfold.sources.categories import category_dictionary as parse_dictionary
+from sparkfold.sources.categories import rejected_documents
 from sparkfold.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # A dictionary holds one row per (country, category id): a few hundred rows at
 # most, whatever the size of the trending history.
 MAX_DICTIONARY_ROWS = 100_000
@@ -48,8 +53,16 @@ def trending_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Country, category id, name and assignable flag from the JSON documents."""
-    return dictionary_of(spark, data_dir)
+    """Country, category id, name and assignable flag from the JSON documents.
+
+    Documents that are not valid JSON contribute no rows and are reported in
+    the log by file name.
+    """
+    docs = read_table(spark, data_dir, "category_docs")
+    rejected = [r.file_name for r in rejected_documents(docs).collect()]
+    if rejected:
+        log.warning("category documents that do not parse: %s", ", ".join(sorted(rejected)))
+    return parse_dictionary(docs)
 
 
 # ---------------------------------------------------------------- growth
@@ -378,6 +391,30 @@ def category_overlap_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
                     .alias("pct")))
 
 
+def category_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, category and trending week (Monday start): distinct videos, and the
+    sum over those videos of each one's highest view count that week.
+
+    Shows how categories rise and fall through the months.  Reads distinct
+    records with a trending date and category; NULL views are ignored in the
+    sum, which is NULL when no video of the week has a view count.
+    """
+    records = (src.distinct_records(src.trending_records(lines_of(spark, data_dir),
+                                                         include=("fields",)))
+               .where(F.col("trending_date").isNotNull() & F.col("category_id").isNotNull())
+               .withColumn("week_start", F.date_trunc("week", "trending_date").cast("date")))
+    per_video = (records.groupBy("country", "category_id", "week_start", "video_id")
+                 .agg(F.max("views").alias("peak")))
+    weekly = per_video.groupBy("country", "category_id", "week_start").agg(
+        F.count(F.lit(1)).alias("n_videos"), F.sum("peak").alias("total_peak_views"))
+    names = bounded_broadcast(
+        dictionary_of(spark, data_dir).select("country", "category_id", "name"),
+        MAX_DICTIONARY_ROWS)
+    return (weekly.join(names, ["country", "category_id"], "left")
+            .select("country", "category_id", "name", "week_start", "n_videos",
+                    "total_peak_views"))
+
+
 # ---------------------------------------------------------------- sketches
 
 
@@ -697,3 +734,15 @@ FROM totals t JOIN countries c ON c.country_b <> t.country_a
 LEFT JOIN shared s ON s.country_a = t.country_a AND s.country_b = c.country_b
                   AND s.category_id = t.category_id
 LEFT JOIN dictionary d ON d.country = t.country_a AND d.category_id = t.category_id"""
+
+CATEGORY_WEEKLY_TREND_SQL = _RECORDS_SQL + _DICTIONARY_SQL + """
+, per_video AS (
+    SELECT country, category_id, CAST(date_trunc('week', trending_date) AS DATE) AS week_start,
+           video_id, max(views) AS peak
+    FROM distinct_records WHERE trending_date IS NOT NULL AND category_id IS NOT NULL
+    GROUP BY ALL
+)
+SELECT p.country, p.category_id, d.name, p.week_start, count(*) AS n_videos,
+       sum(p.peak) AS total_peak_views
+FROM per_video p LEFT JOIN dictionary d USING (country, category_id)
+GROUP BY p.country, p.category_id, d.name, p.week_start"""
