@@ -216,6 +216,38 @@ def knn_grid(spark: SparkSession, data_dir: str, ds=(50, 100), ks=(5, 10)) -> Da
     return out
 
 
+def knn_misclassified(spark: SparkSession, data_dir: str, k: int = KNN_K,
+                      d: int = PCA_DIMS) -> DataFrame:
+    """Test images the kNN vote gets wrong, with the nearest training image of the true
+    label and of the predicted label (in principal-component space).
+
+    Each misclassified image is searched twice, once within the training
+    images of each of the two labels: the exact blocked search grouped by
+    label does both at once, without comparing against any other label.
+    """
+    images = projected(spark, data_dir, d)
+    predictions = classify(images, neighbors_of(images, k, "features", d))
+    wrong = (predictions.where(F.col("prediction") != F.col("label"))
+             .join(split_of(images, "test").select("image_id", "features"), "image_id"))
+    queries = wrong.select(
+        "image_id", "features",
+        F.explode(F.array(F.col("label"), F.col("prediction"))).alias("target_label"))
+    reference = split_of(images, "train").withColumn("target_label", F.col("label"))
+    nearest = exact_knn(queries, reference, 1, vector="features", dims=d,
+                        group_cols=["target_label"])
+    true_side = nearest.select("image_id", F.col("target_label").alias("label"),
+                               F.col("neighbor_id").alias("true_neighbor_id"),
+                               F.col("distance").alias("true_distance"))
+    pred_side = nearest.select("image_id", F.col("target_label").alias("prediction"),
+                               F.col("neighbor_id").alias("predicted_neighbor_id"),
+                               F.col("distance").alias("predicted_distance"))
+    return (predictions.where(F.col("prediction") != F.col("label"))
+            .join(true_side, ["image_id", "label"], "left")
+            .join(pred_side, ["image_id", "prediction"], "left")
+            .select("image_id", "label", "prediction", "true_neighbor_id", "true_distance",
+                    "predicted_neighbor_id", "predicted_distance"))
+
+
 def approx_knn_lsh(spark: SparkSession, data_dir: str, k: int = KNN_K, d: int = PCA_DIMS,
                    bucket_length: float = 250.0, num_tables: int = 4,
                    seed: int = 7) -> DataFrame:

@@ -56,3 +56,19 @@ def test_lsh_classifier_covers_test_images(spark, sf_dir):
     n_test = digits.split_of(digits.valid_images(spark, sf_dir), "test").count()
     assert len(rows) == n_test == len({r.image_id for r in rows})
     assert np.mean([r.label == r.prediction for r in rows]) > 0.6
+
+
+def test_misclassified_neighbours_match_brute_force(spark, sf_dir):
+    proj = {(r.split, r.image_id): (r.label, np.array(r.features))
+            for r in digits.pca_project(spark, sf_dir).collect()}
+    train = [(i, lab, v) for (s, i), (lab, v) in proj.items() if s == "train"]
+    rows = digits.knn_misclassified(spark, sf_dir).collect()
+    preds = {r.image_id: r for r in digits.knn_classify(spark, sf_dir).collect()}
+    assert {r.image_id for r in rows} == {i for i, p in preds.items() if p.label != p.prediction}
+    for r in rows:
+        q = proj[("test", r.image_id)][1]
+        for target, nid, dist in ((r.label, r.true_neighbor_id, r.true_distance),
+                                  (r.prediction, r.predicted_neighbor_id, r.predicted_distance)):
+            best = min(((np.sqrt(((v - q) ** 2).sum()), i) for i, lab, v in train
+                        if lab == target))
+            assert nid == best[1] and abs(dist - best[0]) < 1e-6
