@@ -48,11 +48,28 @@ def batch_writer(out_dir: str, transform: Callable[[DataFrame], DataFrame] | Non
     return write
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session names another provider.
+
+    De-duplication state grows with the number of distinct records; the
+    default provider holds all of it in executor memory.  The choice is
+    recorded in each query's checkpoint at its first start.
+    """
+    current = spark.conf.get(STATE_PROVIDER_KEY, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def run_until_drained(stream: DataFrame, out_dir: str, checkpoint: str,
                       output_mode: str = "append",
                       transform: Callable[[DataFrame], DataFrame] | None = None,
                       available_now: bool = True) -> None:
     """Process everything currently available, then stop."""
+    use_disk_backed_state(stream.sparkSession)
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
               .foreachBatch(batch_writer(out_dir, transform)))
