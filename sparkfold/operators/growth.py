@@ -1,25 +1,27 @@
 """Per-video growth between the first two trending appearances.
 
-The pipeline clusters parsed records once on ``(country, video_id)``; the
-de-duplication aggregate, both windows and the pairing aggregate all reuse
-that single hash exchange.
+Every step is safe when one group holds a large share of the rows: equal
+records collapse in a partial (map-side) aggregate before any shuffle, the
+first two appearances come from a ``row_number() <= 2`` filter that Spark
+limits on both sides of the exchange, and the invalid-views flag is a partial
+aggregate of its own, joined one-to-one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkfold.functions.growth import signed_growth_pct, symmetric_growth
+from sparkfold.operators.ranking import top_k_per_group
 from sparkfold.sources.trending import distinct_records, trending_records
 
 VIDEO_KEY = ("country", "video_id")
 
 
 def clustered_records(lines: DataFrame) -> DataFrame:
-    """Distinct records (lowest line_id kept), hash-clustered by country and video."""
-    records = trending_records(lines, include=("fields",)).repartition(*VIDEO_KEY)
-    return distinct_records(records)
+    """Distinct records (lowest line_id kept); copies collapse map-side first."""
+    return distinct_records(trending_records(lines, include=("fields",)))
 
 
 def appearance_order():
@@ -33,20 +35,19 @@ def first_two_appearances(records: DataFrame) -> DataFrame:
     A group is rejected when any record has NULL views.  Columns: country,
     video_id, first_views, second_views, category_id (of the first record).
     """
-    whole = Window.partitionBy(*VIDEO_KEY)
-    ordered = whole.orderBy(*appearance_order())
-    top = (records
-           .select(*VIDEO_KEY, "trending_date", "line_id", "views", "category_id")
-           .withColumn("_bad", F.max(F.col("views").isNull()).over(whole))
-           .withColumn("_rn", F.row_number().over(ordered))
-           .where(~F.col("_bad") & (F.col("_rn") <= 2)))
-    return (top.groupBy(*VIDEO_KEY)
-            .agg(F.count(F.lit(1)).alias("_n"),
-                 F.min_by("views", "_rn").alias("first_views"),
-                 F.max_by("views", "_rn").alias("second_views"),
-                 F.min_by("category_id", "_rn").alias("category_id"))
-            .where(F.col("_n") == 2)
-            .drop("_n"))
+    narrow = records.select(*VIDEO_KEY, "trending_date", "line_id", "views", "category_id")
+    top = top_k_per_group(narrow, list(VIDEO_KEY), appearance_order(), 2, "_rn")
+    pairs = (top.groupBy(*VIDEO_KEY)
+             .agg(F.count(F.lit(1)).alias("_n"),
+                  F.min_by("views", "_rn").alias("first_views"),
+                  F.max_by("views", "_rn").alias("second_views"),
+                  F.min_by("category_id", "_rn").alias("category_id"))
+             .where(F.col("_n") == 2)
+             .drop("_n"))
+    valid = (narrow.groupBy(*VIDEO_KEY)
+             .agg(F.bool_or(F.col("views").isNull()).alias("_bad"))
+             .where(~F.col("_bad")))
+    return pairs.join(valid, list(VIDEO_KEY), "left_semi")
 
 
 def with_growth(pairs: DataFrame) -> DataFrame:

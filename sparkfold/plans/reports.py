@@ -156,7 +156,7 @@ def run_trending_reports(lines: DataFrame, dictionary: DataFrame, out_dir: str,
     """
     spark = lines.sparkSession
     # The validated, de-duplicated records feed every report; the checkpoint
-    # keeps their clustering by (country, video_id) and cuts the lineage.
+    # cuts the lineage so no report re-reads or re-parses the lines.
     records = cut_lineage(clustered_records(lines).drop("fields"))
     reports = _report_lines(records, dictionary, a, b)
     staging = f"{out_dir}/_staging-{uuid.uuid4().hex}"
