@@ -1,9 +1,9 @@
 """Streaming jobs over rating events.
 
-Both jobs keep exact semantics across micro-batches with JVM-side state: a
-streaming de-duplication on the event key (user, movie, time) makes a repeat
-that arrives in a later batch count once, and a streaming aggregation keeps
-the running per-key results, emitted in update mode.
+Both jobs keep exact semantics across micro-batches with JVM-side state in
+the state store, emitted in update mode: current ratings keep per-pair event
+sets, and genre averages de-duplicate events on (user, movie, time) before a
+running per-genre aggregate, so a repeat arriving in a later batch counts once.
 """
 
 from __future__ import annotations
@@ -44,12 +44,17 @@ def distinct_valid_events(ratings: DataFrame) -> DataFrame:
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
-    """Running current rating per (user, movie); an older event never wins."""
-    return (distinct_valid_events(ratings)
-            .groupBy("user_id", "movie_id")
+    """Running current rating per (user, movie); an older event never wins.
+
+    One streaming aggregate holds, per pair, the newest event and the set of
+    distinct event times, so a repeat arriving in any later batch is counted
+    once; the aggregate is partial, so copies collapse before the shuffle.
+    """
+    valid = ratings.where(src.rating_reason(F.col("rating")).isNull())
+    return (valid.groupBy("user_id", "movie_id")
             .agg(F.max_by("rating", "rated_at").alias("rating"),
                  F.max("rated_at").alias("rated_at"),
-                 F.count(F.lit(1)).alias("n_versions"))
+                 F.size(F.collect_set("rated_at")).cast("bigint").alias("n_versions"))
             .withColumn("rated_at", ntz_from_epoch_seconds(F.col("rated_at"))))
 
 
