@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkfold.functions.growth import one_decimal
 from sparkfold.operators.growth import (
-    VIDEO_KEY, appearance_order, clustered_records, first_two_appearances, with_growth)
+    VIDEO_KEY, clustered_records, first_two_appearances, with_growth)
 from sparkfold.operators.ranking import global_position, top_k_per_group
 from sparkfold.session import bounded_broadcast, spread
 from sparkfold.sources import trending as src
