@@ -114,3 +114,35 @@ def test_all_pairs_agree_with_single_pair(spark, sf_dir):
     single = {(r.category_id, r.total, r.shared) for r in
               trending.category_overlap(spark, sf_dir).collect()}
     assert pairs == single
+
+
+def test_approx_distinct_videos_within_bounds(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    exact = {(r.country, r.category_id): r.n for r in trending.trending_parse(spark, sf_dir)
+             .where("category_id IS NOT NULL").groupBy("country", "category_id")
+             .agg(F.count_distinct("video_id").alias("n")).collect()}
+    got = {(r.country, r.category_id): r.approx_videos
+           for r in trending.approx_distinct_videos_by_category(spark, sf_dir).collect()}
+    assert set(got) == set(exact)
+    errors = sorted(abs(got[k] - exact[k]) / exact[k] for k in exact)
+    assert errors[-1] <= 0.10 and errors[int(0.95 * (len(errors) - 1))] <= 0.05
+    assert min(got.values()) >= 1
+
+
+def test_approx_views_quantiles_hit_target_ranks(spark, sf_dir):
+    import math
+
+    table = trending.clean_table_of(trending.lines_of(spark, sf_dir)).where("views IS NOT NULL")
+    views = {}
+    for r in table.select("country", "views").collect():
+        views.setdefault(r.country, []).append(r.views)
+    for r in trending.approx_views_quantiles(spark, sf_dir).collect():
+        vals = sorted(views[r.country])
+        n = len(vals)
+        assert r.n_rows == n
+        for q, got in ((0.5, r.q50), (0.9, r.q90), (0.99, r.q99)):
+            target = math.ceil(q * n)
+            lo = sum(v < got for v in vals) + 1
+            hi = sum(v <= got for v in vals)
+            assert hi >= lo and lo - 0.01 * n <= target <= hi + 0.01 * n
