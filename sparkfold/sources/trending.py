@@ -125,32 +125,43 @@ def _lines_where(lines: DataFrame, keep) -> DataFrame:
     return lines.select(*lines.columns, F.inline(kept))
 
 
+def field(name: str) -> Column:
+    """One named field of the explicit 18-field record schema, as text (NULL if absent)."""
+    return F.get(F.col("fields"), TRENDING_FIELDS.index(name))
+
+
+def record_struct() -> Column:
+    """The 18 field values as a struct typed by :data:`TRENDING_RECORD_SCHEMA`."""
+    return F.struct(*[field(f.name).cast(f.dataType).alias(f.name)
+                      for f in TRENDING_RECORD_SCHEMA.fields])
+
+
 def record_columns(include: tuple[str, ...] = ()) -> list[Column]:
     """Typed record columns derived from ``fields``.
 
     ``include`` adds optional derived columns: ``publish_time``, ``likes``,
     ``comment_count``, ``tags``, ``fields`` (the 18 values as an array).
     """
-    f = F.col("fields")
     cols = [
         F.col("line_id"),
-        F.get(f, 17).alias("country"),
-        F.get(f, 0).alias("video_id"),
-        parse_trending_date(F.get(f, 1)).alias("trending_date"),
-        F.get(f, 8).alias("views_text"),
-        parse_views(F.get(f, 8)).alias("views"),
-        F.get(f, 4).try_cast("int").alias("category_id"),
-        F.get(f, 3).alias("channel_title"),
-        F.get(f, 2).alias("title"),
+        field("country").alias("country"),
+        field("video_id").alias("video_id"),
+        parse_trending_date(field("trending_date")).alias("trending_date"),
+        field("views").alias("views_text"),
+        parse_views(field("views")).alias("views"),
+        field("category_id").try_cast("int").alias("category_id"),
+        field("channel_title").alias("channel_title"),
+        field("title").alias("title"),
         F.col("ingested_at"),
     ]
     extra = {
         "publish_time": ntz_from_instant(
-            F.try_to_timestamp(F.get(f, 5), F.lit(PUBLISH_TIME_FORMAT))).alias("publish_time"),
-        "likes": parse_count(F.get(f, 9)).alias("likes"),
-        "comment_count": parse_count(F.get(f, 11)).alias("comment_count"),
-        "tags": parse_tags(F.get(f, 6)).alias("tags"),
-        "fields": f.alias("fields"),
+            F.try_to_timestamp(field("publish_time"), F.lit(PUBLISH_TIME_FORMAT)))
+        .alias("publish_time"),
+        "likes": parse_count(field("likes")).alias("likes"),
+        "comment_count": parse_count(field("comment_count")).alias("comment_count"),
+        "tags": parse_tags(field("tags")).alias("tags"),
+        "fields": F.col("fields"),
     }
     return cols + [extra[name] for name in include]
 

@@ -146,3 +146,15 @@ def test_approx_views_quantiles_hit_target_ranks(spark, sf_dir):
             lo = sum(v < got for v in vals) + 1
             hi = sum(v <= got for v in vals)
             assert hi >= lo and lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_record_struct_names_the_fields(spark):
+    from sparkfold.sources import trending as src
+
+    folder = write_lines(new_folder(), [trending_line("v1", "18.02.01", "42", "GB", title="T")])
+    rec = (src.classify_lines(spark.read.parquet(f"{folder}/trending_lines.parquet"))
+           .select(src.record_struct().alias("r")).select("r.*"))
+    assert rec.columns == src.TRENDING_FIELDS
+    row = rec.first()
+    assert (row.video_id, row.trending_date, row.views, row.country, row.title) == (
+        "v1", "18.02.01", "42", "GB", "T")
