@@ -50,6 +50,7 @@ def batch_writer(out_dir: str, transform: Callable[[DataFrame], DataFrame] | Non
 
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def use_disk_backed_state(spark: SparkSession) -> None:
@@ -62,6 +63,9 @@ def use_disk_backed_state(spark: SparkSession) -> None:
     current = spark.conf.get(STATE_PROVIDER_KEY, None)
     if current is None or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+        # Commit only each batch's changes instead of a full state snapshot.
+        if spark.conf.get(CHANGELOG_KEY, "false") == "false":
+            spark.conf.set(CHANGELOG_KEY, "true")
 
 
 def run_until_drained(stream: DataFrame, out_dir: str, checkpoint: str,
