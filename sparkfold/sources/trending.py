@@ -196,22 +196,22 @@ def dropped_lines_per_file(lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_lines")))
 
 
-def distinct_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def distinct_records(records: DataFrame) -> DataFrame:
     """Collapse records whose 18 field values are equal, keeping the lowest line_id.
 
-    ``records`` must carry ``fields`` (use ``include=("fields",)``).  The
-    grouping key starts with ``country`` and ``video_id`` — equal records share
-    them — so a later per-video window can reuse this exchange when the caller
-    clusters on those columns first.  The aggregate is partial: repeats
-    collapse map-side before the shuffle.
+    ``records`` must carry ``fields``, ``line_id`` and ``ingested_at``.  The
+    aggregate keeps only fixed-width values per field array (the lowest
+    line_id and its ingestion time), so Spark runs it as a hash aggregate with
+    a map-side partial step: copies collapse before the shuffle however many
+    there are.  The typed columns present in ``records`` are then re-derived
+    from the kept fields.
     """
-    others = [c for c in records.columns if c not in ("fields", "line_id", "country", "video_id")]
-    carried = [c for c in others if c in keep or not keep]
-    first = F.min(F.struct("line_id", *carried)).alias("_first")
-    return (records
-            .groupBy("country", "video_id", "fields")
-            .agg(first)
-            .select("country", "video_id", "fields", "_first.*"))
+    extras = tuple(c for c in ("publish_time", "likes", "comment_count", "tags")
+                   if c in records.columns) + ("fields",)
+    kept = (records.groupBy("fields")
+            .agg(F.min("line_id").alias("line_id"),
+                 F.min_by("ingested_at", "line_id").alias("ingested_at")))
+    return kept.select(*record_columns(extras))
 
 
 def read_trending_files(spark, path: str) -> DataFrame:
