@@ -35,7 +35,10 @@ def first_two_appearances(records: DataFrame) -> DataFrame:
     A group is rejected when any record has NULL views.  Columns: country,
     video_id, first_views, second_views, category_id (of the first record).
     """
-    narrow = records.select(*VIDEO_KEY, "trending_date", "line_id", "views", "category_id")
+    # Both the top-2 selection and the validity flag read these narrow rows;
+    # persisting them keeps the lines from being parsed twice.
+    narrow = (records.select(*VIDEO_KEY, "trending_date", "line_id", "views", "category_id")
+              .persist())
     top = top_k_per_group(narrow, list(VIDEO_KEY), appearance_order(), 2, "_rn")
     pairs = (top.groupBy(*VIDEO_KEY)
              .agg(F.count(F.lit(1)).alias("_n"),
