@@ -17,6 +17,7 @@ from sparkfold.functions.growth import one_decimal
 from sparkfold.operators.growth import (
     VIDEO_KEY, clustered_records, first_two_appearances, with_growth)
 from sparkfold.operators.ranking import global_position, top_k_per_group
+from sparkfold.operators.windows import lag_within_groups
 from sparkfold.session import bounded_broadcast, spread
 from sparkfold.sources import trending as src
 from sparkfold.sources.categories import category_dictionary as parse_dictionary
@@ -170,16 +171,16 @@ def trending_span(spark: SparkSession, data_dir: str) -> DataFrame:
 def consecutive_view_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change in views and days since the previous appearance, for every later appearance."""
     records = (clustered_records(lines_of(spark, data_dir))
-               .where(F.col("trending_date").isNotNull() & F.col("views").isNotNull()))
-    w = Window.partitionBy(*VIDEO_KEY).orderBy("trending_date", "line_id")
-    return (records
+               .where(F.col("trending_date").isNotNull() & F.col("views").isNotNull())
+               .select("line_id", *VIDEO_KEY, "trending_date", "views"))
+    with_prev = lag_within_groups(records, list(VIDEO_KEY), ["trending_date", "line_id"],
+                                  ["trending_date", "views"])
+    return (with_prev.where(F.col("prev_trending_date").isNotNull())
             .select("line_id", *VIDEO_KEY, "trending_date", "views",
-                    F.lag("trending_date").over(w).alias("prev_date"),
-                    F.lag("views").over(w).alias("prev_views"))
-            .where(F.col("prev_date").isNotNull())
-            .withColumn("gain", F.col("views") - F.col("prev_views"))
-            .withColumn("days_between",
-                        F.datediff("trending_date", "prev_date").cast("int")))
+                    F.col("prev_trending_date").alias("prev_date"), "prev_views",
+                    (F.col("views") - F.col("prev_views")).alias("gain"),
+                    F.datediff("trending_date", "prev_trending_date").cast("int")
+                    .alias("days_between")))
 
 
 # ---------------------------------------------------------------- top lists

@@ -57,3 +57,23 @@ def test_failed_report_run_publishes_nothing(spark, sf_dir, monkeypatch):
         reports.run_trending_reports(trending.lines_of(spark, sf_dir),
                                      trending.dictionary_of(spark, sf_dir), out)
     assert os.listdir(out) == []
+
+
+def test_lag_within_groups_matches_window_lag_for_a_hot_group(spark):
+    from sparkfold.operators.windows import lag_within_groups
+
+    rng = np.random.default_rng(7)
+    # One group holds most rows; a few small groups around it.
+    keys = ["hot"] * 3000 + [f"k{i % 40}" for i in range(600)]
+    rows = [(k, int(rng.integers(0, 400)), i, float(rng.integers(0, 1000)))
+            for i, k in enumerate(keys)]
+    df = spark.createDataFrame(rows, "g string, d long, id long, v double")
+    got = lag_within_groups(df, ["g"], ["d", "id"], ["d", "v"], partitions=9)
+    w = Window.partitionBy("g").orderBy("d", "id")
+    exp = df.select("*", F.lag("d").over(w).alias("prev_d"), F.lag("v").over(w).alias("prev_v"))
+    as_set = lambda frame: {tuple(r) for r in frame.select("g", "d", "id", "v", "prev_d", "prev_v")
+                            .collect()}
+    assert as_set(got) == as_set(exp)
+    slices = (df.repartitionByRange(9, "g", "d", "id").where("g = 'hot'")
+              .select(F.spark_partition_id()).distinct().count())
+    assert slices > 1
