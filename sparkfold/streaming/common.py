@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,7 +95,13 @@ def read_all_batches(spark: SparkSession, out_dir: str, schema: T.StructType) ->
 
 
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of each key from the newest batch that updated it."""
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-            .drop("_rn", "batch_id"))
+    """The row of each key from the newest batch that updated it.
+
+    A partial ``max_by`` aggregate, so a key updated in every batch collapses
+    map-side instead of gathering all its versions in one task.
+    """
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    return (rows.groupBy(*keys)
+            .agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+            .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+            .select(*[c for c in rows.columns if c != "batch_id"]))
