@@ -432,3 +432,17 @@ MOVIE_RATING_BY_YEAR_SQL = _VALID_SQL + """
 )
 SELECT p.movie_id, m.title, p.year, p.n_ratings, p.avg_rating
 FROM per_year p JOIN kept USING (movie_id) LEFT JOIN movie_rows m USING (movie_id)"""
+
+APPROX_GENRE_RATING_QUANTILES_SQL = _VALID_SQL + """
+, hist AS (
+    SELECT g.genre, v.rating, count(*) AS n FROM valid v JOIN genres g USING (movie_id)
+    GROUP BY ALL
+), cum AS (
+    SELECT genre, rating, sum(n) OVER (PARTITION BY genre ORDER BY rating) AS c,
+           sum(n) OVER (PARTITION BY genre) AS total
+    FROM hist
+)
+SELECT genre, any_value(total) AS n_ratings,
+       min(rating) FILTER (WHERE c >= ceil(0.5 * total)) AS median,
+       min(rating) FILTER (WHERE c >= ceil(0.9 * total)) AS p90
+FROM cum GROUP BY genre"""

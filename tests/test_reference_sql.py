@@ -34,6 +34,8 @@ CASES = [
      trending.CATEGORY_OVERLAP_ALL_PAIRS_SQL),
     ("category_weekly_trend", trending.category_weekly_trend, trending.CATEGORY_WEEKLY_TREND_SQL),
     ("movie_rating_by_year", ratings.movie_rating_by_year, ratings.MOVIE_RATING_BY_YEAR_SQL),
+    ("approx_genre_rating_quantiles", ratings.approx_genre_rating_quantiles,
+     ratings.APPROX_GENRE_RATING_QUANTILES_SQL),
     ("movies_parse", ratings.movies_parse, ratings.MOVIES_PARSE_SQL),
     ("ratings_validate", ratings.ratings_validate, ratings.RATINGS_VALIDATE_SQL),
     ("ratings_latest_upsert", ratings.ratings_latest_upsert, ratings.RATINGS_LATEST_SQL),
