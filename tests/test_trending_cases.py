@@ -158,3 +158,16 @@ def test_record_struct_names_the_fields(spark):
     row = rec.first()
     assert (row.video_id, row.trending_date, row.views, row.country, row.title) == (
         "v1", "18.02.01", "42", "GB", "T")
+
+
+def test_dropped_line_counts_agree_with_quality_report(spark, sf_dir):
+    from sparkfold.sources import trending as src
+
+    lines = trending.lines_of(spark, sf_dir)
+    dropped = {}
+    for r in src.dropped_lines_per_file(lines).collect():
+        dropped[r.file_name] = dropped.get(r.file_name, 0) + r.n_lines
+    report = {r.file_name: r for r in trending.trending_quality_report(spark, sf_dir).collect()}
+    assert {f: r.n_quarantined for f, r in report.items() if r.n_quarantined} == dropped
+    assert all(r.n_lines == r.n_records + r.n_quarantined for r in report.values())
+    assert sum(r.n_records for r in report.values()) == trending.trending_parse(spark, sf_dir).count()
