@@ -211,7 +211,8 @@ def mark_personal_data(docs: DataFrame) -> DataFrame:
             ":", F.element_at(F.array(*map(F.lit, KINDS)), x["kind"] + 1), x["start"], x["end"])), ",")
 
     marked = candidates.withColumn("known", base)
-    counts = {f"n_{kind}": F.size(F.filter("known", lambda x, i=i: x["kind"] == i)).cast("bigint")
+    kinds = F.transform("known", lambda x: x["kind"])
+    counts = {f"n_{kind}": F.size(kinds).cast("bigint") - F.size(F.array_remove(kinds, i))
               for i, kind in enumerate(KINDS)}
     return marked.withColumns({**counts, "base_sha256": F.sha2(listed(F.col("known")), 256),
                                "spans": listed(F.filter("found", accepted))}).drop("found", "known")
