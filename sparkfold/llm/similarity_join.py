@@ -53,6 +53,15 @@ def prefix_length(size: np.ndarray, percent: int, matches) -> np.ndarray:
     return size - (size * percent + 99) // 100 + matches
 
 
+def _to_planes(places: np.ndarray) -> bytes:
+    """Sorted places byte by byte: first all lowest bytes, and so on; the higher ones repeat."""
+    return np.ascontiguousarray(places.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def _packed_blocks(docs: DataFrame, bits: int) -> DataFrame:
     """Per block of documents: a row per bucket with its distinct tokens, and a row for the block.
 
@@ -74,8 +83,10 @@ def _packed_blocks(docs: DataFrame, bits: int) -> DataFrame:
         new &= sizes > 0
         values = values[np.repeat(new, sizes)]
         distinct, place, counts = np.unique(values, return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(new.sum()), sizes[new])
+        place = np.sort(owner << 32 | place) & 0xFFFFFFFF
         cuts = np.searchsorted(distinct >> shift, np.arange((1 << bits) + 1, dtype=np.uint64))
-        rows = [(-1 - block, block, place.astype(np.uint32).tobytes(),
+        rows = [(-1 - block, block, _to_planes(place),
                  np.stack((sizes.astype(np.uint64), set_ids, new.astype(np.uint64))).tobytes(), ids)]
         low = (distinct << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
         for b in np.flatnonzero(np.diff(cuts)):
@@ -129,7 +140,7 @@ def _choose_prefixes(percent: int):
                           block["doc_ids"], strict=True), key=lambda row: row[0])
         _, place, about, ids = rows[0]
         sizes, set_ids, new = np.frombuffer(about.as_py(), np.uint64).reshape(3, -1)
-        place, start, found = np.frombuffer(place.as_py(), np.uint32), 0, []
+        place, start, found = _from_planes(place.as_py()), 0, []
         for bucket, tokens, length, _ in rows[1:]:
             at, low, n = np.frombuffer(tokens.as_py(), np.uint32).reshape(3, -1).astype(np.int64)
             found.append((at + start, (bucket << 32) | low, n))
