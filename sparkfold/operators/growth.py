@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sparkfold.functions.growth import signed_growth_pct, symmetric_growth
 from sparkfold.operators.ranking import top_k_per_group
+from sparkfold.session import cut_lineage
 from sparkfold.sources.trending import distinct_records, trending_records
 
 VIDEO_KEY = ("country", "video_id")
@@ -36,9 +37,9 @@ def first_two_appearances(records: DataFrame) -> DataFrame:
     video_id, first_views, second_views, category_id (of the first record).
     """
     # Both the top-2 selection and the validity flag read these narrow rows;
-    # persisting them keeps the lines from being parsed twice.
-    narrow = (records.select(*VIDEO_KEY, "trending_date", "line_id", "views", "category_id")
-              .persist())
+    # storing them keeps the lines from being parsed twice.
+    narrow = cut_lineage(
+        records.select(*VIDEO_KEY, "trending_date", "line_id", "views", "category_id"))
     top = top_k_per_group(narrow, list(VIDEO_KEY), appearance_order(), 2, "_rn")
     pairs = (top.groupBy(*VIDEO_KEY)
              .agg(F.count(F.lit(1)).alias("_n"),

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkfold.operators.ranking import top_k_per_group
+from sparkfold.session import cut_lineage
 
 # Upper bound on rows x dimensions held per side of one scoring task.
 DEFAULT_CELL_BUDGET = 4_000_000
@@ -106,10 +107,8 @@ def exact_knn(queries: DataFrame, reference: DataFrame, k: int, *,
     # blocks only copy query rows, the cheaper side to copy.  Grouped
     # searches already spread over their many groups.
     min_cells = 1 if group_cols else cores
-    sizes = (nq.join(nr, "_g")
-             .withColumn("_tr", F.greatest(F.col("_tr"),
-                                           F.ceil(F.lit(min_cells) / F.col("_tq")).cast("int")))
-             .cache())
+    sizes = cut_lineage(nq.join(nr, "_g").withColumn(
+        "_tr", F.greatest(F.col("_tr"), F.ceil(F.lit(min_cells) / F.col("_tq")).cast("int"))))
     n_cells = sizes.select(F.sum(F.col("_tq") * F.col("_tr"))).first()[0] or 1
     # An explicit partition count keeps adaptive execution from folding the
     # CPU-heavy cells of a small input back into one task.

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkfold.session import cut_lineage
+
 
 def lag_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                       values: Sequence[str], prefix: str = "prev_",
@@ -23,10 +25,9 @@ def lag_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     spark = df.sparkSession
     n = partitions or max(spark.sparkContext.defaultParallelism,
                           int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # Persisted so both readers below see the same partition assignment.
-    tagged = (df.repartitionByRange(n, *[F.col(c) for c in (*keys, *order)])
-              .withColumn("_slice", F.spark_partition_id())
-              .persist())
+    # Stored so both readers below see the same partition assignment.
+    tagged = cut_lineage(df.repartitionByRange(n, *[F.col(c) for c in (*keys, *order)])
+                         .withColumn("_slice", F.spark_partition_id()))
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     within = tagged.select(
         "*", F.row_number().over(in_slice).alias("_pos"),

@@ -26,7 +26,7 @@ from sparkfold.operators import metrics
 from sparkfold.operators.knn import exact_knn, majority_vote
 from sparkfold.operators.linalg import principal_components
 from sparkfold.sources import digits as src
-from sparkfold.session import spread
+from sparkfold.session import cut_lineage, spread
 from sparkfold.sources.tables import read_table
 
 PCA_DIMS = 50
@@ -127,14 +127,14 @@ def pca_components(spark: SparkSession, data_dir: str, d: int = PCA_DIMS) -> Dat
 
 
 def projected(spark: SparkSession, data_dir: str, d: int) -> DataFrame:
-    """Valid images with their ``features`` projection, cached for the passes that follow.
+    """Valid images with their ``features`` projection, stored for the passes that follow.
 
-    The validated images are cached too: the covariance pass and the
+    The validated images are stored too: the covariance pass and the
     projection both read them.
     """
-    images = valid_images(spark, data_dir).cache()
+    images = cut_lineage(valid_images(spark, data_dir))
     pcs, _ = fit_components(split_of(images, "train"), d)
-    return project(images, pcs).cache()
+    return cut_lineage(project(images, pcs))
 
 
 def pca_project(spark: SparkSession, data_dir: str, d: int = PCA_DIMS) -> DataFrame:
@@ -312,15 +312,15 @@ def forest_pipeline(num_trees: int = 50, max_depth: int = 5, seed: int = FOREST_
 
 
 def training_rows(train: DataFrame) -> DataFrame:
-    """Training rows with features, in a fixed partitioning and order, cached.
+    """Training rows with features, in a fixed partitioning and order, stored.
 
-    Estimators pass over their input many times; caching keeps them from
+    Estimators pass over their input many times; storing keeps them from
     re-reading and re-validating the images on every pass, and a fixed range
     partitioning by image id keeps seeded fits reproducible.
     """
     n = train.sparkSession.sparkContext.defaultParallelism
-    return (_features(train).withColumn("target", F.col("label").cast("double"))
-            .repartitionByRange(n, "image_id").sortWithinPartitions("image_id").cache())
+    return cut_lineage(_features(train).withColumn("target", F.col("label").cast("double"))
+                       .repartitionByRange(n, "image_id").sortWithinPartitions("image_id"))
 
 
 def fit_forest(train: DataFrame, num_trees: int = 50, max_depth: int = 5):
@@ -415,7 +415,7 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy and training time of the forest and perceptron per setting."""
     images = valid_images(spark, data_dir)
     train = training_rows(split_of(images, "train"))
-    test = _features(split_of(images, "test")).cache()
+    test = cut_lineage(_features(split_of(images, "test")))
     rows = []
     for trees in (20, 50):
         for depth in (5, 10):

@@ -21,6 +21,15 @@ from sparkfold.sources import trending as src
 
 CLEAN_COLUMNS = ["line_id", "country", "video_id", "trending_date", "views", "category_id",
                  "channel_title", "ingested_at", "publish_time", "likes", "comment_count", "tags"]
+# Written tables are read with their schema, so that they can be empty and a
+# partition value such as a country code keeps its type.
+CLEAN_SCHEMA = """line_id bigint, country string, video_id string, trending_date date, views double,
+    category_id int, channel_title string, ingested_at timestamp_ntz, publish_time timestamp_ntz,
+    likes bigint, comment_count bigint, tags array<string>"""
+MERGED_SCHEMA = """ingest_day date, country string, video_id string, trending_date date,
+    latest struct<views: double, views_text: string, line_id: bigint>,
+    latest_at struct<ingested_at: timestamp_ntz, line_id: bigint>,
+    first_seen timestamp_ntz, last_seen timestamp_ntz, n_versions bigint"""
 
 
 # ---------------------------------------------------------------- clean table
@@ -39,7 +48,7 @@ def build_trending_table(lines: DataFrame, out_dir: str) -> tuple[str, str]:
 
 
 def read_trending_table(spark: SparkSession, records_path: str) -> DataFrame:
-    return spark.read.parquet(records_path).select(*CLEAN_COLUMNS)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(records_path).select(*CLEAN_COLUMNS)
 
 
 def trending_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +81,7 @@ def merged_days(spark: SparkSession, table_dir: str) -> list:
     """Ingestion days already merged into the table (committed day partitions)."""
     if not sinks.path_exists(spark, table_dir):
         return []
-    return [r[0] for r in spark.read.parquet(table_dir).select("ingest_day").distinct().collect()]
+    return [r[0] for r in spark.read.schema(MERGED_SCHEMA).parquet(table_dir).select("ingest_day").distinct().collect()]
 
 
 def merge_trending_days(records: DataFrame, table_dir: str, days: list | None = None) -> list:
@@ -100,7 +109,7 @@ def merge_trending_days(records: DataFrame, table_dir: str, days: list | None =
 
 def merged_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The keyed table: newest record per key across every merged day."""
-    parts = spark.read.parquet(table_dir)
+    parts = spark.read.schema(MERGED_SCHEMA).parquet(table_dir)
     return (parts.groupBy(*MERGE_KEY)
             .agg(F.max_by("latest", "latest_at").alias("r"),
                  F.min("first_seen").alias("first_seen"),

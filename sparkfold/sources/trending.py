@@ -46,14 +46,14 @@ LINE_SCHEMA = T.StructType([
 ])
 
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-WELL_QUOTED = "^(?:" + _FIELD + ")(?:,(?:" + _FIELD + "))*+$"
+WELL_QUOTED = "^(?:" + _FIELD + ")(?:,(?:" + _FIELD + "))*+\\z"
 FIELD_CAPTURE = "(" + _FIELD + "),"
 # Views must be an optional minus, digits and an optional fraction: plain
 # casts would also accept ``1e3``, ``+5`` or ``NaN``.
-NUMERIC_VIEWS = r"^-?[0-9]+(\.[0-9]+)?$"
-DIGITS_ONLY = r"^[0-9]+$"
+NUMERIC_VIEWS = r"^-?[0-9]+(\.[0-9]+)?\z"
+DIGITS_ONLY = r"^[0-9]+\z"
 TRENDING_DATE_FORMAT = "yy.dd.MM"
-PUBLISH_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
+PUBLISH_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X"
 
 # Quarantine reasons, in the order they are tested.
 REASONS = ("quoting", "field_count", "empty_country", "header")

@@ -18,22 +18,31 @@ from pyspark.sql import types as T
 from sparkfold.session import ship_package
 
 
+#: Files that a batch takes unless told otherwise.
+FILES_PER_BATCH = 1000
+
+
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                files_per_batch: int | None = None, file_glob: str | None = None) -> DataFrame:
+                files_per_batch: int | None = None) -> DataFrame:
     """A parquet file stream over ``folder`` with an explicit schema, oldest files first.
 
-    ``file_glob`` restricts the stream to matching file names, so one folder
-    can hold several tables.
+    A batch takes at most ``files_per_batch`` files, so a backlog is worked off
+    in steps of bounded size.
     """
     # Stateful Python functions capture the worker import path when the plan
     # is built, so the package is shipped before any of them is created.
     ship_package(spark)
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+    return (spark.readStream.schema(schema)
+            .option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH).parquet(folder))
+
+
+def table_source(data_dir: str, name: str) -> str:
+    """Where to stream the table ``name`` of ``data_dir`` from, be it one file or a folder of files.
+
+    Spark lists a pattern's matches, whichever they are, but takes a plain path for a
+    folder; the brackets make a pattern that only the table's own path fits.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def batch_writer(out_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None):

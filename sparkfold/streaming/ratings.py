@@ -18,7 +18,7 @@ from sparkfold.session import fresh_dir
 from sparkfold.sources import movies as src
 from sparkfold.sources.tables import read_table
 from sparkfold.streaming.common import (
-    latest_per_key, read_all_batches, read_stream, run_until_drained)
+    latest_per_key, read_all_batches, read_stream, run_until_drained, table_source)
 
 LATEST_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
@@ -34,8 +34,6 @@ GENRE_SCHEMA = T.StructType([
 ])
 
 
-TABLE_GLOB = "ratings.parquet"
-
 
 def distinct_valid_events(ratings: DataFrame) -> DataFrame:
     """Valid events, each distinct (user, movie, time) once across all batches."""
@@ -59,9 +57,9 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def run_ratings_latest(spark: SparkSession, source: str, out_dir: str,
-                       files_per_batch: int | None = None, file_glob: str | None = None) -> None:
+                       files_per_batch: int | None = None) -> None:
     """Upsert the current ratings for every event file available now in ``source``."""
-    ratings = read_stream(spark, source, src.RATINGS_SCHEMA, files_per_batch, file_glob)
+    ratings = read_stream(spark, source, src.RATINGS_SCHEMA, files_per_batch)
     run_until_drained(latest_ratings(ratings), f"{out_dir}/latest", f"{out_dir}/_ckpt",
                       output_mode="update")
 
@@ -74,7 +72,7 @@ def latest_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_ratings_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the current-rating stream over the rating events; return the keyed table."""
     out = fresh_dir(spark, "ratings_latest")
-    run_ratings_latest(spark, data_dir, out, file_glob=TABLE_GLOB)
+    run_ratings_latest(spark, table_source(data_dir, "ratings"), out)
     return latest_table(spark, out)
 
 
@@ -91,9 +89,9 @@ def running_genre_averages(ratings: DataFrame, genres: DataFrame) -> DataFrame:
 
 
 def run_genre_average(spark: SparkSession, source: str, genres: DataFrame, out_dir: str,
-                      files_per_batch: int | None = None, file_glob: str | None = None) -> None:
+                      files_per_batch: int | None = None) -> None:
     """Update the per-genre averages for every event file available now in ``source``."""
-    ratings = read_stream(spark, source, src.RATINGS_SCHEMA, files_per_batch, file_glob)
+    ratings = read_stream(spark, source, src.RATINGS_SCHEMA, files_per_batch)
     run_until_drained(running_genre_averages(ratings, genres), f"{out_dir}/genres",
                       f"{out_dir}/_ckpt", output_mode="update")
 
@@ -107,7 +105,7 @@ def stream_genre_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the per-genre average stream over the rating events; return the final table."""
     out = fresh_dir(spark, "genre_average")
     genres = src.movie_genres(read_table(spark, data_dir, "movies"))
-    run_genre_average(spark, data_dir, genres, out, file_glob=TABLE_GLOB)
+    run_genre_average(spark, table_source(data_dir, "ratings"), genres, out)
     return genre_average_table(spark, out)
 
 

@@ -2,8 +2,8 @@
 
 Lines are read as a parquet file stream.  Cross-batch state lives in Spark's
 state store, keyed so that every group is small: a record's content key for
-de-duplication, a (country, video) pair for alerts, a (country, day) pair for
-daily counts.  Equal records are recognised by a SHA-256 digest of their 18
+de-duplication, a (country, video) pair for alerts, a counted
+record for daily counts.  Equal records are recognised by a SHA-256 digest of their 18
 field values, so state holds a fixed-size key instead of the record text.
 """
 
@@ -21,7 +21,7 @@ from sparkfold.plans import trending as _batch
 from sparkfold.session import fresh_dir
 from sparkfold.sources import trending as src
 from sparkfold.streaming.common import (
-    latest_per_key, read_all_batches, read_stream, run_until_drained)
+    latest_per_key, read_all_batches, read_stream, run_until_drained, table_source)
 
 INGEST_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -48,11 +48,11 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("pct", T.DoubleType()),
     T.StructField("alert_at", T.TimestampNTZType()),
 ])
-DAY_COUNT_SCHEMA = T.StructType([
+COUNTED_SCHEMA = T.StructType([
     T.StructField("country", T.StringType()),
     T.StructField("trending_date", T.DateType()),
-    T.StructField("n_videos", T.LongType()),
-    T.StructField("n_records", T.LongType()),
+    T.StructField("video_id", T.StringType()),
+    T.StructField("record_key", T.StringType()),
 ])
 
 VIRAL_PCT = 1000.0
@@ -66,8 +66,6 @@ def keyed_records(lines: DataFrame) -> DataFrame:
             .drop("fields"))
 
 
-TABLE_GLOB = "trending_lines.parquet"
-
 
 # ---------------------------------------------------------------- ingest
 
@@ -87,12 +85,12 @@ def ingest_records(lines: DataFrame) -> DataFrame:
 
 
 def run_trending_ingest(spark: SparkSession, source: str, out_dir: str,
-                        files_per_batch: int | None = None, file_glob: str | None = None) -> None:
+                        files_per_batch: int | None = None) -> None:
     """Append distinct records and quarantine bad lines for all lines available now.
 
     ``source`` is a folder of line files, consumed oldest first.
     """
-    lines = read_stream(spark, source, src.LINE_SCHEMA, files_per_batch, file_glob)
+    lines = read_stream(spark, source, src.LINE_SCHEMA, files_per_batch)
     run_until_drained(ingest_records(lines), f"{out_dir}/records", f"{out_dir}/_ckpt_records",
                       output_mode="update")
     run_until_drained(src.trending_quarantine(lines), f"{out_dir}/quarantine",
@@ -113,7 +111,7 @@ def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_trending_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the trending lines as a stream into a fresh folder; return the clean records."""
     out = fresh_dir(spark, "trending_ingest")
-    run_trending_ingest(spark, data_dir, out, file_glob=TABLE_GLOB)
+    run_trending_ingest(spark, table_source(data_dir, "trending_lines"), out)
     return ingested_records(spark, out)
 
 
@@ -159,8 +157,8 @@ def viral_alerts(lines: DataFrame) -> DataFrame:
 
 
 def run_viral_alerts(spark: SparkSession, source: str, out_dir: str,
-                     files_per_batch: int | None = None, file_glob: str | None = None) -> None:
-    lines = read_stream(spark, source, src.LINE_SCHEMA, files_per_batch, file_glob)
+                     files_per_batch: int | None = None) -> None:
+    lines = read_stream(spark, source, src.LINE_SCHEMA, files_per_batch)
     run_until_drained(viral_alerts(lines), f"{out_dir}/alerts", f"{out_dir}/_ckpt")
 
 
@@ -171,70 +169,46 @@ def raised_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_viral_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the viral-alert stream over the trending lines; return every alert raised."""
     out = fresh_dir(spark, "viral_alerts")
-    run_viral_alerts(spark, data_dir, out, file_glob=TABLE_GLOB)
+    run_viral_alerts(spark, table_source(data_dir, "trending_lines"), out)
     return raised_alerts(spark, out)
 
 
 # ---------------------------------------------------------------- daily counts
 
 
-def _day_counts(key, frames: Iterator[pd.DataFrame], state: GroupState):
-    if state.hasTimedOut:
-        state.remove()
-        return
-    videos, records = (set(state.get[0]), set(state.get[1])) if state.exists else (set(), set())
-    expires = None
-    for frame in frames:
-        videos.update(frame["video_id"])
-        records.update(frame["record_key"])
-        expires = int(frame["expires_ms"].iat[0])
-    state.update((sorted(videos), sorted(records)))
-    # Input arrives in arrival-time order, so the limit is normally ahead of
-    # the watermark; if not, the state is kept rather than expired early.
-    if expires > state.getCurrentWatermarkMs():
-        state.setTimeoutTimestamp(expires)
-    yield pd.DataFrame([(key[0], key[1], len(videos), len(records))],
-                       columns=[f.name for f in DAY_COUNT_SCHEMA.fields])
-
-
-def daily_country_counts(lines: DataFrame) -> DataFrame:
-    """Stream of per (country, day) distinct video and record counts, in update mode.
+def counted_records(lines: DataFrame) -> DataFrame:
+    """Stream of the distinct records that count for their country and day, each once.
 
     A record counts only when it lands before midnight starting the third day
-    after its trending date; a day's state is dropped once the watermark on
-    arrival time passes that limit.
+    after its trending date. State is one small key per counted record, so a busy
+    day is spread over all tasks; without a watermark no record that is on time
+    can be dropped, whatever else arrived in the same moment.
     """
     limit = F.date_add("trending_date", LATENESS_DAYS).cast("timestamp_ntz")
     return (keyed_records(lines)
             .where(F.col("trending_date").isNotNull() & (F.col("ingested_at") < limit))
-            .withColumn("arrived", F.col("ingested_at").cast("timestamp"))
-            .withColumn("expires_ms", F.unix_millis(limit.cast("timestamp")))
-            .select("country", "trending_date", "video_id", "record_key", "arrived",
-                    "expires_ms")
-            .withWatermark("arrived", "0 seconds")
-            .groupBy("country", "trending_date")
-            .applyInPandasWithState(_day_counts, DAY_COUNT_SCHEMA,
-                                    "videos array<string>, records array<string>", "update",
-                                    GroupStateTimeout.EventTimeTimeout))
+            .select("country", "trending_date", "video_id", "record_key")
+            .dropDuplicates(["country", "trending_date", "video_id", "record_key"]))
 
 
 def run_daily_country_counts(spark: SparkSession, source: str, out_dir: str,
-                             files_per_batch: int | None = None,
-                             file_glob: str | None = None) -> None:
-    lines = read_stream(spark, source, src.LINE_SCHEMA, files_per_batch, file_glob)
-    run_until_drained(daily_country_counts(lines), f"{out_dir}/counts", f"{out_dir}/_ckpt",
-                      output_mode="update")
+                             files_per_batch: int | None = None) -> None:
+    lines = read_stream(spark, source, src.LINE_SCHEMA, files_per_batch)
+    run_until_drained(counted_records(lines), f"{out_dir}/counted", f"{out_dir}/_ckpt")
 
 
 def day_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = read_all_batches(spark, f"{out_dir}/counts", DAY_COUNT_SCHEMA)
-    return latest_per_key(rows, ["country", "trending_date"])
+    """Distinct videos and records per country and trending day, over all batches so far."""
+    return (read_all_batches(spark, f"{out_dir}/counted", COUNTED_SCHEMA)
+            .groupBy("country", "trending_date")
+            .agg(F.count_distinct("video_id").alias("n_videos"),
+                 F.count("*").alias("n_records")))
 
 
 def stream_daily_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the per-day count stream over the trending lines; return the final counts."""
     out = fresh_dir(spark, "daily_counts")
-    run_daily_country_counts(spark, data_dir, out, file_glob=TABLE_GLOB)
+    run_daily_country_counts(spark, table_source(data_dir, "trending_lines"), out)
     return day_counts_table(spark, out)
 
 

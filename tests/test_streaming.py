@@ -137,3 +137,37 @@ def test_latest_ratings_and_genre_averages_stream(spark, sf_dir, rating_files):
     same(sr.latest_table(spark, out_latest), batch_ratings.ratings_latest_upsert(spark, sf_dir))
     same(sr.genre_average_table(spark, out_genres),
          batch_ratings.genre_average_rating(spark, sf_dir))
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf_dir, tmp_path):
+    """A table may be one file or a folder of files; a stream takes either."""
+    for name in ("ratings", "trending_lines"):
+        table = pq.read_table(f"{sf_dir}/{name}.parquet")
+        folder = tmp_path / f"{name}.parquet"
+        folder.mkdir()
+        half = table.num_rows // 2
+        pq.write_table(table.slice(0, half), folder / "part-0.parquet")
+        pq.write_table(table.slice(half), folder / "part-1.parquet")
+    same(sr.stream_ratings_latest(spark, str(tmp_path)), sr.stream_ratings_latest(spark, sf_dir))
+    same(st.stream_daily_country_counts(spark, str(tmp_path)),
+         st.stream_daily_country_counts(spark, sf_dir))
+
+
+def test_daily_counts_keep_records_that_arrive_together(spark, tmp_path):
+    """Three made-up videos with one arrival time, each in a batch of its own."""
+    import datetime
+
+    from builders import trending_line, write_lines
+
+    source = tmp_path / "source"
+    source.mkdir()
+    out = fresh_dir(spark, "test_ties")
+    for i in range(3):
+        side = tmp_path / str(i)
+        side.mkdir()
+        write_lines(str(side), [trending_line(f"video{i}", "18.01.01", "5", "GB")],
+                    start=datetime.datetime(2018, 1, 2))
+        os.link(side / "trending_lines.parquet", source / f"{i}.parquet")
+        if i:  # the second run starts again from the checkpoint
+            st.run_daily_country_counts(spark, str(source), out, files_per_batch=1)
+    assert [tuple(r)[2:] for r in st.day_counts_table(spark, out).collect()] == [(3, 3)]
