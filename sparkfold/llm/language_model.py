@@ -186,7 +186,7 @@ def fit_model(counts: DataFrame, most: int = MOST_SEQUENCES) -> PartialMatchMode
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """``docs`` with n_tokens, n_known, train_tokens, base_score and score.
+    """``docs`` without its text, with n_tokens, n_known, train_tokens, base_score and score.
 
     ``score`` is the log10 probability of the whole text and its end under the model
     of ``training``; ``base_score`` that of its words under smoothed word counts.
