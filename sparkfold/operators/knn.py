@@ -41,7 +41,9 @@ def _score_block(k: int):
         rv = np.stack(r["vec"].to_numpy()).astype(np.float64)
         rid = r["rid"].to_numpy(dtype=np.int64)
         rlab = r["rlabel"].to_numpy()
+        qid = q["qid"].to_numpy(dtype=np.int64)
         rn = np.einsum("ij,ij->i", rv, rv)
+        pairs = max(1, 4_000_000 // rv.shape[1])
         kk = min(k, len(r))
         out_q, out_r, out_d = [], [], []
         step = max(1, 2_000_000 // max(1, len(r)))
@@ -51,17 +53,20 @@ def _score_block(k: int):
             # candidates' distances are then recomputed by direct subtraction,
             # so reported values and tie order do not depend on rounding.
             approx = np.einsum("ij,ij->i", qs, qs)[:, None] + rn[None, :] - 2.0 * (qs @ rv.T)
-            for i in range(len(qs)):
-                row = approx[i]
-                kth = np.partition(row, kk - 1)[kk - 1]
-                tol = 1e-9 * max(abs(kth), 1.0) + 1e-6
-                cand = np.nonzero(row <= kth + tol)[0]
-                exact = ((rv[cand] - qs[i]) ** 2).sum(axis=1)
-                order = np.lexsort((rid[cand], exact))[:kk]
-                pick = cand[order]
-                out_q.append(np.full(len(pick), q["qid"].iat[start + i], dtype=np.int64))
-                out_r.append(pick)
-                out_d.append(exact[order])
+            kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
+            tol = 1e-9 * np.maximum(np.abs(kth), 1.0) + 1e-6
+            row, cand = np.nonzero(approx <= (kth + tol)[:, None])
+            exact = np.empty(len(row))
+            # Ties can make every pair a candidate, so differences are taken in slices.
+            for at in range(0, len(row), pairs):
+                part = slice(at, at + pairs)
+                exact[part] = ((rv[cand[part]] - qs[row[part]]) ** 2).sum(axis=1)
+            order = np.lexsort((rid[cand], exact, row))
+            row, cand, exact = row[order], cand[order], exact[order]
+            best = np.arange(len(row)) - np.searchsorted(row, row) < kk
+            out_q.append(qid[start + row[best]])
+            out_r.append(cand[best])
+            out_d.append(exact[best])
         picks = np.concatenate(out_r)
         return pd.DataFrame({
             "_g": q["_g"].iat[0],

@@ -7,7 +7,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def _partial_gram(dims: int, column: str):
@@ -29,22 +28,34 @@ def _partial_gram(dims: int, column: str):
     return gram
 
 
+def _summed_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    totals: dict[int, list] = {}
+    for batch in batches:
+        for i, n, s, g in zip(batch["i"], batch["n"], batch["s"], batch["g"], strict=True):
+            if i in totals:
+                total = totals[i]
+                total[0] += n
+                total[1] += s
+                total[2] += g
+            else:
+                totals[i] = [n, s, np.array(g)]
+    if totals:
+        yield pd.DataFrame([(i, *total) for i, total in totals.items()],
+                           columns=["i", "n", "s", "g"])
+
+
 def covariance(df: DataFrame, column: str, dims: int) -> tuple[np.ndarray, int]:
     """Sample covariance (divided by n - 1) of the ``column`` arrays, and n.
 
     Every task folds its rows into a partial Gram matrix, sum vector and count
-    (one output row per matrix row); Spark then sums the partials per matrix
-    row, so each group holds one array per task.  Only the final ``dims`` x
+    (one output row per matrix row).  The partials are shuffled by matrix row
+    and added up as they stream in, so a task holds only its own rows of the
+    matrix, however many partials there are.  Only the final ``dims`` x
     ``dims`` matrix reaches the driver, whatever the number of rows.
     """
-    partial = df.select(column).mapInPandas(
-        _partial_gram(dims, column), "i int, n long, s double, g array<double>")
-    zero = F.array_repeat(F.lit(0.0), dims)
-    rows = (partial.groupBy("i")
-            .agg(F.sum("n").alias("n"), F.sum("s").alias("s"),
-                 F.aggregate(F.collect_list("g"), zero,
-                             lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)).alias("g"))
-            .collect())
+    schema = "i int, n long, s double, g array<double>"
+    partial = df.select(column).mapInPandas(_partial_gram(dims, column), schema)
+    rows = partial.repartition("i").mapInPandas(_summed_rows, schema).collect()
     rows.sort(key=lambda r: r.i)
     n = int(rows[0].n)
     s = np.array([r.s for r in rows])

@@ -10,21 +10,25 @@ classifiers are Spark ML estimators.
 
 from __future__ import annotations
 
+import math
 import time
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import (
+    MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier, RandomForestClassifier)
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkfold.operators import metrics
 from sparkfold.operators.knn import exact_knn, majority_vote
 from sparkfold.operators.linalg import principal_components
+from sparkfold.operators.model_store import fitted_once
+from sparkfold.operators.ranking import top_k_per_group
 from sparkfold.sources import digits as src
 from sparkfold.session import cut_lineage, spread
 from sparkfold.sources.tables import read_table
@@ -37,6 +41,11 @@ FOREST_PARAMS = {"num_trees": 50, "max_depth": 5}
 MLP_PARAMS = {"hidden": 100, "max_iter": 100}
 MLP_BLOCK_SIZE = 30
 MLP_SEED = 1234
+# Training images that one task holds while a classifier is fitted (6 KB each).
+IMAGES_PER_TASK = 1000
+# Approximate search: independent hash tables, and training images that share a bucket.
+HASH_TABLES = 4
+BUCKET_IMAGES = 32
 
 
 def valid_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,17 +113,23 @@ def fit_components(train: DataFrame, d: int) -> tuple[np.ndarray, np.ndarray]:
     return principal_components(train, "pixels", src.N_PIXELS, d)
 
 
-def project(images: DataFrame, components: np.ndarray) -> DataFrame:
-    """Append ``features``: dot products of raw pixels with each component."""
-    # The basis is 784 x d: its size is fixed by the image width, not the data.
-    basis = images.sparkSession.sparkContext.broadcast(components.T.astype(np.float64))
+def dot_products(images: DataFrame, column: str, directions: np.ndarray, name: str) -> DataFrame:
+    """Append ``name``: dot products of the ``column`` arrays with each row of ``directions``."""
+    # Its size is fixed by the vectors' width and the number of directions, not the data.
+    basis = images.sparkSession.sparkContext.broadcast(directions.T.astype(np.float64))
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def dot(pixels: pd.Series) -> pd.Series:
-        x = np.stack(pixels.to_numpy()).astype(np.float64)
-        return pd.Series(list(x @ basis.value))
+    def dot(vectors: pd.Series) -> pd.Series:
+        if vectors.empty:
+            return pd.Series([], dtype=object)
+        return pd.Series(list(np.stack(vectors.to_numpy()).astype(np.float64) @ basis.value))
 
-    return images.withColumn("features", dot(F.col("pixels")))
+    return images.withColumn(name, dot(F.col(column)))
+
+
+def project(images: DataFrame, components: np.ndarray) -> DataFrame:
+    """Append ``features``: dot products of raw pixels with each component."""
+    return dot_products(images, "pixels", components, "features")
 
 
 def pca_components(spark: SparkSession, data_dir: str, d: int = PCA_DIMS) -> DataFrame:
@@ -194,26 +209,20 @@ def knn_grid(spark: SparkSession, data_dir: str, ds=(50, 100), ks=(5, 10)) -> Da
     """kNN accuracy for every (d, k) setting.
 
     Components are fitted once at the largest d; smaller settings use the
-    leading columns.  One neighbour search at the largest k per d serves
+    leading columns.  One stored neighbour search at the largest k per d serves
     every k, since a smaller k's neighbours are the leading ranks.
     """
-    images = valid_images(spark, data_dir)
-    pcs, _ = fit_components(split_of(images, "train"), max(ds))
-    full = project(images, pcs)
+    full = projected(spark, data_dir, max(ds))
     results = []
     for d in ds:
         at_d = full.withColumn("features", F.slice("features", 1, d))
-        neighbors = neighbors_of(at_d, max(ks), "features", d)
+        neighbors = cut_lineage(neighbors_of(at_d, max(ks), "features", d))
         for k in ks:
-            preds = classify(at_d, neighbors, k)
-            results.append(preds.agg(
+            results.append(classify(full, neighbors, k).agg(
                 F.count(F.lit(1)).alias("n_test"),
                 F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
                 .select(F.lit(d).alias("d"), F.lit(k).alias("k"), "n_test", "accuracy"))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    return reduce(DataFrame.unionByName, results)
 
 
 def knn_misclassified(spark: SparkSession, data_dir: str, k: int = KNN_K,
@@ -248,47 +257,53 @@ def knn_misclassified(spark: SparkSession, data_dir: str, k: int = KNN_K,
                     "predicted_neighbor_id", "predicted_distance"))
 
 
-def approx_knn_lsh(spark: SparkSession, data_dir: str, k: int = KNN_K, d: int = PCA_DIMS,
-                   bucket_length: float = 250.0, num_tables: int = 4,
-                   seed: int = 7) -> DataFrame:
+def hash_buckets(images: DataFrame, d: int, tables: int = HASH_TABLES,
+                 bucket_images: int = BUCKET_IMAGES, seed: int = 7) -> DataFrame:
+    """Projected ``images`` once per hash table, with the ``bucket`` they fall into.
+
+    A bucket is named by the sides of several random planes that an image lies on.
+    Each plane halves the training images, and there are as many planes as it takes
+    for about ``bucket_images`` training images a bucket, so buckets keep their size
+    when the table grows.
+    """
+    train = split_of(images, "train")
+    planes = max(1, math.ceil(math.log2(max(2, train.count()) / bucket_images)))
+    directions = np.random.default_rng(seed).normal(size=(tables * planes, d))
+    sides = dot_products(images, "features", directions, "along")
+    middles = {r.plane: r.middle for r in
+               split_of(sides, "train").select(F.posexplode("along").alias("plane", "at"))
+               .groupBy("plane").agg(F.percentile_approx("at", 0.5).alias("middle")).collect()}
+    buckets = [reduce(Column.__add__, [
+        F.when(F.col("along")[t * planes + i] > middles.get(t * planes + i, 0.0), 1 << i).otherwise(0)
+        for i in range(planes)]).cast("bigint") for t in range(tables)]
+    return sides.select("split", "image_id", "label", "features",
+                        F.posexplode(F.array(*buckets)).alias("hash_table", "bucket"))
+
+
+def approx_knn_lsh(spark: SparkSession, data_dir: str, k: int = KNN_K,
+                   d: int = PCA_DIMS) -> DataFrame:
     """Approximate kNN classification: neighbours are searched only among training
-    images sharing a random-projection hash bucket with the test image.
+    images that share a hash bucket with the test image.
 
-    Each hash table splits the projected space into buckets; the exact blocked
-    search runs inside every (table, bucket) group, so a crowded bucket is
-    still split into bounded tasks.  Candidates from all tables are merged per
-    test image.  A test image whose buckets hold fewer than ``k`` training
-    images falls back to the exact search, so every image gets a full vote.
+    The exact blocked search runs inside every (table, bucket) group, so a crowded
+    bucket is still split into bounded tasks, and the best candidates of all tables
+    vote.  A test image that shares buckets with fewer than ``k`` training images is
+    compared with all of them, so every image gets a full vote.
     """
-    from pyspark.ml.feature import BucketedRandomProjectionLSH
-    from pyspark.ml.functions import array_to_vector
-
-    images = projected(spark, data_dir, d).withColumn("v", array_to_vector("features"))
-    lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=bucket_length,
-                                      numHashTables=num_tables, seed=seed)
-    model = lsh.fit(split_of(images, "train"))
-    hashed = (model.transform(images)
-              .select("split", "image_id", "label", "features",
-                      F.posexplode("h").alias("hash_table", "hv"))
-              .withColumn("bucket", vector_to_array("hv")[0].cast("long"))
-              .drop("hv"))
+    images = projected(spark, data_dir, d)
+    hashed = cut_lineage(hash_buckets(images, d))
     local = exact_knn(split_of(hashed, "test"), split_of(hashed, "train"), k,
                       vector="features", dims=d, group_cols=["hash_table", "bucket"])
     merged = (local.groupBy("image_id", "neighbor_id")
-              .agg(F.min("distance").alias("distance"), F.first("neighbor_label")
-                   .alias("neighbor_label")))
-    from sparkfold.operators.ranking import top_k_per_group
-
-    best = top_k_per_group(merged, ["image_id"], [F.col("distance"), F.col("neighbor_id")], k)
-    short = (best.groupBy("image_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
-             .select("image_id"))
-    test = split_of(images, "test")
-    missing = test.join(short, "image_id", "left_anti")
-    fallback = exact_knn(missing, split_of(images, "train"), k, vector="features", dims=d)
-    neighbors = (best.join(short, "image_id", "left_semi")
-                 .select("image_id", "rank", "neighbor_id", "neighbor_label", "distance")
-                 .unionByName(fallback))
-    return classify(images, neighbors)
+              .agg(F.min("distance").alias("distance"),
+                   F.first("neighbor_label").alias("neighbor_label")))
+    best = cut_lineage(top_k_per_group(merged, ["image_id"],
+                                       [F.col("distance"), F.col("neighbor_id")], k))
+    full = best.where(F.col("rank") == k).select("image_id")
+    rest = exact_knn(split_of(images, "test").join(full, "image_id", "left_anti"),
+                     split_of(images, "train"), k, vector="features", dims=d)
+    return classify(images, best.join(full, "image_id", "left_semi").unionByName(
+        rest.select(*best.columns)))
 
 
 # ---------------------------------------------------------------- forest
@@ -311,33 +326,39 @@ def forest_pipeline(num_trees: int = 50, max_depth: int = 5, seed: int = FOREST_
     return Pipeline(stages=[labels, pixels, forest, decode])
 
 
-def training_rows(train: DataFrame) -> DataFrame:
+def training_rows(train: DataFrame, n_rows: int) -> DataFrame:
     """Training rows with features, in a fixed partitioning and order, stored.
 
     Estimators pass over their input many times; storing keeps them from
-    re-reading and re-validating the images on every pass, and a fixed range
-    partitioning by image id keeps seeded fits reproducible.
+    re-reading and re-validating the images on every pass.  Ranges of image ids
+    of a fixed size keep seeded fits the same on clusters of any size.
     """
-    n = train.sparkSession.sparkContext.defaultParallelism
     return cut_lineage(_features(train).withColumn("target", F.col("label").cast("double"))
-                       .repartitionByRange(n, "image_id").sortWithinPartitions("image_id"))
+                       .repartitionByRange(math.ceil(max(1, n_rows) / IMAGES_PER_TASK), "image_id")
+                       .sortWithinPartitions("image_id"))
 
 
-def fit_forest(train: DataFrame, num_trees: int = 50, max_depth: int = 5):
-    ordered = train if "features" in train.columns else training_rows(train)
-    pipe = forest_pipeline(num_trees, max_depth)
-    # Labels must be decoded back to the training label strings.
-    model = pipe.fit(ordered)
+def fit_forest(rows: DataFrame, num_trees: int = 50, max_depth: int = 5) -> PipelineModel:
+    """The forest of ``training_rows``, with its predictions decoded to the labels' text."""
+    model = forest_pipeline(num_trees, max_depth).fit(rows)
     model.stages[-1].setLabels(model.stages[0].labels)
     return model
 
 
-def forest_scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, object, DataFrame]:
+def forest_model(train: DataFrame) -> PipelineModel:
+    """The forest that every forest job shares, fitted once for given training images."""
+    trees, depth = FOREST_PARAMS["num_trees"], FOREST_PARAMS["max_depth"]
+    return fitted_once(train, f"forest-{trees}-{depth}",
+                       lambda rows, n: fit_forest(training_rows(rows, n), trees, depth),
+                       PipelineModel.load)
+
+
+def forest_scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PipelineModel, DataFrame]:
+    """Scored test images, the model and the training images."""
     images = valid_images(spark, data_dir)
     train = split_of(images, "train")
-    test = split_of(images, "test")
-    model = fit_forest(train, **FOREST_PARAMS)
-    scored = model.transform(_features(test)).select(
+    model = forest_model(train)
+    scored = model.transform(_features(split_of(images, "test"))).select(
         "image_id", "label", F.col("predictedLabel").cast("int").alias("predicted_label"),
         "pixels")
     return scored, model, train
@@ -364,8 +385,7 @@ def forest_preview(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
 
 def forest_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trees, classes, features and depth limit of the fitted forest."""
-    _, model, _ = forest_scored(spark, data_dir)
-    forest = model.stages[2]
+    forest = forest_model(split_of(valid_images(spark, data_dir), "train")).stages[2]
     return spark.createDataFrame(
         [(forest.getNumTrees, forest.numClasses, forest.numFeatures,
           forest.getOrDefault("maxDepth"))],
@@ -375,18 +395,27 @@ def forest_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- perceptron
 
 
-def fit_mlp(train: DataFrame, hidden: int = 100, max_iter: int = 100):
-    ordered = train if "features" in train.columns else training_rows(train)
-    mlp = MultilayerPerceptronClassifier(
+def fit_mlp(rows: DataFrame, hidden: int = 100,
+            max_iter: int = 100) -> MultilayerPerceptronClassificationModel:
+    """The perceptron of ``training_rows``."""
+    return MultilayerPerceptronClassifier(
         featuresCol="features", labelCol="target", layers=[src.N_PIXELS, hidden, src.N_CLASSES],
-        maxIter=max_iter, blockSize=MLP_BLOCK_SIZE, seed=MLP_SEED)
-    return mlp.fit(ordered)
+        maxIter=max_iter, blockSize=MLP_BLOCK_SIZE, seed=MLP_SEED).fit(rows)
+
+
+def mlp_model(train: DataFrame) -> MultilayerPerceptronClassificationModel:
+    """The perceptron that every perceptron job shares, fitted once for given training images."""
+    hidden, iterations = MLP_PARAMS["hidden"], MLP_PARAMS["max_iter"]
+    return fitted_once(train, f"perceptron-{hidden}-{iterations}",
+                       lambda rows, n: fit_mlp(training_rows(rows, n), hidden, iterations),
+                       MultilayerPerceptronClassificationModel.load)
 
 
 def mlp_scored(spark: SparkSession, data_dir: str):
+    """Scored test images, the model and the training images."""
     images = valid_images(spark, data_dir)
     train = split_of(images, "train")
-    model = fit_mlp(train, **MLP_PARAMS)
+    model = mlp_model(train)
     scored = model.transform(_features(split_of(images, "test"))).select(
         "image_id", "label", F.col("prediction").cast("int").alias("prediction"))
     return scored, model, train
@@ -406,33 +435,35 @@ def mlp_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mlp_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layer sizes and number of weights of the fitted perceptron."""
-    _, model, _ = mlp_scored(spark, data_dir)
+    model = mlp_model(split_of(valid_images(spark, data_dir), "train"))
     return spark.createDataFrame([(list(model.getLayers()), int(model.weights.size))],
                                  "layers array<int>, n_weights bigint")
 
 
-def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out accuracy and training time of the forest and perceptron per setting."""
-    images = valid_images(spark, data_dir)
-    train = training_rows(split_of(images, "train"))
+def compare_classifiers(spark: SparkSession, data_dir: str, forests=((20, 5), (20, 10), (50, 5), (50, 10)),
+                        perceptrons=((50, 50), (50, 100), (100, 50), (100, 100))) -> DataFrame:
+    """Held-out accuracy and training time of the forest and perceptron per setting.
+
+    ``forests`` lists (trees, depth), ``perceptrons`` (hidden nodes, iterations).
+    Every setting is fitted anew, since its training time is part of the result.
+    """
+    images = cut_lineage(valid_images(spark, data_dir))
+    train = split_of(images, "train")
+    rows = training_rows(train, train.count())
     test = cut_lineage(_features(split_of(images, "test")))
-    rows = []
-    for trees in (20, 50):
-        for depth in (5, 10):
-            t0 = time.perf_counter()
-            model = fit_forest(train, trees, depth)
-            seconds = time.perf_counter() - t0
-            acc = metrics.accuracy_value(model.transform(test), "predictedLabel")
-            rows.append(("forest", f"max_depth={depth},num_trees={trees}", acc, seconds))
-    for hidden in (50, 100):
-        for iters in (50, 100):
-            t0 = time.perf_counter()
-            model = fit_mlp(train, hidden, iters)
-            seconds = time.perf_counter() - t0
-            acc = metrics.accuracy_value(model.transform(test), "prediction")
-            rows.append(("perceptron", f"hidden={hidden},max_iter={iters}", acc, seconds))
+    settings = [("forest", f"max_depth={depth},num_trees={trees}", "predictedLabel",
+                 partial(fit_forest, rows, trees, depth)) for trees, depth in forests]
+    settings += [("perceptron", f"hidden={hidden},max_iter={iterations}", "prediction",
+                  partial(fit_mlp, rows, hidden, iterations)) for hidden, iterations in perceptrons]
+    results = []
+    for model_name, setting, prediction, fit in settings:
+        started = time.perf_counter()
+        model = fit()
+        seconds = time.perf_counter() - started
+        results.append((model_name, setting,
+                        metrics.accuracy_value(model.transform(test), prediction), seconds))
     return spark.createDataFrame(
-        rows, "model string, setting string, accuracy double, train_seconds double")
+        results, "model string, setting string, accuracy double, train_seconds double")
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -7,20 +7,17 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkfold.session import cut_lineage
+
 
 def write_ordered_lines(df: DataFrame, line: Column | str, order_by: list, path: str) -> None:
     """Write one text file of ``line`` values in ``order_by`` order.
 
-    The sort runs distributed; only the final, already-ordered rows are
-    concatenated into a single part file, which suits report-sized outputs.
+    The sorted rows are stored first, so that the sort runs distributed and the
+    task that writes the file only copies ordered partitions into it.
     """
-    (df.orderBy(*order_by).select(F.col(line) if isinstance(line, str) else line)
-     .coalesce(1).write.mode("overwrite").text(path))
-
-
-def write_lines(df: DataFrame, line: Column | str, path: str) -> None:
-    """Write ``line`` values as text, one file per partition."""
-    df.select(F.col(line) if isinstance(line, str) else line).write.mode("overwrite").text(path)
+    ordered = cut_lineage(df.orderBy(*order_by).select(F.col(line) if isinstance(line, str) else line))
+    ordered.coalesce(1).write.mode("overwrite").text(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -1,8 +1,12 @@
 """PCA against NumPy, kNN laws and held-out classifier accuracy on the digit tables."""
 
+import uuid
+from collections import Counter
+
 import numpy as np
-from pyspark.sql import functions as F
+from pyspark.ml.feature import Binarizer
 
+from sparkfold.operators.model_store import fitted_once
 from sparkfold.plans import digits
 
 
@@ -28,9 +32,15 @@ def test_pca_matches_numpy(spark, sf_dir):
 
 
 def test_projection_keeps_distances_between_images(spark, sf_dir):
-    proj = digits.pca_project(spark, sf_dir, d=50)
-    assert proj.count() == digits.valid_images(spark, sf_dir).count()
-    assert proj.where(F.size("features") != 50).count() == 0
+    whole = digits.pca_project(spark, sf_dir, d=784)
+    pixels = {(r.split, r.image_id): np.array(r.pixels, float)
+              for r in digits.valid_images(spark, sf_dir).collect()}
+    features = {(r.split, r.image_id): np.array(r.features) for r in whole.collect()}
+    assert features.keys() == pixels.keys()
+    keys = sorted(pixels)
+    for one, other in zip(keys, keys[7:], strict=False):
+        assert np.isclose(np.linalg.norm(features[one] - features[other]),
+                          np.linalg.norm(pixels[one] - pixels[other]))
 
 
 def test_predictions_cover_exactly_the_test_images(spark, sf_dir):
@@ -42,20 +52,97 @@ def test_predictions_cover_exactly_the_test_images(spark, sf_dir):
     assert acc > 0.7
 
 
-def test_forest_and_perceptron_learn(spark, sf_dir):
-    forest = digits.forest_evaluate(spark, sf_dir).collect()[0]
-    assert forest.accuracy > 0.5 and abs(forest.accuracy + forest.test_error - 1) < 1e-12
-    preds = digits.forest_predictions(spark, sf_dir)
-    assert preds.count() == forest.n_test
-    mlp = digits.mlp_evaluate(spark, sf_dir).collect()[0]
-    assert mlp.accuracy > 0.5
+def accuracy_of(rows, prediction):
+    return np.mean([r.label == r[prediction] for r in rows])
 
 
-def test_lsh_classifier_covers_test_images(spark, sf_dir):
+def test_forest_jobs_share_one_model(spark, sf_dir):
+    forest = digits.forest_evaluate(spark, sf_dir).first()
+    assert forest.accuracy > 0.5 and abs(forest.accuracy + forest.test_error - 1) < 1e-12
+    rows = digits.forest_predictions(spark, sf_dir).collect()
+    assert len(rows) == forest.n_test
+    assert np.isclose(accuracy_of(rows, "predicted_label"), forest.accuracy)
+    predicted = {r.image_id: r.predicted_label for r in rows}
+    preview = digits.forest_preview(spark, sf_dir).collect()
+    assert sorted(r.image_id for r in preview) == sorted(predicted)[:4]
+    assert all(predicted[r.image_id] == r.predicted_label and len(r.pixels) == 784 for r in preview)
+    assert tuple(digits.forest_model_summary(spark, sf_dir).first()) == (50, 10, 784, 5)
+
+
+def test_perceptron_jobs_share_one_model(spark, sf_dir):
+    mlp = digits.mlp_evaluate(spark, sf_dir).first()
+    assert mlp.accuracy > 0.5
+    rows = digits.mlp_predictions(spark, sf_dir).collect()
+    assert len(rows) == mlp.n_test and np.isclose(accuracy_of(rows, "prediction"), mlp.accuracy)
+    assert tuple(digits.mlp_model_summary(spark, sf_dir).first()) == ([784, 100, 10], 79510)
+
+
+def test_stored_models_are_fitted_once_for_equal_rows(spark):
+    fits = []
+
+    def fit(rows, n_rows):
+        fits.append(n_rows)
+        return Binarizer(threshold=float(n_rows), inputCol="x", outputCol="y")
+
+    name = f"threshold-{uuid.uuid4().hex}"
+    for rows, expected in (([1, 2, 2], 3), ([2, 1, 2], 3), ([1, 2, 3, 3], 4), ([], 0)):
+        train = spark.createDataFrame([(x,) for x in rows], "x int")
+        assert fitted_once(train, name, fit, Binarizer.load).getThreshold() == expected
+    assert fits == [3, 4, 0]
+
+
+def test_classifiers_are_compared_by_setting(spark, sf_dir):
+    rows = digits.compare_classifiers(spark, sf_dir, forests=[(5, 3)], perceptrons=[(10, 20)]).collect()
+    assert [(r.model, r.setting) for r in rows] == [
+        ("forest", "max_depth=3,num_trees=5"), ("perceptron", "hidden=10,max_iter=20")]
+    assert all(0.2 < r.accuracy <= 1 and r.train_seconds > 0 for r in rows)
+
+
+def test_neighbour_reports_agree_with_the_predictions(spark, sf_dir):
+    rows = digits.knn_classify(spark, sf_dir).collect()
+    cells = Counter((r.label, r.prediction) for r in rows)
+    assert {(r.label, r.prediction): r.n_images
+            for r in digits.knn_confusion_matrix(spark, sf_dir).collect()} == cells
+    right = sum(n for (a, b), n in cells.items() if a == b)
+    for as_coded, table in ((False, digits.knn_label_metrics), (True, digits.knn_metrics_as_coded)):
+        got = {r.label: r for r in table(spark, sf_dir).collect()}
+        assert set(got) == set(range(10))
+        for label, r in got.items():
+            tp = cells[label, label]
+            fp = sum(n for (a, b), n in cells.items() if b == label != a)
+            fn = sum(n for (a, b), n in cells.items() if a == label != b)
+            tn = len(rows) - tp - fp - fn
+            if as_coded:
+                fn, tn = len(rows) - right - fp, right - tp
+            assert (r.tp, r.fp, r.fn, r.tn) == (tp, fp, fn, tn)
+    grid = {(r.d, r.k): r for r in digits.knn_grid(spark, sf_dir).collect()}
+    assert set(grid) == {(50, 5), (50, 10), (100, 5), (100, 10)}
+    assert np.isclose(grid[50, 10].accuracy, accuracy_of(rows, "prediction"))
+    assert {r.n_test for r in grid.values()} == {len(rows)}
+
+
+def test_neighbours_in_component_space_match_brute_force(spark, sf_dir):
+    images = digits.pca_project(spark, sf_dir).collect()
+    vectors = np.array([r.features for r in images if r.split == "train"])
+    found = {}
+    for r in digits.knn_neighbors_pca(spark, sf_dir).collect():
+        found.setdefault(r.image_id, {})[r.rank] = r.distance
+    for r in images:
+        if r.split == "test":
+            nearest = np.sort(np.linalg.norm(vectors - np.array(r.features), axis=1))[:10]
+            assert np.allclose([found[r.image_id][i + 1] for i in range(10)], nearest)
+
+
+def test_hashed_search_compares_few_pairs_and_stays_accurate(spark, sf_dir):
     rows = digits.approx_knn_lsh(spark, sf_dir).collect()
-    n_test = digits.split_of(digits.valid_images(spark, sf_dir), "test").count()
-    assert len(rows) == n_test == len({r.image_id for r in rows})
-    assert np.mean([r.label == r.prediction for r in rows]) > 0.6
+    images = digits.projected(spark, sf_dir, 50)
+    n = {r.split: r["count"] for r in images.groupBy("split").count().collect()}
+    assert len(rows) == n["test"] == len({r.image_id for r in rows})
+    assert accuracy_of(rows, "prediction") > 0.8
+    sizes = (digits.hash_buckets(images, 50).groupBy("hash_table", "bucket").pivot("split", ["train", "test"])
+             .count().na.fill(0).collect())
+    share = sum(r.train * r.test for r in sizes) / (n["train"] * n["test"])
+    assert share < 0.4, share
 
 
 def test_misclassified_neighbours_match_brute_force(spark, sf_dir):
