@@ -1,5 +1,6 @@
 """Command-line entry points for the batch jobs.
 
+    python -m sparkfold.jobs import --table digit_train --files train.csv --data DIR
     python -m sparkfold.jobs knn --data DIR --out OUT [--k 10] [--d 50]
     python -m sparkfold.jobs knn-grid --data DIR
     python -m sparkfold.jobs forest --data DIR [--model-out PATH]
@@ -7,7 +8,8 @@
     python -m sparkfold.jobs trending-reports --data DIR --out OUT
     python -m sparkfold.jobs validate --data DIR --out OUT
 
-``DIR`` holds the input tables as ``<name>.parquet``.  Run with
+``DIR`` holds the input tables as ``<name>.parquet``; ``import`` makes one of them
+from raw CSV or JSON files.  Run with
 ``spark-submit`` on a cluster (shipping this package with ``--py-files``) or
 with plain ``python`` for a local session.
 """
@@ -22,6 +24,26 @@ from pyspark.sql import functions as F
 from sparkfold.operators import metrics
 from sparkfold.plans import digits, ratings, reports, trending
 from sparkfold.session import build_session
+from sparkfold.sources import categories, movies
+from sparkfold.sources import digits as digit_files
+from sparkfold.sources import trending as trending_files
+from sparkfold.sources.tables import table_path
+
+
+#: Readers of the raw files that each table can be made from.
+RAW_READERS = {
+    "trending_lines": trending_files.read_trending_files,
+    "category_docs": categories.read_category_files,
+    "movies": movies.read_movies_csv,
+    "ratings": movies.read_ratings_csv,
+    "digit_train": digit_files.read_digits_csv,
+    "digit_test": digit_files.read_digits_csv,
+}
+
+
+def run_import(spark, table: str, files: str, data_dir: str) -> None:
+    """Make the table ``<data_dir>/<table>.parquet`` from raw files; an existing one is not replaced."""
+    RAW_READERS[table](spark, files).write.parquet(table_path(data_dir, table))
 
 
 def run_knn(spark, data_dir: str, out_dir: str, k: int, d: int) -> float:
@@ -94,6 +116,10 @@ def run_validation(spark, data_dir: str, out_dir: str) -> None:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="sparkfold.jobs")
     sub = parser.add_subparsers(dest="job", required=True)
+    raw = sub.add_parser("import")
+    raw.add_argument("--table", required=True, choices=sorted(RAW_READERS))
+    raw.add_argument("--files", required=True)
+    raw.add_argument("--data", required=True)
     knn = sub.add_parser("knn")
     knn.add_argument("--data", required=True)
     knn.add_argument("--out", required=True)
@@ -114,7 +140,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"sparkfold-{args.job}")
-    if args.job == "knn":
+    if args.job == "import":
+        run_import(spark, args.table, args.files, args.data)
+    elif args.job == "knn":
         run_knn(spark, args.data, args.out, args.k, args.d)
     elif args.job == "knn-grid":
         run_knn_grid(spark, args.data)

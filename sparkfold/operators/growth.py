@@ -18,11 +18,13 @@ from sparkfold.session import cut_lineage
 from sparkfold.sources.trending import distinct_records, trending_records
 
 VIDEO_KEY = ("country", "video_id")
+HISTORY_COLUMNS = ("line_id", *VIDEO_KEY, "trending_date", "views", "category_id", "ingested_at")
 
 
 def clustered_records(lines: DataFrame) -> DataFrame:
-    """Distinct records (lowest line_id kept); copies collapse map-side first."""
-    return distinct_records(trending_records(lines, include=("fields",)))
+    """Distinct records (lowest line_id kept) with the columns that video histories need."""
+    return distinct_records(trending_records(lines, include=("fields",))
+                            .select(*HISTORY_COLUMNS, "fields"))
 
 
 def appearance_order():

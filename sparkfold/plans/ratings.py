@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 
 from sparkfold.functions.time import ntz_from_epoch_seconds
 from sparkfold.operators.ranking import top_k_per_group
+from sparkfold.session import fresh_dir
 from sparkfold.sources import movies as src
-from sparkfold.sources.tables import read_table
+from sparkfold.sources.tables import table_path
+
+EVENT_COLUMNS = ("user_id", "movie_id", "rating", "rated_at")
+EVENTS_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz, batch string"
 
 
 def movies_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "movies")
+    return src.read_movies(spark, table_path(data_dir, "movies"))
 
 
 def ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ratings")
+    return src.read_ratings(spark, table_path(data_dir, "ratings"))
 
 
 def valid_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +60,27 @@ def latest_ratings_of(valid: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_versions")))
 
 
+def merge_ratings(valid: DataFrame, table_dir: str, batch: str) -> DataFrame:
+    """Merge valid rating events into the table keyed by user and movie at ``table_dir``.
+
+    The events of each ``batch`` are kept as a partition of their own, and the keyed
+    table is derived from the distinct events of all batches: merging events again,
+    under the same name or another, changes nothing, nor does the order of batches.
+    Returns the keyed table.
+    """
+    spark = valid.sparkSession
+    events, current = f"{table_dir}/events", f"{table_dir}/current"
+    (valid.select(*EVENT_COLUMNS).withColumn("batch", F.lit(batch)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(events))
+    merged = latest_ratings_of(spark.read.schema(EVENTS_SCHEMA).parquet(events)
+                               .select(*EVENT_COLUMNS).distinct())
+    merged.write.mode("overwrite").parquet(current)
+    return spark.read.schema(merged.schema).parquet(current)
+
+
 def ratings_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current rating per user and movie, newer events replacing older ones."""
-    return latest_ratings_of(valid_of(spark, data_dir))
+    """Current rating per user and movie, merged from all rating events into a fresh keyed table."""
+    return merge_ratings(valid_of(spark, data_dir), fresh_dir(spark, "ratings_merge"), "all")
 
 
 def write_validated_ratings(spark: SparkSession, data_dir: str, out_dir: str) -> None:

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfold.operators.growth import clustered_records
+from sparkfold.operators.growth import HISTORY_COLUMNS
 from sparkfold.plans import trending
 from sparkfold.session import cut_lineage, fresh_dir
 from sparkfold.sources import sinks
@@ -30,20 +30,25 @@ MERGED_SCHEMA = """ingest_day date, country string, video_id string, trending_da
     latest struct<views: double, views_text: string, line_id: bigint>,
     latest_at struct<ingested_at: timestamp_ntz, line_id: bigint>,
     first_seen timestamp_ntz, last_seen timestamp_ntz, n_versions bigint"""
+QUARANTINE_SCHEMA = "line_id bigint, file_name string, line_no bigint, reason string, line string"
+KEYED_SCHEMA = """country string, video_id string, trending_date date, views double, views_text string,
+    line_id bigint, first_seen timestamp_ntz, last_seen timestamp_ntz, n_versions bigint"""
 
 
 # ---------------------------------------------------------------- clean table
 
 
 def build_trending_table(lines: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write distinct typed records partitioned by country, and the quarantine.
+    """Write distinct typed records partitioned by country, the quarantine and its counts.
 
-    Returns the (records, quarantine) folder paths.  Rerunning replaces both
-    with the same rows.
+    Returns the (records, quarantine) folder paths; ``dropped_lines`` beside them counts
+    quarantined lines per file and reason.  Rerunning replaces all with the same rows.
     """
     records_path, quarantine_path = f"{out_dir}/records", f"{out_dir}/quarantine"
     sinks.write_table(trending.clean_table_of(lines), records_path, ["country"])
     sinks.write_table(src.trending_quarantine(lines), quarantine_path)
+    sinks.write_table(src.dropped_lines_per_file(
+        lines.sparkSession.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)), f"{out_dir}/dropped_lines")
     return records_path, quarantine_path
 
 
@@ -78,45 +83,61 @@ def _day_batches(records: DataFrame) -> DataFrame:
 
 
 def merged_days(spark: SparkSession, table_dir: str) -> list:
-    """Ingestion days already merged into the table (committed day partitions)."""
-    if not sinks.path_exists(spark, table_dir):
+    """Ingestion days already merged into the table."""
+    path = f"{table_dir}/merged"
+    if not sinks.path_exists(spark, path):
         return []
-    return [r[0] for r in spark.read.schema(MERGED_SCHEMA).parquet(table_dir).select("ingest_day").distinct().collect()]
+    return [r[0] for r in spark.read.schema("ingest_day date").parquet(path).distinct().collect()]
+
+
+def _replace_partitions(rows: DataFrame, column: str, path: str) -> None:
+    (rows.hint("rebalance", column).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
 
 
 def merge_trending_days(records: DataFrame, table_dir: str, days: list | None = None) -> list:
     """Merge ingestion-day batches of records into the keyed table at ``table_dir``.
 
-    Each day's contribution is stored as its own partition, replaced as a
-    whole when the day is merged again, so re-merging a day changes nothing and
-    a stopped run resumes from the first day not yet merged.  With ``days``
-    None, every day not yet merged is merged in one job.  Returns the merged
-    days.
+    Each day's contribution is stored as its own partition, and the keyed table is
+    then rewritten for the trending dates that the days touch.  A day counts as merged
+    only after that, so merging it again changes nothing and a stopped run resumes
+    from the first day not yet merged.  With ``days`` None, every day not yet merged
+    is merged in one job.  Returns the merged days.
     """
     spark = records.sparkSession
-    batches = _day_batches(records)
     done = set(merged_days(spark, table_dir))
     if days is None:
-        pending = batches.select("ingest_day").distinct().where(
-            ~F.col("ingest_day").isin(list(done)) if done else F.lit(True))
-    else:
-        pending = spark.createDataFrame([(d,) for d in days], "ingest_day date")
-    todo = batches.join(pending, "ingest_day", "left_semi")
-    (todo.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ingest_day").parquet(table_dir))
-    return [r[0] for r in pending.collect()] if days is None else list(days)
+        present = records.select(F.to_date("ingested_at")).distinct().collect()
+        days = sorted(r[0] for r in present if r[0] is not None and r[0] not in done)
+    if not days:
+        return []
+    _replace_partitions(_day_batches(records.where(F.to_date("ingested_at").isin(days))),
+                        "ingest_day", f"{table_dir}/days")
+    stored = spark.read.schema(MERGED_SCHEMA).parquet(f"{table_dir}/days")
+    dates = [r[0] for r in stored.where(F.col("ingest_day").isin(days))
+             .select("trending_date").distinct().collect()]
+    current = (stored.where(F.col("trending_date").isin(dates)).groupBy(*MERGE_KEY)
+               .agg(F.max_by("latest", "latest_at").alias("r"),
+                    F.min("first_seen").alias("first_seen"),
+                    F.max("last_seen").alias("last_seen"),
+                    F.sum("n_versions").alias("n_versions"))
+               .select(*MERGE_KEY, "r.views", "r.views_text", "r.line_id",
+                       "first_seen", "last_seen", "n_versions"))
+    _replace_partitions(current, "trending_date", f"{table_dir}/current")
+    new = [(day,) for day in days if day not in done]
+    if new:
+        (spark.createDataFrame(new, "ingest_day date").coalesce(1)
+         .write.mode("append").parquet(f"{table_dir}/merged"))
+    return list(days)
 
 
 def merged_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The keyed table: newest record per key across every merged day."""
-    parts = spark.read.schema(MERGED_SCHEMA).parquet(table_dir)
-    return (parts.groupBy(*MERGE_KEY)
-            .agg(F.max_by("latest", "latest_at").alias("r"),
-                 F.min("first_seen").alias("first_seen"),
-                 F.max("last_seen").alias("last_seen"),
-                 F.sum("n_versions").alias("n_versions"))
-            .select(*MERGE_KEY, "r.views", "r.views_text", "r.line_id",
-                    "first_seen", "last_seen", "n_versions"))
+    """The keyed table: one row per key, its newest record across every merged day."""
+    path = f"{table_dir}/current"
+    if not sinks.path_exists(spark, path):
+        return spark.createDataFrame([], KEYED_SCHEMA)
+    return spark.read.schema(KEYED_SCHEMA).parquet(path).select(*MERGE_KEY, "views", "views_text", "line_id",
+                                                                "first_seen", "last_seen", "n_versions")
 
 
 def trending_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,22 +180,29 @@ def run_trending_reports(lines: DataFrame, dictionary: DataFrame, out_dir: str,
                          a: str = "GB", b: str = "US") -> DataFrame:
     """Validate lines once, write each report to its own folder, and check them.
 
-    Every report is written into a staging folder of this run and published
-    with a rename only after all reports are written, so a failed run leaves
-    no partial report folder.  Returns (report, n_rows, written).
+    ``quarantine`` and ``dropped_lines`` beside the reports hold the lines that are no
+    records, and their counts per file and reason.  Everything is written into a
+    staging folder of this run and published with a rename only after all is written,
+    so a failed run leaves no partial folder.  Returns (report, n_rows, written).
     """
     spark = lines.sparkSession
-    # The validated, de-duplicated records feed every report; the checkpoint
-    # cuts the lineage so no report re-reads or re-parses the lines.
-    records = cut_lineage(clustered_records(lines).drop("fields"))
+    # One stored parse feeds the quarantine and, through the distinct records, every report.
+    is_record = F.col("reason").isNull()
+    checked = cut_lineage(src.classify_lines(lines).select(
+        *src.record_columns(), src.record_digest().alias("record_digest"), "file_name", "line_no",
+        "reason", F.when(~is_record, F.col("line")).alias("line")))
+    quarantine = checked.where(~is_record).select("line_id", "file_name", "line_no", "reason", "line")
+    records = cut_lineage(src.distinct_records(
+        checked.where(is_record).select(*HISTORY_COLUMNS, "record_digest")))
     reports = _report_lines(records, dictionary, a, b)
     staging = f"{out_dir}/_staging-{uuid.uuid4().hex}"
     try:
         for name, (df, order) in reports.items():
             sinks.write_ordered_lines(df, "line", order, f"{staging}/{REPORT_FOLDERS[name]}")
-        for name in reports:
-            sinks.publish(spark, f"{staging}/{REPORT_FOLDERS[name]}",
-                          f"{out_dir}/{REPORT_FOLDERS[name]}")
+        sinks.write_table(quarantine, f"{staging}/quarantine")
+        sinks.write_table(src.dropped_lines_per_file(quarantine), f"{staging}/dropped_lines")
+        for folder in (*[REPORT_FOLDERS[name] for name in reports], "quarantine", "dropped_lines"):
+            sinks.publish(spark, f"{staging}/{folder}", f"{out_dir}/{folder}")
     finally:
         sinks.remove_own_folder(spark, staging)
     rows = []

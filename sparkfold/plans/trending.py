@@ -18,7 +18,7 @@ from sparkfold.operators.growth import (
     VIDEO_KEY, clustered_records, first_two_appearances, with_growth)
 from sparkfold.operators.ranking import global_position, top_k_per_group
 from sparkfold.operators.windows import lag_within_groups
-from sparkfold.session import bounded_broadcast, spread
+from sparkfold.session import cut_lineage, spread
 from sparkfold.sources import trending as src
 from sparkfold.sources.categories import category_dictionary as parse_dictionary
 from sparkfold.sources.categories import rejected_documents
@@ -26,9 +26,8 @@ from sparkfold.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# A dictionary holds one row per (country, category id): a few hundred rows at
-# most, whatever the size of the trending history.
-MAX_DICTIONARY_ROWS = 100_000
+# Rejected documents that a log line names.
+NAMED_DOCUMENTS = 20
 
 
 def lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,13 +55,14 @@ def trending_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country, category id, name and assignable flag from the JSON documents.
 
-    Documents that are not valid JSON contribute no rows and are reported in
-    the log by file name.
+    Documents that are not valid JSON contribute no rows; the log states how many
+    there are and names the first of them.
     """
     docs = read_table(spark, data_dir, "category_docs")
-    rejected = [r.file_name for r in rejected_documents(docs).collect()]
-    if rejected:
-        log.warning("category documents that do not parse: %s", ", ".join(sorted(rejected)))
+    rejected = rejected_documents(docs)
+    first = [r.file_name for r in rejected.orderBy("file_name").limit(NAMED_DOCUMENTS).collect()]
+    if first:
+        log.warning("%d category documents do not parse, first: %s", rejected.count(), ", ".join(first))
     return parse_dictionary(docs)
 
 
@@ -123,8 +123,7 @@ def viral_share_by_category_of(lines: DataFrame, dictionary: DataFrame,
     counts = (groups.groupBy("country", "category_id")
               .agg(F.count(F.lit(1)).alias("n_videos"),
                    F.count_if(F.col("pct") >= F.lit(min_pct)).alias("n_viral")))
-    names = bounded_broadcast(dictionary.select("country", "category_id", "name"),
-                              MAX_DICTIONARY_ROWS)
+    names = dictionary.select("country", "category_id", "name")
     return (counts.join(names, ["country", "category_id"], "left")
             .select("country", "category_id", "name", "n_videos", "n_viral",
                     (F.lit(100.0) * F.col("n_viral") / F.col("n_videos")).alias("viral_pct")))
@@ -235,7 +234,8 @@ def trending_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     classified = src.classify_lines(lines)
     is_record = F.col("reason").isNull()
     typed = classified.select(
-        "file_name", "line_id", "ingested_at", "reason", "fields",
+        "file_name", "line_id", "ingested_at", "reason",
+        F.when(is_record, src.record_digest()).alias("record_digest"),
         F.when(is_record, src.parse_views(F.get("fields", 8))).alias("views"),
         F.when(is_record, src.parse_trending_date(F.get("fields", 1))).alias("trending_date"))
     late = (F.col("trending_date").isNotNull()
@@ -251,9 +251,9 @@ def trending_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     # Equal records are first collapsed per file (map-side), so even a record
     # repeated a huge number of times is a handful of rows per window group;
     # each kind's globally first record is the one repeat not counted.
-    kinds = (typed.where(is_record).groupBy("fields", "file_name")
+    kinds = (typed.where(is_record).groupBy("record_digest", "file_name")
              .agg(F.count(F.lit(1)).alias("c"), F.min("line_id").alias("m")))
-    first_of_kind = F.min("m").over(Window.partitionBy("fields"))
+    first_of_kind = F.min("m").over(Window.partitionBy("record_digest"))
     repeats = (kinds.withColumn("_r", F.col("c") - (F.col("m") == first_of_kind).cast("bigint"))
                .groupBy("file_name").agg(F.sum("_r").alias("n_repeated")))
     return (per_file.join(repeats, "file_name", "left")
@@ -269,7 +269,7 @@ def clean_table_of(lines: DataFrame) -> DataFrame:
     """Distinct typed records with publish time, counts and tags."""
     records = src.trending_records(
         lines, include=("publish_time", "likes", "comment_count", "tags", "fields"))
-    return (src.distinct_records(records)
+    return (src.distinct_records(records.drop("title", "views_text"))
             .select("line_id", "country", "video_id", "trending_date", "views", "category_id",
                     "channel_title", "ingested_at", "publish_time", "likes", "comment_count",
                     "tags"))
@@ -309,9 +309,7 @@ def category_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("views").alias("total_views"),
         rate("likes").alias("like_rate"),
         rate("comment_count").alias("comment_rate"))
-    names = bounded_broadcast(
-        dictionary_of(spark, data_dir).select("country", "category_id", "name"),
-        MAX_DICTIONARY_ROWS)
+    names = dictionary_of(spark, data_dir).select("country", "category_id", "name")
     return (per_category.join(names, ["country", "category_id"], "left")
             .select("country", "category_id", "name", "n_videos", "total_views",
                     "like_rate", "comment_rate"))
@@ -343,9 +341,7 @@ def category_overlap_of(records: DataFrame, dictionary: DataFrame,
               .groupBy("category_id")
               .agg(F.count(F.lit(1)).alias("total"),
                    F.count_if(F.col("_in_b").isNotNull()).alias("shared")))
-    names = bounded_broadcast(
-        dictionary.where(F.col("country") == a).select("category_id", "name"),
-        MAX_DICTIONARY_ROWS)
+    names = dictionary.where(F.col("country") == a).select("category_id", "name")
     pct = F.lit(100.0) * F.col("shared") / F.col("total")
     label = F.coalesce(F.col("name"), F.col("category_id").cast("string"))
     return (counts.join(names, "category_id", "left")
@@ -364,7 +360,9 @@ def category_overlap(spark: SparkSession, data_dir: str, a: str = "GB",
 
 def category_overlap_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category overlap for every ordered pair of distinct countries."""
-    records = src.trending_records(lines_of(spark, data_dir))
+    # Stored, since the sides of the join and the list of countries all read it.
+    records = cut_lineage(src.trending_records(lines_of(spark, data_dir))
+                          .select("country", "category_id", "video_id").distinct())
     a_videos = (records.where(F.col("category_id").isNotNull())
                 .select(F.col("country").alias("country_a"), "category_id", "video_id")
                 .distinct())
@@ -380,10 +378,7 @@ def category_overlap_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = totals.select("country_a", "category_id", "total",
                          F.explode(F.array_remove(countries, F.col("country_a")))
                          .alias("country_b"))
-    names = bounded_broadcast(
-        dictionary_of(spark, data_dir).select(F.col("country").alias("country_a"),
-                                              "category_id", "name"),
-        MAX_DICTIONARY_ROWS)
+    names = dictionary_of(spark, data_dir).select(F.col("country").alias("country_a"), "category_id", "name")
     return (grid.join(shared, ["country_a", "country_b", "category_id"], "left")
             .join(names, ["country_a", "category_id"], "left")
             .select("country_a", "country_b", "category_id", "name", "total",
@@ -400,17 +395,15 @@ def category_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     records with a trending date and category; NULL views are ignored in the
     sum, which is NULL when no video of the week has a view count.
     """
-    records = (src.distinct_records(src.trending_records(lines_of(spark, data_dir),
-                                                         include=("fields",)))
+    # Repeated records change no peak, so they need no removal.
+    records = (src.trending_records(lines_of(spark, data_dir))
                .where(F.col("trending_date").isNotNull() & F.col("category_id").isNotNull())
                .withColumn("week_start", F.date_trunc("week", "trending_date").cast("date")))
     per_video = (records.groupBy("country", "category_id", "week_start", "video_id")
                  .agg(F.max("views").alias("peak")))
     weekly = per_video.groupBy("country", "category_id", "week_start").agg(
         F.count(F.lit(1)).alias("n_videos"), F.sum("peak").alias("total_peak_views"))
-    names = bounded_broadcast(
-        dictionary_of(spark, data_dir).select("country", "category_id", "name"),
-        MAX_DICTIONARY_ROWS)
+    names = dictionary_of(spark, data_dir).select("country", "category_id", "name")
     return (weekly.join(names, ["country", "category_id"], "left")
             .select("country", "category_id", "name", "week_start", "n_videos",
                     "total_peak_views"))

@@ -56,17 +56,19 @@ def as_double_vector(pixels: Column) -> Column:
     return array_to_vector(F.transform(pixels, lambda p: p.cast("double")))
 
 
-def read_digits_csv(spark, path: str, id_offset: int = 0) -> DataFrame:
+def read_digits_csv(spark, path: str, id_offset: int = 0, infer_schema: bool = False) -> DataFrame:
     """Headerless ``label,p0,...,p783`` CSV rows as (image_id, label, pixels).
 
-    The schema is explicit (no inference pass over the data).  ``image_id``
+    The schema is explicit unless ``infer_schema`` asks for a pass over the data that
+    finds the columns' types.  ``image_id``
     is ``id_offset`` plus a unique, monotonically increasing id, so train and
     test files read with different offsets never share ids.
     """
     from pyspark.sql import types as T
 
     schema = T.StructType([T.StructField(f"_c{i}", T.IntegerType()) for i in range(N_PIXELS + 1)])
-    wide = spark.read.schema(schema).csv(path)
+    reader = spark.read.option("inferSchema", True) if infer_schema else spark.read.schema(schema)
+    wide = reader.csv(path)
     return wide.select(
         (F.monotonically_increasing_id() + F.lit(id_offset)).alias("image_id"),
         F.col("_c0").alias("label"),

@@ -189,29 +189,33 @@ def trending_quarantine(lines: DataFrame) -> DataFrame:
             .select("line_id", "file_name", "line_no", "reason", "line"))
 
 
-def dropped_lines_per_file(lines: DataFrame) -> DataFrame:
-    """Quarantined-line counts per source file and reason."""
-    return (trending_quarantine(lines)
-            .groupBy("file_name", "reason")
+def dropped_lines_per_file(quarantine: DataFrame) -> DataFrame:
+    """Counts of quarantined lines per source file and reason."""
+    return (quarantine.groupBy("file_name", "reason")
             .agg(F.count(F.lit(1)).alias("n_lines")))
 
 
+def record_digest() -> Column:
+    """Digest of a record's 18 field values, equal for equal records."""
+    return F.sha2(F.to_json("fields"), 256)
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
     """Collapse records whose 18 field values are equal, keeping the lowest line_id.
 
-    ``records`` must carry ``fields``, ``line_id`` and ``ingested_at``.  The
-    aggregate keeps only fixed-width values per field array (the lowest
-    line_id and its ingestion time), so Spark runs it as a hash aggregate with
-    a map-side partial step: copies collapse before the shuffle however many
-    there are.  The typed columns present in ``records`` are then re-derived
-    from the kept fields.
+    ``records`` must carry ``line_id``, ``ingested_at`` and ``fields``, or the
+    ``record_digest`` in their stead; the result has its other columns too.  Equal
+    records share a digest and every column derived from their fields, so those are
+    the grouping key, long texts such as descriptions stay out of the shuffle unless
+    selected, and copies collapse before it however many there are.
     """
-    extras = tuple(c for c in ("publish_time", "likes", "comment_count", "tags")
-                   if c in records.columns) + ("fields",)
-    kept = (records.groupBy("fields")
+    if "fields" in records.columns:
+        records = records.withColumn("record_digest", record_digest()).drop("fields")
+    kept = [c for c in records.columns if c not in ("line_id", "ingested_at")]
+    return (records.groupBy(*kept)
             .agg(F.min("line_id").alias("line_id"),
-                 F.min_by("ingested_at", "line_id").alias("ingested_at")))
-    return kept.select(*record_columns(extras))
+                 F.min_by("ingested_at", "line_id").alias("ingested_at"))
+            .select(*[c for c in records.columns if c != "record_digest"]))
 
 
 def read_trending_files(spark, path: str) -> DataFrame:

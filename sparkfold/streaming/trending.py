@@ -62,7 +62,7 @@ LATENESS_DAYS = 3
 def keyed_records(lines: DataFrame) -> DataFrame:
     """Typed records with ``record_key``, the digest of their 18 field values."""
     return (src.trending_records(lines, include=("fields",))
-            .withColumn("record_key", F.sha2(F.to_json("fields"), 256))
+            .withColumn("record_key", src.record_digest())
             .drop("fields"))
 
 

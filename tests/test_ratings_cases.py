@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 
 from builders import new_folder
 from sparkfold.plans import ratings
+from sparkfold.session import fresh_dir
 
 
 def write_movies_and_ratings(folder, movies, events):
@@ -113,3 +114,16 @@ def test_heavy_hitters_are_exactly_the_frequent_movies(spark, sf_dir):
     counts = {r[0]: r[1] for r in valid.groupBy("movie_id").count().collect()}
     got = {r.movie_id: r.est_count for r in ratings.heavy_hitter_movies(spark, sf_dir).collect()}
     assert got == {m: c for m, c in counts.items() if c >= 0.01 * n}
+
+
+def test_merged_ratings_depend_on_neither_order_nor_repeats(spark):
+    folder = small_tables()
+    valid = ratings.valid_of(spark, folder)
+    early, late = valid.where("user_id <= 11"), valid.where("user_id >= 11")
+    expected = {tuple(r) for r in ratings.latest_ratings_of(valid).collect()}
+    for batches in ((early, late), (late, early, late)):
+        table = fresh_dir(spark, "test_ratings")
+        for i, batch in enumerate(batches):
+            merged = ratings.merge_ratings(batch, table, f"batch-{i}")
+        assert {tuple(r) for r in merged.collect()} == expected
+        assert {tuple(r) for r in ratings.merge_ratings(early, table, "batch-0").collect()} == expected

@@ -165,7 +165,7 @@ def test_dropped_line_counts_agree_with_quality_report(spark, sf_dir):
 
     lines = trending.lines_of(spark, sf_dir)
     dropped = {}
-    for r in src.dropped_lines_per_file(lines).collect():
+    for r in src.dropped_lines_per_file(src.trending_quarantine(lines)).collect():
         dropped[r.file_name] = dropped.get(r.file_name, 0) + r.n_lines
     report = {r.file_name: r for r in trending.trending_quality_report(spark, sf_dir).collect()}
     assert {f: r.n_quarantined for f, r in report.items() if r.n_quarantined} == dropped
