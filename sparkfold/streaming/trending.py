@@ -118,28 +118,33 @@ def stream_trending_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- viral alerts
 
 
+def _number(value) -> float | None:
+    return None if pd.isna(value) else float(value)
+
+
 def _alerts(key, frames: Iterator[pd.DataFrame], state: GroupState):
-    frame = pd.concat(list(frames)).sort_values(["ingested_at", "line_id"])
-    if state.exists:
-        first_key, first_line, first_views, done = state.get
-    else:
-        first_key, first_line, first_views, done = None, None, None, False
+    """The alert of a video whose second distinct record has arrived.
+
+    Only the two earliest distinct records of a batch can matter, so no more are held.
+    """
+    earliest = pd.DataFrame()
+    for frame in frames:
+        earliest = (pd.concat([earliest, frame]).sort_values(["ingested_at", "line_id"])
+                    .drop_duplicates("record_key").head(2))
+    first_key, first_line, first_views, done = state.get if state.exists else (None, None, None, False)
+    if first_key is None:
+        first = earliest.iloc[0]
+        first_key, first_line, first_views = first.record_key, int(first.line_id), _number(first.views)
+    others = earliest[earliest["record_key"] != first_key]
     out = []
-    for row in frame.itertuples(index=False):
-        if done:
-            break
-        if first_key is None:
-            first_key, first_line = row.record_key, int(row.line_id)
-            first_views = None if pd.isna(row.views) else float(row.views)
-            continue
-        if row.record_key == first_key:
-            continue
+    if len(others) and not done:
         done = True
-        second = None if pd.isna(row.views) else float(row.views)
-        if first_views is not None and second is not None and first_views > 0:
-            pct = (second - first_views) / first_views * 100.0
+        second = others.iloc[0]
+        views = _number(second.views)
+        if first_views is not None and views is not None and first_views > 0:
+            pct = (views - first_views) / first_views * 100.0
             if pct >= VIRAL_PCT:
-                out.append((key[0], key[1], first_line, int(row.line_id), pct, row.ingested_at))
+                out.append((key[0], key[1], first_line, int(second.line_id), pct, second.ingested_at))
     state.update((first_key, first_line, first_views, done))
     if out:
         yield pd.DataFrame(out, columns=[f.name for f in ALERT_SCHEMA.fields])
