@@ -24,8 +24,9 @@ from sparkfold.sources.tables import read_table
 ORDER = 5
 #: What each byte that a context has seen gives up of its count for those it has not.
 ESCAPED = 0.5
-#: Most byte sequences in the broadcast model, and most words whose counts are broadcast.
-#: Rarer sequences fall back to shorter contexts; rarer words are looked up by a join.
+#: Context bytes of the sequences that every task knows: at most 2 ** 24 of them exist.
+SHARED_ORDER = 2
+#: Most byte sequences and most words that are broadcast. The rest are looked up by a join.
 MOST_SEQUENCES, MOST_WORDS = 2_000_000, 1_000_000
 #: Keys that a task holds before it hands on its counts.
 HELD_KEYS = 4_000_000
@@ -50,6 +51,10 @@ def byte_sequences(texts: pa.Array, order: int = ORDER) -> tuple[np.ndarray, np.
     return codes, starts
 
 
+def _low_bytes(n: int) -> int:
+    return (1 << (8 * n)) - 1
+
+
 def _summed(keys: list, counts: list) -> tuple[np.ndarray, np.ndarray]:
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     return distinct, np.bincount(place, np.concatenate(counts)).astype(np.int64)
@@ -110,7 +115,10 @@ class PartialMatchModel:
     """Static code lengths from counts of byte sequences, one table per context length."""
 
     def __init__(self, sequences: dict[int, tuple[np.ndarray, np.ndarray]]):
-        """``sequences``: for each context length from 0, sorted keys and their counts."""
+        """``sequences``: for each context length from 0, sorted keys and their counts.
+
+        The longer lengths may be limited to some contexts, if whole for those.
+        """
         self.order = max(sequences)
         self.keys, self.log_n, self.contexts, self.costs = [], [], [], []
         below = None
@@ -122,7 +130,7 @@ class PartialMatchModel:
             if below:
                 # what is left for the shorter context once this one's successors are excluded
                 low_key, low_n, low_context, low_total, low_many = below
-                mask = (1 << (8 * length)) - 1
+                mask = _low_bytes(length)
                 same = np.bincount(owner, low_n[np.searchsorted(low_key, key & mask)])
                 shorter = np.searchsorted(low_context, context & (mask >> 8))
                 left = (low_many[shorter] - many).astype(float)
@@ -141,12 +149,12 @@ class PartialMatchModel:
 
     def log_probability(self, codes: np.ndarray) -> np.ndarray:
         """Natural logarithm of each byte's probability after its context."""
-        found = self.keys[-1].get_indexer(codes)
+        found = self.keys[-1].get_indexer(codes & _low_bytes(self.order + 1))
         result = self.direct[found]
         left = np.flatnonzero(found < 0)
         escaped, before = np.zeros(len(left)), np.full(len(left), -1)
         for length in range(self.order, -1, -1):
-            costs, code = self.costs[length], codes[left] & ((1 << (8 * (length + 1))) - 1)
+            costs, code = self.costs[length], codes[left] & _low_bytes(length + 1)
             above = self.costs[length + 1] if length < self.order else None
             symbol = self.keys[length].get_indexer(code)
             context = self.contexts[length].get_indexer(code >> 8)
@@ -162,89 +170,113 @@ class PartialMatchModel:
         return result
 
 
-def fit_model(counts: DataFrame, most: int = MOST_SEQUENCES) -> PartialMatchModel | None:
-    """A model from the byte sequences of ``corpus_counts``; None without any."""
-    longest = counts.where("kind = 'bytes'").select("key", "n")
-    tables = [longest]
-    for length in range(ORDER - 1, -1, -1):
-        key = F.col("key").bitwiseAND(F.lit((1 << (8 * (length + 1))) - 1))
-        tables.append(tables[-1].groupBy(key.alias("key")).agg(F.sum("n").alias("n")))
-    every = tables[0].withColumn("length", F.lit(ORDER))
-    for length, table in zip(range(ORDER - 1, -1, -1), tables[1:], strict=True):
-        every = every.unionByName(table.withColumn("length", F.lit(length)))
-    every = stored(every, "byte-sequences")
-    rows = every.where(F.col("n") >= most_frequent(every, most)).toArrow()
-    if not rows.num_rows:
-        return None
-    length, key, n = (rows[name].to_numpy() for name in ("length", "key", "n"))
-    sequences = {}
-    for k in range(ORDER + 1):
-        own = np.flatnonzero(length == k)
-        own = own[np.argsort(key[own])]
-        sequences[k] = key[own], n[own]
-    return PartialMatchModel(sequences)
-
-
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
+def by_context_length(keys: np.ndarray, counts: np.ndarray, lengths: range) -> dict:
+    """Counts of the sequences shortened to each of ``lengths`` bytes of context."""
+    return {length: _summed([keys & _low_bytes(length + 1)], [counts]) for length in lengths}
+
+
+def log_probabilities(sequences: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(key, cost): the natural logarithm of each ``wanted`` sequence's last byte's probability.
+
+    ``sequences`` holds (key, n), ``wanted`` distinct keys. Whatever a sequence can fall back
+    to ends in the same context bytes, so each task models the contexts with its endings,
+    all of them, and only the shortest sequences are known to every task.
+    """
+    short = (sequences.groupBy(F.col("key").bitwiseAND(_low_bytes(SHARED_ORDER + 1)).alias("key"))
+             .agg(F.sum("n").alias("n")).toArrow())
+    shared = sequences.sparkSession.sparkContext.broadcast(
+        (short["key"].to_numpy(), short["n"].to_numpy()))
+
+    def price(batches):
+        parts = [(batch.column(0).to_numpy(), batch.column(1).to_numpy()) for batch in batches]
+        if not parts:
+            return
+        key, n = (np.concatenate(column) for column in zip(*parts, strict=True))
+        asked, seen = key[n == 0], n > 0
+        if not len(asked):
+            return
+        if len(shared.value[0]):
+            tables = by_context_length(*shared.value, range(SHARED_ORDER + 1))
+            if seen.any():
+                tables |= by_context_length(key[seen], n[seen], range(SHARED_ORDER + 1, ORDER + 1))
+            cost = PartialMatchModel(tables).log_probability(asked)
+        else:
+            cost = np.full(len(asked), -np.log(256))
+        for i in range(0, len(asked), 1 << 16):
+            yield pa.RecordBatch.from_arrays([pa.array(asked[i:i + (1 << 16)]),
+                                              pa.array(cost[i:i + (1 << 16)])], ["key", "cost"])
+
+    ship_package(sequences.sparkSession)
+    ending = F.shiftright("key", 8).bitwiseAND(_low_bytes(SHARED_ORDER + 1))
+    return (sequences.select("key", "n")
+            .unionByName(wanted.select("key", F.lit(0).cast("bigint").alias("n")))
+            .repartition(ending).mapInArrow(price, "key bigint, cost double"))
+
+
+def _look_up(keys: np.ndarray, bounds: np.ndarray, index: pd.Index, values: np.ndarray) -> tuple:
+    """Per text: the sum of its keys' values, how many were found, and the keys that were not."""
+    place = index.get_indexer(keys)
+    sums = np.concatenate(([0.0], np.cumsum(np.append(values, 0.0)[place])))
+    seen = np.concatenate(([0], np.cumsum(place >= 0)))
+    missing = pa.ListArray.from_arrays(pa.array(bounds - seen[bounds], pa.int32()), pa.array(keys[place < 0]))
+    return pa.array(np.diff(sums[bounds])), pa.array(np.diff(seen[bounds])), missing
+
+
+def score_texts(docs: DataFrame, training: DataFrame, most_sequences: int = MOST_SEQUENCES,
+                most_words: int = MOST_WORDS) -> DataFrame:
     """``docs`` without its text, with n_tokens, n_known, train_tokens, base_score and score.
 
     ``score`` is the log10 probability of the whole text and its end under the model
     of ``training``; ``base_score`` that of its words under smoothed word counts.
     Null counts as an empty text, which still has its end. Without training rows
-    every byte is equally likely.
+    every byte is equally likely. The two bounds say how much is broadcast; what
+    exceeds them is joined, with the same result.
     """
-    spark = docs.sparkSession
     counts = stored(corpus_counts(training), "corpus-counts")
     words = counts.where("kind = 'word'").select("key", "n")
+    sequences = counts.where("kind = 'bytes'").select("key", "n")
     all_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = most_frequent(words, MOST_WORDS)
+    least = most_frequent(words, most_words)
     frequent = words.where(F.col("n") >= least).toArrow()
-    shared = spark.sparkContext.broadcast(
-        (fit_model(counts), frequent["key"].to_numpy(), frequent["n"].to_numpy()))
+    common = sequences.where(F.col("n") >= most_frequent(sequences, most_sequences))
+    priced = log_probabilities(sequences, common).toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast(
+        [table[name].to_numpy() for table, name in
+         ((priced, "key"), (priced, "cost"), (frequent, "key"), (frequent, "n"))])
     ready: dict = {}
 
     def score(batch: pa.RecordBatch) -> list:
         if not ready:
-            model, key, n = shared.value
-            ready.update(model=model, words=pd.Index(key), log=np.append(np.log10(n + 0.5), 0.0))
-        scores, tokens, known, logs, rare, rare_bounds = [], [], [], [], [], [np.zeros(1, np.int64)]
+            key, cost, word, n = shared.value
+            ready.update(sequences=(pd.Index(key), cost / LOG10), words=(pd.Index(word), np.log10(n + 0.5)))
+        found = []
         for _, texts in text_slices(batch.column("text")):
-            codes, starts = byte_sequences(texts)
-            each = (ready["model"].log_probability(codes) if ready["model"]
-                    else np.full(len(codes), -np.log(256)))
-            scores.append(np.add.reduceat(each, starts[:-1]) / LOG10)
+            total, _, unpriced = _look_up(*byte_sequences(texts), *ready["sequences"])
             hashes, bounds = word_hashes(texts)
-            hashes = hashes.view(np.int64)
-            place = ready["words"].get_indexer(hashes)
-            sums = np.concatenate(([0.0], np.cumsum(ready["log"][place])))
-            seen = np.concatenate(([0], np.cumsum(place >= 0)))
-            logs.append(sums[bounds[1:]] - sums[bounds[:-1]])
-            known.append(seen[bounds[1:]] - seen[bounds[:-1]])
-            tokens.append(np.diff(bounds) + 1)
-            rare.append(hashes[place < 0])
-            rare_bounds.append((bounds - seen[bounds])[1:] + rare_bounds[-1][-1])
-        if not scores:
-            return [[], [], [], [], []]
-        lists = pa.ListArray.from_arrays(pa.array(np.concatenate(rare_bounds), pa.int32()),
-                                         pa.array(np.concatenate(rare)))
-        return [pa.array(np.concatenate(x)) for x in (scores, tokens, known, logs)] + [lists]
+            logs, known, rare = _look_up(hashes.view(np.int64), bounds, *ready["words"])
+            found.append((total, unpriced, pa.array(np.diff(bounds) + 1), known, logs, rare))
+        return [pa.concat_arrays(column) for column in zip(*found, strict=True)] or [[]] * 6
 
     scored = stored(extend(docs.withColumn("__row", F.monotonically_increasing_id()),
-                           "score double, n_tokens bigint, n_known bigint, __log double, "
-                           "__rare array<bigint>", score).drop("text"), "text-scores")
+                           "score double, __unpriced array<bigint>, n_tokens bigint, n_known bigint, "
+                           "__log double, __rare array<bigint>", score).drop("text"), "text-scores")
     rare = (scored.select("__row", F.explode("__rare").alias("key"))
             .join(words.where(F.col("n") < least), "key", "left")
             .groupBy("__row").agg(F.count("n").alias("__more"),
                                   F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("__rest")))
+    unpriced = scored.select("__row", F.explode("__unpriced").alias("key"))
+    late = (unpriced.join(log_probabilities(sequences, unpriced.select("key").distinct()), "key")
+            .groupBy("__row").agg((F.sum("cost") / float(LOG10)).alias("__late")))
     ends = words.where("key = 0").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     size = all_tokens + 0.5 * (distinct + 1)
     zero = F.lit(0)
-    return scored.join(rare, "__row", "left").select(
+    return scored.join(rare, "__row", "left").join(late, "__row", "left").select(
         *[c for c in docs.columns if c in scored.columns and c not in ("score", "n_tokens", "n_known")],
         "n_tokens", (F.col("n_known") + F.coalesce("__more", zero) + int(ends > 0)).alias("n_known"),
         F.lit(int(all_tokens)).cast("bigint").alias("train_tokens"),
         (F.col("__log") + F.coalesce("__rest", F.lit(0.0)) + float(np.log10(ends + 0.5))
-         - F.col("n_tokens") * float(np.log10(size))).alias("base_score"), "score")
+         - F.col("n_tokens") * float(np.log10(size))).alias("base_score"),
+        (F.col("score") + F.coalesce("__late", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
