@@ -27,9 +27,11 @@ ESCAPED = 0.5
 #: Context bytes of the sequences that every task knows: at most 2 ** 24 of them exist.
 SHARED_ORDER = 2
 #: Most byte sequences and most words that are broadcast. The rest are looked up by a join.
-MOST_SEQUENCES, MOST_WORDS = 2_000_000, 1_000_000
+MOST_SEQUENCES, MOST_WORDS = 1_000_000, 1_000_000
 #: Keys that a task holds before it hands on its counts.
-HELD_KEYS = 4_000_000
+HELD_KEYS = 2_000_000
+#: Sequences that a task models at a time.
+MODELLED = 200_000
 #: No text in UTF-8 holds this byte.
 END = b"\xff"
 LOG10 = np.log(10)
@@ -192,19 +194,20 @@ def log_probabilities(sequences: DataFrame, wanted: DataFrame) -> DataFrame:
         if not parts:
             return
         key, n = (np.concatenate(column) for column in zip(*parts, strict=True))
-        asked, seen = key[n == 0], n > 0
-        if not len(asked):
-            return
-        if len(shared.value[0]):
-            tables = by_context_length(*shared.value, range(SHARED_ORDER + 1))
-            if seen.any():
-                tables |= by_context_length(key[seen], n[seen], range(SHARED_ORDER + 1, ORDER + 1))
-            cost = PartialMatchModel(tables).log_probability(asked)
-        else:
+        group = (key >> 8) & _low_bytes(SHARED_ORDER + 1)
+        order = np.argsort(group)
+        starts = np.flatnonzero(np.diff(group[order], prepend=-1))
+        _, first = np.unique(starts // max(MODELLED, len(shared.value[0])), return_index=True)
+        for part in np.split(order, starts[first[1:]]):
+            seen = part[n[part] > 0]
+            asked = key[part[n[part] == 0]]
             cost = np.full(len(asked), -np.log(256))
-        for i in range(0, len(asked), 1 << 16):
-            yield pa.RecordBatch.from_arrays([pa.array(asked[i:i + (1 << 16)]),
-                                              pa.array(cost[i:i + (1 << 16)])], ["key", "cost"])
+            if len(asked) and len(shared.value[0]):
+                tables = by_context_length(*shared.value, range(SHARED_ORDER + 1))
+                if len(seen):
+                    tables |= by_context_length(key[seen], n[seen], range(SHARED_ORDER + 1, ORDER + 1))
+                cost = PartialMatchModel(tables).log_probability(asked)
+            yield pa.RecordBatch.from_arrays([pa.array(asked), pa.array(cost)], ["key", "cost"])
 
     ship_package(sequences.sparkSession)
     ending = F.shiftright("key", 8).bitwiseAND(_low_bytes(SHARED_ORDER + 1))
