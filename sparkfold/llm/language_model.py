@@ -30,6 +30,8 @@ SHARED_ORDER = 2
 MOST_SEQUENCES, MOST_WORDS = 1_000_000, 1_000_000
 #: Keys that a task holds before it hands on its counts.
 HELD_KEYS = 2_000_000
+#: Rows of a batch that a task hands on.
+BATCH = 1 << 16
 #: Sequences that a task models at a time.
 MODELLED = 200_000
 #: No text in UTF-8 holds this byte.
@@ -58,8 +60,11 @@ def _low_bytes(n: int) -> int:
 
 
 def _summed(keys: list, counts: list) -> tuple[np.ndarray, np.ndarray]:
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return distinct, np.bincount(place, np.concatenate(counts)).astype(np.int64)
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[first], np.add.reduceat(counts, first)
 
 
 def corpus_counts(texts: DataFrame) -> DataFrame:
@@ -74,25 +79,27 @@ def corpus_counts(texts: DataFrame) -> DataFrame:
             for kind, (keys, counts) in held.items():
                 if keys:
                     key, n = _summed(keys, counts)
-                    yield pa.RecordBatch.from_arrays([pa.array([kind] * len(key)), pa.array(key),
-                                                      pa.array(n)], ["kind", "key", "n"])
                     keys.clear()
                     counts.clear()
+                    for i in range(0, len(key), BATCH):
+                        part = pa.array(key[i:i + BATCH])
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([kind] * len(part)), part, pa.array(n[i:i + BATCH])], ["kind", "key", "n"])
 
         for batch in batches:
-            found = {"bytes": [], "word": []}
             for _, part in text_slices(batch.column("text")):
-                found["bytes"].append(np.unique(byte_sequences(part)[0], return_counts=True))
                 words = word_hashes(part)[0].view(np.int64)
-                found["word"].append(np.unique(np.concatenate((words, np.zeros(len(part), np.int64))),
-                                               return_counts=True))
-            for kind, parts in found.items():
-                if parts:
+                for kind, found in (("bytes", byte_sequences(part)[0]),
+                                    ("word", np.append(words, np.zeros(len(part), np.int64)))):
                     keys, counts = held[kind]
-                    key, n = _summed([*keys, *[p[0] for p in parts]], [*counts, *[p[1] for p in parts]])
-                    keys[:], counts[:] = [key], [n]
-            if sum(len(k[0]) for k, _ in held.values() if k) > HELD_KEYS:
-                yield from handed_on()
+                    key, n = np.unique(found, return_counts=True)
+                    keys.append(key)
+                    counts.append(n)
+                    if sum(map(len, keys[1:])) > HELD_KEYS // 2:
+                        key, n = _summed(keys, counts)
+                        keys[:], counts[:] = [key], [n]
+                if any(keys and len(keys[0]) > HELD_KEYS for keys, _ in held.values()):
+                    yield from handed_on()
         yield from handed_on()
 
     ship_package(texts.sparkSession)
