@@ -20,10 +20,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier, RandomForestClassifier)
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorIndexer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkfold.functions.vectors import euclidean_distance
 from sparkfold.operators import metrics
 from sparkfold.operators.knn import exact_knn, majority_vote
 from sparkfold.operators.linalg import principal_components
@@ -225,6 +228,23 @@ def knn_grid(spark: SparkSession, data_dir: str, ds=(50, 100), ks=(5, 10)) -> Da
     return reduce(DataFrame.unionByName, results)
 
 
+def knn_label_centroid_distance(spark: SparkSession, data_dir: str, d: int = PCA_DIMS) -> DataFrame:
+    """Distance of every test image to each digit's mean training image in principal-component space.
+
+    The digit at rank 1 is what a nearest-centroid classifier predicts.
+    """
+    images = projected(spark, data_dir, d)
+    centroids = (split_of(images, "train").groupBy(F.col("label").alias("centroid_label"))
+                 .agg(vector_to_array(Summarizer.mean(array_to_vector("features"))).alias("centroid")))
+    digit = F.explode(F.sequence(F.lit(0), F.lit(src.N_CLASSES - 1)))
+    distances = (split_of(images, "test").withColumn("centroid_label", digit)
+                 .join(centroids, "centroid_label")
+                 .select("image_id", "label", "centroid_label",
+                         euclidean_distance(F.col("features"), F.col("centroid")).alias("distance")))
+    nearest = Window.partitionBy("image_id").orderBy("distance", "centroid_label")
+    return distances.withColumn("rank", F.row_number().over(nearest))
+
+
 def knn_misclassified(spark: SparkSession, data_dir: str, k: int = KNN_K,
                       d: int = PCA_DIMS) -> DataFrame:
     """Test images the kNN vote gets wrong, with the nearest training image of the true
@@ -358,10 +378,13 @@ def forest_scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Pipeli
     images = valid_images(spark, data_dir)
     train = split_of(images, "train")
     model = forest_model(train)
-    scored = model.transform(_features(split_of(images, "test"))).select(
-        "image_id", "label", F.col("predictedLabel").cast("int").alias("predicted_label"),
-        "pixels")
-    return scored, model, train
+    return forest_labels(split_of(images, "test"), model), model, train
+
+
+def forest_labels(images: DataFrame, model: PipelineModel) -> DataFrame:
+    """``images`` with the digit that ``model`` predicts from their pixels."""
+    return model.transform(_features(images)).select(
+        "image_id", "label", F.col("predictedLabel").cast("int").alias("predicted_label"), "pixels")
 
 
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -225,6 +225,22 @@ def cross_country_videos(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.when(F.col("first_date").isNotNull(), F.col("_e.c")).alias("first_country")))
 
 
+def country_trend_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ordered pair of countries, how often and by how many days shared videos trend first in one."""
+    starts = (src.trending_records(lines_of(spark, data_dir))
+              .where(F.col("trending_date").isNotNull())
+              .groupBy("video_id", "country").agg(F.min("trending_date").alias("start")))
+    # Both lists are bounded per video by the number of countries.
+    pairs = (starts.groupBy("video_id").agg(F.collect_list(F.struct("country", "start")).alias("s"))
+             .where(F.size("s") > 1)
+             .select("s", F.explode("s").alias("a")).select("a", F.explode("s").alias("b"))
+             .where(F.col("a.country") != F.col("b.country")))
+    lead = F.datediff("b.start", "a.start")
+    return (pairs.groupBy(F.col("a.country").alias("country_a"), F.col("b.country").alias("country_b"))
+            .agg(F.count(F.lit(1)).alias("n_shared"), F.count_if(lead > 0).alias("n_a_first"),
+                 F.count_if(lead == 0).alias("n_same_day"), F.avg(lead).alias("mean_lead_days")))
+
+
 # ---------------------------------------------------------------- quality
 
 
@@ -668,6 +684,18 @@ SELECT video_id, CAST(count(*) AS INTEGER) AS n_countries, list(country ORDER BY
        CASE WHEN min(d) IS NOT NULL THEN arg_min(country, (d, country)) END AS first_country
 FROM per_country GROUP BY video_id HAVING count(*) >= 2"""
 
+COUNTRY_TREND_LEAD_SQL = _RECORDS_SQL + """
+, starts AS (
+    SELECT video_id, country, min(trending_date) AS start FROM records
+    WHERE trending_date IS NOT NULL GROUP BY video_id, country
+)
+SELECT a.country AS country_a, b.country AS country_b, count(*) AS n_shared,
+       count(*) FILTER (a.start < b.start) AS n_a_first,
+       count(*) FILTER (a.start = b.start) AS n_same_day,
+       avg(b.start - a.start) AS mean_lead_days
+FROM starts a JOIN starts b ON a.video_id = b.video_id AND a.country <> b.country
+GROUP BY a.country, b.country"""
+
 TRENDING_TABLE_BUILD_SQL = _RECORDS_SQL + _CLEAN_SQL + """
 SELECT * FROM clean"""
 

@@ -14,7 +14,7 @@ def digit_reason(label: Column, pixels: Column) -> Column:
     """NULL for a valid image, else the first failing check: label, length or range."""
     bad_pixel = F.exists(pixels, lambda p: p.isNull() | (p < 0) | (p > MAX_LEVEL))
     return (F.when(label.isNull() | (label < 0) | (label > N_CLASSES - 1), F.lit("label"))
-            .when(F.size(pixels) != N_PIXELS, F.lit("length"))
+            .when(pixels.isNull() | (F.size(pixels) != N_PIXELS), F.lit("length"))
             .when(bad_pixel, F.lit("range")))
 
 

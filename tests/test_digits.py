@@ -159,3 +159,16 @@ def test_misclassified_neighbours_match_brute_force(spark, sf_dir):
             best = min(((np.sqrt(((v - q) ** 2).sum()), i) for i, lab, v in train
                         if lab == target))
             assert nid == best[1] and abs(dist - best[0]) < 1e-6
+
+
+def test_centroid_distances_match_numpy(spark, sf_dir):
+    images = digits.pca_project(spark, sf_dir).collect()
+    train = [(r.label, r.features) for r in images if r.split == "train"]
+    means = {c: np.mean([f for label, f in train if label == c], axis=0) for c, _ in train}
+    test = {r.image_id: np.array(r.features) for r in images if r.split == "test"}
+    rows = digits.knn_label_centroid_distance(spark, sf_dir).orderBy("image_id", "rank").collect()
+    assert len(rows) == len(test) * len(means)
+    for r in rows:
+        assert np.isclose(r.distance, np.linalg.norm(test[r.image_id] - means[r.centroid_label]))
+    assert all(a.distance <= b.distance for a, b in zip(rows, rows[1:], strict=False) if a.rank < b.rank)
+    assert np.mean([r.label == r.centroid_label for r in rows if r.rank == 1]) > 0.6

@@ -26,6 +26,7 @@ CASES = [
      trending.CONSECUTIVE_VIEW_GAINS_SQL),
     ("video_history", trending.video_history, trending.VIDEO_HISTORY_SQL),
     ("cross_country_videos", trending.cross_country_videos, trending.CROSS_COUNTRY_VIDEOS_SQL),
+    ("country_trend_lead", trending.country_trend_lead, trending.COUNTRY_TREND_LEAD_SQL),
     ("trending_table_build", reports.trending_table_build, trending.TRENDING_TABLE_BUILD_SQL),
     ("category_engagement", trending.category_engagement, trending.CATEGORY_ENGAGEMENT_SQL),
     ("tag_frequency", trending.tag_frequency, trending.TAG_FREQUENCY_SQL),

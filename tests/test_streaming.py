@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of
+from sparkfold.plans import digits as batch_digits
 from sparkfold.plans import ratings as batch_ratings
 from sparkfold.plans import trending as batch_trending
 from sparkfold.session import fresh_dir
+from sparkfold.streaming import digits as sd
 from sparkfold.streaming import ratings as sr
 from sparkfold.streaming import trending as st
 
@@ -171,3 +173,19 @@ def test_daily_counts_keep_records_that_arrive_together(spark, tmp_path):
         if i:  # the second run starts again from the checkpoint
             st.run_daily_country_counts(spark, str(source), out, files_per_batch=1)
     assert [tuple(r)[2:] for r in st.day_counts_table(spark, out).collect()] == [(3, 3)]
+
+
+def test_digit_scoring_over_batches_and_a_restart(spark, sf_dir, tmp_path):
+    """Some images are repeated, unlabelled or damaged on purpose."""
+    images = spark.read.parquet(f"{sf_dir}/digit_test.parquet").orderBy("image_id").limit(40).collect()
+    rows = [(r.image_id, None if i % 3 else r.label, r.pixels) for i, r in enumerate(images)]
+    damaged = [(-1, 3, None), (-2, 3, [0] * 783), (-3, 3, [256] * 784), (-4, 3, [None] * 784)]
+    model = batch_digits.forest_model(batch_digits.split_of(batch_digits.valid_images(spark, sf_dir), "train"))
+    source, out = str(tmp_path / "images"), fresh_dir(spark, "test_scoring")
+    for part in (rows[:25] + damaged, rows[20:]):
+        spark.createDataFrame(part, sd.IMAGE_SCHEMA).repartition(3).write.mode("append").parquet(source)
+        sd.run_digit_scoring(spark, source, model, out, files_per_batch=2)
+    expected = batch_digits.forest_labels(spark.createDataFrame(rows, sd.IMAGE_SCHEMA), model)
+    same(sd.scored_images(spark, out), expected)
+    assert {(r.image_id, r.reason) for r in sd.quarantined_images(spark, out).collect()} == {
+        (-1, "length"), (-2, "length"), (-3, "range"), (-4, "range")}
