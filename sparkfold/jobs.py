@@ -30,20 +30,25 @@ from sparkfold.sources import trending as trending_files
 from sparkfold.sources.tables import table_path
 
 
-#: Readers of the raw files that each table can be made from.
+#: Readers of the raw files of every table but those of digit images.
 RAW_READERS = {
     "trending_lines": trending_files.read_trending_files,
     "category_docs": categories.read_category_files,
     "movies": movies.read_movies_csv,
     "ratings": movies.read_ratings_csv,
-    "digit_train": digit_files.read_digits_csv,
-    "digit_test": digit_files.read_digits_csv,
 }
 
 
 def run_import(spark, table: str, files: str, data_dir: str) -> None:
-    """Make the table ``<data_dir>/<table>.parquet`` from raw files; an existing one is not replaced."""
-    RAW_READERS[table](spark, files).write.parquet(table_path(data_dir, table))
+    """Make the table ``<data_dir>/<table>.parquet`` from raw files; an existing one is not replaced.
+
+    Lines that are no whole digit image go to ``<data_dir>/quarantine/<table>``.
+    """
+    if table.startswith("digit_"):
+        digit_files.import_digit_files(spark, files, table_path(data_dir, table),
+                                       f"{data_dir.rstrip('/')}/quarantine/{table}")
+    else:
+        RAW_READERS[table](spark, files).write.parquet(table_path(data_dir, table))
 
 
 def run_knn(spark, data_dir: str, out_dir: str, k: int, d: int) -> float:
@@ -117,7 +122,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="sparkfold.jobs")
     sub = parser.add_subparsers(dest="job", required=True)
     raw = sub.add_parser("import")
-    raw.add_argument("--table", required=True, choices=sorted(RAW_READERS))
+    raw.add_argument("--table", required=True, choices=sorted([*RAW_READERS, "digit_train", "digit_test"]))
     raw.add_argument("--files", required=True)
     raw.add_argument("--data", required=True)
     knn = sub.add_parser("knn")

@@ -34,7 +34,7 @@ from sparkfold.operators.model_store import fitted_once
 from sparkfold.operators.ranking import top_k_per_group
 from sparkfold.sources import digits as src
 from sparkfold.session import cut_lineage, spread
-from sparkfold.sources.tables import read_table
+from sparkfold.sources.tables import read_table, table_path
 
 PCA_DIMS = 50
 KNN_K = 10
@@ -76,6 +76,20 @@ def write_validated_digits(spark: SparkSession, data_dir: str, out_dir: str) ->
     return src.validation_counts(train, test)
 
 
+def imported_images(spark: SparkSession, files: dict[str, str], out_dir: str) -> DataFrame:
+    """Import the raw files of each split as the tables ``digit_<split>`` of ``out_dir``.
+
+    Returns the distinct images with the number of lines that hold each.
+    """
+    tables = []
+    for split, path in files.items():
+        src.import_digit_files(spark, path, table_path(out_dir, f"digit_{split}"),
+                               f"{out_dir}/quarantine/{split}")
+        tables.append(read_table(spark, out_dir, f"digit_{split}").withColumn("split", F.lit(split)))
+    return (reduce(DataFrame.unionByName, tables).groupBy("split", "label", "pixels")
+            .agg(F.count(F.lit(1)).alias("n_lines")))
+
+
 # ---------------------------------------------------------------- encodings
 
 

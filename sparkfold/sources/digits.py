@@ -73,3 +73,26 @@ def read_digits_csv(spark, path: str, id_offset: int = 0, infer_schema: bool = F
         (F.monotonically_increasing_id() + F.lit(id_offset)).alias("image_id"),
         F.col("_c0").alias("label"),
         F.array(*[F.col(f"_c{i}") for i in range(1, N_PIXELS + 1)]).alias("pixels"))
+
+
+def read_digit_lines(spark, path: str) -> DataFrame:
+    """Lines of headerless ``label,p0,...,p783`` files as (line, label, pixels).
+
+    ``label`` and ``pixels`` are NULL unless the line has exactly these fields,
+    all of them whole numbers in range, so nothing is padded or cut to fit.
+    """
+    numbers = F.transform(F.split("value", ",", -1), lambda v: v.try_cast("int"))
+    whole = ((F.translate("value", "0123456789,", "") == "") & (F.size("n") == N_PIXELS + 1)
+             & F.coalesce(F.get("n", F.lit(0)) < N_CLASSES, F.lit(False))
+             & F.forall("n", lambda v: F.coalesce(v <= MAX_LEVEL, F.lit(False))))
+    return (spark.read.text(path).withColumn("n", numbers)
+            .select(F.col("value").alias("line"), F.when(whole, F.get("n", F.lit(0))).alias("label"),
+                    F.when(whole, F.slice("n", 2, N_PIXELS)).alias("pixels")))
+
+
+def import_digit_files(spark, path: str, table_path: str, quarantine_path: str) -> None:
+    """Write the images of raw files as a table with unique ids, and the invalid lines unchanged."""
+    lines = read_digit_lines(spark, path)
+    (lines.where(F.col("pixels").isNotNull())
+     .select(F.monotonically_increasing_id().alias("image_id"), "label", "pixels").write.parquet(table_path))
+    lines.where(F.col("pixels").isNull()).select("line").write.text(quarantine_path)

@@ -79,3 +79,19 @@ def test_reports_and_validation_start_from_raw_files(spark, tmp_path, capsys):
     assert trending.trending_parse(spark, data).count() == 3
     assert {tuple(r) for r in ratings.genre_average_rating(spark, data).collect()} == {
         ("Drama", 1, 4.5), ("Comedy", 1, 4.5)}
+
+
+def test_damaged_image_lines_are_set_aside(spark, tmp_path):
+    """The lines are damaged on purpose, but for two equal ones and one more."""
+    good, other = "7" + ",255" * 784, "0" + ",1" * 784
+    bad = ["", "7", good + ",0", good[:-4], "10" + ",1" * 784, "7,256" + ",1" * 783, "7,-1" + ",1" * 783,
+           "7," + ",1" * 783, "7,1.0" + ",1" * 783, "7, 1" + ",1" * 783, "," + good]
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "a.csv").write_text("\n".join([good, *bad]) + "\n")
+    (tmp_path / "raw" / "b.csv").write_text(f"{good}\n{other}\n")
+    out = str(tmp_path / "out")
+    found = digits.imported_images(spark, {"train": str(tmp_path / "raw")}, out).collect()
+    assert {(r.split, r.label, r.pixels[0], r.n_lines) for r in found} == {("train", 7, 255, 2), ("train", 0, 1, 1)}
+    assert sorted(r.value for r in spark.read.text(f"{out}/quarantine/train").collect()) == sorted(bad)
+    ids = [r.image_id for r in spark.read.parquet(f"{out}/digit_train.parquet").collect()]
+    assert len(set(ids)) == 3
