@@ -111,9 +111,19 @@ def merge_trending_days(records: DataFrame, table_dir: str, days: list | None =
         days = sorted(r[0] for r in present if r[0] is not None and r[0] not in done)
     if not days:
         return []
-    _replace_partitions(_day_batches(records.where(F.to_date("ingested_at").isin(days))),
-                        "ingest_day", f"{table_dir}/days")
-    stored = spark.read.schema(MERGED_SCHEMA).parquet(f"{table_dir}/days")
+    path = f"{table_dir}/days"
+    batches = _day_batches(records.where(F.to_date("ingested_at").isin(days)))
+    if sinks.path_exists(spark, path):
+        # A row without a video marks each date that a day has lost, so that what the
+        # keyed table holds for that date is rewritten too.
+        held = (spark.read.schema(MERGED_SCHEMA).parquet(path).where(F.col("ingest_day").isin(days))
+                .select("ingest_day", "trending_date").distinct().collect())
+        lost = (spark.createDataFrame(held, "ingest_day date, trending_date date")
+                .join(records.select(F.to_date("ingested_at").alias("ingest_day"), "trending_date").distinct(),
+                      ["ingest_day", "trending_date"], "left_anti"))
+        batches = batches.unionByName(lost, allowMissingColumns=True)
+    _replace_partitions(batches, "ingest_day", path)
+    stored = spark.read.schema(MERGED_SCHEMA).parquet(path)
     dates = [r[0] for r in stored.where(F.col("ingest_day").isin(days))
              .select("trending_date").distinct().collect()]
     current = (stored.where(F.col("trending_date").isin(dates)).groupBy(*MERGE_KEY)
@@ -136,8 +146,8 @@ def merged_table(spark: SparkSession, table_dir: str) -> DataFrame:
     path = f"{table_dir}/current"
     if not sinks.path_exists(spark, path):
         return spark.createDataFrame([], KEYED_SCHEMA)
-    return spark.read.schema(KEYED_SCHEMA).parquet(path).select(*MERGE_KEY, "views", "views_text", "line_id",
-                                                                "first_seen", "last_seen", "n_versions")
+    return (spark.read.schema(KEYED_SCHEMA).parquet(path).where(F.col("video_id").isNotNull())
+            .select(*MERGE_KEY, "views", "views_text", "line_id", "first_seen", "last_seen", "n_versions"))
 
 
 def trending_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:

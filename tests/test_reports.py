@@ -82,3 +82,15 @@ def test_report_run_writes_every_report(spark, sf_dir):
     ordered = [r.line for r in trending.viral_by_country(spark, sf_dir).orderBy("position")
                .collect()]
     assert lines == ordered
+
+
+def test_a_corrected_day_loses_its_former_records(spark, sf_dir):
+    records = src.trending_records(trending.lines_of(spark, sf_dir))
+    day = records.select(F.to_date("ingested_at")).where("trending_date IS NOT NULL").first()[0]
+    right = records.where((F.to_date("ingested_at") != day) | (F.col("country") == "GB"))
+    expected, table = fresh_dir(spark, "test_merge_right"), fresh_dir(spark, "test_merge_corrected")
+    reports.merge_trending_days(right, expected)
+    reports.merge_trending_days(records, table)
+    for corrected in (right.limit(0), right):
+        reports.merge_trending_days(corrected, table, [day])
+    same(reports.merged_table(spark, table), reports.merged_table(spark, expected))
