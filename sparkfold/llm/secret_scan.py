@@ -43,8 +43,15 @@ LEAST_NOVELTY = 0.75
 
 
 def novelty(text: str, start: int, end: int, encoder: zstandard.ZstdCompressor) -> float:
-    """Compressed bytes that ``text[start:end]`` adds to its surroundings, per byte."""
-    around = (text[max(0, start - CONTEXT_CHARS):start] + "\n" + text[end:end + CONTEXT_CHARS]).encode()
+    """Compressed bytes that ``text[start:end]`` adds to its surroundings, per byte.
+
+    Further copies of it there are blanked, since each would make the others cheap.
+    """
+    copy = text[start:end].rstrip("=")
+    blank, reach = " " * len(copy), CONTEXT_CHARS + len(copy)
+    before = text[max(0, start - reach):start].replace(copy, blank)[-CONTEXT_CHARS:]
+    after = text[end:end + reach].replace(copy, blank)[:CONTEXT_CHARS]
+    around = f"{before}\n{after}".encode()
     own = text[start:end].encode()
     return (len(encoder.compress(around + own)) - len(encoder.compress(around))) / len(own)
 
