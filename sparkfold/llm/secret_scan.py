@@ -29,7 +29,7 @@ FORMATS = (
 )
 #: Linear-time patterns that a text must match before the ones above are tried.
 HINTS = (f"(?i){ASSIGNED[0]}[A-Za-z0-9+/_.=-]", "AKIA[A-Z0-9]{16}", "[0-9a-f]{24}")
-SENSITIVE = r"(?i:key|auth|bearer|credential|private|pwd|pass|secret|token|signature)[a-z_]{0,12}"
+SENSITIVE = r"(?i:(?:key|auth|bearer|credential|private|pwd|pass|secret|token|signature)[a-z_]{0,12})"
 CANDIDATE = re.compile(SENSITIVE + r"[^A-Za-z0-9]{1,6}([A-Za-z0-9+/_-]{16,}={0,2})", re.ASCII)
 CANDIDATE_HINT = r"(?i)" + SENSITIVE.replace("?i:", "?:") + r"[^A-Za-z0-9]{1,6}[A-Za-z0-9+/_-]{16}"
 #: Names that code often holds next to sensitive words.
