@@ -41,13 +41,18 @@ def leaf_budgets(sizes: DataFrame, total: int, weights: dict[str, float],
     """
     table = (F.create_map(*[F.lit(x) for path, w in sorted(weights.items()) for x in (path, float(w))])
              if weights else None)
-    nodes = sizes.withColumn("room", F.col("size").cast("double") * epochs)
+
+    def weight(own: tuple[str, ...]) -> Column:
+        return F.coalesce(table[_path(own)], F.lit(1.0)) if table is not None else F.lit(1.0)
+
+    # what may take nothing offers no room to the nodes above it either
+    least = F.array_min(F.array(*[weight(levels[:depth]) for depth in range(1, len(levels) + 1)]))
+    nodes = sizes.withColumn("room", F.when(least > 0, F.col("size").cast("double") * epochs).otherwise(0.0))
     above = None
     for depth in range(1, len(levels) + 1):
         own = levels[:depth]
         level = nodes.groupBy(*own).agg(F.sum("room").alias("room"))
-        weight = F.coalesce(table[_path(own)], F.lit(1.0)) if table is not None else F.lit(1.0)
-        level = level.withColumn("weight", weight)
+        level = level.withColumn("weight", weight(own))
         if above is None:
             level = level.withColumn("given", F.lit(float(total)))
         else:
