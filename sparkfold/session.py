@@ -52,22 +52,20 @@ def apply_session_defaults(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Raises when the setting is missing: jobs must not fall back to a
-    machine-local folder, which executors on other hosts cannot see.
+    Without that setting, the folder given to ``setCheckpointDir`` is used. Raises
+    when a cluster has neither: jobs must not fall back to a machine-local folder,
+    which executors on other hosts cannot see. In local mode the only executor is
+    this machine, so a private folder is shared by construction; it is chosen once
+    for each application.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        if not spark.sparkContext.master.startswith("local"):
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not context.getCheckpointDir():
+        if not configured and not context.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder all executors share")
-        # Single-JVM local mode: the only executor is this machine, so a
-        # private folder is shared by construction.
-        path = tempfile.mkdtemp(prefix="sparkfold-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="sparkfold-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -18,8 +17,6 @@ def spark():
     session = build_session("local[4]", app_name="sparkfold-tests", shuffle_partitions=8,
                             extra={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="sparkfold-test-"))
     yield session
 
 
