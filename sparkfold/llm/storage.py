@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from sparkfold.session import fresh_dir
+from sparkfold.sources.sinks import remove_own_folder
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -16,3 +17,22 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Successive:
+    """Tables of which only the newest is needed, such as the states of an iteration.
+
+    Each call stores a table like :func:`stored` and then deletes the one that the
+    call before it has written.
+    """
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._newest = None
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        before, self._newest = self._newest, fresh_dir(df.sparkSession, self._purpose)
+        df.write.parquet(self._newest)
+        if before:
+            remove_own_folder(df.sparkSession, before)
+        return df.sparkSession.read.schema(df.schema).parquet(self._newest)
