@@ -2,10 +2,10 @@
 
 A corpus repeats its words, so each distinct word is encoded once. Documents are gathered into
 chunks of bounded size. A chunk numbers its own words, and each document becomes the sequence of
-those numbers. The words of all chunks make one table of distinct words, which is encoded and
-decoded; every chunk then gets the ids of its words back by a join, and puts them in the places
-that the sequences name. So the words cross the network once for each chunk, not once for each
-time that they occur.
+those numbers. The words of all chunks come together sorted, equal ones next to each other, and
+are encoded; every chunk then gets the ids of its words back and puts them in the places that
+the sequences name. So a word crosses the network once for each chunk, not once for each time
+that it occurs.
 
 Words are what stands between ASCII white space. The tokenizer must give a text the tokens of
 its words one after the other, as those do that drop white space; :func:`checked_tokenizer`
@@ -20,17 +20,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfold.llm.storage import stored
+from sparkfold.llm.batches import extend
 from sparkfold.session import ship_package
 from sparkfold.sources.tables import read_table
 
 # Bytes of text after which a chunk takes no further document.
-CHUNK_BYTES = 8_000_000
-# Words that are encoded in one call.
-WORDS_AT_ONCE = 10_000
+CHUNK_BYTES = 32_000_000
 SAMPLE = "it's  two\twords, 3 xé\n你好!"
 
 
@@ -41,8 +42,8 @@ def checked_tokenizer(definition: str):
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    by_word = [i for word in SAMPLE.split() for i in _ids(tokenizer, [word])[0]]
-    if _ids(tokenizer, [SAMPLE])[0] != by_word or tokenizer.decoder is not None:
+    whole, *words = _ids(tokenizer, [SAMPLE, *SAMPLE.split()])
+    if whole != [i for word in words for i in word] or tokenizer.decoder is not None:
         raise ValueError("this tokenizer does not encode and decode a text word by word")
     return tokenizer
 
@@ -51,116 +52,146 @@ def _ids(tokenizer, texts: list[str]) -> list[list[int]]:
     return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
-def numbered_words(documents: DataFrame) -> DataFrame:
-    """Each document as numbers of its chunk's words, and each chunk's words.
+def _packed(places: np.ndarray) -> bytes:
+    """Whole numbers of 32 bits, compressed with bytes of equal weight side by side."""
+    return zstandard.compress(places.view(np.uint8).reshape(-1, 4).T.tobytes())
 
-    Rows have ``chunk`` and either ``doc_id`` and ``places`` (32-bit numbers, packed) or ``words``,
-    the chunk's distinct words by number.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
 
-        schema = pa.schema([("chunk", pa.int64()), ("doc_id", pa.int64()), ("places", pa.binary()),
-                            ("words", pa.list_(pa.string()))])
-        chunk = TaskContext.get().partitionId() << 32
+def _unpacked(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    return planes.T.copy().view(np.uint32).ravel()
 
-        def packed(ids: list, places: list, numbers: dict) -> pa.RecordBatch:
-            words = [word.decode() for word in numbers]
-            return pa.RecordBatch.from_arrays(
-                [pa.array([chunk] * (len(ids) + 1)), pa.array([*ids, None], pa.int64()),
-                 pa.array([*places, None], pa.binary()),
-                 pa.array([None] * len(ids) + [words], pa.list_(pa.string()))], schema=schema)
 
-        ids, places, size, numbers = [], [], 0, _numbering()
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"].cast(pa.binary()), strict=True):
-                text = text.as_py() or b""
-                words = text.split()
-                ids.append(doc_id.as_py())
-                places.append(np.fromiter(map(numbers.__getitem__, words), "<u4", len(words)).tobytes())
-                size += len(text)
-                if size >= CHUNK_BYTES:
-                    yield packed(ids, places, numbers)
-                    chunk += 1
-                    ids, places, size, numbers = [], [], 0, _numbering()
-        if ids:
-            yield packed(ids, places, numbers)
-
-    return documents.select("doc_id", "text").mapInArrow(
-        run, "chunk long, doc_id long, places binary, words array<string>")
-
-
-def _numbering() -> defaultdict:
-    """A dictionary that gives each new key the next number."""
-    numbers = defaultdict()
-    numbers.default_factory = numbers.__len__
-    return numbers
+class _Chunk:
+    """Documents gathered so far, with a number for each distinct word."""
 
+    def __init__(self):
+        self.ids, self.places, self.size = [], [], 0
+        self.numbers = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
 
-def encoded_words(words: DataFrame, definition: str) -> DataFrame:
-    """The distinct values of ``word`` with their token ``ids``."""
+    def add(self, doc_id: int | None, text: bytes) -> None:
+        words = text.split()
+        self.ids.append(doc_id)
+        self.places.append(np.fromiter(map(self.numbers.__getitem__, words), np.uint32, len(words)))
+        self.size += len(text)
+
+    def key(self, partition: int, index: int) -> int:
+        """A name that only a chunk with the same words in the same place can have."""
+        digest = xxhash.xxh64(f"{partition} {index}")
+        for word in self.numbers:
+            digest.update(word + b" ")
+        return digest.intdigest() - 2 ** 63
+
+
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _Chunk]]:
+    """The documents of a task in chunks, each with its key."""
+    from pyspark import TaskContext
+
+    partition, index, chunk = TaskContext.get().partitionId(), 0, _Chunk()
+    for batch in batches:
+        for doc_id, text in zip(batch["doc_id"], batch["text"].cast(pa.binary()), strict=True):
+            chunk.add(doc_id.as_py(), text.as_py() or b"")
+            if chunk.size >= CHUNK_BYTES:
+                yield chunk.key(partition, index), chunk
+                index, chunk = index + 1, _Chunk()
+    if chunk.ids:
+        yield chunk.key(partition, index), chunk
+
+
+def numbered_words(documents: DataFrame) -> DataFrame:
+    """The distinct words of each chunk with their numbers: (chunk, number, word)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = checked_tokenizer(definition)
-        for batch in batches:
-            for start in range(0, len(batch), WORDS_AT_ONCE):
-                part = batch["word"][start:start + WORDS_AT_ONCE]
-                yield pa.RecordBatch.from_arrays(
-                    [part, pa.array(_ids(tokenizer, part.to_pylist()), pa.list_(pa.int32()))],
-                    names=["word", "ids"])
+        for key, chunk in chunks(batches):
+            words = pa.array(chunk.numbers, pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_pydict({"chunk": pa.array(np.full(len(words), key)), "word": words,
+                                              "number": pa.array(range(len(words)), pa.int32())})
+
+    return documents.select("doc_id", "text").mapInArrow(run, "chunk long, word string, number int")
+
+
+def placed_documents(documents: DataFrame) -> DataFrame:
+    """Each document as the packed numbers of its words: (chunk, doc_id, places)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, chunk in chunks(batches):
+            yield pa.RecordBatch.from_pydict({"chunk": pa.array(np.full(len(chunk.ids), key)),
+                                              "doc_id": pa.array(chunk.ids, pa.int64()),
+                                              "places": pa.array(map(_packed, chunk.places), pa.binary())})
 
-    return words.select("word").distinct().mapInArrow(run, "word string, ids array<int>")
+    return documents.select("doc_id", "text").mapInArrow(run, "chunk long, doc_id long, places binary")
 
 
-def decoded(rows: DataFrame, definition: str, key: str) -> DataFrame:
-    """(``key``, ``decoded``): the pieces that ``ids`` stand for, joined by spaces.
+def encoded_words(words: DataFrame, definition: str) -> DataFrame:
+    """``words`` with the token ``ids`` of each word instead of the word.
 
-    Each id finds its piece by a join with the tokenizer's vocabulary. ``key`` must name each
-    row of ``rows``. Rows without ids decode to an empty text; ids outside the vocabulary
-    stand for nothing.
+    Equal words are brought together and sorted, so each is encoded once (again only where
+    an Arrow batch ends between its rows).
     """
-    vocabulary = checked_tokenizer(definition).get_vocab(with_added_tokens=True)
-    # As large as the tokenizer's own file, whatever the corpus.
-    pieces = rows.sparkSession.createDataFrame(pa.table(
-        {"id": pa.array(vocabulary.values(), pa.int32()), "piece": pa.array(vocabulary.keys())}))
-    placed = (rows.select(key, F.posexplode_outer("ids").alias("place", "id"))
-              .join(F.broadcast(pieces), "id", "left"))
-    in_order = F.sort_array(F.collect_list(F.when(F.col("piece").isNotNull(), F.struct("place", "piece"))))
-    return placed.groupBy(key).agg(F.array_join(F.transform(in_order, lambda p: p["piece"]), " ").alias("decoded"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = checked_tokenizer(definition)
+        for batch in batches:
+            distinct = batch["word"].dictionary_encode()
+            ids = pa.array(_ids(tokenizer, distinct.dictionary.to_pylist()), pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch["chunk"], batch["number"], ids.take(distinct.indices)],
+                                             names=["chunk", "number", "ids"])
+
+    return (words.repartition("word").sortWithinPartitions("word")
+            .mapInArrow(run, "chunk long, number int, ids array<int>"))
 
 
 def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
-    """Token ids of each whole text and the text they decode to: (doc_id, ids, decoded).
+    """Token ids of each whole text: (doc_id, ids).
 
     ``documents`` has doc_id and text; other columns are ignored. ``definition`` is the
-    tokenizer's JSON. A null or empty text, and one of white space only, has no ids and decodes
-    to an empty text. Special tokens written out in a text count as such, and none are added.
-    Rows with the same doc_id stay separate rows.
+    tokenizer's JSON. A null or empty text, and one of white space only, has no ids.
+    Special tokens written out in a text count as such, and none are added. Rows with the
+    same doc_id stay separate rows.
+
+    The documents are read twice and must come in the same order both times, as those of a
+    stored table do. Otherwise the job fails; it does not mix up words.
     """
     checked_tokenizer(definition)
     ship_package(documents.sparkSession)
-    numbered = stored(numbered_words(documents), "numbered-words")
-    # The new name of the chunk's column tells the two uses of the table apart.
-    words = (numbered.where("words is not null")
-             .select(F.col("chunk").alias("home"), F.posexplode("words").alias("number", "word")))
-    known = stored(encoded_words(words, definition), "word-ids")
-    known = known.join(decoded(known, definition, "word"), "word")
-    per_chunk = words.join(known, "word").select("home", "number", "ids", "decoded")
-
-    def fill(texts: pa.Table, table: pa.Table) -> pa.Table:
-        order = np.argsort(table["number"].to_numpy())
-        table = table.take(order).combine_chunks()
-        ids, decoded_words = table["ids"].combine_chunks(), table["decoded"].combine_chunks()
-        out_ids, out_texts = [], []
-        for places in texts["places"]:
-            chosen = pa.array(np.frombuffer(places.as_py(), "<u4"))
-            out_ids.append(ids.take(chosen).flatten().to_numpy())
-            out_texts.append(" ".join(filter(None, decoded_words.take(chosen).to_pylist())))
-        return pa.table({"doc_id": texts["doc_id"], "ids": pa.array(out_ids, pa.list_(pa.int32())),
-                         "decoded": pa.array(out_texts, pa.string())})
-
-    return (numbered.where("words is null").select("chunk", "doc_id", "places").groupBy("chunk")
-            .cogroup(per_chunk.groupBy("home"))
-            .applyInArrow(fill, "doc_id long, ids array<int>, decoded string"))
+
+    def fill(texts: pa.Table, words: pa.Table) -> pa.Table:
+        if not texts.num_rows or (words.num_rows == 0) != all(
+                not len(_unpacked(places.as_py())) for places in texts["places"]):
+            raise RuntimeError("documents came in another order when read again; store them first")
+        ids = words["ids"].combine_chunks().take(pa.array(np.argsort(words["number"].to_numpy())))
+        filled = [ids.take(pa.array(_unpacked(places.as_py()))).flatten().to_numpy()
+                  for places in texts["places"]]
+        return pa.table({"doc_id": texts["doc_id"], "ids": pa.array(filled, pa.list_(pa.int32()))})
+
+    return (placed_documents(documents).groupBy("chunk")
+            .cogroup(encoded_words(numbered_words(documents), definition).groupBy("chunk"))
+            .applyInArrow(fill, "doc_id long, ids array<int>"))
+
+
+def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
+    """``encoded`` with ``decoded``, the pieces that its ``ids`` stand for, joined by spaces.
+
+    Each id is joined with its piece in the tokenizer's vocabulary, which is broadcast: it is
+    as large as the tokenizer's own file, whatever the corpus. Rows without ids decode to an
+    empty text, and ids outside the vocabulary stand for nothing.
+    """
+    vocabulary = checked_tokenizer(definition).get_vocab(with_added_tokens=True)
+    by_id = np.full(max(vocabulary.values()) + 1, None, object)
+    by_id[list(vocabulary.values())] = list(vocabulary)
+    pieces = encoded.sparkSession.sparkContext.broadcast(pa.array(by_id, pa.large_string()))
+
+    def decode(batch: pa.RecordBatch) -> list[pa.Array]:
+        ids = pc.fill_null(batch["ids"], [])
+        flat = ids.flatten()
+        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(pieces.value)))
+        found = pieces.value.take(pc.if_else(known, flat, None))
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())])
+        if found.null_count:
+            kept = np.concatenate([[0], np.cumsum(found.is_valid().to_numpy(zero_copy_only=False))])
+            ends, found = kept[ends], found.drop_null()
+        return [pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), found),
+                               pa.scalar(" ", pa.large_string()))]
+
+    return extend(encoded, "decoded string", decode)
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -173,6 +204,6 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
               encoding="utf-8") as file:
         definition = file.read()
     encoded = encode_documents(read_table(spark, data_dir, "documents"), definition)
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+    return decode_documents(encoded, definition).select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -4,8 +4,9 @@ import hashlib
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from sparkfold.llm.tokens import checked_tokenizer, decoded, document_tokens, encode_documents
+from sparkfold.llm.tokens import checked_tokenizer, decode_documents, document_tokens, encode_documents
 
 # Texts made up for the test: control strings, unusual white space, marks that combine, long words.
 ODD_TEXTS = [
@@ -34,7 +35,8 @@ def test_odd_texts_equal_the_library(spark, definition, tokenizer, monkeypatch):
     monkeypatch.setattr("sparkfold.llm.tokens.CHUNK_BYTES", 100)
     rows = [(i, text, "extra", 1) for i, text in enumerate(ODD_TEXTS)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, words string, chunk int")
-    got = {r.doc_id: (r.ids, r.decoded) for r in encode_documents(docs, definition).collect()}
+    encoded = decode_documents(encode_documents(docs, definition), definition)
+    got = {r.doc_id: (r.ids, r.decoded) for r in encoded.collect()}
     assert got == {i: plain(tokenizer, text) for i, text in enumerate(ODD_TEXTS)}
 
 
@@ -44,12 +46,19 @@ def test_no_documents(spark, definition):
 
 
 def test_decoding_joins_pieces_by_place(spark, definition):
-    rows = spark.createDataFrame([(1, [3306, 49407, 1002, 3306]), (2, []), (3, None), (4, [3306, 10 ** 6])],
+    rows = spark.createDataFrame([(1, [3306, 49407, 1002, 3306]), (2, []), (3, None), (4, [3306, 10 ** 6, -1])],
                                  "name int, ids array<int>")
-    assert {r.name: r.decoded for r in decoded(rows, definition, "name").collect()} == {
+    assert {r.name: r.decoded for r in decode_documents(rows, definition).collect()} == {
         1: "hello</w> <|endoftext|> world</w> hello</w>", 2: "", 3: "", 4: "hello</w>"}
 
 
+def test_documents_in_another_order_fail(spark, definition):
+    new_each_time = F.udf(lambda: os.urandom(8).hex()).asNondeterministic()
+    shuffled = spark.range(50).select(F.col("id").alias("doc_id"), new_each_time().alias("text"))
+    with pytest.raises(Exception, match="another order"):
+        encode_documents(shuffled, definition).collect()
+
+
 def test_tokenizers_that_keep_white_space_are_turned_away():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         with pytest.raises(ValueError, match="word by word"):
