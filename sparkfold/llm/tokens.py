@@ -7,14 +7,15 @@ are encoded; every chunk then gets the ids of its words back and puts them in th
 the sequences name. So a word crosses the network once for each chunk, not once for each time
 that it occurs.
 
-Words are what stands between ASCII white space. The tokenizer must give a text the tokens of
-its words one after the other, as those do that drop white space; :func:`checked_tokenizer`
-turns others away.
+Words are what stands between ASCII white space, cut again where a symbol follows a letter. The
+tokenizer must give a text the tokens of its words one after the other, as those do that drop
+white space and never join letters with symbols; :func:`checked_tokenizer` turns others away.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -31,7 +32,9 @@ from sparkfold.session import ship_package
 from sparkfold.sources.tables import read_table
 
 # Bytes of text after which a chunk takes no further document.
-CHUNK_BYTES = 32_000_000
+CHUNK_BYTES = 8_000_000
+# The symbols leave out those of contractions (') and of special tokens (< > | _).
+LETTER_BEFORE_SYMBOL = re.compile(rb"(?<=[A-Za-z])(?=[!-&(-/:;=?@\[-^`{}~])")
 SAMPLE = "it's  two\twords, 3 xé\n你好!"
 
 
@@ -42,16 +45,25 @@ def checked_tokenizer(definition: str):
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    whole, *words = _ids(tokenizer, [SAMPLE, *SAMPLE.split()])
+    whole, *words = _ids(tokenizer, [SAMPLE, *[word.decode() for word in split_words(SAMPLE.encode())]])
     if whole != [i for word in words for i in word] or tokenizer.decoder is not None:
         raise ValueError("this tokenizer does not encode and decode a text word by word")
     return tokenizer
 
 
+def split_words(text: bytes) -> list[bytes]:
+    return LETTER_BEFORE_SYMBOL.sub(b" ", text).split()
+
+
 def _ids(tokenizer, texts: list[str]) -> list[list[int]]:
     return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+def _id_type(tokenizer) -> type:
+    """The smallest whole numbers that hold every id."""
+    return np.uint16 if tokenizer.get_vocab_size(with_added_tokens=True) <= 2 ** 16 else np.uint32
+
+
 def _packed(places: np.ndarray) -> bytes:
     """Whole numbers of 32 bits, compressed with bytes of equal weight side by side."""
     return zstandard.compress(places.view(np.uint8).reshape(-1, 4).T.tobytes())
@@ -71,7 +83,7 @@ class _Chunk:
         self.numbers.default_factory = self.numbers.__len__
 
     def add(self, doc_id: int | None, text: bytes) -> None:
-        words = text.split()
+        words = split_words(text)
         self.ids.append(doc_id)
         self.places.append(np.fromiter(map(self.numbers.__getitem__, words), np.uint32, len(words)))
         self.size += len(text)
@@ -122,21 +134,23 @@ def placed_documents(documents: DataFrame) -> DataFrame:
 
 
 def encoded_words(words: DataFrame, definition: str) -> DataFrame:
-    """``words`` with the token ``ids`` of each word instead of the word.
+    """``words`` with the token ``ids`` of each word, packed as bytes, instead of the word.
 
     Equal words are brought together and sorted, so each is encoded once (again only where
     an Arrow batch ends between its rows).
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = checked_tokenizer(definition)
+        kind = _id_type(tokenizer)
         for batch in batches:
             distinct = batch["word"].dictionary_encode()
-            ids = pa.array(_ids(tokenizer, distinct.dictionary.to_pylist()), pa.list_(pa.int32()))
+            ids = pa.array([np.array(word, kind).tobytes()
+                            for word in _ids(tokenizer, distinct.dictionary.to_pylist())], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["chunk"], batch["number"], ids.take(distinct.indices)],
                                              names=["chunk", "number", "ids"])
 
     return (words.repartition("word").sortWithinPartitions("word")
-            .mapInArrow(run, "chunk long, number int, ids array<int>"))
+            .mapInArrow(run, "chunk long, number int, ids binary"))
 
 
 def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
@@ -150,7 +164,7 @@ def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
     The documents are read twice and must come in the same order both times, as those of a
     stored table do. Otherwise the job fails; it does not mix up words.
     """
-    checked_tokenizer(definition)
+    kind = _id_type(checked_tokenizer(definition))
     ship_package(documents.sparkSession)
 
     def fill(texts: pa.Table, words: pa.Table) -> pa.Table:
@@ -158,7 +172,7 @@ def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
                 not len(_unpacked(places.as_py())) for places in texts["places"]):
             raise RuntimeError("documents came in another order when read again; store them first")
         ids = words["ids"].combine_chunks().take(pa.array(np.argsort(words["number"].to_numpy())))
-        filled = [ids.take(pa.array(_unpacked(places.as_py()))).flatten().to_numpy()
+        filled = [np.frombuffer(b"".join(ids.take(pa.array(_unpacked(places.as_py()))).to_pylist()), kind)
                   for places in texts["places"]]
         return pa.table({"doc_id": texts["doc_id"], "ids": pa.array(filled, pa.list_(pa.int32()))})
 
