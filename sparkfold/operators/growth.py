@@ -9,6 +9,8 @@ aggregate of its own, joined one-to-one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,22 +34,27 @@ def appearance_order():
     return [F.col("trending_date").asc_nulls_last(), F.col("line_id")]
 
 
-def first_two_appearances(records: DataFrame) -> DataFrame:
+def first_two_appearances(records: DataFrame, include: Sequence[str] = ()) -> DataFrame:
     """One row per valid video with at least two records.
 
     A group is rejected when any record has NULL views.  Columns: country,
-    video_id, first_views, second_views, category_id (of the first record).
+    video_id, first_views, second_views, category_id (of the first record), and
+    for each column named in ``include`` its values in both records, called
+    ``first_<name>`` and ``second_<name>``.
     """
     # Both the top-2 selection and the validity flag read these narrow rows;
     # storing them keeps the lines from being parsed twice.
     narrow = cut_lineage(
-        records.select(*VIDEO_KEY, "trending_date", "line_id", "views", "category_id"))
+        records.select(*VIDEO_KEY, "trending_date", "line_id", "views", "category_id",
+                       *[c for c in include if c != "trending_date"]))
     top = top_k_per_group(narrow, list(VIDEO_KEY), appearance_order(), 2, "_rn")
     pairs = (top.groupBy(*VIDEO_KEY)
              .agg(F.count(F.lit(1)).alias("_n"),
                   F.min_by("views", "_rn").alias("first_views"),
                   F.max_by("views", "_rn").alias("second_views"),
-                  F.min_by("category_id", "_rn").alias("category_id"))
+                  F.min_by("category_id", "_rn").alias("category_id"),
+                  *[pick(c, "_rn").alias(f"{place}_{c}") for c in include
+                    for place, pick in (("first", F.min_by), ("second", F.max_by))])
              .where(F.col("_n") == 2)
              .drop("_n"))
     valid = (narrow.groupBy(*VIDEO_KEY)
