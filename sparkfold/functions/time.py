@@ -18,3 +18,9 @@ def ntz_from_epoch_seconds(seconds: Column) -> Column:
 def ntz_from_instant(instant: Column) -> Column:
     """UTC wall-clock TIMESTAMP_NTZ for a TIMESTAMP instant."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch_ntz())
+
+
+def epoch_seconds(wall: Column) -> Column:
+    """Whole epoch seconds of a UTC wall-clock TIMESTAMP_NTZ."""
+    days = F.unix_date(F.to_date(wall)).cast("bigint")
+    return days * 86400 + F.hour(wall) * 3600 + F.minute(wall) * 60 + F.second(wall)

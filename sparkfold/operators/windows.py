@@ -7,9 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkfold.operators.joins import join_lookup
 from sparkfold.session import cut_lineage
 
 
+def _sliced(df: DataFrame, columns: Sequence[str], partitions: int | None) -> DataFrame:
+    """``df`` range partitioned on ``columns``, each row with the number of its partition as ``_slice``.
+
+    Stored, so that every reader sees the same partition assignment.
+    """
+    spark = df.sparkSession
+    n = partitions or max(spark.sparkContext.defaultParallelism,
+                          int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cut_lineage(df.repartitionByRange(n, *[F.col(c) for c in columns])
+                       .withColumn("_slice", F.spark_partition_id()))
+
+
 def lag_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                       values: Sequence[str], prefix: str = "prev_",
                       partitions: int | None = None) -> DataFrame:
@@ -22,12 +35,7 @@ def lag_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     slice's first row takes the values of the previous slice's last row, found
     in a table of at most one row per group and partition.
     """
-    spark = df.sparkSession
-    n = partitions or max(spark.sparkContext.defaultParallelism,
-                          int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # Stored so both readers below see the same partition assignment.
-    tagged = cut_lineage(df.repartitionByRange(n, *[F.col(c) for c in (*keys, *order)])
-                         .withColumn("_slice", F.spark_partition_id()))
+    tagged = _sliced(df, [*keys, *order], partitions)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     within = tagged.select(
         "*", F.row_number().over(in_slice).alias("_pos"),
@@ -42,3 +50,29 @@ def lag_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         return F.when(F.col("_pos") == 1, F.col("_carry")[v]).otherwise(F.col(f"{prefix}{v}"))
 
     return joined.select(*df.columns, *[prev(v).alias(f"{prefix}{v}") for v in values])
+
+
+def totals_of_earlier(df: DataFrame, keys: Sequence[str], order: str, value: str,
+                      partitions: int | None = None) -> DataFrame:
+    """Add ``n_earlier`` and ``sum_earlier``: how many rows of the same group have a strictly
+    smaller ``order``, and the sum of their ``value`` (0 without any).
+
+    ``order`` is a whole number and ``keys`` are not null. Rows that are equal in both do not
+    count for each other. Like :func:`lag_within_groups`, a large group is cut into slices: totals run inside each
+    slice and start from the totals of the slices before it.
+    """
+    # Rows with equal keys and order always share a slice.
+    tagged = _sliced(df, [*keys, order], partitions)
+    earlier = (Window.partitionBy(*keys, "_slice").orderBy(order)
+               .rangeBetween(Window.unboundedPreceding, -1))
+    within = tagged.select("*", F.count(F.lit(1)).over(earlier).alias("_n"),
+                           F.coalesce(F.sum(value).over(earlier), F.lit(0.0)).alias("_sum"))
+    slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # At most one row for each group and slice.
+    before = (tagged.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("s"))
+              .select(*keys, "_slice", F.sum("n").over(slices).alias("_n_before"),
+                      F.sum("s").over(slices).alias("_sum_before"))
+              .where(F.col("_n_before").isNotNull()))
+    joined = join_lookup(within, cut_lineage(before), [*keys, "_slice"], "left")
+    return joined.select(*df.columns, (F.col("_n") + F.coalesce("_n_before", F.lit(0))).alias("n_earlier"),
+                         (F.col("_sum") + F.coalesce("_sum_before", F.lit(0.0))).alias("sum_earlier"))

@@ -1,7 +1,7 @@
 """Streaming jobs over rating events.
 
-Both jobs keep exact semantics across micro-batches with JVM-side state in
-the state store, emitted in update mode: current ratings keep per-pair event
+All jobs keep exact semantics across micro-batches with JVM-side state in the
+state store. Sessions are emitted once, when over, the others in update mode: current ratings keep per-pair event
 sets, and genre averages de-duplicate events on (user, movie, time) before a
 running per-genre aggregate, so a repeat arriving in a later batch counts once.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from sparkfold.functions.time import ntz_from_epoch_seconds
 from sparkfold.plans import ratings as _batch
+from sparkfold.plans.timelines import RATING_SESSIONS_SQL, sessions_of
 from sparkfold.session import fresh_dir
 from sparkfold.sources import movies as src
 from sparkfold.sources.tables import read_table
@@ -32,7 +33,16 @@ GENRE_SCHEMA = T.StructType([
     T.StructField("n_ratings", T.LongType()),
     T.StructField("avg_rating", T.DoubleType()),
 ])
-
+SESSION_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("session_start", T.TimestampNTZType()),
+    T.StructField("session_end", T.TimestampNTZType()),
+    T.StructField("n_ratings", T.LongType()),
+    T.StructField("n_movies", T.LongType()),
+    T.StructField("mean_rating", T.DoubleType()),
+])
+# Epoch seconds of the last day of the year 9999.
+END_OF_TIME = 253402214400
 
 
 def distinct_valid_events(ratings: DataFrame) -> DataFrame:
@@ -109,6 +119,51 @@ def stream_genre_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return genre_average_table(spark, out)
 
 
+# ---------------------------------------------------------------- sessions
+
+
+def rating_sessions(ratings: DataFrame) -> DataFrame:
+    """Stream of the users' sessions, each once it is over.
+
+    ``ratings`` arrive in order of time; those of one second may be spread over batches, so the
+    watermark stays one second behind. A session leaves the state when it is reported.
+    """
+    valid = ratings.where(src.rating_reason(F.col("rating")).isNull())
+    return sessions_of(valid.withColumn("rated_at", F.timestamp_seconds("rated_at"))
+                       .withWatermark("rated_at", "1 second"))
+
+
+def run_rating_sessions(spark: SparkSession, source: str, out_dir: str,
+                        files_per_batch: int | None = None, last: bool = False) -> None:
+    """Report the sessions that are over after every event file available now in ``source``.
+
+    With ``last``, no ratings will follow, and the open sessions are reported too: a rating at
+    the end of time arrives beside the others, which nobody's session can outlast.
+    """
+    marks = f"{out_dir}/_end"
+    if last:
+        # All other ratings go first, in as many batches as they take.
+        run_rating_sessions(spark, source, out_dir, files_per_batch)
+    (spark.createDataFrame([(-1, -1, src.MAX_STARS, END_OF_TIME)] if last else [], src.RATINGS_SCHEMA)
+     .write.mode("append").parquet(marks))
+    ratings = read_stream(spark, source, src.RATINGS_SCHEMA, files_per_batch)
+    run_until_drained(rating_sessions(ratings.unionByName(read_stream(spark, marks, src.RATINGS_SCHEMA))),
+                      f"{out_dir}/sessions", f"{out_dir}/_ckpt")
+
+
+def reported_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_all_batches(spark, f"{out_dir}/sessions", SESSION_SCHEMA).drop("batch_id")
+
+
+def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the session stream over the rating events; return every session."""
+    out = fresh_dir(spark, "rating_sessions")
+    # The table is not stored in order of time, so it arrives as one batch.
+    run_rating_sessions(spark, table_source(data_dir, "ratings"), out, files_per_batch=2 ** 31 - 1, last=True)
+    return reported_sessions(spark, out)
+
+
 # The final tables of the streams equal their batch counterparts.
 STREAM_RATINGS_LATEST_SQL = _batch.RATINGS_LATEST_SQL
 STREAM_GENRE_AVERAGE_SQL = _batch.GENRE_AVERAGE_RATING_SQL
+STREAM_RATING_SESSIONS_SQL = RATING_SESSIONS_SQL

@@ -9,6 +9,7 @@ field values, so state holds a fixed-size key instead of the record text.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Iterator
 
 import pandas as pd
@@ -54,9 +55,18 @@ COUNTED_SCHEMA = T.StructType([
     T.StructField("video_id", T.StringType()),
     T.StructField("record_key", T.StringType()),
 ])
+SPREAD_SCHEMA = T.StructType([
+    T.StructField("video_id", T.StringType()),
+    T.StructField("country", T.StringType()),
+    T.StructField("trending_date", T.DateType()),
+    T.StructField("from_countries", T.ArrayType(T.StringType())),
+])
 
 VIRAL_PCT = 1000.0
 LATENESS_DAYS = 3
+# Days in which trending elsewhere counts as the origin of an entry.
+SPREAD_DAYS = 3
+DAY_MS = 86_400_000
 
 
 def keyed_records(lines: DataFrame) -> DataFrame:
@@ -217,6 +227,94 @@ def stream_daily_country_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return day_counts_table(spark, out)
 
 
+# ---------------------------------------------------------------- spread over countries
+
+
+def _from_countries(days: dict[str, set[int]], country: str, day: int) -> list[str] | None:
+    """Where else the video trended in the days before it entered ``country`` on ``day``.
+
+    None unless it has a record there that day, none in the days before, and others have.
+    """
+    before = set(range(day - SPREAD_DAYS, day))
+    if day not in days.get(country, ()) or before & days[country]:
+        return None
+    return sorted(other for other, theirs in days.items() if before & theirs) or None
+
+
+def _spread(key, frames: Iterator[pd.DataFrame], state: GroupState):
+    """Entries of one video that its new records create, change or take back.
+
+    The state holds the days with a record for each country. A day is dropped when neither it
+    nor an entry that it bears on can change any more.
+    """
+    days: dict[str, set[int]] = {}
+    for country, day in zip(*(state.get if state.exists else ([], [])), strict=True):
+        days.setdefault(country, set()).add(day)
+    old = {country: set(theirs) for country, theirs in days.items()}
+    touched = set()
+    if not state.hasTimedOut:
+        for frame in frames:
+            for country, day in set(zip(frame["country"], frame["day"].astype(int), strict=True)):
+                days.setdefault(country, set()).add(day)
+                touched.update(range(day, day + SPREAD_DAYS + 1))
+    out = []
+    for country in days:
+        for day in days[country] & touched:
+            now = _from_countries(days, country, day)
+            if now != _from_countries(old, country, day):
+                out.append((key[0], country, datetime.date(1970, 1, 1) + datetime.timedelta(day), now))
+    watermark = state.getCurrentWatermarkMs()
+    kept = [(country, day) for country in days for day in days[country]
+            if (day + LATENESS_DAYS + SPREAD_DAYS) * DAY_MS > watermark]
+    if kept:
+        state.update(tuple(map(list, zip(*kept, strict=True))))
+        state.setTimeoutTimestamp((min(day for _, day in kept) + LATENESS_DAYS + SPREAD_DAYS) * DAY_MS)
+    elif state.exists:
+        state.remove()
+    if out:
+        yield pd.DataFrame(out, columns=[f.name for f in SPREAD_SCHEMA.fields])
+
+
+def country_entries(lines: DataFrame) -> DataFrame:
+    """Update stream of videos entering a country soon after trending in another.
+
+    An entry is reported at once. If a late record shows it to be none, or to come from other
+    countries, a new row replaces it; no entry is left where ``from_countries`` is NULL.
+    """
+    limit = F.date_add("trending_date", LATENESS_DAYS).cast("timestamp_ntz")
+    timely = (src.trending_records(lines)
+              .where(F.col("trending_date").isNotNull() & (F.col("ingested_at") < limit))
+              .select("video_id", "country", F.unix_date("trending_date").alias("day"),
+                      F.col("ingested_at").cast("timestamp").alias("ingested_at")))
+    # Records of the same moment may be spread over batches, so the watermark stays behind.
+    return (timely.withWatermark("ingested_at", "1 day").groupBy("video_id")
+            .applyInPandasWithState(_spread, SPREAD_SCHEMA, "countries array<string>, days array<int>",
+                                    "update", GroupStateTimeout.EventTimeTimeout))
+
+
+def run_country_spread(spark: SparkSession, source: str, out_dir: str,
+                       files_per_batch: int | None = None) -> None:
+    lines = read_stream(spark, source, src.LINE_SCHEMA, files_per_batch)
+    run_until_drained(country_entries(lines), f"{out_dir}/entries", f"{out_dir}/_ckpt", output_mode="update")
+
+
+def entries_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The entries that stand after all batches so far."""
+    rows = read_all_batches(spark, f"{out_dir}/entries", SPREAD_SCHEMA)
+    newest = rows.groupBy("video_id", "country", "trending_date").agg(
+        F.max_by(F.struct("from_countries"), "batch_id").alias("newest"))
+    return (newest.select("video_id", "country", "trending_date", "newest.from_countries")
+            .where(F.col("from_countries").isNotNull()))
+
+
+def stream_country_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the spread stream over the trending lines; return every entry."""
+    out = fresh_dir(spark, "country_spread")
+    # The table's files are not in order of arrival, so they are taken as one batch.
+    run_country_spread(spark, table_source(data_dir, "trending_lines"), out, files_per_batch=2 ** 31 - 1)
+    return entries_table(spark, out)
+
+
 # ---------------------------------------------------------------- reference SQL
 #
 # The final tables of the streams, stated over the whole input as DuckDB SQL.
@@ -245,3 +343,15 @@ STREAM_VIRAL_ALERTS_SQL = _batch._RECORDS_SQL + """
     WHERE a.n = 1 AND b.n = 2 AND a.views > 0 AND b.views IS NOT NULL
 )
 SELECT * FROM pairs WHERE pct >= 1000"""
+
+STREAM_COUNTRY_SPREAD_SQL = _batch._RECORDS_SQL + """
+, days AS (
+    SELECT DISTINCT video_id, country, trending_date AS d FROM records
+    WHERE trending_date IS NOT NULL AND ingested_at < CAST(trending_date + 3 AS TIMESTAMP)
+)
+SELECT a.video_id, a.country, a.d AS trending_date,
+       list_sort(list(DISTINCT b.country)) AS from_countries
+FROM days a JOIN days b ON a.video_id = b.video_id AND b.country <> a.country AND b.d BETWEEN a.d - 3 AND a.d - 1
+WHERE NOT EXISTS (SELECT 1 FROM days c WHERE c.video_id = a.video_id AND c.country = a.country
+                  AND c.d BETWEEN a.d - 3 AND a.d - 1)
+GROUP BY ALL"""

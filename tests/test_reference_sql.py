@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same, duck
-from sparkfold.plans import digits, ratings, reports, trending
+from sparkfold.plans import digits, ratings, reports, timelines, trending
 from sparkfold.streaming import ratings as stream_ratings
 from sparkfold.streaming import trending as stream_trending
 
@@ -65,6 +65,11 @@ CASES = [
      stream_ratings.STREAM_RATINGS_LATEST_SQL),
     ("stream_genre_average", stream_ratings.stream_genre_average,
      stream_ratings.STREAM_GENRE_AVERAGE_SQL),
+    ("rating_vs_earlier_mean", timelines.rating_vs_earlier_mean, timelines.RATING_VS_EARLIER_MEAN_SQL),
+    ("rating_sessions", timelines.rating_sessions, timelines.RATING_SESSIONS_SQL),
+    ("trending_run_overlap", timelines.trending_run_overlap, timelines.TRENDING_RUN_OVERLAP_SQL),
+    ("stream_rating_sessions", stream_ratings.stream_rating_sessions, stream_ratings.STREAM_RATING_SESSIONS_SQL),
+    ("stream_country_spread", stream_trending.stream_country_spread, stream_trending.STREAM_COUNTRY_SPREAD_SQL),
     ("digits_validate", digits.digits_validate, digits.DIGITS_VALIDATE_SQL),
     ("pixel_categorical_map", digits.pixel_categorical_map, digits.PIXEL_CATEGORICAL_MAP_SQL),
     ("digit_label_frequency", digits.digit_label_frequency, digits.DIGIT_LABEL_FREQUENCY_SQL),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from compare import rows_of
 from sparkfold.plans import digits as batch_digits
 from sparkfold.plans import ratings as batch_ratings
+from sparkfold.plans import timelines
 from sparkfold.plans import trending as batch_trending
 from sparkfold.session import fresh_dir
 from sparkfold.streaming import digits as sd
@@ -189,3 +190,30 @@ def test_digit_scoring_over_batches_and_a_restart(spark, sf_dir, tmp_path):
     same(sd.scored_images(spark, out), expected)
     assert {(r.image_id, r.reason) for r in sd.quarantined_images(spark, out).collect()} == {
         (-1, "length"), (-2, "length"), (-3, "range"), (-4, "range")}
+
+
+def test_sessions_do_not_depend_on_batches_or_restarts(spark, sf_dir, tmp_path):
+    files, source = staged_source(tmp_path, f"{sf_dir}/ratings.parquet", ["rated_at"], n_files=5)
+    out = fresh_dir(spark, "test_sessions")
+    feed(files, source, 3)
+    sr.run_rating_sessions(spark, source, out, files_per_batch=1)
+    reported = sr.reported_sessions(spark, out)
+    early = {tuple(r) for r in reported.collect()}
+    feed(files, source, len(files))
+    sr.run_rating_sessions(spark, source, out, files_per_batch=2, last=True)
+    final = [tuple(r) for r in sr.reported_sessions(spark, out).collect()]
+    assert early and early <= set(final) and len(final) == len(set(final))
+    same(sr.reported_sessions(spark, out), timelines.rating_sessions(spark, sf_dir))
+
+
+def test_country_spread_takes_back_entries_and_drops_old_state(spark, sf_dir, tmp_path):
+    files, source = staged_source(tmp_path, f"{sf_dir}/trending_lines.parquet", ["ingested_at", "line_id"])
+    out = fresh_dir(spark, "test_spread")
+    feed(files, source, 3)
+    st.run_country_spread(spark, source, out, files_per_batch=1)
+    feed(files, source, len(files))
+    st.run_country_spread(spark, source, out, files_per_batch=1)
+    same(st.entries_table(spark, out), st.stream_country_spread(spark, sf_dir))
+    held = spark.read.format("statestore").load(f"{out}/_ckpt").count()
+    videos = batch_trending.trending_parse(spark, sf_dir).select("video_id").distinct().count()
+    assert held < videos / 2
