@@ -76,3 +76,23 @@ def totals_of_earlier(df: DataFrame, keys: Sequence[str], order: str, value: str
     joined = join_lookup(within, cut_lineage(before), [*keys, "_slice"], "left")
     return joined.select(*df.columns, (F.col("_n") + F.coalesce("_n_before", F.lit(0))).alias("n_earlier"),
                          (F.col("_sum") + F.coalesce("_sum_before", F.lit(0.0))).alias("sum_earlier"))
+
+
+def lower_medians(df: DataFrame, keys: Sequence[str], value: str, partitions: int | None = None) -> DataFrame:
+    """Per group, its number of rows ``n`` and their lower median: the ``value`` at position
+    ceil(n / 2) in ascending order.
+
+    A large group is cut into slices of sorted rows. Their sizes tell which slice holds the
+    median and where, so no task sorts or holds a whole group.
+    """
+    tagged = _sliced(df.select(*keys, value), [*keys, value], partitions)
+    group = Window.partitionBy(*keys)
+    sizes = (tagged.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_size"))
+             .withColumn("_upto", F.sum("_size").over(group.orderBy("_slice")))
+             .withColumn("n", F.sum("_size").over(group))
+             .withColumn("_place", F.ceil(F.col("n") / 2) - (F.col("_upto") - F.col("_size"))))
+    # One slice for each group.
+    holding = cut_lineage(sizes.where("_place between 1 and _size").select(*keys, "_slice", "n", "_place"))
+    place = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(value))
+    return (join_lookup(tagged, holding, [*keys, "_slice"]).withColumn("_at", place)
+            .where("_at = _place").select(*keys, "n", value))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfold.functions.time import epoch_seconds, ntz_from_instant
 from sparkfold.operators.intervals import date_runs, overlapping_pairs
-from sparkfold.operators.windows import totals_of_earlier
+from sparkfold.operators.windows import lower_medians, totals_of_earlier
 from sparkfold.plans.ratings import _VALID_SQL, valid_of
 from sparkfold.plans.trending import _RECORDS_SQL, lines_of
 from sparkfold.session import cut_lineage
@@ -83,6 +83,21 @@ def distinct_videos_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(*levels, F.hll_sketch_estimate("videos").alias("approx_videos")))
 
 
+def trending_growth_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and day after a video first trended there: how many videos trend, and the
+    median of their views relative to the first day."""
+    daily = (dated_records(spark, data_dir).where(F.col("views").isNotNull())
+             .groupBy("country", "video_id", "trending_date").agg(F.max("views").alias("views")))
+    # A video's history in a country has at most one row for each day.
+    history = Window.partitionBy("country", "video_id").orderBy("trending_date")
+    first_views = F.first("views").over(history)
+    folds = (daily.select("country", F.datediff("trending_date", F.first("trending_date").over(history)).alias("day"),
+                          "views", first_views.alias("first_views"))
+             .where("first_views > 0")
+             .select("country", "day", (F.col("views") / F.col("first_views")).alias("median_fold")))
+    return lower_medians(folds, ["country", "day"], "median_fold").withColumnRenamed("n", "n_videos")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 RATING_VS_EARLIER_MEAN_SQL = _VALID_SQL + """
@@ -123,3 +138,16 @@ SELECT country, category_id, CAST(date_trunc('week', trending_date) AS DATE) AS
        count(DISTINCT video_id) AS approx_videos
 FROM records WHERE trending_date IS NOT NULL AND category_id IS NOT NULL
 GROUP BY CUBE (country, category_id, week) HAVING count(*) > 0"""
+
+TRENDING_GROWTH_CURVE_SQL = _RECORDS_SQL + """
+, daily AS (
+    SELECT country, video_id, trending_date AS d, max(views) AS views FROM records
+    WHERE trending_date IS NOT NULL AND views IS NOT NULL GROUP BY ALL
+), firsts AS (
+    SELECT country, video_id, min(d) AS first_d, arg_min(views, d) AS first_views FROM daily GROUP BY ALL
+), folds AS (
+    SELECT country, CAST(d - first_d AS INTEGER) AS day, views / first_views AS fold
+    FROM daily JOIN firsts USING (country, video_id) WHERE first_views > 0
+)
+SELECT country, day, count(*) AS n_videos, list_sort(list(fold))[(count(*) + 1) // 2] AS median_fold
+FROM folds GROUP BY country, day"""

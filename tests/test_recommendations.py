@@ -105,6 +105,26 @@ def test_no_ratings(spark):
     assert recommendations.movie_recommendations(spark, folder).count() == 0
     assert recommendations.recommendation_evaluate(spark, folder).first() == (0, 0, None, None)
     assert recommendations.similar_movies(spark, folder).count() == 0
+    assert recommendations.movie_fair_rating(spark, folder).count() == 0
+
+
+def test_fair_ratings_solve_the_whole_system(spark):
+    # Made up so that strict users rate the first movies and generous ones the rest.
+    rows = [(u, i, float(np.clip(3 + (u % 5 - 2) / 2 + (i % 3 - 1) / 2, 0.5, 5)))
+            for u in range(30) for i in range(12) if (u % 5 < 2) == (i < 6) or (u * i) % 7 == 1]
+    folder = write_movies_and_ratings(new_folder(), [(0, "Movie (2000)", "Drama")], [(*r, 1) for r in rows])
+    n = 30 + 12
+    design = np.zeros((len(rows), n))
+    for at, (u, i, _) in enumerate(rows):
+        design[at, u] = design[at, 30 + i] = 1
+    stars = np.array([r for *_, r in rows])
+    effects = np.linalg.solve(design.T @ design + 5 * np.eye(n), design.T @ (stars - stars.mean()))
+    got = {r.movie_id: r for r in recommendations.movie_fair_rating(spark, folder).collect()}
+    assert got.keys() == {i for _, i, _ in rows} and got[0].title == "Movie (2000)" and got[1].title is None
+    for i, r in got.items():
+        mine = [s for _, j, s in rows if j == i]
+        assert (r.n_ratings, r.mean_rating) == (len(mine), pytest.approx(np.mean(mine)))
+        assert r.fair_rating == pytest.approx(stars.mean() + effects[30 + i], rel=1e-4)
 
 
 def plain_correlations(rows, min_common):

@@ -70,6 +70,7 @@ CASES = [
     ("trending_run_overlap", timelines.trending_run_overlap, timelines.TRENDING_RUN_OVERLAP_SQL),
     ("stream_rating_sessions", stream_ratings.stream_rating_sessions, stream_ratings.STREAM_RATING_SESSIONS_SQL),
     ("stream_country_spread", stream_trending.stream_country_spread, stream_trending.STREAM_COUNTRY_SPREAD_SQL),
+    ("trending_growth_curve", timelines.trending_growth_curve, timelines.TRENDING_GROWTH_CURVE_SQL),
     ("digits_validate", digits.digits_validate, digits.DIGITS_VALIDATE_SQL),
     ("pixel_categorical_map", digits.pixel_categorical_map, digits.PIXEL_CATEGORICAL_MAP_SQL),
     ("digit_label_frequency", digits.digit_label_frequency, digits.DIGIT_LABEL_FREQUENCY_SQL),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from builders import new_folder
 from compare import duck
 from sparkfold.operators.intervals import date_runs, overlapping_pairs
-from sparkfold.operators.windows import totals_of_earlier
+from sparkfold.operators.windows import lower_medians, totals_of_earlier
 from sparkfold.plans import timelines
 from test_ratings_cases import write_movies_and_ratings
 
@@ -23,6 +23,14 @@ def test_totals_of_earlier_rows_with_ties_and_one_large_group(spark):
     assert got == sorted((k, t, v, len(earlier[k, t]), sum(earlier[k, t])) for k, t, v in rows)
 
 
+def test_lower_medians_with_ties_and_one_large_group(spark):
+    rows = [(1 if i % 4 else i, float(i * 7919 % 97)) for i in range(1001)]
+    table = spark.createDataFrame(rows, "k long, v double").repartition(5)
+    groups = {k: sorted(v for k2, v in rows if k2 == k) for k, _ in rows}
+    got = {r.k: (r.n, r.v) for r in lower_medians(table, ["k"], "v", partitions=16).collect()}
+    assert got == {k: (len(v), v[(len(v) + 1) // 2 - 1]) for k, v in groups.items()}
+
+
 def test_sittings_end_after_a_pause_of_thirty_minutes(spark):
     # One sitting crosses midnight; two ratings are exactly 30 minutes apart, two are a second less.
     day = 86400
