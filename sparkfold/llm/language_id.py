@@ -8,7 +8,6 @@ marked as rejected.
 
 from __future__ import annotations
 
-import re
 
 import pyarrow as pa
 import zstandard
@@ -28,7 +27,6 @@ LEVEL = 5
 #: Least lead over the next language, as a share of that language's bytes.
 LEAST_LEAD = 0.002
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def language_dictionaries(labelled: DataFrame, excerpts: int = EXCERPTS) -> dict[str, bytes]:
@@ -67,7 +65,7 @@ def compressors(dictionaries: dict[str, bytes]) -> dict[str, zstandard.ZstdCompr
 
 def classify(text: str | None, encoders: dict[str, zstandard.ZstdCompressor]) -> tuple:
     """(language, score, rejected) of one whole text."""
-    if not text or not encoders or not LETTER.search(text):
+    if not text or not encoders or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0, True
     data = text.lower().encode()
     pieces = [data[i:i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]

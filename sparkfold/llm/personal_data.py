@@ -48,6 +48,8 @@ FOR = {"email": "mail|contact|write|from|to", "ip": "ip|host|server|address|clie
 AGAINST = "version|isbn|order|invoice|article|part|serial|page"
 CONTEXT_CHARS, ACCEPTED, ROUNDS = 32, 0.9, 50
 LABELERS = ("pattern", "gazetteer", "context", "shape")
+# Columns used on the way; the names leave those of the caller alone.
+FOUND, BASE = "personal_data_found", "personal_data_base"
 SPANS = "array<struct<kind:int,start:int,end:int,base:boolean,votes:string>>"
 
 
@@ -111,7 +113,7 @@ def _candidates(text: Column, kind: str, pattern: str, full: bool) -> Column:
 
 
 def candidate_spans(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``found``, its candidates by kind and start, in place of ``text``."""
+    """``docs`` with :data:`FOUND`, its candidates by kind and start, in place of ``text``."""
     nothing = F.array().cast(SPANS)
     text = F.col("text")
     has_digit = text.rlike("[0-9]")
@@ -123,7 +125,7 @@ def candidate_spans(docs: DataFrame) -> DataFrame:
     for kind, pattern in LOOSE.items():
         columns.append(F.when(text.rlike(pattern), _candidates(text, kind, pattern, False))
                        .otherwise(nothing))
-    return docs.withColumn("found", F.array_sort(F.concat(*columns))).drop("text")
+    return docs.withColumn(FOUND, F.array_sort(F.concat(*columns))).drop("text")
 
 
 def estimate_truth(patterns: list[tuple[int, str, int]]) -> list[float]:
@@ -168,7 +170,7 @@ def train_classifier(candidates: DataFrame):
     Only counts per pattern of votes and per feature value reach the driver; both are
     bounded by the number of kinds, labelers and lengths.
     """
-    spans = candidates.select(F.explode("found").alias("span"))
+    spans = candidates.select(F.explode(FOUND).alias("span"))
     grouped = spans.groupBy(F.col("span.kind").alias("kind"), F.col("span.votes").alias("votes"),
                             F.concat_ws(" ", *_features(F.col("span"))).alias("features"))
     rows = grouped.agg(F.count("*").alias("n")).collect()
@@ -198,11 +200,11 @@ def mark_personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     candidates = stored(candidate_spans(docs.withColumn("text", text)), "personal-data")
     log_odds = train_classifier(candidates)
-    base = F.filter("found", lambda x: x["base"])
+    base = F.filter(FOUND, lambda x: x["base"])
     least = math.log(ACCEPTED / (1 - ACCEPTED))
 
     def accepted(x: Column) -> Column:
-        apart = ~F.exists(F.col("known"), lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
+        apart = ~F.exists(F.col(BASE), lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
         sure = log_odds(x) >= least if log_odds else F.lit(False)
         return x["base"] | (apart & (F.substring(x["votes"], 1, 1) == "1") & sure)
 
@@ -210,12 +212,12 @@ def mark_personal_data(docs: DataFrame) -> DataFrame:
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(
             ":", F.element_at(F.array(*map(F.lit, KINDS)), x["kind"] + 1), x["start"], x["end"])), ",")
 
-    marked = candidates.withColumn("known", base)
-    kinds = F.transform("known", lambda x: x["kind"])
+    marked = candidates.withColumn(BASE, base)
+    kinds = F.transform(BASE, lambda x: x["kind"])
     counts = {f"n_{kind}": F.size(kinds).cast("bigint") - F.size(F.array_remove(kinds, i))
               for i, kind in enumerate(KINDS)}
-    return marked.withColumns({**counts, "base_sha256": F.sha2(listed(F.col("known")), 256),
-                               "spans": listed(F.filter("found", accepted))}).drop("found", "known")
+    return marked.withColumns({**counts, "base_sha256": F.sha2(listed(F.col(BASE)), 256),
+                               "spans": listed(F.filter(FOUND, accepted))}).drop(FOUND, BASE)
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

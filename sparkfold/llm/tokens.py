@@ -32,7 +32,7 @@ from sparkfold.session import ship_package
 from sparkfold.sources.tables import read_table
 
 # Bytes of text after which a chunk takes no further document.
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 32_000_000
 # The symbols leave out those of contractions (') and of special tokens (< > | _).
 LETTER_BEFORE_SYMBOL = re.compile(rb"(?<=[A-Za-z])(?=[!-&(-/:;=?@\[-^`{}~])")
 SAMPLE = "it's  two\twords, 3 xé\n你好!"
@@ -56,7 +56,7 @@ def split_words(text: bytes) -> list[bytes]:
 
 
 def _ids(tokenizer, texts: list[str]) -> list[list[int]]:
-    return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def _id_type(tokenizer) -> type:
@@ -140,6 +140,8 @@ def encoded_words(words: DataFrame, definition: str) -> DataFrame:
     an Arrow batch ends between its rows).
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs a task on each core; threads of the tokenizer would only add memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = checked_tokenizer(definition)
         kind = _id_type(tokenizer)
         for batch in batches:
