@@ -33,6 +33,8 @@ from sparkfold.sources.tables import read_table
 
 # Bytes of text after which a chunk takes no further document.
 CHUNK_BYTES = 32_000_000
+# Words after which documents continue in a new row, to keep rows small.
+WORDS_PER_ROW = 50_000
 # The symbols leave out those of contractions (') and of special tokens (< > | _).
 LETTER_BEFORE_SYMBOL = re.compile(rb"(?<=[A-Za-z])(?=[!-&(-/:;=?@\[-^`{}~])")
 SAMPLE = "it's  two\twords, 3 xé\n你好!"
@@ -96,15 +98,15 @@ class _Chunk:
         return digest.intdigest() - 2 ** 63
 
 
-def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _Chunk]]:
-    """The documents of a task in chunks, each with its key."""
+def chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, _Chunk]]:
+    """The documents of a task in chunks of about ``size`` bytes, each with its key."""
     from pyspark import TaskContext
 
     partition, index, chunk = TaskContext.get().partitionId(), 0, _Chunk()
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"], batch["text"].cast(pa.binary()), strict=True):
             chunk.add(doc_id.as_py(), text.as_py() or b"")
-            if chunk.size >= CHUNK_BYTES:
+            if chunk.size >= size:
                 yield chunk.key(partition, index), chunk
                 index, chunk = index + 1, _Chunk()
     if chunk.ids:
@@ -114,23 +116,33 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _Chunk]]:
 def numbered_words(documents: DataFrame) -> DataFrame:
     """The distinct words of each chunk with their numbers: (chunk, number, word)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, chunk in chunks(batches):
+        for key, chunk in chunks(batches, CHUNK_BYTES):
             words = pa.array(chunk.numbers, pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_pydict({"chunk": pa.array(np.full(len(words), key)), "word": words,
-                                              "number": pa.array(range(len(words)), pa.int32())})
+            yield pa.RecordBatch.from_pydict({"chunk": pa.array(np.full(len(words), key)),
+                                              "number": pa.array(range(len(words)), pa.int32()), "word": words})
 
-    return documents.select("doc_id", "text").mapInArrow(run, "chunk long, word string, number int")
+    return documents.select("doc_id", "text").mapInArrow(run, "chunk long, number int, word string")
 
 
 def placed_documents(documents: DataFrame) -> DataFrame:
-    """Each document as the packed numbers of its words: (chunk, doc_id, places)."""
+    """Documents as the numbers of their words, several in a row: (chunk, doc_ids, sizes, places).
+
+    ``sizes`` counts the words of each document, whose numbers follow each other in ``places``.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, chunk in chunks(batches):
-            yield pa.RecordBatch.from_pydict({"chunk": pa.array(np.full(len(chunk.ids), key)),
-                                              "doc_id": pa.array(chunk.ids, pa.int64()),
-                                              "places": pa.array(map(_packed, chunk.places), pa.binary())})
+        for key, chunk in chunks(batches, CHUNK_BYTES):
+            sizes = np.array([len(places) for places in chunk.places])
+            # A new row starts where the words so far pass a multiple of the limit.
+            rows = np.flatnonzero(np.diff(np.cumsum(sizes) // WORDS_PER_ROW, prepend=-1))
+            spans = list(zip(rows, [*rows[1:], len(sizes)], strict=True))
+            yield pa.RecordBatch.from_pydict({
+                "chunk": pa.array(np.full(len(spans), key)),
+                "doc_ids": pa.array([chunk.ids[a:b] for a, b in spans], pa.list_(pa.int64())),
+                "sizes": pa.array([sizes[a:b] for a, b in spans], pa.list_(pa.int32())),
+                "places": pa.array([_packed(np.concatenate(chunk.places[a:b])) for a, b in spans], pa.binary())})
 
-    return documents.select("doc_id", "text").mapInArrow(run, "chunk long, doc_id long, places binary")
+    return documents.select("doc_id", "text").mapInArrow(
+        run, "chunk long, doc_ids array<long>, sizes array<int>, places binary")
 
 
 def encoded_words(words: DataFrame, definition: str) -> DataFrame:
@@ -170,13 +182,16 @@ def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
     ship_package(documents.sparkSession)
 
     def fill(texts: pa.Table, words: pa.Table) -> pa.Table:
-        if not texts.num_rows or (words.num_rows == 0) != all(
-                not len(_unpacked(places.as_py())) for places in texts["places"]):
+        sizes = texts["sizes"].combine_chunks().flatten().to_numpy()
+        if not texts.num_rows or (words.num_rows > 0) != sizes.any():
             raise RuntimeError("documents came in another order when read again; store them first")
         ids = words["ids"].combine_chunks().take(pa.array(np.argsort(words["number"].to_numpy())))
-        filled = [np.frombuffer(b"".join(ids.take(pa.array(_unpacked(places.as_py()))).to_pylist()), kind)
-                  for places in texts["places"]]
-        return pa.table({"doc_id": texts["doc_id"], "ids": pa.array(filled, pa.list_(pa.int32()))})
+        filled = []
+        for row_sizes, packed in zip(texts["sizes"], texts["places"], strict=True):
+            for places in np.split(_unpacked(packed.as_py()), np.cumsum(row_sizes.as_py())[:-1]):
+                filled.append(np.frombuffer(b"".join(ids.take(pa.array(places)).to_pylist()), kind))
+        return pa.table({"doc_id": texts["doc_ids"].combine_chunks().flatten(),
+                         "ids": pa.array(filled, pa.list_(pa.int32()))})
 
     return (placed_documents(documents).groupBy("chunk")
             .cogroup(encoded_words(numbered_words(documents), definition).groupBy("chunk"))
