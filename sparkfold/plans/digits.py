@@ -33,7 +33,7 @@ from sparkfold.operators.linalg import principal_components
 from sparkfold.operators.model_store import fitted_once
 from sparkfold.operators.ranking import top_k_per_group
 from sparkfold.sources import digits as src
-from sparkfold.session import cut_lineage, spread
+from sparkfold.session import cut_lineage, fresh_dir, spread
 from sparkfold.sources.tables import read_table, table_path
 
 PCA_DIMS = 50
@@ -291,6 +291,41 @@ def knn_misclassified(spark: SparkSession, data_dir: str, k: int = KNN_K,
                     "predicted_neighbor_id", "predicted_distance"))
 
 
+def audit_labels(images: DataFrame, k: int = KNN_K, d: int = PCA_DIMS) -> DataFrame:
+    """Training images whose label loses the vote of the ``k`` other images most like them.
+
+    ``images`` are projected images. Equal pixels under another id count as another
+    image. Returns image_id, label, suggested_label (the winner) and how many of the
+    neighbours hold either label.
+    """
+    train = split_of(images, "train")
+    # One neighbour more than needed, since an image may find itself.
+    found = exact_knn(train, train, k + 1, vector="features", dims=d)
+    neighbors = cut_lineage(top_k_per_group(found.where("neighbor_id != image_id"), ["image_id"],
+                                            [F.col("rank")], k))
+    return (neighbors.join(train.select("image_id", "label"), "image_id")
+            .join(majority_vote(neighbors).withColumnRenamed("prediction", "suggested_label"), "image_id")
+            .where("suggested_label != label")
+            .groupBy("image_id", "label", "suggested_label")
+            .agg(F.count_if(F.col("neighbor_label") == F.col("suggested_label")).alias("n_suggested"),
+                 F.count_if(F.col("neighbor_label") == F.col("label")).alias("n_own")))
+
+
+def digit_label_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      k: int = KNN_K, d: int = PCA_DIMS) -> DataFrame:
+    """Training images that are probably mislabelled, set aside for review.
+
+    The other valid training images are written as the table ``digit_train`` of
+    ``out_dir``, from which every digit job can be trained anew. It defaults to a new
+    folder in the shared one.
+    """
+    images = projected(spark, data_dir, d)
+    doubtful = cut_lineage(audit_labels(images, k, d))
+    (split_of(images, "train").join(doubtful, "image_id", "left_anti").select("image_id", "label", "pixels")
+     .write.parquet(table_path(out_dir or fresh_dir(spark, "audited-digits"), "digit_train")))
+    return doubtful
+
+
 def hash_buckets(images: DataFrame, d: int, tables: int = HASH_TABLES,
                  bucket_images: int = BUCKET_IMAGES, seed: int = 7) -> DataFrame:
     """Projected ``images`` once per hash table, with the ``bucket`` they fall into.

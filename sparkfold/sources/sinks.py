@@ -13,11 +13,15 @@ from sparkfold.session import cut_lineage
 def write_ordered_lines(df: DataFrame, line: Column | str, order_by: list, path: str) -> None:
     """Write one text file of ``line`` values in ``order_by`` order.
 
-    The sorted rows are stored first, so that the sort runs distributed and the
-    task that writes the file only copies ordered partitions into it.
+    The rows are sorted and numbered by all tasks and stored. The task that writes the
+    file puts them in the order of their numbers, whichever order it reads them in; that
+    sort spills to disk and finds long runs in order already.
     """
-    ordered = cut_lineage(df.orderBy(*order_by).select(F.col(line) if isinstance(line, str) else line))
-    ordered.coalesce(1).write.mode("overwrite").text(path)
+    value = F.col(line) if isinstance(line, str) else line
+    numbered = cut_lineage(df.orderBy(*order_by).select(
+        value.alias("value"), F.monotonically_increasing_id().alias("place")))
+    (numbered.coalesce(1).sortWithinPartitions("place").select("value")
+     .write.mode("overwrite").text(path))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -8,6 +8,8 @@ from pyspark.ml.feature import Binarizer
 
 from sparkfold.operators.model_store import fitted_once
 from sparkfold.plans import digits
+from sparkfold.session import shared_dir
+from sparkfold.sources.tables import read_table
 
 
 def train_matrix(spark, sf_dir):
@@ -172,3 +174,28 @@ def test_centroid_distances_match_numpy(spark, sf_dir):
         assert np.isclose(r.distance, np.linalg.norm(test[r.image_id] - means[r.centroid_label]))
     assert all(a.distance <= b.distance for a, b in zip(rows, rows[1:], strict=False) if a.rank < b.rank)
     assert np.mean([r.label == r.centroid_label for r in rows if r.rank == 1]) > 0.6
+
+
+def test_label_audit_matches_brute_force_and_leaves_a_training_table(spark, sf_dir):
+    images = [r for r in digits.pca_project(spark, sf_dir).collect() if r.split == "train"]
+    ids, labels = np.array([r.image_id for r in images]), np.array([r.label for r in images])
+    vectors = np.array([r.features for r in images])
+    expected = {}
+    for i, vector in enumerate(vectors):
+        order = np.lexsort((ids, np.round(np.linalg.norm(vectors - vector, axis=1), 7)))
+        votes = Counter(labels[order[order != i][:10]].tolist())
+        winner = votes.most_common(1)[0][0]  # of equal counts, the one met first
+        if winner != labels[i]:
+            expected[ids[i]] = (labels[i], winner, votes[winner], votes[labels[i]])
+    out = f"{shared_dir(spark)}/{uuid.uuid4().hex}"
+    found = digits.digit_label_audit(spark, sf_dir, out).collect()
+    assert {r.image_id: tuple(r)[1:] for r in found} == expected and expected
+    kept = digits.src.validate_digits(read_table(spark, out, "digit_train"), read_table(spark, sf_dir, "digit_test"))
+    assert {r.image_id for r in digits.split_of(kept, "train").select("image_id").collect()} == set(ids) - set(expected)
+
+
+def test_label_audit_finds_a_changed_label_among_copies(spark):
+    """Made-up images: more copies of one than there are votes, one of them under another label."""
+    rows = [("train", i, 3 if i == 40 else 1, [0.0, 0.0]) for i in range(41)]
+    images = spark.createDataFrame(rows, "split string, image_id long, label int, features array<double>")
+    assert [tuple(r) for r in digits.audit_labels(images, d=2).collect()] == [(40, 3, 1, 10, 0)]
