@@ -4,10 +4,10 @@ A turn is written as ``<|im_start|>role\\ntext<|im_end|>\\n``. Inside texts and
 backslash is doubled and ``<|`` becomes ``<\\|``, so a text can't forge a turn and is
 read back exactly.
 
-Windows follow from prefix sums of turn tokens. A window's own turns fill one stride
-of the sums; it begins with the system turn and with as much of the window before
-it as the history allows. Only assistant texts among its own turns are learned, so
-a repeated one counts once.
+Windows follow from prefix sums of turn tokens. A window's own turns are those that
+start in one stride of the sums; before them stand the chat's first system turn and the
+turns that lie in the last tokens before the window, as many as the history allows. Only
+assistant texts among its own turns are learned, so a repeated one counts once.
 """
 
 from __future__ import annotations
@@ -15,10 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkfold.llm.storage import stored
-
 START, END = "<|im_start|>", "<|im_end|>"
-#: Tokens of a window's own turns, and of repeated history. A turn is never split.
+#: Tokens in which a window's own turns start, and of repeated history. A turn is never
+#: split, so the last one can pass the end of the stride.
 STRIDE, HISTORY = 1536, 512
 #: Turns of one slice, whose sums are taken in one task however long the chat is.
 SLICE_TURNS = 10_000
@@ -41,26 +40,28 @@ def turn_tokens(text: Column) -> Column:
 
 
 def _placed_turns(chats: DataFrame) -> DataFrame:
-    """Turns with ``before``, the tokens of their chat's earlier turns.
+    """Turns with ``before``, the tokens of their chat's earlier turns, and ``total``, those of all.
 
-    Sums are taken within slices of a chat and then carried from slice to slice, so
-    no task has to hold a long chat.
+    ``systems`` counts the system turns up to and with this one. Sums are taken within slices
+    of a chat and then carried from slice to slice, so no task has to hold a long chat.
     """
     text = F.coalesce("text", F.lit(""))
-    turns = stored(chats.select(
+    turns = chats.select(
         F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("chat"), "conv_id",
         F.coalesce("turn", F.lit(-1)).cast("bigint").alias("turn"),
-        F.coalesce("role", F.lit("")).alias("role"), text.alias("text"),
-        turn_tokens(text).alias("tokens")).withColumn(
-        "slice", F.floor(F.col("turn") / SLICE_TURNS)), "chat-turns")
-    earlier = Window.partitionBy("chat").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = turns.groupBy("chat", "slice").agg(F.sum("tokens").alias("held")).select(
-        "chat", "slice", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("base"))
+        F.coalesce("role", F.lit("")).alias("role"), text.alias("text"), turn_tokens(text).alias("tokens")
+    ).withColumns({"slice": F.floor(F.col("turn") / SLICE_TURNS), "system": (F.col("role") == "system").cast("int")})
+    chat = Window.partitionBy("chat")
+    earlier = chat.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = turns.groupBy("chat", "slice").agg(F.sum("tokens").alias("held"), F.sum("system").alias("n")).select(
+        "chat", "slice", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("base"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base_systems"), F.sum("held").over(chat).alias("total"))
     upto = (Window.partitionBy("chat", "slice").orderBy("turn", "role", "text")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return turns.withColumn("upto", F.sum("tokens").over(upto)).join(slices, ["chat", "slice"]).select(
-        "chat", "conv_id", "role", "text", "tokens",
-        (F.col("base") + F.col("upto") - F.col("tokens")).alias("before"))
+    return turns.withColumns({"upto": F.sum("tokens").over(upto), "n": F.sum("system").over(upto)}).join(
+        slices, ["chat", "slice"]).select(
+            "chat", "conv_id", "role", "text", "total", (F.col("base_systems") + F.col("n")).alias("systems"),
+            (F.col("base") + F.col("upto") - F.col("tokens")).alias("before"))
 
 
 def format_chats(chats: DataFrame, stride: int = STRIDE, history: int = HISTORY) -> DataFrame:
@@ -69,29 +70,30 @@ def format_chats(chats: DataFrame, stride: int = STRIDE, history: int = HISTORY)
     Returns conv_id, place (orders a chat's windows), text, own_from (where the
     window's own turns start in text) and learned, the ranges of text to learn from,
     in code points, ends exclusive. Null roles and texts count as empty, a null turn
-    comes first, repeated rows are turns of their own. A turn longer than ``stride``
-    has a window of its own.
+    comes first, repeated rows are turns of their own. The ``chats`` are read twice.
     """
-    turns = stored(_placed_turns(chats).withColumns({
-        "low": F.floor(F.col("before") / stride),
-        "high": F.floor((F.col("before") + F.col("tokens") - 1) / stride)}), "placed-turns")
-    windows = turns.groupBy("chat", "low", "high").agg(
-        F.min("before").alias("place"), F.max(F.col("before") + F.col("tokens")).alias("end"))
-    turn = F.struct("before", "role", "text")
-    own = turns.join(windows, ["chat", "low", "high"])
-    # a window is known by the sum it starts at, which is where the one before it ends
-    repeated = own.where((F.col("end") - F.col("before") <= history) & (F.col("role") != "system"))
-    system = turns.where("role = 'system'").groupBy("chat").agg(F.min(turn).alias("turn"))
-    kept = windows.join(system, "chat").where("place > turn.before")
-    parts = (own.select("chat", "conv_id", "place", F.lit(2).alias("part"), turn.alias("turn"))
-             .unionByName(repeated.select("chat", "conv_id", F.col("end").alias("place"),
-                                          F.lit(1).alias("part"), turn.alias("turn")))
-             .unionByName(kept.select("chat", F.lit(None).cast(chats.schema["conv_id"].dataType)
-                                      .alias("conv_id"), "place", F.lit(0).alias("part"), "turn")))
-    gathered = parts.groupBy("chat", "place").agg(
-        F.max("conv_id").alias("conv_id"), F.max("part").alias("last"),
-        F.array_sort(F.collect_list(F.struct("part", "turn"))).alias("turns")).where("last = 2")
-    return gathered.select("conv_id", "place", _render(F.col("turns")).alias("made")).select(
+    def later(last_token: Column) -> Column:
+        """The windows after a turn's own, up to the one that ``last_token`` lies in."""
+        last = F.floor(last_token / stride)
+        return F.when(last > F.col("place"), F.sequence(F.col("place") + 1, last))
+
+    def sent(part: int, places: Column) -> Column:
+        return F.transform(F.coalesce(places, F.array().cast("array<bigint>")),
+                           lambda place: F.struct(F.lit(part).alias("part"), place.alias("place")))
+
+    system = F.col("role") == "system"
+    copies = F.concat(
+        sent(2, F.array("place")),
+        sent(1, F.when(~system, later(F.col("before") + history))),
+        sent(0, F.when(system & (F.col("systems") == 1), later(F.col("total") - 1))))
+    parts = (_placed_turns(chats).withColumn("place", F.floor(F.col("before") / stride))
+             .select("chat", "conv_id", F.struct("before", "role", "text").alias("turn"), F.explode(copies).alias("to")))
+    gathered = parts.groupBy("chat", "to.place").agg(
+        F.max("conv_id").alias("conv_id"), F.min(F.when(F.col("to.part") == 2, F.col("turn.before"))).alias("start"),
+        F.array_sort(F.collect_list(F.struct("to.part", "turn"))).alias("turns")).where("start is not null")
+    # Where a window starts is known only now, and with it how far its history reaches back.
+    turns = F.filter("turns", lambda t: (t["part"] != 1) | (t["turn"]["before"] >= F.col("start") - history))
+    return gathered.select("conv_id", "place", _render(turns).alias("made")).select(
         "conv_id", "place", F.array_join("made.pieces", "").alias("text"), "made.own_from", "made.learned")
 
 

@@ -1,15 +1,19 @@
 """Secrets in texts: known formats, and strings that compression finds novel.
 
-Known formats are found by pattern. Beyond them, a string that stands next to a
-word such as ``key`` or ``auth`` is a candidate. It is compressed after the text
-around it, with a dictionary of common identifiers: names and prose then cost
-few further bytes, while keys stay as long as they are, and are reported.
+Known formats are found by pattern. Beyond them, the body of a private key, the
+password in an address, and a string that stands near a word such as ``key`` or
+``auth`` are candidates. Each is compressed after the text around it, with a
+dictionary of common identifiers: names and prose then cost few further bytes,
+while keys stay as long as they are, and are reported.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
+from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,9 +33,21 @@ FORMATS = (
 )
 #: Linear-time patterns that a text must match before the ones above are tried.
 HINTS = (f"(?i){ASSIGNED[0]}[A-Za-z0-9+/_.=-]", "AKIA[A-Z0-9]{16}", "[0-9a-f]{24}")
-SENSITIVE = r"(?i:(?:key|auth|bearer|credential|private|pwd|pass|secret|token|signature)[a-z_]{0,12})"
-CANDIDATE = re.compile(SENSITIVE + r"[^A-Za-z0-9]{1,6}([A-Za-z0-9+/_-]{16,}={0,2})", re.ASCII)
-CANDIDATE_HINT = r"(?i)" + SENSITIVE.replace("?i:", "?:") + r"[^A-Za-z0-9]{1,6}[A-Za-z0-9+/_-]{16}"
+SENSITIVE = r"(?:key|auth|bearer|credential|private|pwd|pass|secret|token|signature)[a-z0-9_]{0,12}"
+#: What may stand between a sensitive name and its value: signs, and a type or up to two words.
+SIGNS = r"(?:\\[nrt]|[^A-Za-z0-9]){1,6}?"
+BETWEEN = SIGNS + r"(?:[A-Za-z]{1,12}" + SIGNS + "){0,2}?"
+LINE_END = r"(?:\s|\\[rn])*+"
+#: Strings to measure, each with the value as group 1. Whole key blocks come first.
+CANDIDATES = (
+    re.compile(r"PRIVATE KEY(?: BLOCK)?-----(?:" + LINE_END + r"[A-Za-z-]++: [^\n\\]*+)*+" + LINE_END
+               + r"((?:" + LINE_END + r"[A-Za-z0-9+/]{24,}+={0,2}+)++"
+               + r"(?:" + LINE_END + r"=?[A-Za-z0-9+/]{1,23}+={0,2}+(?=" + LINE_END + r"(?:=|-----END)))*+)", re.ASCII),
+    re.compile(r"://[^\s:/@]*+:([^\s:/@]{8,}+)@"),
+    re.compile(f"(?i:{SENSITIVE}){BETWEEN}"
+               r"([A-Za-z0-9+/_-]{16,}={0,2}(?:\.[A-Za-z0-9+/_-]{10,}={0,2})*)", re.ASCII),
+)
+CANDIDATE_HINT = f"(?i){SENSITIVE}{BETWEEN}[A-Za-z0-9+/_-]{{16}}|PRIVATE KEY[ A-Z]*-----|://[^\\s:/@]*:[^\\s:/@]{{8}}"
 #: Names that code often holds next to sensitive words.
 IDENTIFIERS = b"""access_token refresh_token api_key secret_key private_key public_key client_secret
 client_id username password authorization bearer credentials signature session_id environment
@@ -56,19 +72,24 @@ def novelty(text: str, start: int, end: int, encoder: zstandard.ZstdCompressor)
     return (len(encoder.compress(around + own)) - len(encoder.compress(around))) / len(own)
 
 
+def outside(spans: list[tuple[int, int, int]], found: Iterator[re.Match]) -> Iterator[re.Match]:
+    """The matches whose group 1 lies in none of the ``spans`` (start, kind, end)."""
+    spans = sorted(spans)
+    starts = [start for start, *_ in spans]
+    reach = [0, *accumulate((end for *_, end in spans), max)]
+    return (match for match in found if reach[bisect_right(starts, match.start(1))] < match.end(1))
+
+
 def find_secrets(text: str, tried: tuple[bool, ...], encoder) -> list[tuple[int, int, int]]:
     """(start, place of the kind, end) of every span, ``novel`` after the known formats."""
     spans = [(found.start(), place, found.end())
              for place, (_, pattern, group, least) in enumerate(FORMATS) if tried[place]
              for found in pattern.finditer(text) if len(found[group]) >= least]
     if tried[-1]:
-        known = [(start, end) for start, _, end in spans]
-        for found in CANDIDATE.finditer(text):
-            start, end = found.span(1)
-            mixed = re.search("[0-9]", found[1]) and re.search("[A-Za-z]", found[1])
-            if (mixed and not any(a < end and start < b for a, b in known)
-                    and novelty(text, start, end, encoder) >= LEAST_NOVELTY):
-                spans.append((start, len(FORMATS), end))
+        for pattern in CANDIDATES:
+            spans += [(found.start(1), len(FORMATS), found.end(1)) for found in outside(spans, pattern.finditer(text))
+                      if re.search("[0-9]", found[1]) and re.search("[A-Za-z]", found[1])
+                      and novelty(text, *found.span(1), encoder) >= LEAST_NOVELTY]
     return sorted(spans)
 
 
