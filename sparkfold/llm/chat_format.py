@@ -87,7 +87,8 @@ def format_chats(chats: DataFrame, stride: int = STRIDE, history: int = HISTORY)
         sent(1, F.when(~system, later(F.col("before") + history))),
         sent(0, F.when(system & (F.col("systems") == 1), later(F.col("total") - 1))))
     parts = (_placed_turns(chats).withColumn("place", F.floor(F.col("before") / stride))
-             .select("chat", "conv_id", F.struct("before", "role", "text").alias("turn"), F.explode(copies).alias("to")))
+             .select("chat", "conv_id", F.struct("before", "role", "text").alias("turn"),
+                     F.explode(copies).alias("to")))
     gathered = parts.groupBy("chat", "to.place").agg(
         F.max("conv_id").alias("conv_id"), F.min(F.when(F.col("to.part") == 2, F.col("turn.before"))).alias("start"),
         F.array_sort(F.collect_list(F.struct("to.part", "turn"))).alias("turns")).where("start is not null")
