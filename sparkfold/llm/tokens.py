@@ -2,10 +2,11 @@
 
 A corpus repeats its words, so each distinct word is encoded once. Documents are gathered into
 chunks of bounded size. A chunk numbers its own words, and each document becomes the sequence of
-those numbers. The words of all chunks come together sorted, equal ones next to each other, and
-are encoded; every chunk then gets the ids of its words back and puts them in the places that
-the sequences name. So a word crosses the network once for each chunk, not once for each time
-that it occurs.
+those numbers. Words are dealt into buckets by their hash: a bucket takes from every chunk one
+packed list of words, encodes equal ones once, and gives each chunk the ids of its list back, to
+be put in the places that the sequences name. So a word crosses the network once for each chunk,
+not once for each time that it occurs. The number of buckets grows with the corpus, so the
+words of one take no more memory in a larger one.
 
 Words are what stands between ASCII white space, cut again where a symbol follows a letter. The
 tokenizer must give a text the tokens of its words one after the other, as those do that drop
@@ -16,8 +17,10 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +35,21 @@ from sparkfold.session import ship_package
 from sparkfold.sources.tables import read_table
 
 # Bytes of text after which a chunk takes no further document.
-CHUNK_BYTES = 32_000_000
+CHUNK_BYTES = 8_000_000
+# Bytes of text for each bucket of words.
+BUCKET_BYTES = 32_000_000
 # Words after which documents continue in a new row, to keep rows small.
 WORDS_PER_ROW = 50_000
+# Words that the tokenizer takes at once; its results are large objects.
+WORDS_AT_ONCE = 10_000
+# Documents decoded at once, since decoded texts are larger than their ids.
+DOCUMENTS_AT_ONCE = 1000
 # The symbols leave out those of contractions (') and of special tokens (< > | _).
 LETTER_BEFORE_SYMBOL = re.compile(rb"(?<=[A-Za-z])(?=[!-&(-/:;=?@\[-^`{}~])")
 SAMPLE = "it's  two\twords, 3 xé\n你好!"
 
 
+@lru_cache(maxsize=1)
 def checked_tokenizer(definition: str):
     """The tokenizer that the JSON text ``definition`` describes, without padding or truncation."""
     from tokenizers import Tokenizer
@@ -66,14 +76,14 @@ def _id_type(tokenizer) -> type:
     return np.uint16 if tokenizer.get_vocab_size(with_added_tokens=True) <= 2 ** 16 else np.uint32
 
 
-def _packed(places: np.ndarray) -> bytes:
-    """Whole numbers of 32 bits, compressed with bytes of equal weight side by side."""
-    return zstandard.compress(places.view(np.uint8).reshape(-1, 4).T.tobytes())
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed with bytes of equal weight side by side."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes())
 
 
-def _unpacked(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return planes.T.copy().view(np.uint32).ravel()
+def _unpacked(packed: bytes, kind: type = np.uint32) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return planes.T.copy().view(kind).ravel()
 
 
 class _Chunk:
@@ -113,15 +123,29 @@ def chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int,
         yield chunk.key(partition, index), chunk
 
 
-def numbered_words(documents: DataFrame) -> DataFrame:
-    """The distinct words of each chunk with their numbers: (chunk, number, word)."""
+def bucketed_words(documents: DataFrame) -> DataFrame:
+    """The distinct words of each chunk by bucket: (chunk, bucket, gaps, words).
+
+    ``words`` is a packed list in the order of the words' numbers, and ``gaps`` holds the
+    differences between those.
+    """
+    total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = total // BUCKET_BYTES + 1
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, chunk in chunks(batches, CHUNK_BYTES):
-            words = pa.array(chunk.numbers, pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_pydict({"chunk": pa.array(np.full(len(words), key)),
-                                              "number": pa.array(range(len(words)), pa.int32()), "word": words})
+            words = np.array([*chunk.numbers, None], object)[:-1]
+            bucket = np.fromiter((zlib.crc32(word) % buckets for word in words), np.int64, len(words))
+            order = np.argsort(bucket, kind="stable")
+            used, starts = np.unique(bucket[order], return_index=True)
+            lists = np.split(order, starts[1:]) if len(used) else []
+            yield pa.RecordBatch.from_pydict({
+                "chunk": pa.array(np.full(len(used), key)), "bucket": pa.array(used),
+                "gaps": pa.array([_packed(np.diff(numbers, prepend=0).astype(np.uint32)) for numbers in lists],
+                                 pa.binary()),
+                "words": pa.array([zstandard.compress(b" ".join(words[numbers])) for numbers in lists], pa.binary())})
 
-    return documents.select("doc_id", "text").mapInArrow(run, "chunk long, number int, word string")
+    return documents.select("doc_id", "text").mapInArrow(run, "chunk long, bucket long, gaps binary, words binary")
 
 
 def placed_documents(documents: DataFrame) -> DataFrame:
@@ -146,25 +170,48 @@ def placed_documents(documents: DataFrame) -> DataFrame:
 
 
 def encoded_words(words: DataFrame, definition: str) -> DataFrame:
-    """``words`` with the token ``ids`` of each word, packed as bytes, instead of the word.
-
-    Equal words are brought together and sorted, so each is encoded once (again only where
-    an Arrow batch ends between its rows).
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``words`` with packed token ``ids``, and how many each word has in ``sizes``, instead of the words."""
+    def run(bucket: pa.Table) -> pa.Table:
         # Spark runs a task on each core; threads of the tokenizer would only add memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = checked_tokenizer(definition)
         kind = _id_type(tokenizer)
-        for batch in batches:
-            distinct = batch["word"].dictionary_encode()
-            ids = pa.array([np.array(word, kind).tobytes()
-                            for word in _ids(tokenizer, distinct.dictionary.to_pylist())], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["chunk"], batch["number"], ids.take(distinct.indices)],
-                                             names=["chunk", "number", "ids"])
-
-    return (words.repartition("word").sortWithinPartitions("word")
-            .mapInArrow(run, "chunk long, number int, ids binary"))
+        width = np.dtype(kind).itemsize
+        lists = [zstandard.decompress(packed.as_py()).split(b" ") for packed in bucket["words"]]
+        known = dict.fromkeys(word for words in lists for word in words)
+        distinct = list(known)
+        for at in range(0, len(distinct), WORDS_AT_ONCE):
+            part = distinct[at:at + WORDS_AT_ONCE]
+            ids = _ids(tokenizer, [word.decode() for word in part])
+            known.update(zip(part, (np.array(word, kind).tobytes() for word in ids), strict=True))
+        found = [[known[word] for word in words] for words in lists]
+        return pa.table({
+            "chunk": bucket["chunk"], "gaps": bucket["gaps"],
+            "sizes": pa.array([_packed(np.array([len(ids) for ids in row], np.uint32) // width) for row in found],
+                              pa.binary()),
+            "ids": pa.array([_packed(np.frombuffer(b"".join(row), kind)) for row in found], pa.binary())})
+
+    return words.groupBy("bucket").applyInArrow(run, "chunk long, gaps binary, sizes binary, ids binary")
+
+
+class _WordIds:
+    """The token ids of a chunk's words, found by the words' numbers."""
+
+    def __init__(self, words: pa.Table, kind: type):
+        def column(name: str, kind: type = np.uint32) -> list[np.ndarray]:
+            return [_unpacked(packed.as_py(), kind) for packed in words[name]]
+
+        numbers = np.concatenate([np.cumsum(gaps, dtype=np.int64) for gaps in column("gaps")])
+        sizes = np.concatenate(column("sizes")).astype(np.int64)
+        self.ids = np.concatenate(column("ids", kind))
+        self.sizes, self.starts = np.empty_like(sizes), np.empty_like(sizes)
+        self.sizes[numbers], self.starts[numbers] = sizes, np.cumsum(sizes) - sizes
+
+    def of(self, places: np.ndarray) -> np.ndarray:
+        """The ids of the words with these numbers, one word's after the other's."""
+        sizes = self.sizes[places]
+        shift = self.starts[places] - (np.cumsum(sizes) - sizes)
+        return self.ids[np.repeat(shift, sizes) + np.arange(sizes.sum())]
 
 
 def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
@@ -175,7 +222,7 @@ def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
     Special tokens written out in a text count as such, and none are added. Rows with the
     same doc_id stay separate rows.
 
-    The documents are read twice and must come in the same order both times, as those of a
+    The documents are read again and must come in the same order each time, as those of a
     stored table do. Otherwise the job fails; it does not mix up words.
     """
     kind = _id_type(checked_tokenizer(definition))
@@ -185,16 +232,17 @@ def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
         sizes = texts["sizes"].combine_chunks().flatten().to_numpy()
         if not texts.num_rows or (words.num_rows > 0) != sizes.any():
             raise RuntimeError("documents came in another order when read again; store them first")
-        ids = words["ids"].combine_chunks().take(pa.array(np.argsort(words["number"].to_numpy())))
-        filled = []
-        for row_sizes, packed in zip(texts["sizes"], texts["places"], strict=True):
-            for places in np.split(_unpacked(packed.as_py()), np.cumsum(row_sizes.as_py())[:-1]):
-                filled.append(np.frombuffer(b"".join(ids.take(pa.array(places)).to_pylist()), kind))
+        filled = [np.empty(0, kind)] * len(sizes)
+        if words.num_rows:
+            known = _WordIds(words, kind)
+            filled = [known.of(places) for row_sizes, packed in zip(texts["sizes"], texts["places"], strict=True)
+                      for places in np.split(_unpacked(packed.as_py()), np.cumsum(row_sizes.as_py())[:-1])]
+        ends = np.cumsum([0, *map(len, filled)]).astype(np.int32)
         return pa.table({"doc_id": texts["doc_ids"].combine_chunks().flatten(),
-                         "ids": pa.array(filled, pa.list_(pa.int32()))})
+                         "ids": pa.ListArray.from_arrays(ends, pa.array(np.concatenate(filled).astype(np.int32)))})
 
     return (placed_documents(documents).groupBy("chunk")
-            .cogroup(encoded_words(numbered_words(documents), definition).groupBy("chunk"))
+            .cogroup(encoded_words(bucketed_words(documents), definition).groupBy("chunk"))
             .applyInArrow(fill, "doc_id long, ids array<int>"))
 
 
@@ -222,7 +270,7 @@ def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
         return [pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), found),
                                pa.scalar(" ", pa.large_string()))]
 
-    return extend(encoded, "decoded string", decode)
+    return extend(encoded, "decoded string", decode, DOCUMENTS_AT_ONCE)
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -33,6 +33,9 @@ def plain(tokenizer, text):
 
 def test_odd_texts_equal_the_library(spark, definition, tokenizer, monkeypatch):
     monkeypatch.setattr("sparkfold.llm.tokens.CHUNK_BYTES", 100)
+    monkeypatch.setattr("sparkfold.llm.tokens.BUCKET_BYTES", 50_000)
+    monkeypatch.setattr("sparkfold.llm.tokens.WORDS_AT_ONCE", 2)
+    monkeypatch.setattr("sparkfold.llm.tokens.DOCUMENTS_AT_ONCE", 3)
     monkeypatch.setattr("sparkfold.llm.tokens.WORDS_PER_ROW", 3)
     rows = [(i, text, "extra", 1) for i, text in enumerate(ODD_TEXTS)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, words string, chunk int")
