@@ -2,8 +2,8 @@
 
 Lines are read as a parquet file stream.  Cross-batch state lives in Spark's
 state store, keyed so that every group is small: a record's content key for
-de-duplication, a (country, video) pair for alerts, a counted
-record for daily counts.  Equal records are recognised by a SHA-256 digest of their 18
+de-duplication, a (country, video) pair for alerts, a video's day in a
+country for daily counts.  Equal records are recognised by a SHA-256 digest of their 18
 field values, so state holds a fixed-size key instead of the record text.
 """
 
@@ -49,11 +49,11 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("pct", T.DoubleType()),
     T.StructField("alert_at", T.TimestampNTZType()),
 ])
-COUNTED_SCHEMA = T.StructType([
+DAY_COUNTS_SCHEMA = T.StructType([
     T.StructField("country", T.StringType()),
     T.StructField("trending_date", T.DateType()),
-    T.StructField("video_id", T.StringType()),
-    T.StructField("record_key", T.StringType()),
+    T.StructField("n_videos", T.LongType()),
+    T.StructField("n_records", T.LongType()),
 ])
 SPREAD_SCHEMA = T.StructType([
     T.StructField("video_id", T.StringType()),
@@ -191,39 +191,70 @@ def stream_viral_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- daily counts
 
 
-def counted_records(lines: DataFrame) -> DataFrame:
-    """Stream of the distinct records that count for their country and day, each once.
+def timely_records(lines: DataFrame) -> DataFrame:
+    """Records that land before midnight starting the third day after their trending date.
 
-    A record counts only when it lands before midnight starting the third day
-    after its trending date. State is one small key per counted record, so a busy
-    day is spread over all tasks; without a watermark no record that is on time
-    can be dropped, whatever else arrived in the same moment.
+    Records of one moment may be spread over batches, so the watermark stays a day behind
+    the newest arrival: no record that is on time is dropped.
     """
     limit = F.date_add("trending_date", LATENESS_DAYS).cast("timestamp_ntz")
     return (keyed_records(lines)
             .where(F.col("trending_date").isNotNull() & (F.col("ingested_at") < limit))
-            .select("country", "trending_date", "video_id", "record_key")
-            .dropDuplicates(["country", "trending_date", "video_id", "record_key"]))
+            .select("country", "video_id", F.unix_date("trending_date").alias("day"), "record_key",
+                    F.col("ingested_at").cast("timestamp").alias("ingested_at"))
+            .withWatermark("ingested_at", "1 day"))
+
+
+def _new_records(key, frames: Iterator[pd.DataFrame], state: GroupState):
+    """What a batch adds to a day's counts by the records of one video in one country.
+
+    The state holds the digests of the records counted so far. It goes once the watermark
+    has passed the last moment at which another record would be on time.
+    """
+    if state.hasTimedOut:
+        state.remove()
+        return
+    known = set(state.get[0]) if state.exists else set()
+    new = set().union(*(frame["record_key"] for frame in frames)) - known
+    country, day = key[0], int(key[1])
+    state.update((sorted(known | new),))
+    state.setTimeoutTimestamp((day + LATENESS_DAYS) * DAY_MS)
+    if new:
+        date = datetime.date(1970, 1, 1) + datetime.timedelta(day)
+        yield pd.DataFrame([(country, date, int(not known), len(new))], columns=DAY_COUNTS_SCHEMA.names)
+
+
+def _by_day(added: DataFrame) -> DataFrame:
+    return added.groupBy("country", "trending_date").agg(
+        F.sum("n_videos").alias("n_videos"), F.sum("n_records").alias("n_records"))
 
 
 def run_daily_country_counts(spark: SparkSession, source: str, out_dir: str,
                              files_per_batch: int | None = None) -> None:
+    """Add each batch's new videos and records to the counts of their country and day.
+
+    State is kept for each video of a day, so a busy day is spread over all tasks.
+    """
     lines = read_stream(spark, source, src.LINE_SCHEMA, files_per_batch)
-    run_until_drained(counted_records(lines), f"{out_dir}/counted", f"{out_dir}/_ckpt")
+    added = (timely_records(lines).groupBy("country", "day", "video_id")
+             .applyInPandasWithState(_new_records, DAY_COUNTS_SCHEMA, "record_keys array<string>",
+                                     "append", GroupStateTimeout.EventTimeTimeout))
+    run_until_drained(added, f"{out_dir}/counts", f"{out_dir}/_ckpt", transform=_by_day)
 
 
 def day_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Distinct videos and records per country and trending day, over all batches so far."""
-    return (read_all_batches(spark, f"{out_dir}/counted", COUNTED_SCHEMA)
-            .groupBy("country", "trending_date")
-            .agg(F.count_distinct("video_id").alias("n_videos"),
-                 F.count("*").alias("n_records")))
+    """Distinct videos and records per country and trending day, over all batches so far.
+
+    A batch has stored one row for each day that it added to.
+    """
+    return _by_day(read_all_batches(spark, f"{out_dir}/counts", DAY_COUNTS_SCHEMA))
 
 
 def stream_daily_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the per-day count stream over the trending lines; return the final counts."""
     out = fresh_dir(spark, "daily_counts")
-    run_daily_country_counts(spark, table_source(data_dir, "trending_lines"), out)
+    # The table's files are not in order of arrival, so they are taken as one batch.
+    run_daily_country_counts(spark, table_source(data_dir, "trending_lines"), out, files_per_batch=2 ** 31 - 1)
     return day_counts_table(spark, out)
 
 

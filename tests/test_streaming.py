@@ -115,6 +115,8 @@ def test_viral_alerts_match_first_two_arrivals(spark, sf_dir, arrival_files):
 def test_daily_counts_match_batch_definition(spark, sf_dir, arrival_files):
     files, source = arrival_files
     out = fresh_dir(spark, "test_counts")
+    feed(files, source, 3)
+    st.run_daily_country_counts(spark, source, out, files_per_batch=1)
     feed(files, source, len(files))
     st.run_daily_country_counts(spark, source, out, files_per_batch=1)
     recs = st.keyed_records(batch_trending.lines_of(spark, sf_dir))
@@ -124,6 +126,9 @@ def test_daily_counts_match_batch_definition(spark, sf_dir, arrival_files):
         F.count_distinct("video_id").alias("n_videos"),
         F.count_distinct("record_key").alias("n_records"))
     same(st.day_counts_table(spark, out), expected)
+    # days past the lateness limit leave the state
+    held = spark.read.format("statestore").load(f"{out}/_ckpt").count()
+    assert 0 < held < expected.agg(F.sum("n_videos")).first()[0] / 4
 
 
 def test_latest_ratings_and_genre_averages_stream(spark, sf_dir, rating_files):
