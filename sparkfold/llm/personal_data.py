@@ -47,6 +47,7 @@ FOR = {"email": "mail|contact|write|from|to", "ip": "ip|host|server|address|clie
        "card": "card|visa|credit|debit|payment", "phone": "phone|call|tel|mobile|fax|contact"}
 AGAINST = "version|isbn|order|invoice|article|part|serial|page"
 CONTEXT_CHARS, ACCEPTED, ROUNDS = 32, 0.9, 50
+BLOCK_SPANS = 256
 LABELERS = ("pattern", "gazetteer", "context", "shape")
 # Columns used on the way; the names leave those of the caller alone.
 FOUND, BASE = "personal_data_found", "personal_data_base"
@@ -54,19 +55,40 @@ SPANS = "array<struct<kind:int,start:int,end:int,base:boolean,votes:string>>"
 
 
 def find_spans(text: Column, pattern: str) -> Column:
-    """Leftmost matches that do not overlap, as an array of (start, value), in code points."""
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("before"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    start = F.struct(F.lit(0).alias("at"),
-                     F.array().cast("array<struct<start:int,value:string>>").alias("spans"))
+    """Leftmost matches that do not overlap, as an array of (start, value, before), in code points.
+
+    ``before`` holds the last characters in front of the match. An array that grows is copied
+    at each step, so spans are gathered in blocks: a text may hold very many.
+    """
+    empty = F.array().cast("array<struct<start:int,value:string,before:string>>")
 
     def add(done: Column, pair: Column) -> Column:
-        at = done["at"] + F.length(pair["before"])
-        span = F.struct(at.alias("start"), pair["value"].alias("value"))
+        at, before = done["at"] + F.length(pair["piece"]), _latest(F.concat(done["before"], pair["piece"]))
+        span = F.struct(at.alias("start"), pair["value"].alias("value"), before.alias("before"))
         return F.when(pair["value"].isNull(), done).otherwise(F.struct(
-            (at + F.length(pair["value"])).alias("at"), F.concat(done["spans"], F.array(span)).alias("spans")))
+            (at + F.length(pair["value"])).alias("at"),
+            _latest(F.concat(done["before"], pair["piece"], pair["value"])).alias("before"),
+            F.concat(done["spans"], F.array(span)).alias("spans")))
+
+    def in_blocks(pairs: Column) -> Column:
+        def add_block(done: Column, first: Column) -> Column:
+            start = F.struct(done["at"].alias("at"), done["before"].alias("before"), empty.alias("spans"))
+            return F.aggregate(F.slice(pairs, first, F.lit(BLOCK_SPANS)), start, add, lambda block: F.struct(
+                block["at"].alias("at"), block["before"].alias("before"),
+                F.concat(done["blocks"], F.array(block["spans"])).alias("blocks")))
+
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array(empty).alias("blocks"))
+        firsts = F.sequence(F.lit(1), F.size(pairs), F.lit(BLOCK_SPANS))
+        return F.flatten(F.aggregate(firsts, start, add_block)["blocks"])
+
+    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("piece"),
+                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    # as an argument, the list of pairs is computed once and not for each block
+    return F.transform(F.array(pairs), in_blocks)[0]
+
 
-    return F.aggregate(pairs, start, add)["spans"]
+def _latest(text: Column) -> Column:
+    return F.right(text, F.lit(CONTEXT_CHARS))
 
 
 def _digits(value: Column) -> Column:
@@ -96,8 +118,7 @@ def _candidates(text: Column, kind: str, pattern: str, full: bool) -> Column:
     """Spans of one pattern with the labelers' votes: 1 for, 0 against, 2 no opinion."""
     def describe(span: Column) -> Column:
         value, start = span["value"], span["start"]
-        before = F.lower(F.substring(text, F.greatest(F.lit(1), start + 1 - CONTEXT_CHARS),
-                                     F.least(start, F.lit(CONTEXT_CHARS))))
+        before = F.lower(span["before"])
         context = (F.when(before.rlike(rf"\b({AGAINST})\b"), 0)
                    .when(before.rlike(rf"\b({FOR[kind]})\b"), 1).otherwise(2))
         known = F.when(_digits(value) == "" if kind != "email" else F.lit(False), 2).when(
@@ -206,7 +227,7 @@ def mark_personal_data(docs: DataFrame) -> DataFrame:
     def accepted(x: Column) -> Column:
         apart = ~F.exists(F.col(BASE), lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
         sure = log_odds(x) >= least if log_odds else F.lit(False)
-        return x["base"] | (apart & (F.substring(x["votes"], 1, 1) == "1") & sure)
+        return x["base"] | ((F.substring(x["votes"], 1, 1) == "1") & sure & apart)
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(
