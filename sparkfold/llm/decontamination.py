@@ -120,8 +120,9 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
     ``hits`` lists the word ranges covered by windows of ``benchmark`` as start, end,
     start, end and so on, disjoint and in order; ``items`` the sorted ids of the items
     they are from. Null texts have no words and no hits. A window of an item without
-    an id counts as a hit but names no item. A larger benchmark takes more passes
-    over the documents, not more memory.
+    an id counts as a hit but names no item. Each pass over the documents takes up to
+    ``per_pass`` windows and stores its marks, so a larger benchmark takes more passes,
+    not more memory.
     """
     sc = docs.sparkSession.sparkContext
     windows = stored(item_windows(benchmark, size), "benchmark-windows")
@@ -131,6 +132,9 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
                                "hits": F.array().cast("array<bigint>"),
                                "items": F.array().cast("array<string>")})
     for k in range(passes):
+        if k:
+            # passes in one stage would hold all their windows at once
+            marked = stored(marked, "marked-documents")
         rows = windows.where(part == k).collect()
         index = None
         if rows:

@@ -7,6 +7,7 @@ and only its hits are compared with the full digests kept in those buckets.
 
 from __future__ import annotations
 
+import math
 import random
 
 import pyarrow as pa
@@ -21,6 +22,8 @@ INDEX_SCHEMA = "digest binary, copies bigint, last_id bigint"
 SLOTS, MOST_KICKS = 4, 200
 #: Partial counts of a digest that may reach its shard, however many copies there are.
 PARTS = 16
+#: Digests that a shard holds on average, at most.
+SHARD_DIGESTS = 200_000
 
 
 class CuckooIndex:
@@ -110,16 +113,18 @@ def update_index(index: DataFrame, added: DataFrame | None = None, removed: Data
                  shards: int | None = None) -> DataFrame:
     """The index after inserting ``added`` and then deleting ``removed``.
 
-    ``added`` is a table from ``text_digests``. Per digest the index keeps the
+    ``added`` is a stored table from ``text_digests``. Per digest the index keeps the
     number of rows and their largest doc_id (null below any). ``removed`` has a
     ``digest`` column; its texts go with all their copies. Copies are summed
     before they reach a shard, so a text that fills a third of the corpus costs no
-    more than any other. A shard holds the digests dealt to it in memory:
-    ``shards`` defaults to the session's shuffle partitions.
+    more than any other. A shard holds the digests dealt to it in memory. ``shards``
+    defaults to the session's shuffle partitions, or more where the tables need more.
     """
     spark = index.sparkSession
     ship_package(spark)
-    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not shards:
+        held = index.count() + (added.count() if added is not None else 0)
+        shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(held / SHARD_DIGESTS))
     steps = index.select(F.lit(0).alias("step"), "digest", "copies", "last_id")
     if added is not None:
         part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))
