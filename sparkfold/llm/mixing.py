@@ -79,7 +79,8 @@ def _share(children: DataFrame, parent: tuple[str, ...]) -> DataFrame:
              / F.greatest(F.sum("weight").over(after), F.lit(1e-300)))
     ranked = children.withColumn("need", need).withColumn("level", level)
     full = F.col("need") <= F.col("level")
-    shared = F.min(F.when(~full, F.struct("need", "level"))).over(everyone)["level"]
+    # past the first that stays below its room, levels only fall
+    shared = F.max(F.when(~full & (F.col("weight") > 0), F.col("level"))).over(everyone)
     budget = F.when(full, F.col("room")).otherwise(F.col("weight") * F.greatest(shared, F.lit(0.0)))
     return ranked.withColumn("budget", F.when(F.col("weight") > 0, budget).otherwise(F.lit(0.0)))
 
