@@ -2,7 +2,7 @@
 
 Lines are read as a parquet file stream.  Cross-batch state lives in Spark's
 state store, keyed so that every group is small: a record's content key for
-de-duplication, a (country, video) pair for alerts, a video's day in a
+de-duplication, a (country, video) pair for alerts, a part of a day's videos in a
 country for daily counts.  Equal records are recognised by a SHA-256 digest of their 18
 field values, so state holds a fixed-size key instead of the record text.
 """
@@ -67,6 +67,8 @@ LATENESS_DAYS = 3
 # Days in which trending elsewhere counts as the origin of an entry.
 SPREAD_DAYS = 3
 DAY_MS = 86_400_000
+# Groups that the videos of one day in one country are dealt to.
+GROUPS_PER_DAY = 8
 
 
 def keyed_records(lines: DataFrame) -> DataFrame:
@@ -201,27 +203,32 @@ def timely_records(lines: DataFrame) -> DataFrame:
     return (keyed_records(lines)
             .where(F.col("trending_date").isNotNull() & (F.col("ingested_at") < limit))
             .select("country", "video_id", F.unix_date("trending_date").alias("day"), "record_key",
+                    F.pmod(F.xxhash64("video_id"), F.lit(GROUPS_PER_DAY)).cast("int").alias("part"),
                     F.col("ingested_at").cast("timestamp").alias("ingested_at"))
             .withWatermark("ingested_at", "1 day"))
 
 
 def _new_records(key, frames: Iterator[pd.DataFrame], state: GroupState):
-    """What a batch adds to a day's counts by the records of one video in one country.
+    """What a batch adds to a day's counts by the records of one group of videos in one country.
 
-    The state holds the digests of the records counted so far. It goes once the watermark
-    has passed the last moment at which another record would be on time.
+    The state holds the videos and the digests of the records counted so far. It goes once the
+    watermark has passed the last moment at which another record would be on time.
     """
     if state.hasTimedOut:
         state.remove()
         return
-    known = set(state.get[0]) if state.exists else set()
-    new = set().union(*(frame["record_key"] for frame in frames)) - known
+    videos, records = map(set, state.get if state.exists else ([], []))
+    n_videos, n_records = len(videos), len(records)
+    for frame in frames:
+        videos.update(frame["video_id"])
+        records.update(frame["record_key"])
     country, day = key[0], int(key[1])
-    state.update((sorted(known | new),))
+    state.update((sorted(videos), sorted(records)))
     state.setTimeoutTimestamp((day + LATENESS_DAYS) * DAY_MS)
-    if new:
+    if len(records) > n_records:
         date = datetime.date(1970, 1, 1) + datetime.timedelta(day)
-        yield pd.DataFrame([(country, date, int(not known), len(new))], columns=DAY_COUNTS_SCHEMA.names)
+        yield pd.DataFrame([(country, date, len(videos) - n_videos, len(records) - n_records)],
+                           columns=DAY_COUNTS_SCHEMA.names)
 
 
 def _by_day(added: DataFrame) -> DataFrame:
@@ -233,11 +240,13 @@ def run_daily_country_counts(spark: SparkSession, source: str, out_dir: str,
                              files_per_batch: int | None = None) -> None:
     """Add each batch's new videos and records to the counts of their country and day.
 
-    State is kept for each video of a day, so a busy day is spread over all tasks.
+    State is kept for groups of a day's videos: a busy day is spread over tasks, and the number
+    of groups, each of which costs a call, follows the days and not the videos.
     """
     lines = read_stream(spark, source, src.LINE_SCHEMA, files_per_batch)
-    added = (timely_records(lines).groupBy("country", "day", "video_id")
-             .applyInPandasWithState(_new_records, DAY_COUNTS_SCHEMA, "record_keys array<string>",
+    added = (timely_records(lines).groupBy("country", "day", "part")
+             .applyInPandasWithState(_new_records, DAY_COUNTS_SCHEMA,
+                                     "video_ids array<string>, record_keys array<string>",
                                      "append", GroupStateTimeout.EventTimeTimeout))
     run_until_drained(added, f"{out_dir}/counts", f"{out_dir}/_ckpt", transform=_by_day)
 

@@ -181,6 +181,20 @@ def test_daily_counts_keep_records_that_arrive_together(spark, tmp_path):
     assert [tuple(r)[2:] for r in st.day_counts_table(spark, out).collect()] == [(3, 3)]
 
 
+def test_state_of_daily_counts_follows_days_and_not_videos(spark, tmp_path):
+    """A made-up day with two records of each of 200 videos, and one exact repeat."""
+    import datetime
+
+    from builders import trending_line, write_lines
+
+    lines = [trending_line(f"video{i}", "18.01.01", views, "GB") for i in range(200) for views in ("5", "6")]
+    write_lines(str(tmp_path), [*lines, lines[0]], start=datetime.datetime(2018, 1, 2))
+    out = fresh_dir(spark, "test_day_groups")
+    st.run_daily_country_counts(spark, f"{tmp_path}/trending_lines.parque[t]", out)
+    assert [tuple(r)[2:] for r in st.day_counts_table(spark, out).collect()] == [(200, 400)]
+    assert spark.read.format("statestore").load(f"{out}/_ckpt").count() <= st.GROUPS_PER_DAY
+
+
 def test_digit_scoring_over_batches_and_a_restart(spark, sf_dir, tmp_path):
     """Some images are repeated, unlabelled or damaged on purpose."""
     images = spark.read.parquet(f"{sf_dir}/digit_test.parquet").orderBy("image_id").limit(40).collect()
