@@ -4,19 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from sparkfold.session import fresh_dir
+from sparkfold.session import fresh_dir, stored
 from sparkfold.sources.sinks import remove_own_folder
 
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new table in the shared folder and read it back.
-
-    Later stages start from the written files, so neither a lost executor nor a
-    second use of the result repeats the work above it.
-    """
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["Successive", "stored"]
 
 
 class Successive:

@@ -16,9 +16,9 @@ def item_effects(ratings: DataFrame, shrinkage: float, tolerance: float = 1e-6)
     and items are those with the smallest squared error plus ``shrinkage`` times their own
     squares. Each round solves for all users given the items, then the other way round; the
     error falls every time, and rounds end when no item moves by more than ``tolerance``.
-    Returns (item, item_effect, mean), ``mean`` being that of all ratings.
+    Returns (item, item_effect, mean), ``mean`` being that of all ratings. ``ratings`` are read in
+    every round, so they should be stored.
     """
-    ratings = cut_lineage(ratings.select("user", "item", "rating"))
     mean = ratings.agg(F.avg("rating")).first()[0]
 
     def solved(rows: DataFrame, key: str, other: Column) -> DataFrame:

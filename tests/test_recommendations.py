@@ -65,6 +65,21 @@ def test_best_unseen_equals_sorting_all_scores(spark, monkeypatch):
         assert got[user] == [(n + 1, i, -s) for n, (s, i) in enumerate(scores[:5])]
 
 
+def test_best_unseen_scores_more_items_where_the_first_do_not_settle_it(spark, monkeypatch):
+    """Made-up tastes with many ties; most users have seen the items that score highest."""
+    monkeypatch.setattr("sparkfold.operators.factors.FIRST_ITEMS", 8)
+    rng = np.random.default_rng(2)
+    tastes, terms = rng.integers(-2, 3, (40, 3)).astype(float), rng.integers(-2, 3, (200, 3)).astype(float)
+    scores = tastes @ terms.T
+    seen = {(u, int(i)) for u in range(30) for i in np.argsort(-scores[u])[:u]}
+    found = best_unseen(spark.createDataFrame(list(enumerate(tastes.tolist())), "user long, terms array<double>"),
+                        spark.createDataFrame(list(enumerate(terms.tolist())), "item long, terms array<double>"),
+                        spark.createDataFrame(list(seen), "user long, item long"), 5).collect()
+    expected = {(u, n + 1, i, -s) for u in range(40) for n, (s, i) in enumerate(
+        sorted((-scores[u, i], i) for i in range(200) if (u, i) not in seen)[:5])}
+    assert len(found) == 200 and {tuple(r) for r in found} == expected
+
+
 def test_every_user_gets_their_best_unrated_movies(spark, sf_dir):
     rated = defaultdict(set)
     for r in ratings_latest_upsert(spark, sf_dir).collect():
