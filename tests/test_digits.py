@@ -93,6 +93,13 @@ def test_stored_models_are_fitted_once_for_equal_rows(spark):
     assert fits == [3, 4, 0]
 
 
+def test_fits_of_many_images_take_a_bounded_number_of_tasks(spark, sf_dir):
+    train = digits.split_of(digits.valid_images(spark, sf_dir), "train").limit(200)
+    rows = digits.training_rows(train, 1_000_000)
+    assert rows.rdd.getNumPartitions() <= digits.MOST_FITTING_TASKS
+    assert rows.count() == 200
+
+
 def test_classifiers_are_compared_by_setting(spark, sf_dir):
     rows = digits.compare_classifiers(spark, sf_dir, forests=[(5, 3)], perceptrons=[(10, 20)]).collect()
     assert [(r.model, r.setting) for r in rows] == [
