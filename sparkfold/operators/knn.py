@@ -23,15 +23,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkfold.operators.ranking import top_k_per_group
-from sparkfold.session import cut_lineage
+from sparkfold.session import cut_lineage, ship_package
 
 # Upper bound on rows x dimensions held per side of one scoring task.
-DEFAULT_CELL_BUDGET = 4_000_000
+DEFAULT_CELL_BUDGET = 8_000_000
+# Pairs of one round of scoring, reference rows that are scored by one product, and those of a
+# first bound.
+PAIRS_AT_ONCE = 16_000_000
+ROWS_AT_ONCE = 2048
+FIRST_ROWS = 1024
 
 _CANDIDATE_SCHEMA = ("_g string, qid long, neighbor_id long, neighbor_label int, "
                      "sqdist double")
 
 
+def _nearest(q: np.ndarray, r: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of places (in ``q``, in ``r``) among which are the ``k`` nearest rows of ``r`` for each row of ``q``.
+
+    Rows are ranked by ``q * r - |r|^2 / 2``, which grows as the distance falls, in single
+    precision. The bound on its rounding errors is allowed for, so no near row is lost.
+    """
+    middle = r.mean(axis=0)
+    q, r = q - middle, r - middle
+    q_norm, r_norm = np.sqrt(np.einsum("ij,ij->i", q, q)), np.sqrt(np.einsum("ij,ij->i", r, r))
+    longest = r_norm.max()
+    kind = np.float32 if 1e-12 < longest and max(longest, q_norm.max()) < 1e15 else np.float64
+    slack = 2 * (r.shape[1] + 8) * np.finfo(kind).eps * longest * (q_norm + longest)
+    half = (r_norm ** 2 / 2).astype(kind)[:, None]
+    q = np.hstack((q.astype(kind), np.full((len(q), 1), -1, kind)))
+    r = np.hstack((r.astype(kind), half))
+    found_q, found_r = [], []
+    # Ties can make every pair a candidate, so the pairs of one round are bounded.
+    step = max(1, PAIRS_AT_ONCE // len(r))
+    scores = np.empty(min(step, len(q)) * min(ROWS_AT_ONCE, len(r)), kind)
+    for start in range(0, len(q), step):
+        own = q[start:start + step]
+        allowed = slack[start:start + step]
+        # The k-th best score of the first rows bounds what follows; the bound rises each time
+        # that the number of rows seen has doubled.
+        first = own @ r[:FIRST_ROWS].T
+        least = (np.partition(first, first.shape[1] - k, axis=1)[:, -k] if first.shape[1] >= k
+                 else np.full(len(own), -np.inf, kind))
+        row, place, score = np.empty(0, int), np.empty(0, int), np.empty(0, kind)
+        for i, at in enumerate(range(0, len(r), ROWS_AT_ONCE)):
+            part = r[at:at + ROWS_AT_ONCE]
+            block = np.matmul(own, part.T, out=scores[:len(own) * len(part)].reshape(len(own), len(part)))
+            hits = np.flatnonzero(block >= (least - allowed).astype(kind)[:, None])
+            new, column = np.divmod(hits, block.shape[1])
+            row, place = np.concatenate((row, new)), np.concatenate((place, column + at))
+            score = np.concatenate((score, block.ravel()[hits]))
+            if i & (i + 1) == 0 or at + ROWS_AT_ONCE >= len(r):
+                order = np.lexsort((-score, row))
+                row, place, score = row[order], place[order], score[order]
+                last = np.searchsorted(row, np.arange(len(own))) + k - 1
+                full = last < np.searchsorted(row, np.arange(len(own)), side="right")
+                least[full] = score[last[full]]
+                near = score >= (least - allowed).astype(kind)[row]
+                row, place, score = row[near], place[near], score[near]
+        found_q.append(row + start)
+        found_r.append(place)
+    return np.concatenate(found_q), np.concatenate(found_r)
+
+
 def _score_block(k: int):
     def score(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
         if q.empty or r.empty:
@@ -40,40 +93,24 @@ def _score_block(k: int):
         qv = np.stack(q["vec"].to_numpy()).astype(np.float64)
         rv = np.stack(r["vec"].to_numpy()).astype(np.float64)
         rid = r["rid"].to_numpy(dtype=np.int64)
-        rlab = r["rlabel"].to_numpy()
-        qid = q["qid"].to_numpy(dtype=np.int64)
-        rn = np.einsum("ij,ij->i", rv, rv)
+        # The candidates' distances are computed by direct subtraction, so reported
+        # values and tie order do not depend on rounding.
+        row, cand = _nearest(qv, rv, k)
+        exact = np.empty(len(row))
         pairs = max(1, 4_000_000 // rv.shape[1])
-        kk = min(k, len(r))
-        out_q, out_r, out_d = [], [], []
-        step = max(1, 2_000_000 // max(1, len(r)))
-        for start in range(0, len(q), step):
-            qs = qv[start:start + step]
-            # Squared distances via the Gram expansion select candidates; the
-            # candidates' distances are then recomputed by direct subtraction,
-            # so reported values and tie order do not depend on rounding.
-            approx = np.einsum("ij,ij->i", qs, qs)[:, None] + rn[None, :] - 2.0 * (qs @ rv.T)
-            kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
-            tol = 1e-9 * np.maximum(np.abs(kth), 1.0) + 1e-6
-            row, cand = np.nonzero(approx <= (kth + tol)[:, None])
-            exact = np.empty(len(row))
-            # Ties can make every pair a candidate, so differences are taken in slices.
-            for at in range(0, len(row), pairs):
-                part = slice(at, at + pairs)
-                exact[part] = ((rv[cand[part]] - qs[row[part]]) ** 2).sum(axis=1)
-            order = np.lexsort((rid[cand], exact, row))
-            row, cand, exact = row[order], cand[order], exact[order]
-            best = np.arange(len(row)) - np.searchsorted(row, row) < kk
-            out_q.append(qid[start + row[best]])
-            out_r.append(cand[best])
-            out_d.append(exact[best])
-        picks = np.concatenate(out_r)
+        for at in range(0, len(row), pairs):
+            part = slice(at, at + pairs)
+            exact[part] = ((rv[cand[part]] - qv[row[part]]) ** 2).sum(axis=1)
+        order = np.lexsort((rid[cand], exact, row))
+        row, cand, exact = row[order], cand[order], exact[order]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < k
+        row, cand, exact = row[best], cand[best], exact[best]
         return pd.DataFrame({
             "_g": q["_g"].iat[0],
-            "qid": np.concatenate(out_q),
-            "neighbor_id": rid[picks],
-            "neighbor_label": rlab[picks].astype(np.int32),
-            "sqdist": np.concatenate(out_d),
+            "qid": q["qid"].to_numpy(dtype=np.int64)[row],
+            "neighbor_id": rid[cand],
+            "neighbor_label": r["rlabel"].to_numpy()[cand].astype(np.int32),
+            "sqdist": exact,
         })
 
     return score
@@ -107,6 +144,7 @@ def exact_knn(queries: DataFrame, reference: DataFrame, k: int, *,
     nq = _blocks(q.groupBy("_g").agg(F.count(F.lit(1)).alias("_tq")), "_tq", rows_per_block)
     nr = _blocks(r.groupBy("_g").agg(F.count(F.lit(1)).alias("_tr")), "_tr", rows_per_block)
     spark = queries.sparkSession
+    ship_package(spark)
     cores = spark.sparkContext.defaultParallelism
     # A single search gets at least one cell per core: the extra reference
     # blocks only copy query rows, the cheaper side to copy.  Grouped
@@ -114,11 +152,13 @@ def exact_knn(queries: DataFrame, reference: DataFrame, k: int, *,
     min_cells = 1 if group_cols else cores
     sizes = cut_lineage(nq.join(nr, "_g").withColumn(
         "_tr", F.greatest(F.col("_tr"), F.ceil(F.lit(min_cells) / F.col("_tq")).cast("int"))))
-    n_cells = sizes.select(F.sum(F.col("_tq") * F.col("_tr"))).first()[0] or 1
+    n = F.col("_tq") * F.col("_tr")
+    n_cells, n_large = (x or 0 for x in sizes.select(F.sum(n), F.sum(F.when(n > 1, n))).first())
     # An explicit partition count keeps adaptive execution from folding the
-    # CPU-heavy cells of a small input back into one task.
+    # CPU-heavy cells of a small input back into one task. Cells of groups that had to be
+    # split get a task of their own, mostly, so that no task grows with the number of cells.
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_parts = int(max(1, min(n_cells, max(cores, shuffle_partitions))))
+    n_parts = int(max(1, min(n_cells, max(cores, shuffle_partitions)), 2 * n_large))
     q_cells = (q.join(sizes, "_g")
                .withColumn("_qb", F.pmod(F.xxhash64("qid"), F.col("_tq")).cast("int"))
                .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.col("_tr") - 1)))

@@ -6,24 +6,38 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from sparkfold.session import ship_package
 
-def _partial_gram(dims: int, column: str):
-    def gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+# Vectors that are widened to doubles at once.
+ROWS_AT_ONCE = 1000
+
+
+def matrix_slices(vectors: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Runs of equally long ``vectors`` as matrices of doubles, with the place of their first row."""
+    for at in range(0, len(vectors), ROWS_AT_ONCE):
+        values = vectors.slice(at, ROWS_AT_ONCE).flatten().to_numpy(zero_copy_only=False)
+        yield at, values.reshape(-1, width).astype(np.float64)
+
+
+def _partial_gram(dims: int):
+    def gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         g = np.zeros((dims, dims))
         s = np.zeros(dims)
         n = 0
         for batch in batches:
-            if batch.empty:
-                continue
-            x = np.stack(batch[column].to_numpy()).astype(np.float64)
-            g += x.T @ x
-            s += x.sum(axis=0)
-            n += len(x)
+            for _, x in matrix_slices(batch.column(0), dims):
+                g += x.T @ x
+                s += x.sum(axis=0)
+                n += len(x)
         if n:
-            yield pd.DataFrame({"i": np.arange(dims, dtype=np.int32), "n": n, "s": s,
-                                "g": list(g)})
+            rows = pa.ListArray.from_arrays(np.arange(dims + 1, dtype=np.int32) * dims, g.ravel())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(dims, dtype=np.int32)), pa.array(np.full(dims, n)), pa.array(s), rows],
+                ["i", "n", "s", "g"])
 
     return gram
 
@@ -53,8 +67,9 @@ def covariance(df: DataFrame, column: str, dims: int) -> tuple[np.ndarray, int]:
     matrix, however many partials there are.  Only the final ``dims`` x
     ``dims`` matrix reaches the driver, whatever the number of rows.
     """
+    ship_package(df.sparkSession)
     schema = "i int, n long, s double, g array<double>"
-    partial = df.select(column).mapInPandas(_partial_gram(dims, column), schema)
+    partial = df.select(column).mapInArrow(_partial_gram(dims), schema)
     rows = partial.repartition("i").mapInPandas(_summed_rows, schema).collect()
     rows.sort(key=lambda r: r.i)
     n = int(rows[0].n)

@@ -15,7 +15,7 @@ import time
 from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier, RandomForestClassifier)
@@ -29,11 +29,11 @@ from pyspark.sql import types as T
 from sparkfold.functions.vectors import euclidean_distance
 from sparkfold.operators import metrics
 from sparkfold.operators.knn import exact_knn, majority_vote
-from sparkfold.operators.linalg import principal_components
+from sparkfold.operators.linalg import matrix_slices, principal_components
 from sparkfold.operators.model_store import fitted_once
 from sparkfold.operators.ranking import top_k_per_group
 from sparkfold.sources import digits as src
-from sparkfold.session import cut_lineage, fresh_dir, spread
+from sparkfold.session import cut_lineage, fresh_dir, ship_package, stored
 from sparkfold.sources.tables import read_table, table_path
 
 PCA_DIMS = 50
@@ -55,8 +55,8 @@ BUCKET_IMAGES = 32
 
 def valid_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct valid images of both splits."""
-    return src.validate_digits(spread(read_table(spark, data_dir, "digit_train")),
-                               spread(read_table(spark, data_dir, "digit_test")))
+    return src.validate_digits(read_table(spark, data_dir, "digit_train"),
+                               read_table(spark, data_dir, "digit_test"))
 
 
 def split_of(images: DataFrame, split: str) -> DataFrame:
@@ -134,14 +134,17 @@ def fit_components(train: DataFrame, d: int) -> tuple[np.ndarray, np.ndarray]:
 
 def dot_products(images: DataFrame, column: str, directions: np.ndarray, name: str) -> DataFrame:
     """Append ``name``: dot products of the ``column`` arrays with each row of ``directions``."""
+    ship_package(images.sparkSession)
     # Its size is fixed by the vectors' width and the number of directions, not the data.
     basis = images.sparkSession.sparkContext.broadcast(directions.T.astype(np.float64))
 
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def dot(vectors: pd.Series) -> pd.Series:
-        if vectors.empty:
-            return pd.Series([], dtype=object)
-        return pd.Series(list(np.stack(vectors.to_numpy()).astype(np.float64) @ basis.value))
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def dot(vectors: pa.Array) -> pa.Array:
+        width, n = basis.value.shape
+        out = np.empty((len(vectors), n))
+        for at, rows in matrix_slices(vectors, width):
+            out[at:at + len(rows)] = rows @ basis.value
+        return pa.ListArray.from_arrays(np.arange(len(out) + 1, dtype=np.int32) * n, out.ravel())
 
     return images.withColumn(name, dot(F.col(column)))
 
@@ -166,9 +169,9 @@ def projected(spark: SparkSession, data_dir: str, d: int) -> DataFrame:
     The validated images are stored too: the covariance pass and the
     projection both read them.
     """
-    images = cut_lineage(valid_images(spark, data_dir))
+    images = stored(valid_images(spark, data_dir), "valid-images")
     pcs, _ = fit_components(split_of(images, "train"), d)
-    return cut_lineage(project(images, pcs))
+    return stored(project(images, pcs), "projected-images")
 
 
 def pca_project(spark: SparkSession, data_dir: str, d: int = PCA_DIMS) -> DataFrame:
@@ -271,7 +274,7 @@ def knn_misclassified(spark: SparkSession, data_dir: str, k: int = KNN_K,
     label does both at once, without comparing against any other label.
     """
     images = projected(spark, data_dir, d)
-    predictions = classify(images, neighbors_of(images, k, "features", d))
+    predictions = stored(classify(images, neighbors_of(images, k, "features", d)), "predicted-digits")
     wrong = (predictions.where(F.col("prediction") != F.col("label"))
              .join(split_of(images, "test").select("image_id", "features"), "image_id"))
     queries = wrong.select(

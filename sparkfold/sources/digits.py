@@ -27,7 +27,10 @@ def _tagged(train: DataFrame, test: DataFrame) -> DataFrame:
 
 def validate_digits(train: DataFrame, test: DataFrame) -> DataFrame:
     """One row per distinct valid image of either split: split, image_id, label, pixels."""
+    # Copies meet before they are compared, so that tasks sort shares of a bounded size and
+    # not all images of a file.
     return (_tagged(train, test).where(F.col("reason").isNull())
+            .repartition("split", "image_id")
             .dropDuplicates(["split", "image_id"])
             .select("split", "image_id", "label", "pixels"))
 

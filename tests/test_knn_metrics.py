@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from sparkfold.operators import metrics
+from sparkfold.operators import knn, metrics
 from sparkfold.operators.knn import exact_knn, majority_vote
 
 
@@ -44,6 +44,20 @@ def test_blocked_search_matches_brute_force(spark):
         assert np.allclose([x for _, _, x in rows], d[order])
 
 
+def test_candidates_hold_every_nearest_row_and_few_others(monkeypatch):
+    """Far from the origin single precision alone would mix up near rows."""
+    monkeypatch.setattr(knn, "ROWS_AT_ONCE", 64)
+    monkeypatch.setattr(knn, "FIRST_ROWS", 32)
+    rng = np.random.default_rng(4)
+    for spread, offset in ((1, 0), (3, 1e6), (1000, 1e6)):
+        q, r = (rng.integers(0, spread + 1, (n, 5)) + offset for n in (30, 700))
+        pairs = set(zip(*knn._nearest(q, r, 10), strict=True))
+        distance = ((q[:, None] - r[None]) ** 2).sum(axis=2)
+        nearest = distance <= np.sort(distance, axis=1)[:, 9:10]
+        assert pairs >= set(zip(*np.nonzero(nearest), strict=True))
+        assert len(pairs) <= 1.1 * nearest.sum()
+
+
 def test_standard_and_coded_metrics(spark):
     preds = spark.createDataFrame([(0, 0), (0, 0), (0, 1), (1, 1), (1, 0), (2, 1), (2, 0)],
                                   "label int, prediction int")
