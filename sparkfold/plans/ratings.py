@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfold.functions.time import ntz_from_epoch_seconds
+from sparkfold.operators.joins import join_lookup
 from sparkfold.operators.ranking import top_k_per_group
-from sparkfold.session import fresh_dir
+from sparkfold.session import fresh_dir, stored
 from sparkfold.sources import movies as src
 from sparkfold.sources.tables import table_path
 
@@ -285,9 +286,14 @@ def user_rating_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_top_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's most-rated genre and their mean rating in it."""
-    pairs = (valid_of(spark, data_dir).groupBy("user_id", "movie_id")
+    # A user's ratings meet first, so no task collects the users of a whole file, and all
+    # counting happens where they are.
+    by_user = src.valid_ratings(ratings_table(spark, data_dir).repartition("user_id"))
+    pairs = (by_user.groupBy("user_id", "movie_id")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
-    per_genre = (pairs.join(genres_of(spark, data_dir), "movie_id")
+    genres = stored(src.parse_movies(movies_table(spark, data_dir)).select("movie_id", "genres"), "movie-genres")
+    per_genre = (join_lookup(pairs, genres, "movie_id")
+                 .select("user_id", F.explode("genres").alias("genre"), "n", "s")
                  .groupBy("user_id", "genre")
                  .agg(F.sum("n").alias("n_ratings"), F.sum("s").alias("_s")))
     return (top_k_per_group(per_genre, ["user_id"],
