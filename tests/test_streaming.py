@@ -188,7 +188,8 @@ def test_state_of_daily_counts_follows_days_and_not_videos(spark, tmp_path):
     from builders import trending_line, write_lines
 
     lines = [trending_line(f"video{i}", "18.01.01", views, "GB") for i in range(200) for views in ("5", "6")]
-    write_lines(str(tmp_path), [*lines, lines[0]], start=datetime.datetime(2018, 1, 2))
+    # One line lands each hour, the last one before the day's limit.
+    write_lines(str(tmp_path), [*lines, lines[0]], start=datetime.datetime(2017, 12, 15))
     out = fresh_dir(spark, "test_day_groups")
     st.run_daily_country_counts(spark, f"{tmp_path}/trending_lines.parque[t]", out)
     assert [tuple(r)[2:] for r in st.day_counts_table(spark, out).collect()] == [(200, 400)]
