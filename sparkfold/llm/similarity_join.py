@@ -35,7 +35,7 @@ from sparkfold.sources.tables import read_table
 
 SHINGLE_WORDS, LEAST_PERCENT = 5, 75
 #: Text of a block of documents whose distinct tokens are counted once.
-BLOCK_BYTES = 16 * SLICE_BYTES
+BLOCK_BYTES = 8 * SLICE_BYTES
 #: Estimated candidates that a set may bring before its prefix grows, and the most it grows by.
 CHEAP_CANDIDATES, MOST_MATCHES = 8, 8
 #: Token lists up to this length are joined as pairs.
