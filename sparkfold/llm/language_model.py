@@ -34,6 +34,9 @@ HELD_KEYS = 2_000_000
 BATCH = 1 << 16
 #: Sequences that a task models at a time.
 MODELLED = 200_000
+#: Texts whose scores and rare sequences a task hands on at once, and bytes of them that it looks up
+#: at once. Each byte takes some 60 while it is looked up, and 8 from then on if it is rare.
+SCORED_ROWS, SLICE = 500, 1 << 18
 #: No text in UTF-8 holds this byte.
 END = b"\xff"
 LOG10 = np.log(10)
@@ -87,7 +90,7 @@ def corpus_counts(texts: DataFrame) -> DataFrame:
                             [pa.array([kind] * len(part)), part, pa.array(n[i:i + BATCH])], ["kind", "key", "n"])
 
         for batch in batches:
-            for _, part in text_slices(batch.column("text")):
+            for _, part in text_slices(batch.column("text"), SLICE):
                 words = word_hashes(part)[0].view(np.int64)
                 for kind, found in (("bytes", byte_sequences(part)[0]),
                                     ("word", np.append(words, np.zeros(len(part), np.int64)))):
@@ -224,14 +227,31 @@ def log_probabilities(sequences: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _look_up(keys: np.ndarray, bounds: np.ndarray, index: pd.Index, values: np.ndarray) -> tuple:
-    """Per text: the sum of its keys' values, how many were found, and the keys that were not."""
+    """Per text: the sum of its keys' values, how many were found, and the keys that were not.
+
+    ``values`` ends with a zero, for the keys that are not in ``index``.
+    """
     place = index.get_indexer(keys)
-    sums = np.concatenate(([0.0], np.cumsum(np.append(values, 0.0)[place])))
+    sums = np.concatenate(([0.0], np.cumsum(values[place])))
     seen = np.concatenate(([0], np.cumsum(place >= 0)))
     missing = pa.ListArray.from_arrays(pa.array(bounds - seen[bounds], pa.int32()), pa.array(keys[place < 0]))
     return pa.array(np.diff(sums[bounds])), pa.array(np.diff(seen[bounds])), missing
 
 
+def known_scores(texts: pa.Array, sequences: tuple, words: tuple) -> list[pa.Array]:
+    """Sums over what ``sequences`` and ``words`` (an index and its values) know, and the keys of the rest.
+
+    Per text: score, unpriced sequences, tokens, known words, sum of their logarithms and other words.
+    """
+    found = []
+    for _, part in text_slices(texts, SLICE):
+        total, _, unpriced = _look_up(*byte_sequences(part), *sequences)
+        hashes, bounds = word_hashes(part)
+        logs, known, rare = _look_up(hashes.view(np.int64), bounds, *words)
+        found.append((total, unpriced, pa.array(np.diff(bounds) + 1), known, logs, rare))
+    return [pa.concat_arrays(column) for column in zip(*found, strict=True)] or [[]] * 6
+
+
 def score_texts(docs: DataFrame, training: DataFrame, most_sequences: int = MOST_SEQUENCES,
                 most_words: int = MOST_WORDS) -> DataFrame:
     """``docs`` without its text, with n_tokens, n_known, train_tokens, base_score and score.
@@ -250,26 +270,20 @@ def score_texts(docs: DataFrame, training: DataFrame, most_sequences: int = MOST
     frequent = words.where(F.col("n") >= least).toArrow()
     common = sequences.where(F.col("n") >= most_frequent(sequences, most_sequences))
     priced = log_probabilities(sequences, common).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        [table[name].to_numpy() for table, name in
-         ((priced, "key"), (priced, "cost"), (frequent, "key"), (frequent, "n"))])
-    ready: dict = {}
+    # Values as they are added up, with the zero that _look_up needs.
+    shared = docs.sparkSession.sparkContext.broadcast((
+        (priced["key"].to_numpy(), np.append(priced["cost"].to_numpy() / LOG10, 0.0)),
+        (frequent["key"].to_numpy(), np.append(np.log10(frequent["n"].to_numpy() + 0.5), 0.0))))
+    ready: list = []
 
     def score(batch: pa.RecordBatch) -> list:
         if not ready:
-            key, cost, word, n = shared.value
-            ready.update(sequences=(pd.Index(key), cost / LOG10), words=(pd.Index(word), np.log10(n + 0.5)))
-        found = []
-        for _, texts in text_slices(batch.column("text")):
-            total, _, unpriced = _look_up(*byte_sequences(texts), *ready["sequences"])
-            hashes, bounds = word_hashes(texts)
-            logs, known, rare = _look_up(hashes.view(np.int64), bounds, *ready["words"])
-            found.append((total, unpriced, pa.array(np.diff(bounds) + 1), known, logs, rare))
-        return [pa.concat_arrays(column) for column in zip(*found, strict=True)] or [[]] * 6
+            ready.extend((pd.Index(key), values) for key, values in shared.value)
+        return known_scores(batch.column("text"), *ready)
 
     scored = stored(extend(docs.withColumn("__row", F.monotonically_increasing_id()),
                            "score double, __unpriced array<bigint>, n_tokens bigint, n_known bigint, "
-                           "__log double, __rare array<bigint>", score).drop("text"), "text-scores")
+                           "__log double, __rare array<bigint>", score, SCORED_ROWS).drop("text"), "text-scores")
     rare = (scored.select("__row", F.explode("__rare").alias("key"))
             .join(words.where(F.col("n") < least), "key", "left")
             .groupBy("__row").agg(F.count("n").alias("__more"),
