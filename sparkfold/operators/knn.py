@@ -27,16 +27,32 @@ from sparkfold.session import cut_lineage, ship_package
 
 # Upper bound on rows x dimensions held per side of one scoring task.
 DEFAULT_CELL_BUDGET = 8_000_000
+# Upper bound on rows per side, since a task's time grows with the rows of one side times those of the other.
+MOST_ROWS = 80_000
 # Pairs of one round of scoring, reference rows that are scored by one product, and those of a
 # first bound.
 PAIRS_AT_ONCE = 16_000_000
-ROWS_AT_ONCE = 2048
+ROWS_AT_ONCE = 4096
 FIRST_ROWS = 1024
 
 _CANDIDATE_SCHEMA = ("_g string, qid long, neighbor_id long, neighbor_label int, "
                      "sqdist double")
 
 
+def _places_reaching(block: np.ndarray, least: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Where the rows of ``block`` reach their ``least``, counted row by row.
+
+    ``marks`` is working memory: a mark for each value, and some more to fill the last eight.
+    Few values reach it, so eight marks are looked at as one number.
+    """
+    marks = marks[:-(-block.size // 8) * 8]
+    marks[block.size:] = False
+    np.greater_equal(block, least[:, None], out=marks[:block.size].reshape(block.shape))
+    eights = np.flatnonzero(marks.view(np.int64))
+    own, bit = np.nonzero(marks.reshape(-1, 8)[eights])
+    return eights[own] * 8 + bit
+
+
 def _nearest(q: np.ndarray, r: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of places (in ``q``, in ``r``) among which are the ``k`` nearest rows of ``r`` for each row of ``q``.
 
@@ -56,6 +72,7 @@ def _nearest(q: np.ndarray, r: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarr
     # Ties can make every pair a candidate, so the pairs of one round are bounded.
     step = max(1, PAIRS_AT_ONCE // len(r))
     scores = np.empty(min(step, len(q)) * min(ROWS_AT_ONCE, len(r)), kind)
+    marks = np.empty(len(scores) + 8, bool)
     for start in range(0, len(q), step):
         own = q[start:start + step]
         allowed = slack[start:start + step]
@@ -68,7 +85,7 @@ def _nearest(q: np.ndarray, r: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarr
         for i, at in enumerate(range(0, len(r), ROWS_AT_ONCE)):
             part = r[at:at + ROWS_AT_ONCE]
             block = np.matmul(own, part.T, out=scores[:len(own) * len(part)].reshape(len(own), len(part)))
-            hits = np.flatnonzero(block >= (least - allowed).astype(kind)[:, None])
+            hits = _places_reaching(block, (least - allowed).astype(kind), marks)
             new, column = np.divmod(hits, block.shape[1])
             row, place = np.concatenate((row, new)), np.concatenate((place, column + at))
             score = np.concatenate((score, block.ravel()[hits]))
@@ -133,7 +150,7 @@ def exact_knn(queries: DataFrame, reference: DataFrame, k: int, *,
     neighbor_label, distance)`` (plus ``group_cols`` when given).
     """
     width = dims or 784
-    rows_per_block = max(64, cell_budget // max(1, width))
+    rows_per_block = min(MOST_ROWS, max(64, cell_budget // max(1, width)))
     gkey = (F.concat_ws("\u0001", *[F.col(c).cast("string") for c in group_cols])
             if group_cols else F.lit(""))
     q = queries.select(gkey.alias("_g"), F.col(query_id).alias("qid"),
@@ -156,9 +173,10 @@ def exact_knn(queries: DataFrame, reference: DataFrame, k: int, *,
     n_cells, n_large = (x or 0 for x in sizes.select(F.sum(n), F.sum(F.when(n > 1, n))).first())
     # An explicit partition count keeps adaptive execution from folding the
     # CPU-heavy cells of a small input back into one task. Cells of groups that had to be
-    # split get a task of their own, mostly, so that no task grows with the number of cells.
+    # split get a task of their own, mostly, so that no task grows with the number of cells:
+    # there are many more tasks than cells, and those without one end at once.
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_parts = int(max(1, min(n_cells, max(cores, shuffle_partitions)), 2 * n_large))
+    n_parts = int(max(1, min(n_cells, max(cores, shuffle_partitions)), 8 * n_large))
     q_cells = (q.join(sizes, "_g")
                .withColumn("_qb", F.pmod(F.xxhash64("qid"), F.col("_tq")).cast("int"))
                .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.col("_tr") - 1)))

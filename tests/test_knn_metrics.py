@@ -1,6 +1,7 @@
 """Exact kNN, votes and metrics against brute force on small hand-built inputs."""
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from sparkfold.operators import knn, metrics
@@ -44,6 +45,18 @@ def test_blocked_search_matches_brute_force(spark):
         assert np.allclose([x for _, _, x in rows], d[order])
 
 
+def test_tasks_of_short_vectors_compare_a_bounded_number_of_pairs(spark, monkeypatch):
+    def sizes(_):
+        return lambda q, r: pd.DataFrame({"_g": "", "qid": range(len(q)), "neighbor_id": range(len(q)),
+                                          "neighbor_label": 0, "sqdist": float(len(q) * len(r)) ** 2})
+
+    rows = spark.range(400).selectExpr("id image_id", "0 label", "array(double(id)) features")
+    monkeypatch.setattr(knn, "MOST_ROWS", 50)
+    exact = exact_knn(rows, rows, 2, dims=1).where("rank = 2 and distance = 1").count()
+    monkeypatch.setattr(knn, "_score_block", sizes)
+    assert exact == 400 and exact_knn(rows, rows, 9, dims=1).agg({"distance": "max"}).first()[0] < 100 * 100
+
+
 def test_candidates_hold_every_nearest_row_and_few_others(monkeypatch):
     """Far from the origin single precision alone would mix up near rows."""
     monkeypatch.setattr(knn, "ROWS_AT_ONCE", 64)
