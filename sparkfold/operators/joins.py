@@ -12,12 +12,12 @@ MOST_BROADCAST_ROWS = 500_000
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str],
-                how: str = "inner") -> DataFrame:
+                how: str = "inner", most: int = MOST_BROADCAST_ROWS) -> DataFrame:
     """Join ``rows`` with ``lookup``, which has one row for each value of ``keys``.
 
-    A lookup of up to ``MOST_BROADCAST_ROWS`` rows is broadcast, so a frequent key never
+    A lookup of up to ``most`` rows is broadcast, so a frequent key never
     gathers in one task. A larger one is joined by a shuffle, in which adaptive execution
     splits frequent keys. ``lookup`` is counted here, so it should be stored.
     """
-    small = lookup.limit(MOST_BROADCAST_ROWS + 1).count() <= MOST_BROADCAST_ROWS
+    small = lookup.limit(most + 1).count() <= most
     return rows.join(F.broadcast(lookup) if small else lookup, keys, how)

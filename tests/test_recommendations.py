@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import new_folder
-from sparkfold.operators import correlation
+from sparkfold.operators import correlation, effects
 from sparkfold.operators.correlation import item_correlations
 from sparkfold.operators.factors import best_unseen, fit_ratings, predicted
 from sparkfold.plans import recommendations
@@ -142,6 +142,21 @@ def test_fair_ratings_solve_the_whole_system(spark):
         assert r.fair_rating == pytest.approx(stars.mean() + effects[30 + i], rel=1e-4)
 
 
+def test_rounds_of_fair_ratings_send_no_ratings(spark, monkeypatch):
+    plans, keep = [], effects.cut_lineage
+
+    def kept(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df)
+
+    monkeypatch.setattr(effects, "cut_lineage", kept)
+    table = spark.createDataFrame(made_up_ratings(20, 8), "user long, item long, rating double")
+    tables = spark.catalog.listTables()
+    assert effects.item_effects(table, 5.0).count() == 8
+    assert len(plans) > 1 and not any("hashpartitioning(user" in plan for plan in plans)
+    assert spark.catalog.listTables() == tables
+
+
 def plain_correlations(rows, min_common):
     table = pd.DataFrame(rows, columns=["user", "item", "rating"]).pivot(index="user", columns="item", values="rating")
     out = {}
