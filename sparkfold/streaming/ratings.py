@@ -19,7 +19,7 @@ from sparkfold.session import fresh_dir
 from sparkfold.sources import movies as src
 from sparkfold.sources.tables import read_table
 from sparkfold.streaming.common import (
-    latest_per_key, read_all_batches, read_stream, run_until_drained, table_source)
+    ALL_FILES, latest_per_key, read_all_batches, read_stream, run_until_drained, table_source)
 
 LATEST_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
@@ -141,8 +141,9 @@ def run_rating_sessions(spark: SparkSession, source: str, out_dir: str,
     the end of time arrives beside the others, which nobody's session can outlast.
     """
     marks = f"{out_dir}/_end"
-    if last:
-        # All other ratings go first, in as many batches as they take.
+    if last and files_per_batch != ALL_FILES:
+        # All other ratings go first, in as many batches as they take. A single batch can hold the
+        # end as well, which saves loading the state once more.
         run_rating_sessions(spark, source, out_dir, files_per_batch)
     (spark.createDataFrame([(-1, -1, src.MAX_STARS, END_OF_TIME)] if last else [], src.RATINGS_SCHEMA)
      .write.mode("append").parquet(marks))
@@ -159,7 +160,7 @@ def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the session stream over the rating events; return every session."""
     out = fresh_dir(spark, "rating_sessions")
     # The table is not stored in order of time, so it arrives as one batch.
-    run_rating_sessions(spark, table_source(data_dir, "ratings"), out, files_per_batch=2 ** 31 - 1, last=True)
+    run_rating_sessions(spark, table_source(data_dir, "ratings"), out, files_per_batch=ALL_FILES, last=True)
     return reported_sessions(spark, out)
 
 

@@ -12,6 +12,7 @@ from sparkfold.plans import ratings as batch_ratings
 from sparkfold.plans import timelines
 from sparkfold.plans import trending as batch_trending
 from sparkfold.session import fresh_dir
+from sparkfold.streaming import common
 from sparkfold.streaming import digits as sd
 from sparkfold.streaming import ratings as sr
 from sparkfold.streaming import trending as st
@@ -226,6 +227,15 @@ def test_sessions_do_not_depend_on_batches_or_restarts(spark, sf_dir, tmp_path):
     same(sr.reported_sessions(spark, out), timelines.rating_sessions(spark, sf_dir))
 
 
+def test_sessions_of_a_single_batch_enter_the_state_once(spark, sf_dir):
+    out = fresh_dir(spark, "test_sessions")
+    sr.run_rating_sessions(spark, common.table_source(sf_dir, "ratings"), out, files_per_batch=common.ALL_FILES,
+                           last=True)
+    # One batch of all ratings, and one that reports the sessions.
+    assert len([name for name in os.listdir(f"{out}/_ckpt/commits") if name.isdigit()]) == 2
+    same(sr.reported_sessions(spark, out), timelines.rating_sessions(spark, sf_dir))
+
+
 def test_country_spread_takes_back_entries_and_drops_old_state(spark, sf_dir, tmp_path):
     files, source = staged_source(tmp_path, f"{sf_dir}/trending_lines.parquet", ["ingested_at", "line_id"])
     out = fresh_dir(spark, "test_spread")
