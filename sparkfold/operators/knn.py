@@ -3,7 +3,8 @@
 Both sides are split into hash blocks: a query row lands in one query block
 and is copied to every reference block, a reference row lands in one
 reference block and is copied to every query block.  Each (query block,
-reference block) cell is one cogroup task that scores its rows with NumPy and
+reference block) cell is one cogroup task that scores its rows with NumPy,
+leaves out groups of reference rows that are too far away to matter, and
 emits only the k best candidates per query row; a final per-query top-k over
 those candidates gives the exact answer.  Block counts come from the row
 counts, so every task holds a bounded number of rows however large either
@@ -15,13 +16,14 @@ example, a hash bucket), with block counts computed per group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkfold.operators.joins import join_lookup
 from sparkfold.operators.ranking import top_k_per_group
 from sparkfold.session import cut_lineage, ship_package
 
@@ -29,11 +31,12 @@ from sparkfold.session import cut_lineage, ship_package
 DEFAULT_CELL_BUDGET = 8_000_000
 # Upper bound on rows per side, since a task's time grows with the rows of one side times those of the other.
 MOST_ROWS = 80_000
-# Pairs of one round of scoring, reference rows that are scored by one product, and those of a
-# first bound.
+# Candidate pairs, query rows and reference rows that are held at once.
 PAIRS_AT_ONCE = 16_000_000
-ROWS_AT_ONCE = 4096
-FIRST_ROWS = 1024
+QUERIES_AT_ONCE = 4096
+ROWS_AT_ONCE = 2048
+# Reference rows of one group of rows that lie close together, on average.
+FIRST_ROWS = 512
 
 _CANDIDATE_SCHEMA = ("_g string, qid long, neighbor_id long, neighbor_label int, "
                      "sqdist double")
@@ -53,52 +56,129 @@ def _places_reaching(block: np.ndarray, least: np.ndarray, marks: np.ndarray) ->
     return eights[own] * 8 + bit
 
 
-def _nearest(q: np.ndarray, r: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _sq_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (x ** 2).sum(axis=1)[:, None] + (centres ** 2).sum(axis=1) - 2 * (x @ centres.T)
+
+
+def _centres(r: np.ndarray, middle: np.ndarray) -> np.ndarray:
+    """Points around which the rows of ``r - middle`` lie, one for each ``FIRST_ROWS`` of them."""
+    n = max(1, len(r) // FIRST_ROWS)
+    some = r[::max(1, len(r) // (32 * n))] - middle
+    centres = some[::max(1, len(some) // n)][:n]
+    for _ in range(3 if n > 1 else 0):
+        own = _sq_distances(some, centres).argmin(axis=1)
+        order = np.argsort(own, kind="stable")
+        used, first, size = np.unique(own[order], return_index=True, return_counts=True)
+        centres = np.add.reduceat(some[order], first) / size[:, None]
+    return centres
+
+
+class _Groups:
+    """Reference rows in groups that lie close together, with what rules out a whole group.
+
+    Seen along the line between two centres, every row of a group lies beyond some point. A query
+    that lies further before that point than its k-th best distance needs none of these rows.
+    """
+
+    def __init__(self, r: np.ndarray, middle: np.ndarray):
+        centres = _centres(r, middle)
+        own = np.concatenate([_sq_distances(r[at:at + QUERIES_AT_ONCE] - middle, centres).argmin(axis=1)
+                              for at in range(0, len(r), QUERIES_AT_ONCE)])
+        self.order = np.argsort(own, kind="stable")
+        ends = np.cumsum(np.bincount(own, minlength=len(centres)))
+        # Crowded groups are cut, so that one product stays small.
+        self.parts = [(at, min(at + ROWS_AT_ONCE, end)) for start, end in zip([0, *ends], ends, strict=False)
+                      for at in range(start, end, ROWS_AT_ONCE)]
+        self.centres = centres[own[self.order[[start for start, _ in self.parts]]]]
+        # By how much the rows of a part (column) are nearer to its centre than to another (row), at least.
+        self.nearer = np.empty((len(self.parts), len(self.parts)))
+        for i, (start, end) in enumerate(self.parts):
+            distance = _sq_distances(r[self.order[start:end]] - middle, self.centres)
+            self.nearer[:, i] = (distance - distance[:, i:i + 1]).min(axis=0)
+        self.between = np.maximum(_sq_distances(self.centres, self.centres), 0)
+
+    def least_sq_distances(self, distance: np.ndarray, rounding: float) -> np.ndarray:
+        """Bounds on the squared distances to each part's rows, given those to the centres."""
+        near = distance.argmin(axis=1)
+        ahead = self.nearer[near] + distance - distance[np.arange(len(distance)), near][:, None] - rounding
+        return np.maximum(ahead, 0) ** 2 / np.maximum(4 * (self.between[near] + rounding), 1e-300)
+
+
+def _norms(x: np.ndarray, middle: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.sqrt(((x[at:at + QUERIES_AT_ONCE] - middle) ** 2).sum(axis=1))
+                           for at in range(0, len(x), QUERIES_AT_ONCE)])
+
+
+def _near_pairs(q: np.ndarray, r: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of places (in ``q``, in ``r``) among which are the ``k`` nearest rows of ``r`` for each row of ``q``.
 
-    Rows are ranked by ``q * r - |r|^2 / 2``, which grows as the distance falls, in single
-    precision. The bound on its rounding errors is allowed for, so no near row is lost.
+    All pairs of a query come at once. Rows are ranked by ``q * r - |r|^2 / 2``, which grows as the
+    distance falls, in single precision. The bound on its rounding errors is allowed for, so no near
+    row is lost. Groups of rows that are too far away are left out.
     """
-    middle = r.mean(axis=0)
-    q, r = q - middle, r - middle
-    q_norm, r_norm = np.sqrt(np.einsum("ij,ij->i", q, q)), np.sqrt(np.einsum("ij,ij->i", r, r))
+    middle = r.mean(axis=0, dtype=np.float64)
+    groups = _Groups(r, middle)
+    q_norm, r_norm = _norms(q, middle), _norms(r, middle)
     longest = r_norm.max()
     kind = np.float32 if 1e-12 < longest and max(longest, q_norm.max()) < 1e15 else np.float64
     slack = 2 * (r.shape[1] + 8) * np.finfo(kind).eps * longest * (q_norm + longest)
-    half = (r_norm ** 2 / 2).astype(kind)[:, None]
-    q = np.hstack((q.astype(kind), np.full((len(q), 1), -1, kind)))
-    r = np.hstack((r.astype(kind), half))
-    found_q, found_r = [], []
-    # Ties can make every pair a candidate, so the pairs of one round are bounded.
-    step = max(1, PAIRS_AT_ONCE // len(r))
-    scores = np.empty(min(step, len(q)) * min(ROWS_AT_ONCE, len(r)), kind)
-    marks = np.empty(len(scores) + 8, bool)
-    for start in range(0, len(q), step):
-        own = q[start:start + step]
-        allowed = slack[start:start + step]
-        # The k-th best score of the first rows bounds what follows; the bound rises each time
-        # that the number of rows seen has doubled.
-        first = own @ r[:FIRST_ROWS].T
-        least = (np.partition(first, first.shape[1] - k, axis=1)[:, -k] if first.shape[1] >= k
-                 else np.full(len(own), -np.inf, kind))
+    sorted_r = np.empty((len(r), r.shape[1] + 1), kind)
+    for start, end in groups.parts:
+        rows = groups.order[start:end]
+        sorted_r[start:end, :-1] = r[rows] - middle
+        sorted_r[start:end, -1] = r_norm[rows] ** 2 / 2
+    marks = np.empty(QUERIES_AT_ONCE * ROWS_AT_ONCE + 8, bool)
+    rounds = [(at, min(at + QUERIES_AT_ONCE, len(q))) for at in range(0, len(q), QUERIES_AT_ONCE)]
+    while rounds:
+        first, last = rounds.pop()
+        own = q[first:last] - middle
+        norm, allowed = q_norm[first:last], slack[first:last]
+        distance = _sq_distances(own, groups.centres)
+        rounding = 8 * (r.shape[1] + 8) * np.finfo(np.float64).eps * (norm.max() + longest) ** 2
+        bounds = groups.least_sq_distances(distance, rounding)
+        own = np.hstack((own, np.full((len(own), 1), -1.0))).astype(kind)
+        least = np.full(len(own), -np.inf)
         row, place, score = np.empty(0, int), np.empty(0, int), np.empty(0, kind)
-        for i, at in enumerate(range(0, len(r), ROWS_AT_ONCE)):
-            part = r[at:at + ROWS_AT_ONCE]
-            block = np.matmul(own, part.T, out=scores[:len(own) * len(part)].reshape(len(own), len(part)))
-            hits = _places_reaching(block, (least - allowed).astype(kind), marks)
-            new, column = np.divmod(hits, block.shape[1])
-            row, place = np.concatenate((row, new)), np.concatenate((place, column + at))
-            score = np.concatenate((score, block.ravel()[hits]))
-            if i & (i + 1) == 0 or at + ROWS_AT_ONCE >= len(r):
-                order = np.lexsort((-score, row))
-                row, place, score = row[order], place[order], score[order]
-                last = np.searchsorted(row, np.arange(len(own))) + k - 1
-                full = last < np.searchsorted(row, np.arange(len(own)), side="right")
-                least[full] = score[last[full]]
-                near = score >= (least - allowed).astype(kind)[row]
-                row, place, score = row[near], place[near], score[near]
-        found_q.append(row + start)
-        found_r.append(place)
+        seen = np.zeros(distance.shape, bool)
+        # The nearest groups come first, since their rows bound what follows.
+        for n_groups in (1, 4, len(groups.parts)):
+            now = ~seen & (bounds <= (norm ** 2 - 2 * (least - allowed) + rounding)[:, None])
+            if n_groups < len(groups.parts):
+                now &= distance <= np.partition(distance, n_groups - 1, axis=1)[:, n_groups - 1:n_groups]
+            seen |= now
+            found, n_pairs = [(row, place, score)], len(row)
+            for part in np.flatnonzero(now.any(axis=0)):
+                start, end = groups.parts[part]
+                asking = np.flatnonzero(now[:, part])
+                block = own[asking] @ sorted_r[start:end].T
+                if n_groups == 1 and end - start >= k:
+                    kth = np.partition(block, end - start - k, axis=1)[:, -k]
+                    least[asking] = np.maximum(least[asking], kth)
+                hits = _places_reaching(block, (least - allowed)[asking].astype(kind), marks)
+                new, column = np.divmod(hits, end - start)
+                found.append((asking[new], column + start, block.ravel()[hits]))
+                n_pairs += len(hits)
+                if n_pairs > PAIRS_AT_ONCE and len(own) > 1:
+                    break
+            if n_pairs > PAIRS_AT_ONCE and len(own) > 1:
+                # Ties can make every pair a candidate: fewer queries at once.
+                rounds += [(first, (first + last) // 2), ((first + last) // 2, last)]
+                break
+            row, place, score = (np.concatenate(column) for column in zip(*found, strict=True))
+            order = np.lexsort((-score, row))
+            row, place, score = row[order], place[order], score[order]
+            at = np.searchsorted(row, np.arange(len(own) + 1))
+            full = at[:-1] + k <= at[1:]
+            least[full] = score[at[:-1][full] + k - 1]
+            near = score >= (least - allowed).astype(kind)[row]
+            row, place, score = row[near], place[near], score[near]
+        else:
+            yield row + first, groups.order[place]
+
+
+def _nearest(q: np.ndarray, r: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """All of ``_near_pairs`` in one."""
+    found_q, found_r = zip(*_near_pairs(q, r, k), strict=True)
     return np.concatenate(found_q), np.concatenate(found_r)
 
 
@@ -107,21 +187,22 @@ def _score_block(k: int):
         if q.empty or r.empty:
             return pd.DataFrame({c: [] for c in
                                  ("_g", "qid", "neighbor_id", "neighbor_label", "sqdist")})
-        qv = np.stack(q["vec"].to_numpy()).astype(np.float64)
-        rv = np.stack(r["vec"].to_numpy()).astype(np.float64)
+        qv, rv = np.stack(q.pop("vec").to_numpy()), np.stack(r.pop("vec").to_numpy())
         rid = r["rid"].to_numpy(dtype=np.int64)
-        # The candidates' distances are computed by direct subtraction, so reported
-        # values and tie order do not depend on rounding.
-        row, cand = _nearest(qv, rv, k)
-        exact = np.empty(len(row))
         pairs = max(1, 4_000_000 // rv.shape[1])
-        for at in range(0, len(row), pairs):
-            part = slice(at, at + pairs)
-            exact[part] = ((rv[cand[part]] - qv[row[part]]) ** 2).sum(axis=1)
-        order = np.lexsort((rid[cand], exact, row))
-        row, cand, exact = row[order], cand[order], exact[order]
-        best = np.arange(len(row)) - np.searchsorted(row, row) < k
-        row, cand, exact = row[best], cand[best], exact[best]
+        picks = []
+        for row, cand in _near_pairs(qv, rv, k):
+            # The candidates' distances are computed by direct subtraction, so reported
+            # values and tie order do not depend on rounding.
+            exact = np.empty(len(row))
+            for at in range(0, len(row), pairs):
+                part = slice(at, at + pairs)
+                exact[part] = ((rv[cand[part]].astype(np.float64) - qv[row[part]]) ** 2).sum(axis=1)
+            order = np.lexsort((rid[cand], exact, row))
+            row, cand, exact = row[order], cand[order], exact[order]
+            best = np.arange(len(row)) - np.searchsorted(row, row) < k
+            picks.append((row[best], cand[best], exact[best]))
+        row, cand, exact = (np.concatenate(column) for column in zip(*picks, strict=True))
         return pd.DataFrame({
             "_g": q["_g"].iat[0],
             "qid": q["qid"].to_numpy(dtype=np.int64)[row],
@@ -177,11 +258,11 @@ def exact_knn(queries: DataFrame, reference: DataFrame, k: int, *,
     # there are many more tasks than cells, and those without one end at once.
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_parts = int(max(1, min(n_cells, max(cores, shuffle_partitions)), 8 * n_large))
-    q_cells = (q.join(sizes, "_g")
+    q_cells = (join_lookup(q, sizes, "_g")
                .withColumn("_qb", F.pmod(F.xxhash64("qid"), F.col("_tq")).cast("int"))
                .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.col("_tr") - 1)))
                .drop("_tq", "_tr"))
-    r_cells = (r.join(sizes, "_g")
+    r_cells = (join_lookup(r, sizes, "_g")
                .withColumn("_rb", F.pmod(F.xxhash64("rid"), F.col("_tr")).cast("int"))
                .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_tq") - 1)))
                .drop("_tq", "_tr"))

@@ -71,6 +71,31 @@ def test_candidates_hold_every_nearest_row_and_few_others(monkeypatch):
         assert len(pairs) <= 1.1 * nearest.sum()
 
 
+def test_rows_far_from_a_query_are_not_compared(monkeypatch):
+    """Rows in distinct clusters: most groups are ruled out by their centres, and no near row is lost."""
+    rng = np.random.default_rng(5)
+    middles = rng.normal(size=(20, 8)) * 50
+    q, r = (middles[rng.integers(0, 20, n)] + rng.normal(size=(n, 8)) for n in (200, 20_000))
+    compared, reaching = [], knn._places_reaching
+
+    def counted(block, least, marks):
+        compared.append(block.size)
+        return reaching(block, least, marks)
+
+    monkeypatch.setattr(knn, "_places_reaching", counted)
+    pairs = set(zip(*knn._nearest(q, r, 10), strict=True))
+    distance = ((q[:, None] - r[None]) ** 2).sum(axis=2)
+    assert pairs >= {(i, j) for i, near in enumerate(np.argsort(distance, axis=1)[:, :10]) for j in near}
+    assert sum(compared) < 0.3 * distance.size
+
+
+def test_ties_are_held_for_few_queries_at_once(monkeypatch):
+    monkeypatch.setattr(knn, "PAIRS_AT_ONCE", 20_000)
+    rows = np.zeros((3000, 4))
+    sizes = [(len(set(own)), len(own)) for own, _ in knn._near_pairs(rows[:50], rows, 10)]
+    assert sum(n for n, _ in sizes) == 50 and max(n for _, n in sizes) <= 20_000
+
+
 def test_standard_and_coded_metrics(spark):
     preds = spark.createDataFrame([(0, 0), (0, 0), (0, 1), (1, 1), (1, 0), (2, 1), (2, 0)],
                                   "label int, prediction int")
