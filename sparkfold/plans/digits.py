@@ -44,6 +44,8 @@ FOREST_PARAMS = {"num_trees": 50, "max_depth": 5}
 MLP_PARAMS = {"hidden": 100, "max_iter": 100}
 MLP_BLOCK_SIZE = 30
 MLP_SEED = 1234
+# Grey levels that a task of the search over pixels holds for each side, in a byte each.
+PIXELS_PER_TASK = 32_000_000
 # Training images that one task holds while a classifier is fitted (6 KB each), unless that
 # takes too many tasks: in every round of a fit each task sends sums as large as the model.
 IMAGES_PER_TASK = 1000
@@ -182,15 +184,18 @@ def pca_project(spark: SparkSession, data_dir: str, d: int = PCA_DIMS) -> DataFr
 # ---------------------------------------------------------------- kNN
 
 
-def neighbors_of(images: DataFrame, k: int, vector: str, dims: int) -> DataFrame:
+def neighbors_of(images: DataFrame, k: int, vector: str, dims: int, **limits: int) -> DataFrame:
     train = split_of(images, "train")
     test = split_of(images, "test")
-    return exact_knn(test, train, k, vector=vector, dims=dims)
+    return exact_knn(test, train, k, vector=vector, dims=dims, **limits)
 
 
 def knn_neighbors_pixels(spark: SparkSession, data_dir: str, k: int = KNN_K) -> DataFrame:
     """Exact k nearest training images of every test image over raw pixels."""
-    return neighbors_of(valid_images(spark, data_dir), k, "pixels", src.N_PIXELS)
+    # Moved by half their range, grey levels fit a signed byte; distances stay the same.
+    levels = F.transform("pixels", lambda p: (p - (src.MAX_LEVEL + 1) // 2).cast("tinyint"))
+    images = stored(valid_images(spark, data_dir).withColumn("levels", levels).drop("pixels"), "grey-levels")
+    return neighbors_of(images, k, "levels", src.N_PIXELS, cell_budget=PIXELS_PER_TASK)
 
 
 def knn_neighbors_pca(spark: SparkSession, data_dir: str, k: int = KNN_K,

@@ -206,3 +206,17 @@ def test_label_audit_finds_a_changed_label_among_copies(spark):
     rows = [("train", i, 3 if i == 40 else 1, [0.0, 0.0]) for i in range(41)]
     images = spark.createDataFrame(rows, "split string, image_id long, label int, features array<double>")
     assert [tuple(r) for r in digits.audit_labels(images, d=2).collect()] == [(40, 3, 1, 10, 0)]
+
+
+def test_pixel_search_sends_grey_levels_in_a_byte_each(spark, sf_dir, monkeypatch):
+    sent = []
+
+    def search(queries, reference, k, *, vector, **limits):
+        sent.append((queries.schema[vector].dataType.elementType.typeName(), reference.selectExpr(
+            f"min(array_min({vector}))", f"max(array_max({vector}))").first()))
+        return queries
+
+    monkeypatch.setattr(digits, "exact_knn", search)
+    digits.knn_neighbors_pixels(spark, sf_dir)
+    (kind, (least, most)), = sent
+    assert kind == "byte" and -128 <= least < most <= 127
