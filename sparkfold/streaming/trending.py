Viral alerts: handle many videos in one call

Symptom: stream_viral_alerts spent 4,918 CPU seconds per GB of input, 4,602 of them in Python.
Evidence: Spark called a Python function for every video of a country, and each call built and sorted several small pandas tables; 28 of 31 seconds went there.
Fix: The function now gets a group of videos at a time. Each video keeps its own entry in the state store, so a batch still touches only its own videos. Record digests are sent as bytes instead of hex text. Checkpoints of the former version cannot be continued.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2981 -> 611 s, shuffle 0.26 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 34 -> 35 MB; at 6 GB of input CPU 17494 -> 1850 s, shuffle 1.56 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.95 GB, longest task 103 -> 25 s, peak JVM execution memory of a task 38 -> 42 MB; with hot keys, at 1 GB of input CPU 3333 -> 637 s, shuffle 0.26 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 34 -> 35 MB.

@@ -1,21 +1,25 @@
 """Streaming jobs over trending lines as they land.
 
 Lines are read as a parquet file stream.  Cross-batch state lives in Spark's
-state store, keyed so that every group is small: a record's content key for
-de-duplication, a (country, video) pair for alerts, a part of a day's videos in a
-country for daily counts.  Equal records are recognised by a SHA-256 digest of their 18
+state store, in entries that stay small: one for a record's content key for
+de-duplication, for a (country, video) pair for alerts, for a part of a day's videos in
+a country for daily counts.  Equal records are recognised by a SHA-256 digest of their 18
 field values, so state holds a fixed-size key instead of the record text.
 """
 
 from __future__ import annotations
 
 import datetime
+import sys
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sparkfold.plans import trending as _batch
@@ -69,6 +73,8 @@ SPREAD_DAYS = 3
 DAY_MS = 86_400_000
 # Groups that the videos of one day in one country are dealt to.
 GROUPS_PER_DAY = 8
+# Groups that all videos are dealt to for alerts: enough for a thousand tasks.
+VIDEO_GROUPS = 4096
 
 
 def keyed_records(lines: DataFrame) -> DataFrame:
@@ -130,47 +136,64 @@ def stream_trending_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- viral alerts
 
 
-def _number(value) -> float | None:
-    return None if pd.isna(value) else float(value)
+def _arrival(record) -> tuple:
+    return record.ingested_at, record.line_id
 
 
-def _alerts(key, frames: Iterator[pd.DataFrame], state: GroupState):
-    """The alert of a video whose second distinct record has arrived.
+class ViralAlerts(StatefulProcessor):
+    """Raises the alert of a video when its second distinct record arrives.
 
-    Only the two earliest distinct records of a batch can matter, so no more are held.
+    It is called for a group of videos, since a call costs far more than a video. Each video has
+    an entry of its own in the state, so a batch reads and writes only those of its own videos.
     """
-    earliest = pd.DataFrame()
-    for frame in frames:
-        earliest = (pd.concat([earliest, frame]).sort_values(["ingested_at", "line_id"])
-                    .drop_duplicates("record_key").head(2))
-    first_key, first_line, first_views, done = state.get if state.exists else (None, None, None, False)
-    if first_key is None:
-        first = earliest.iloc[0]
-        first_key, first_line, first_views = first.record_key, int(first.line_id), _number(first.views)
-    others = earliest[earliest["record_key"] != first_key]
-    out = []
-    if len(others) and not done:
-        done = True
-        second = others.iloc[0]
-        views = _number(second.views)
-        if first_views is not None and views is not None and first_views > 0:
-            pct = (views - first_views) / first_views * 100.0
-            if pct >= VIRAL_PCT:
-                out.append((key[0], key[1], first_line, int(second.line_id), pct, second.ingested_at))
-    state.update((first_key, first_line, first_views, done))
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in ALERT_SCHEMA.fields])
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.videos = handle.getMapState(
+            "videos", "country string, video_id string",
+            "first_key binary, first_line long, first_views double, done boolean")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        # Only the two earliest distinct records of a video can matter, so no more are held.
+        earliest = defaultdict(dict)
+        for frame in rows:
+            for record in frame.itertuples(index=False):
+                held = earliest[record.country, record.video_id]
+                copy = held.get(record.record_key, record)
+                held[record.record_key] = min(copy, record, key=_arrival)
+                if len(held) > 2:
+                    del held[max(held, key=lambda k: _arrival(held[k]))]
+        alerts = []
+        any_known = self.videos.exists()
+        for video, held in earliest.items():
+            known = self.videos.getValue(video) if any_known else None
+            first_key, first_line, first_views, done = known or (None, None, None, False)
+            if done:
+                continue
+            records = sorted(held.values(), key=_arrival)
+            if first_key is None:
+                first = records[0]
+                first_key, first_line = first.record_key, first.line_id
+                first_views = None if pd.isna(first.views) else first.views
+            second = next((r for r in records if r.record_key != first_key), None)
+            self.videos.updateValue(video, (first_key, first_line, first_views, second is not None))
+            if second is not None and first_views is not None and first_views > 0:
+                pct = (second.views - first_views) / first_views * 100.0
+                # Missing views of the second record make this false too.
+                if pct >= VIRAL_PCT:
+                    alerts.append((*video, first_line, second.line_id, pct, second.ingested_at))
+        if alerts:
+            yield pd.DataFrame(alerts, columns=ALERT_SCHEMA.names)
 
 
 def viral_alerts(lines: DataFrame) -> DataFrame:
     """Stream of alerts raised when a video's second record shows a viral rise."""
+    # Spark also loads the processor beside the driver, where shipped packages are missing.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return (keyed_records(lines)
-            .select("country", "video_id", "record_key", "line_id", "views", "ingested_at")
-            .groupBy("country", "video_id")
-            .applyInPandasWithState(
-                _alerts, ALERT_SCHEMA,
-                "first_key string, first_line long, first_views double, done boolean",
-                "append", GroupStateTimeout.NoTimeout))
+            .select("country", "video_id", F.unhex("record_key").alias("record_key"), "line_id", "views", "ingested_at",
+                    F.pmod(F.xxhash64("country", "video_id"), F.lit(VIDEO_GROUPS)).alias("part"))
+            .groupBy("part")
+            .transformWithStateInPandas(ViralAlerts(), ALERT_SCHEMA, "Append", "None"))
 
 
 def run_viral_alerts(spark: SparkSession, source: str, out_dir: str,

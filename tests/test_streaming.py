@@ -1,7 +1,9 @@
 """Streaming jobs give the batch answer whatever the batch sizes and restarts."""
 
 import os
+from types import SimpleNamespace
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -113,6 +115,33 @@ def test_viral_alerts_match_first_two_arrivals(spark, sf_dir, arrival_files):
     same(got, expected)
 
 
+def test_one_call_raises_the_alerts_of_many_videos():
+    """Made-up records in two batches, out of order and with repeats, missing and zero views."""
+    class Videos(dict):
+        exists, getValue, updateValue = dict.__len__, dict.get, dict.__setitem__
+
+    def alerts(*frames):
+        tables = [pd.DataFrame([(country, video, key, line, views, pd.Timestamp(2018, 1, 1, hour))
+                                for country, video, key, line, views, hour in frame],
+                               columns=["country", "video_id", "record_key", "line_id", "views", "ingested_at"])
+                  for frame in frames]
+        return [row[:5] for out in processor.handleInputRows((0,), iter(tables), None)
+                for row in out.itertuples(index=False, name=None)]
+
+    processor = st.ViralAlerts()
+    processor.init(SimpleNamespace(getMapState=lambda *args: Videos()))
+    nothing = float("nan")
+    assert alerts(
+        [("GB", "a", "a3", 3, 900.0, 3), ("GB", "a", "a2", 2, 110.0, 2), ("GB", "b", "b1", 4, 10.0, 1),
+         ("GB", "zero", "z1", 5, 0.0, 1), ("GB", "zero", "z2", 6, 50.0, 2), ("GB", "c", "c1", 7, nothing, 1)],
+        [("GB", "a", "a1", 1, 10.0, 1), ("GB", "b", "b1", 8, 10.0, 2), ("US", "b", "b2", 9, 999.0, 2),
+         ("GB", "d", "d1", 10, 10.0, 1), ("GB", "d", "d2", 11, nothing, 2)],
+    ) == [("GB", "a", 1, 2, 1000.0)]
+    assert alerts([("GB", name, f"{name}{i}", 20 + i, 10.0 ** i, 4 + i) for name in "abcd" for i in (1, 4, 5)],
+                  ) == [("GB", "b", 4, 24, 99900.0)]
+    assert alerts([("GB", "b", "b9", 30, 1e9, 20)]) == []
+
+
 def test_daily_counts_match_batch_definition(spark, sf_dir, arrival_files):
     files, source = arrival_files
     out = fresh_dir(spark, "test_counts")
