Country spread: find entries with Spark's own aggregates

Symptom: stream_country_spread spent 3,656 CPU seconds per GB of input, 3,320 of them in Python.
Evidence: Spark called a Python function twice for every video, once for its records and once when its state expired; those two stages took 22 of 24 seconds.
Fix: The stream now groups records by video and day, each with the three days before it, and compares the two sets of countries in plain columns. Spark drops a day's state itself when no timely record can change it. An unchanged entry may be written again when more records of its day arrive; the table of entries shows it once. Checkpoints of the former version cannot be continued.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2710 -> 613 s, shuffle 0.05 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 12 -> 21 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 14569 -> 1622 s, shuffle 0.33 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 50 -> 35 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 2867 -> 470 s, shuffle 0.05 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -293,66 +293,41 @@ def stream_daily_country_counts(spark: SparkSession, data_dir: str) -> DataFrame
 # ---------------------------------------------------------------- spread over countries
 
 
-def _from_countries(days: dict[str, set[int]], country: str, day: int) -> list[str] | None:
-    """Where else the video trended in the days before it entered ``country`` on ``day``.
-
-    None unless it has a record there that day, none in the days before, and others have.
-    """
-    before = set(range(day - SPREAD_DAYS, day))
-    if day not in days.get(country, ()) or before & days[country]:
-        return None
-    return sorted(other for other, theirs in days.items() if before & theirs) or None
-
-
-def _spread(key, frames: Iterator[pd.DataFrame], state: GroupState):
-    """Entries of one video that its new records create, change or take back.
-
-    The state holds the days with a record for each country. A day is dropped when neither it
-    nor an entry that it bears on can change any more.
-    """
-    days: dict[str, set[int]] = {}
-    for country, day in zip(*(state.get if state.exists else ([], [])), strict=True):
-        days.setdefault(country, set()).add(day)
-    old = {country: set(theirs) for country, theirs in days.items()}
-    touched = set()
-    if not state.hasTimedOut:
-        for frame in frames:
-            for country, day in set(zip(frame["country"], frame["day"].astype(int), strict=True)):
-                days.setdefault(country, set()).add(day)
-                touched.update(range(day, day + SPREAD_DAYS + 1))
-    out = []
-    for country in days:
-        for day in days[country] & touched:
-            now = _from_countries(days, country, day)
-            if now != _from_countries(old, country, day):
-                out.append((key[0], country, datetime.date(1970, 1, 1) + datetime.timedelta(day), now))
-    watermark = state.getCurrentWatermarkMs()
-    kept = [(country, day) for country in days for day in days[country]
-            if (day + LATENESS_DAYS + SPREAD_DAYS) * DAY_MS > watermark]
-    if kept:
-        state.update(tuple(map(list, zip(*kept, strict=True))))
-        state.setTimeoutTimestamp((min(day for _, day in kept) + LATENESS_DAYS + SPREAD_DAYS) * DAY_MS)
-    elif state.exists:
-        state.remove()
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in SPREAD_SCHEMA.fields])
-
-
 def country_entries(lines: DataFrame) -> DataFrame:
     """Update stream of videos entering a country soon after trending in another.
 
-    An entry is reported at once. If a late record shows it to be none, or to come from other
-    countries, a new row replaces it; no entry is left where ``from_countries`` is NULL.
+    An entry is reported at once, and again when more records bear on it. If a late record shows
+    it to be none, or to come from other countries, a new row replaces it; no entry is left where
+    ``from_countries`` is NULL.
+
+    A record bears on its own day and on the ``SPREAD_DAYS`` after it. The state holds, for each
+    video and day, the countries where the video trends that day and those where it did before.
     """
     limit = F.date_add("trending_date", LATENESS_DAYS).cast("timestamp_ntz")
+    # Records of the same moment may be spread over batches, so the watermark stays behind.
     timely = (src.trending_records(lines)
               .where(F.col("trending_date").isNotNull() & (F.col("ingested_at") < limit))
-              .select("video_id", "country", F.unix_date("trending_date").alias("day"),
-                      F.col("ingested_at").cast("timestamp").alias("ingested_at")))
-    # Records of the same moment may be spread over batches, so the watermark stays behind.
-    return (timely.withWatermark("ingested_at", "1 day").groupBy("video_id")
-            .applyInPandasWithState(_spread, SPREAD_SCHEMA, "countries array<string>, days array<int>",
-                                    "update", GroupStateTimeout.EventTimeTimeout))
+              .select("video_id", "country", "trending_date",
+                      F.col("ingested_at").cast("timestamp").alias("ingested_at"))
+              .withWatermark("ingested_at", "1 day"))
+    # A day leaves the state when the watermark of the arrivals passes the limit for its records.
+    until = F.date_add("trending_date", F.col("later") + LATENESS_DAYS).cast("timestamp")
+    same_day, batch_time = F.col("later") == 0, F.current_timestamp()
+    days = (timely.withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(SPREAD_DAYS))))
+            .select("video_id", until.alias("until", metadata=timely.schema["ingested_at"].metadata),
+                    F.when(same_day, F.col("country")).alias("here"),
+                    F.when(~same_day, F.col("country")).alias("before"),
+                    F.when(same_day, batch_time).alias("batch_time"))
+            .groupBy("video_id", "until")
+            .agg(F.collect_set("here").alias("here"), F.collect_set("before").alias("before"),
+                 F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch")))
+    entered = (F.size("before") > 0) & ~F.array_contains("before", F.col("country"))
+    # Only an earlier batch can have reported an entry that has to be taken back.
+    maybe_reported = (F.col("first_batch") != batch_time) | (F.col("last_batch") != batch_time)
+    return (days.withColumn("country", F.explode("here")).where(entered | maybe_reported)
+            .select("video_id", "country",
+                    F.date_sub(F.col("until").cast("date"), LATENESS_DAYS).alias("trending_date"),
+                    F.when(entered, F.sort_array("before")).alias("from_countries")))
 
 
 def run_country_spread(spark: SparkSession, source: str, out_dir: str,

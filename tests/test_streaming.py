@@ -276,3 +276,31 @@ def test_country_spread_takes_back_entries_and_drops_old_state(spark, sf_dir, tm
     held = spark.read.format("statestore").load(f"{out}/_ckpt").count()
     videos = batch_trending.trending_parse(spark, sf_dir).select("video_id").distinct().count()
     assert held < videos / 2
+
+
+def test_country_spread_needs_no_python_and_corrects_earlier_batches(spark, tmp_path):
+    """Made-up records of one video; the second batch brings a late one, the first one from the future."""
+    import datetime
+
+    from builders import trending_line, write_lines
+
+    batches = [[("US", "18.03.01"), ("GB", "18.05.01"), ("CA", "19.05.01"), ("DE", "18.03.01")],
+               [("GB", "18.04.01"), ("FR", "18.06.01"), ("FR", "18.06.01")],
+               [("CA", "18.07.01"), ("FR", "18.07.01")]]
+    source, out = tmp_path / "source", fresh_dir(spark, "test_spread")
+    source.mkdir()
+    seen = []
+    for i, records in enumerate(batches):
+        side = tmp_path / str(i)
+        side.mkdir()
+        write_lines(str(side), [trending_line("video", date, "5", country) for country, date in records],
+                    start=datetime.datetime(2018, 1, 5 + i))
+        os.link(side / "trending_lines.parquet", source / f"{i}.parquet")
+        st.run_country_spread(spark, str(source), out)
+        seen.append({(r.country, r.trending_date.day, *r.from_countries)
+                     for r in st.entries_table(spark, out).collect()})
+    assert seen[0] == {("GB", 5, "DE", "US")}
+    assert seen[1] == {("GB", 4, "DE", "US"), ("FR", 6, "DE", "GB", "US")}
+    assert seen[2] == seen[1] | {("CA", 7, "FR", "GB")}
+    plan = st.country_entries(spark.read.parquet(str(source)))._jdf.queryExecution().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan
