Rating sessions: bring a user's ratings together as plain rows

Symptom: rating_sessions shuffled 498 MB for 8.7 million ratings that take 0.07 GB on disk.
Evidence: Each rating was packed into a session of its own before the shuffle by user; that shuffle alone wrote 354 MB.
Fix: The ratings are now partitioned by user first, as plain rows, and form sessions where they arrive.
Effect: at 1 GB of input CPU 1146 -> 1170 s, shuffle 5.02 -> 3.15 GB, spill 0.00 -> 2.41 GB, read 0.70 -> 0.70 GB, longest task 21 -> 31 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5644 -> 5858 s, shuffle 30.53 -> 19.26 GB, spill 3.15 -> 3.08 GB, read 4.21 -> 4.21 GB, longest task 21 -> 28 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1142 -> 1154 s, shuffle 5.02 -> 3.15 GB, spill 0.00 -> 2.80 GB, read 0.70 -> 0.70 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -48,7 +48,8 @@ def sessions_of(events: DataFrame) -> DataFrame:
 def rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sittings, with the number of ratings and movies and the mean rating."""
     instant = F.timestamp_seconds(epoch_seconds(F.col("rated_at")))
-    return sessions_of(valid_of(spark, data_dir).withColumn("rated_at", instant))
+    # Brought together first, ratings move as plain rows, not each as a session of its own.
+    return sessions_of(valid_of(spark, data_dir).withColumn("rated_at", instant).repartition("user_id"))
 
 
 def dated_records(spark: SparkSession, data_dir: str) -> DataFrame:

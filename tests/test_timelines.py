@@ -43,6 +43,17 @@ def test_sittings_end_after_a_pause_of_thirty_minutes(spark):
     assert got == {(1, day - 60, day + 120, 3, 2, 4.0), (1, day + 1920, day + 3719, 2, 2, 1.5), (2, 5, 5, 1, 1, 0.5)}
 
 
+def test_ratings_are_gathered_by_user_before_they_form_sittings(spark):
+    # Repeated rows count once; rows without a user or movie are kept.
+    events = [(None, 1, 3.0, 5), (None, 1, 3.0, 5), (None, 2, 4.0, 9), (1, None, 2.0, 7), (1, None, 2.0, 7)]
+    folder = write_movies_and_ratings(new_folder(), [(1, "Movie (2000)", "Drama")], events)
+    sittings = timelines.rating_sessions(spark, folder)
+    plan = sittings._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.rfind("collect_set") < plan.find("Exchange")
+    assert {(r.user_id, r.n_ratings, r.n_movies, r.mean_rating) for r in sittings.collect()} == {
+        (None, 2, 2, 3.5), (1, 1, 1, 2.0)}
+
+
 def test_overlaps_at_bucket_edges_count_once(spark):
     epoch = datetime.date(1970, 1, 1)
     spans = [("v", c, s, s + n) for c, s, n in
